@@ -1,0 +1,57 @@
+"""Timers in event time: rows that are released when their time comes unless revised before."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seatpost.operators.keyed import without_keys
+from seatpost.sources.store import Mark, Store, Table
+from seatpost.sources.workspace import checkpointed
+from seatpost.streaming.job import Changes
+
+WAITING = Table("waiting")
+
+_CLOCK = "clock"
+
+
+@dataclass(frozen=True)
+class Agenda:
+    """Entries wait in the store until the clock passes their ``due`` column.
+
+    Then each is appended to ``released``, once per key of that table, and ``consequences`` may
+    add further changes to the same commit. Unlike a watermark, the clock drops no late row, the
+    waiting entries can be queried, and they can be settled when a log ends.
+    """
+
+    store: Store
+    released: Table
+    subject: Sequence[str]
+    due: str
+    consequences: Callable[[DataFrame], Changes] = lambda entries: ()
+
+    def revise(self, subjects: DataFrame, entries: DataFrame, seen_until: Column) -> Changes:
+        """Replace what waits for ``subjects`` by ``entries``, and release what is due.
+
+        The clock moves up to the latest ``seen_until`` among ``subjects``.
+        """
+        if WAITING.name in self.store:
+            unreleased = without_keys(entries, self.store.read(self.released.name), self.released.key)
+            unrevised = without_keys(self.store.read(WAITING.name), subjects, self.subject)
+            entries = unrevised.unionByName(unreleased)
+        times = self.store.marks.get(_CLOCK), subjects.agg(F.max(F.unix_micros(seen_until))).first()[0]
+        clock = max((time for time in times if time is not None), default=None)
+        is_due = F.lit(False) if clock is None else F.unix_micros(self.due) < clock
+        return [*self._release(checkpointed(entries), is_due), Mark(_CLOCK, clock)]
+
+    def release_all(self) -> Changes:
+        """Let every waiting entry's time come."""
+        if WAITING.name not in self.store:
+            return []
+        return self._release(self.store.read(WAITING.name), F.lit(True))
+
+    def _release(self, entries: DataFrame, is_due: Column) -> Changes:
+        due = entries.where(is_due)
+        waiting = WAITING.replace(entries.where(~is_due))
+        return [self.released.append(due), waiting, *self.consequences(due)]

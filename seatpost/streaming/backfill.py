@@ -1,0 +1,76 @@
+"""Run an incremental job over a log that is already stored, in consecutive batches."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seatpost.operators.keyed import stack
+from seatpost.sources.inbox import Inbox
+from seatpost.sources.store import Mark, Store
+from seatpost.sources.tables import read_table
+from seatpost.streaming.job import Changes, StreamJob
+
+DEFAULT_BATCHES = 3
+
+LAST_SEQ = "last_seq"
+
+
+class Feed(NamedTuple):
+    """A stored log, the inbox that it arrives in, and the integer that orders its rows."""
+
+    inbox: Inbox
+    log: DataFrame
+    position: Column
+
+
+def feed(store: Store, data_dir: str, name: str, order: str) -> Feed:
+    """Log ``name`` of ``data_dir``, to arrive in the store's inbox by a number or time column."""
+    log = read_table(store.spark, data_dir, name)
+    position = F.unix_micros(order) if dict(log.dtypes)[order] == "timestamp" else F.col(order)
+    return Feed(Inbox(store.spark, f"{store.root}/inbox", name), log, position)
+
+
+def replay(job: StreamJob, feeds: Sequence[Feed], batches: int = DEFAULT_BATCHES) -> None:
+    """Hand whole logs, unchanged and in step, to a streaming job, and close it at their end.
+
+    The job stops after each batch and resumes from its checkpoint for the next. It ignores rows
+    that it has seen, so a replay that was interrupted can simply be run again.
+    """
+    positions = stack(*(log.select(position.alias("position")) for _, log, position in feeds))
+    ends = _batch_ends(positions, F.col("position"), batches)[:-1]
+    run = uuid4().hex
+    for inbox, log, position in feeds:
+        inbox.hold(log, sum(((position > end).cast("int") for end in ends), F.lit(0)), run)
+    for number in range(len(ends) + 1):
+        for inbox, _, _ in feeds:
+            inbox.release(number, run)
+        job.drain()
+    job.close()
+
+
+def catch_up(
+    store: Store,
+    log: DataFrame,
+    on_batch: Callable[[DataFrame], Changes],
+    batches: int = DEFAULT_BATCHES,
+) -> None:
+    """Apply the rows of a log beyond the store's last applied ``seq``, one version per range."""
+
+    def pending() -> DataFrame:
+        applied = store.marks.get(LAST_SEQ)
+        return log if applied is None else log.where(F.col("seq") > applied)
+
+    for end in _batch_ends(pending(), F.col("seq"), batches):
+        store.commit(*on_batch(pending().where(F.col("seq") <= end)), Mark(LAST_SEQ, end))
+    if LAST_SEQ not in store.marks:
+        store.commit(*on_batch(log.limit(0)), Mark(LAST_SEQ, None))
+
+
+def _batch_ends(rows: DataFrame, position: Column, batches: int) -> list[int]:
+    """The last position of each of up to ``batches`` ranges with about equally many rows."""
+    shares = [number / batches for number in range(1, batches + 1)]
+    ends, last = rows.agg(F.percentile_approx(position, shares), F.max(position)).first()
+    return sorted({*ends[:-1], last}) if ends else []
