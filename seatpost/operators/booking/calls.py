@@ -12,6 +12,9 @@ MAX_ATTEMPTS = 3
 FIRST_BACKOFF_MS = 100
 OUTAGE_THRESHOLD = 5
 
+# The codes that the booking desk tells its own caller about; the rest are internal errors.
+_PASSED_ON = [codes.OK, codes.UNAVAILABLE, codes.RESOURCE_EXHAUSTED]
+
 
 def _is_transient() -> Column:
     return F.col("code").isin(codes.UNAVAILABLE, codes.DEADLINE_EXCEEDED)
@@ -33,6 +36,7 @@ def deciding_attempts(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
 def collapse_retries(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per call: its final code, the attempts it used and the nominal time it waited."""
     operation = F.when(F.col("rpc") == "ReserveSeats", "create_booking")
+    passed_on = F.when(F.col("code").isin(_PASSED_ON), F.col("code"))
     doublings = F.pow(2, F.col("attempts_used") - 1)
     return deciding_attempts(attempts, max_attempts).select(
         "call_id",
@@ -42,7 +46,7 @@ def collapse_retries(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
         F.col("ts").alias("finished_at"),
         "attempts_used",
         ((doublings - 1) * FIRST_BACKOFF_MS).cast("int").alias("backoff_ms"),
-        codes.http_status(operation, F.col("code")).alias("http_status"),
+        codes.http_status(operation, passed_on).alias("http_status"),
     )
 
 

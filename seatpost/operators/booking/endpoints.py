@@ -16,7 +16,13 @@ from seatpost.operators.booking.lookups import (
 from seatpost.operators.booking.state import Snapshot, Transition, lookup_flights
 from seatpost.operators.booking.views import booking_record, flight_record
 from seatpost.operators.keyed import fan_out, lookup, stack
-from seatpost.operators.ordered import accumulate, highest_id, running_count, running_sum
+from seatpost.operators.ordered import (
+    accumulate,
+    assign_ids,
+    highest_id,
+    running_count,
+    running_sum,
+)
 from seatpost.sources.workspace import checkpointed
 
 
@@ -98,27 +104,30 @@ def _create_commands(snapshot: Snapshot, parsed: DataFrame) -> DataFrame:
     numbered = accumulate(
         lookup_flights(sound, snapshot.flights), [], ["seq"], drawn=running_count(draws_id)
     )
-    booking_id = F.when(draws_id, F.col("drawn") + _free_ids_start(snapshot, sound.count()))
-    return numbered.select(
-        *sound.columns, booking_id.alias("booking_id"), F.lit("create").alias("op")
+    return _with_free_ids(numbered, snapshot).select(
+        *sound.columns,
+        F.when(draws_id, F.col("free_id")).alias("booking_id"),
+        F.lit("create").alias("op"),
     )
 
 
-def _free_ids_start(snapshot: Snapshot, count: int) -> int:
-    """A number, no lower than any booking's id, after which ``count`` ids are on no hold.
+def _with_free_ids(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add ``free_id``: the ``drawn``-th number above every booking's id that is on no hold.
 
     Holds of deleted or outside bookings may name ids that have not been given out yet.
     """
-    highest, width = max(highest_id(snapshot.bookings), 0), max(count, 1)
-    named = snapshot.holds.select(exact_id(F.col("booking_id")).alias("id"))
-    taken_blocks = (
-        named.where(F.col("id") > highest)
-        .select(F.expr(f"(id - {highest} - 1) div {width}").alias("block"))
-        .distinct()
-    )
-    first_block = snapshot.holds.sparkSession.range(1, numPartitions=1).toDF("block")
-    free = first_block.union(taken_blocks.select(F.col("block") + 1)).subtract(taken_blocks)
-    return highest + free.agg(F.min("block")).first()[0] * width
+    highest = highest_id(snapshot.bookings)
+    named = snapshot.holds.select(exact_id(F.col("booking_id")).alias("held"))
+    held = named.where(F.col("held") > highest)
+    if held.isEmpty():
+        return rows.withColumn("free_id", F.col("drawn") + highest)
+    ranked = assign_ids(held.distinct(), ["held"], after=highest, name="packed")
+    obstacles = ranked.select("held", (F.col("held") - F.col("packed")).alias("drawn"))
+    is_obstacle = F.col("held").isNotNull()
+    order = ["drawn", is_obstacle.cast("int"), F.coalesce("seq", "held")]
+    merged = accumulate(stack(rows, obstacles), [], order, skipped=running_count(is_obstacle))
+    free_id = F.col("drawn") + F.col("skipped") + highest
+    return merged.where(~is_obstacle).withColumn("free_id", free_id)
 
 
 def _booking_history(stored: DataFrame, changed: DataFrame, writes: DataFrame) -> DataFrame:

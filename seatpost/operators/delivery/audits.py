@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatpost.functions.codes import translate
 from seatpost.functions.findings import each_that_applies
 from seatpost.operators.delivery.attempts import channels_tried
-from seatpost.operators.delivery.intake import all_channels_off, kind_is_off
+from seatpost.operators.delivery.intake import is_forced, kind_is_off
 from seatpost.operators.delivery.policy import (
     ATTEMPT,
     CHANNELS,
@@ -62,11 +62,11 @@ def consent_violations(
         tried_first = F.col(f"{name}_at") <= F.col("first_issued_at")
         return F.col(f"{name}_on") & ~tried_first.eqNullSafe(True)
 
-    forced_push = (channel == "push") & (F.col("kind") == "transactional") & all_channels_off()
+    forced_push = (channel == "push") & is_forced()
     channel_on = translate(channel, {name: F.col(f"{name}_on") for name in CHANNELS})
     violation = each_that_applies(
         KIND_OFF=kind_is_off(),
-        CHANNEL_OFF=~channel_on & ~forced_push.eqNullSafe(True),
+        CHANNEL_OFF=~channel_on & ~forced_push,
         SMS_TOO_EARLY=(channel == "sms") & (skipped("push") | skipped("email")),
     )
     return lookup(starts, context, ["notification_id"], "inner").select(

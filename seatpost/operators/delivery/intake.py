@@ -17,13 +17,17 @@ def kind_is_off() -> Column:
     return ~translate(F.col("kind"), flags).otherwise(True)
 
 
-def all_channels_off() -> Column:
-    """Whether the user has left no channel on."""
+def is_forced() -> Column:
+    """Whether a notification goes by push although the user has left no channel on."""
+    return F.col("kind").eqNullSafe("transactional") & _all_channels_off()
+
+
+def _all_channels_off() -> Column:
     return ~(F.col("push_on") | F.col("email_on") | F.col("sms_on"))
 
 
 def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add each request's ``outcome`` and, if that is PENDING, its ``plan`` of channels.
+    """Add each request's ``outcome`` and, if the user wants its kind, its ``plan`` of channels.
 
     The plan goes from cheap to dear. A preference may move email ahead of push but never SMS
     ahead of either. A transactional notification with no channel left is ``forced`` onto push.
@@ -33,13 +37,13 @@ def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
         F.when(~F.col("accepted"), "REFUSED")
         .when(F.col("user_id").isNull() | ~known_kind, "INVALID")
         .when(kind_is_off(), "OPTED_OUT")
-        .when(all_channels_off() & (F.col("kind") != "transactional"), "NO_CHANNEL")
+        .when(_all_channels_off() & ~is_forced(), "NO_CHANNEL")
         .otherwise("PENDING")
     )
     email_first = F.col("preferred_channel").eqNullSafe("email")
     slots = [
         ("email", F.col("email_on") & email_first),
-        ("push", F.col("push_on") | all_channels_off()),
+        ("push", F.col("push_on") | is_forced()),
         ("email", F.col("email_on") & ~email_first),
         ("sms", F.col("sms_on")),
     ]
@@ -49,15 +53,15 @@ def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
     return with_settings(notifications, settings).select(
         *notifications.columns,
         outcome.alias("outcome"),
-        F.when(outcome == "PENDING", plan).alias("plan"),
-        all_channels_off().alias("forced"),
+        F.when(outcome.isin("PENDING", "NO_CHANNEL"), plan).alias("plan"),
+        is_forced().alias("forced"),
     )
 
 
 def planned_notifications(notifications: DataFrame, settings: DataFrame) -> DataFrame:
-    """The ``plan`` of each distinct notification that is to be delivered."""
+    """The ``plan`` of each distinct, valid and wanted notification; empty if no channel is on."""
     screened = screen(notifications.where("accepted").select(REQUEST).distinct(), settings)
-    return screened.where(F.col("outcome") == "PENDING").select("notification_id", "plan", "forced")
+    return screened.where("plan IS NOT NULL").select("notification_id", "plan", "forced")
 
 
 def channel_plan(planned: DataFrame) -> DataFrame:

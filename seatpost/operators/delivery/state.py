@@ -65,7 +65,7 @@ def standings(
         turn = turn.when((F.size("plan") > index) & ~exhausted.eqNullSafe(True), index)
 
     undelivered = F.col("delivered_by").isNull()
-    rows = planned.join(progress, "notification_id", "left")
+    rows = planned.where(F.size("plan") > 0).join(progress, "notification_id", "left")
     rows = rows.withColumn("turn", F.when(undelivered, turn))
     state = (
         F.when(~undelivered, "DELIVERED")
@@ -84,6 +84,13 @@ def standings(
     )
 
 
+def opening_state(planned: DataFrame) -> DataFrame:
+    """The rows of the state table before any report: PENDING on the first planned channel."""
+    first_channel = F.get("plan", 0).alias("channel")
+    pending = planned.where(F.size("plan") > 0)
+    return pending.select("notification_id", F.lit("PENDING").alias("state"), first_channel)
+
+
 def delivery_state(standing: DataFrame) -> DataFrame:
     """The rows of the state table for ``standings``."""
     return standing.select("notification_id", "state", "channel")

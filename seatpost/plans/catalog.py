@@ -38,6 +38,12 @@ JOBS: dict[str, Job] = {
 
 
 def result_sql(job: Job) -> str | None:
-    """The DuckDB query beside ``job`` that states its result under default options, if any."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
-    return file.read_text() if file.is_file() else None
+    """The DuckDB query beside ``job`` that states its result under default options, if any.
+
+    A streaming job without a query of its own ends where the batch job of the same name does.
+    """
+    folder = resources.files(inspect.getmodule(job).__package__)
+    for name in (job.__name__, job.__name__.removesuffix("_stream")):
+        if (file := folder / f"{name}.sql").is_file():
+            return file.read_text()
+    return None

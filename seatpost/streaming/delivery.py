@@ -54,12 +54,11 @@ def notification_intake(store: Store, notifications: DataFrame, settings: DataFr
         screened = checkpointed(intake.screen(batch, settings))
         decisions = intake.intake_decisions(screened)
         tasks = state.first_tasks(decisions, "first_channel", "priority")
-        pending = tasks.select("notification_id", F.lit("PENDING").alias("state"), "channel")
         invalid = screened.where(F.col("outcome") == "INVALID").select(batch.columns)
         return [
             DECISIONS.append(decisions),
             outputs.QUARANTINE.append(invalid),
-            outputs.DELIVERY_STATE.append(pending),
+            outputs.DELIVERY_STATE.append(state.opening_state(screened)),
             outputs.LANED_TASKS.append(outputs.in_lanes(tasks)),
         ]
 
@@ -75,9 +74,7 @@ def state_tracker(
     ``tasks``. The state table starts with every planned notification PENDING.
     """
     if outputs.DELIVERY_STATE.name not in store:
-        first_channel = F.get("plan", 0).alias("channel")
-        pending = planned.select("notification_id", F.lit("PENDING").alias("state"), first_channel)
-        store.commit(outputs.DELIVERY_STATE.replace(pending))
+        store.commit(outputs.DELIVERY_STATE.replace(state.opening_state(planned)))
 
     def update(progress: DataFrame) -> Changes:
         reported_on = planned.join(progress, "notification_id", "left_semi")
