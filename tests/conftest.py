@@ -57,3 +57,8 @@ def data_dir(request, spark, samples):
     else:
         with settings(spark, {MIN_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
             yield request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")

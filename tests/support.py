@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -74,6 +75,18 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def final_plan(result: DataFrame) -> str:
+    """The plan that adaptive execution settles on when ``result`` runs."""
+    result.collect()
+    return plan_of(result, "simple")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the duration of a block."""
