@@ -17,7 +17,6 @@ from seatpost.operators.market.baskets import top_partners
 from seatpost.operators.market.orders import ORDER_CREATED, is_event, is_real_line
 from seatpost.operators.ordered import accumulate, assign_ids, running_count
 from seatpost.sources.store import Mark, Store, Table
-from seatpost.sources.workspace import checkpointed
 
 NEIGHBOURS = 20
 
@@ -56,27 +55,10 @@ class Recommender:
         """Learn from ``first_purchases``."""
         buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
         ranking = assign_ids(buyers, [-F.col("buyers"), "product_id"], after=0, name="rank")
-        suggested = ranking.withColumnRenamed("product_id", "other_product_id")
-
-        in_order = [F.unix_micros("ts"), "product_id"]
-        stretches = (
-            accumulate(purchases, ["buyer_id"], in_order, nth=running_count())
-            .groupBy("buyer_id", F.ceil(F.col("nth") / STRETCH))
-            .agg(F.collect_list("product_id").alias("basket"))
-        )
-        weight = F.col("shared") / F.col("baskets") / F.pow("buyers", POPULARITY_DISCOUNT)
-        neighbours = top_partners(stretches, NEIGHBOURS, min_shared=1)
-        neighbours = lookup(neighbours, suggested, ["other_product_id"]).withColumn("weight", weight)
-
-        ranks_ahead = F.sequence(F.greatest(F.col("rank") - list_length, F.lit(0)), F.col("rank") - 1)
-        runners_up = suggested.withColumn("ahead", F.explode(ranks_ahead)).join(
-            ranking.select("product_id", F.col("rank").alias("ahead")), "ahead", "left"
-        )
-        suggestion = F.struct(
-            F.col("other_product_id").alias("product_id"), "rank", F.zeroifnull("weight").alias("weight")
-        )
-        table = stack(neighbours, runners_up).groupBy("product_id")
-        return cls(table.agg(F.collect_list(suggestion).alias("suggestions")), list_length)
+        links = stack(_neighbours(purchases, ranking), _runners_up(ranking, list_length))
+        suggestion = F.struct(F.col("other_product_id").alias("product_id"), "rank", "weight")
+        table = links.groupBy("product_id").agg(F.collect_list(suggestion).alias("suggestions"))
+        return cls(table, list_length)
 
     def candidates(self, purchases: DataFrame) -> DataFrame:
         """The products to consider for each buyer, with ``score`` and popularity ``rank``."""
@@ -99,7 +81,8 @@ class Recommender:
         """Each buyer's best ``candidates``; unless ``personal``, simply the most popular."""
         order = [F.desc("score"), "rank"] if personal else ["rank"]
         best = top_per_key(candidates, ["buyer_id"], order, self.list_length)
-        return best.select("buyer_id", F.col("position").alias("list_position"), "product_id", "score")
+        position = F.col("position").alias("list_position")
+        return best.select("buyer_id", position, "product_id", "score")
 
     def save(self, store: Store) -> None:
         """Make this the store's current model."""
@@ -127,3 +110,30 @@ def hit_rate(lists: DataFrame, later_purchases: DataFrame) -> float | None:
     )
     tested = buyers.where("listed AND bought")
     return tested.agg(F.avg((F.col("hits") > 0).cast("double"))).first()[0]
+
+
+def _neighbours(purchases: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each product's ``NEIGHBOURS``, weighted by the share of its buyers who also buy them."""
+    in_order = [F.unix_micros("ts"), "product_id"]
+    stretches = (
+        accumulate(purchases, ["buyer_id"], in_order, nth=running_count())
+        .groupBy("buyer_id", F.ceil(F.col("nth") / STRETCH))
+        .agg(F.collect_list("product_id").alias("basket"))
+    )
+    others = ranking.withColumnRenamed("product_id", "other_product_id")
+    links = lookup(top_partners(stretches, NEIGHBOURS, min_shared=1), others, ["other_product_id"])
+    share = F.col("shared") / F.col("baskets")
+    return links.withColumn("weight", share / F.pow("buyers", POPULARITY_DISCOUNT))
+
+
+def _runners_up(ranking: DataFrame, count: int) -> DataFrame:
+    """The ``count`` products that follow each in popularity; the null product has rank 0."""
+    ranks_ahead = F.sequence(F.greatest(F.col("rank") - count, F.lit(0)), F.col("rank") - 1)
+    followers = ranking.select(
+        F.col("product_id").alias("other_product_id"),
+        "rank",
+        F.lit(0.0).alias("weight"),
+        F.explode(ranks_ahead).alias("ahead"),
+    )
+    leaders = ranking.select("product_id", F.col("rank").alias("ahead"))
+    return followers.join(leaders, "ahead", "left")

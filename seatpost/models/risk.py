@@ -65,10 +65,11 @@ class RiskModel:
             good = F.count_if(included & ~label) / (1 - base_rate) + _PRIOR_EXAMPLES
             return F.log(bad / good)
 
+        without_fold = [log_odds(F.col("fold") != number) for number in range(_FOLDS)]
         records = checkpointed(
             examples.groupBy(*risk.subject).agg(
                 log_odds(F.lit(True)).alias("track_record"),
-                F.array([log_odds(F.col("fold") != n) for n in range(_FOLDS)]).alias("without_fold"),
+                F.array(without_fold).alias("without_fold"),
             )
         )
         training = lookup(examples, records, risk.subject).withColumn(
@@ -83,9 +84,8 @@ class RiskModel:
             ),
             LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
         ]
-        learnable = 0 < hits < seen
-        regression = Pipeline(stages=stages if learnable else stages[:1]).fit(checkpointed(training))
-        return cls(regression, records.drop("without_fold"), base_rate)
+        estimator = Pipeline(stages=stages if 0 < hits < seen else stages[:1])
+        return cls(estimator.fit(checkpointed(training)), records.drop("without_fold"), base_rate)
 
     def score(self, examples: DataFrame, name: str) -> DataFrame:
         """Add the probability as column ``name``.

@@ -26,15 +26,15 @@ from seatpost.sources.workspace import checkpointed, written
 # Ship the walk with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(seat_walk)
 
-# A cut costs further passes, so a flight is left whole while one task walks it in seconds.
-MIN_SLICE_ROWS = 2_000_000
+# A cut costs further passes, so slices are larger here than for running totals.
+MIN_SLICE_ROWS = 100_000
 
 _WALK = ["flight", "slice"]
 _MOVES = ", ".join(f"{column} bigint" for column in seat_walk.MOVE_COLUMNS)
 _BEFORE_ANY_SEQ = -(2**63)
 
 
-def admit(requests: DataFrame, contested: Column | None = None) -> DataFrame:
+def admit(requests: DataFrame) -> DataFrame:
     """Apply seat requests in ``seq`` order and return those that had an effect.
 
     ``requests`` has these columns:
@@ -42,11 +42,11 @@ def admit(requests: DataFrame, contested: Column | None = None) -> DataFrame:
     * ``seq``, unique, and ``kind``: CLAIM, PROBE or CREDIT, as ``seat_walk`` defines them;
     * ``flight``, the availability that it has before any request (``opening``), and ``seats``;
     * ``spell``: claims with the same spell exclude each other, so the first that fits wins;
-    * ``undone_at``: the seq at which the spell's seats come back, null if they never do.
+    * ``undone_at``: the seq at which the spell's seats come back, null if they never do;
+    * ``contested``: whether a claim may share its spell. Without this column none does.
 
-    ``contested`` marks the claims that may share their spell; without it none does. The result
-    has ``seq``, ``flight``, the signed ``change`` and the flight's ``seats_left`` for every
-    granted claim, return of its seats, credit and probe.
+    The result has ``seq``, ``flight``, the signed ``change`` and the flight's ``seats_left`` for
+    every granted claim, return of its seats, credit and probe.
     """
     flight = F.col("flight")
     cuts = Cuts.sample(requests, flight, [F.col("seq")], MIN_SLICE_ROWS)
@@ -60,19 +60,17 @@ def admit(requests: DataFrame, contested: Column | None = None) -> DataFrame:
     undone_in_slice = requests.where(F.col("undo_slice") == F.col("slice"))
     events = _events(requests).union(_events(undone_in_slice, seq=F.col("undone_at"), kind=RELEASE))
     moves = _walk(events)
-    if cuts or contested is not None:
-        moves = _settle(moves, events, requests, cuts, contested)
+    if cuts or "contested" in requests.columns:
+        moves = _settle(moves, events, requests, cuts)
     return moves.where(F.col("kind") != SUMMARY).select("seq", "flight", "change", "seats_left")
 
 
-def _settle(
-    moves: DataFrame, events: DataFrame, requests: DataFrame, cuts: Cuts, contested: Column | None
-) -> DataFrame:
+def _settle(moves: DataFrame, events: DataFrame, requests: DataFrame, cuts: Cuts) -> DataFrame:
     """Repeat the walks whose assumptions the latest moves contradict, until there are none."""
     assumed = events.limit(0)
     while True:
         moves = checkpointed(moves)
-        implied = _implied_by(moves, requests, cuts, contested)
+        implied = _implied_by(moves, requests, cuts)
         compared = written(
             implied.withColumn("now", F.lit(True))
             .union(assumed.withColumn("now", F.lit(False)))
@@ -87,9 +85,7 @@ def _settle(
         moves = moves.join(stale, _WALK, "left_anti").union(redone)
 
 
-def _implied_by(
-    moves: DataFrame, requests: DataFrame, cuts: Cuts, contested: Column | None
-) -> DataFrame:
+def _implied_by(moves: DataFrame, requests: DataFrame, cuts: Cuts) -> DataFrame:
     """What each walk must assume about the others if ``moves`` are right, as events."""
     grants = moves.where(F.col("kind") == CLAIM)
     implied = _events(requests.limit(0))
@@ -108,8 +104,8 @@ def _implied_by(
         )
         openings = _events(openings, seq=_BEFORE_ANY_SEQ, kind=OPEN, spell=0, seats=0)
         implied = credits.union(openings)
-    if contested is not None:
-        claims = requests.where(contested & (F.col("kind") == CLAIM))
+    if "contested" in requests.columns:
+        claims = requests.where(F.col("contested") & (F.col("kind") == CLAIM))
         granted = claims.join(grants, "seq", "left_semi")
         winners = first_per_key(
             granted.select("spell", F.struct("seq", *_WALK).alias("winner")), ["spell"], ["winner"]

@@ -13,6 +13,7 @@ from seatpost.operators.booking.state import (
     is_confirmed,
     lookup_flights,
     totals_per_flight,
+    with_flight,
 )
 from seatpost.operators.keyed import stack
 from seatpost.operators.ordered import (
@@ -83,6 +84,7 @@ def seat_ledger(flights: DataFrame, holds: DataFrame) -> DataFrame:
         entries.select("id", "flight", "seat_count", "available_seats"),
         ["flight"],
         ["id"],
+        stand_in=with_flight(active),
         entry_num=running_count(),
         taken=running_sum("seat_count"),
         held=running_sum("seat_count", Span.WHOLE),
@@ -125,7 +127,7 @@ def double_submissions(bookings: DataFrame, within: timedelta) -> DataFrame:
     gap = F.col("made") - F.col("previous")
     repeats = F.coalesce(gap <= micros(within), F.lit(False))
     chained = (
-        OrderedGroups.of(dated, twin, ["made", "id"])
+        OrderedGroups.of(dated, twin, ["made", "id"], stand_in=dated)
         .add(previous=running_max("made", Span.BEFORE))
         .add(original=running_max(F.when(~repeats, F.struct("made", "id"))))
     )

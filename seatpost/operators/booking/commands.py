@@ -21,15 +21,15 @@ from seatpost.operators.booking.seat_walk import CLAIM, CREDIT, PROBE
 from seatpost.operators.booking.state import (
     Snapshot,
     Transition,
-    cancelled_bookings,
+    insert_rows,
     is_active,
     is_confirmed,
     lookup_flights,
-    moved_seats,
-    new_rows,
-    released_holds,
+    mark_cancelled,
+    move_seats,
+    release_holds,
 )
-from seatpost.operators.keyed import lookup
+from seatpost.operators.keyed import lookup, stack
 from seatpost.operators.ordered import (
     Span,
     accumulate,
@@ -59,11 +59,9 @@ def apply_booking_commands(
     """
     used_ids = snapshot.bookings.select(F.col("id").alias("booking_id"))
     if earlier_creates is not None:
-        used_ids = used_ids.union(earlier_creates.select("booking_id")).distinct()
-    stored = _returning_holds(snapshot.holds).join(
-        used_ids.withColumn("id_used", F.lit(True)), "booking_id", "full"
-    )
-    log = _in_context(_distinct_log(commands, BOOKING_OPS, _PASSENGER), stored, snapshot.flights)
+        used_ids = used_ids.union(earlier_creates.select("booking_id"))
+    stored = _stored_facts(snapshot.holds, used_ids)
+    log = _in_context(_log_in_spells(commands, BOOKING_OPS, _PASSENGER), stored, snapshot.flights)
 
     id_taken = F.col("id_used") | (F.col("takes_before") > 0) | F.col("hold_stands")
     refusal = (
@@ -87,10 +85,9 @@ def apply_booking_commands(
         "change",
         "seats_left",
     )
-    bookings = _new_bookings(snapshot.bookings, decisions, commands).unionByName(
-        cancelled_bookings(snapshot.bookings, decisions.where(~F.col("takes")))
-    )
-    return Transition(report, _changed_inventory(snapshot, decisions)._replace(bookings=bookings))
+    bookings = mark_cancelled(snapshot.bookings, decisions.where(~F.col("takes")))
+    bookings = insert_rows(bookings, _new_bookings(decisions, commands), "ts")
+    return Transition(report, _closing_inventory(snapshot, decisions)._replace(bookings=bookings))
 
 
 def apply_seat_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
@@ -99,14 +96,15 @@ def apply_seat_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
     A booking holds seats on at most one flight at a time, but may try again after a refusal or
     a release. The flight's status does not matter here.
     """
-    stored = _returning_holds(snapshot.holds)
-    log = _in_context(_distinct_log(commands, SEAT_OPS), stored, snapshot.flights)
+    stored = _stored_facts(snapshot.holds)
+    log = _in_context(_log_in_spells(commands, SEAT_OPS), stored, snapshot.flights)
 
     # Seats are checked before the hold is stored, so a hold that cannot be stored still has to
     # learn whether its seats were there.
     refusal = F.when(F.col("hold_stands"), codes.ALREADY_EXISTS).otherwise(_unknown_flight())
     take_kind = F.when(F.col("refusal").isNull(), F.when(_storable(), CLAIM).otherwise(PROBE))
-    log = _with_moves(log.withColumn("refusal", refusal), take_kind, F.col("takes_in_all") > 1)
+    contested = F.col("takes_before") + F.col("takes_after") > 0
+    log = _with_moves(log.withColumn("refusal", refusal), take_kind, contested)
 
     winners = log.where(F.col("change") < 0).select("spell", F.col("seq").alias("won_at"))
     would_fit = F.col("seats_left") >= F.col("seat_count")
@@ -119,7 +117,7 @@ def apply_seat_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
     )
     expiry = F.when(_took_seats(), hold_expiry("ts")).alias("expire_ts")
     report = decisions.select("seq", "op", "booking_id", "outcome", expiry, "seats_left")
-    return Transition(report, _changed_inventory(snapshot, decisions))
+    return Transition(report, _closing_inventory(snapshot, decisions))
 
 
 def create_bookings(snapshot: Snapshot, commands: DataFrame) -> Transition:
@@ -145,7 +143,7 @@ def cancel_bookings(snapshot: Snapshot, commands: DataFrame) -> Transition:
             "was_confirmed": F.col("stood").isNotNull() & F.col("first_try"),
         }
     )
-    bookings = cancelled_bookings(snapshot.bookings, cancels)
+    bookings = mark_cancelled(snapshot.bookings, cancels)
     return Transition(report.drop("stood"), inventory._replace(bookings=bookings))
 
 
@@ -159,7 +157,14 @@ def match_releases(releases: DataFrame, holds: DataFrame) -> DataFrame:
 
     It comes as ``hold_id``, ``hold_flight_id`` and ``seats_returned``.
     """
-    return lookup(releases, _returning_holds(holds), ["booking_id"])
+    return lookup(releases, _stored_facts(holds).drop("id_used"), ["booking_id"])
+
+
+def duplicate_hold_guard(commands: DataFrame, holds: DataFrame) -> DataFrame:
+    """Each create and reserve, with the stored ACTIVE hold of its booking on any flight."""
+    takes = commands.where(F.col("op").isin("create", "reserve")).select("seq", "op", "booking_id")
+    matched = match_releases(takes.distinct(), holds).drop("seats_returned")
+    return matched.withColumn("already_held", F.col("hold_id").isNotNull())
 
 
 def _release(snapshot: Snapshot, undos: DataFrame) -> Transition:
@@ -182,64 +187,66 @@ def _release(snapshot: Snapshot, undos: DataFrame) -> Transition:
         F.when(found, F.col("available_seats") + F.col("returned_so_far")).alias("seats_left"),
     )
     returns = firsts.where(found)
-    return Transition(
-        report,
-        Snapshot(moved_seats(snapshot.flights, returns), released_holds(snapshot.holds, returns)),
-    )
+    flights, holds = move_seats(snapshot.flights, returns), release_holds(snapshot.holds, returns)
+    return Transition(report, Snapshot(flights, holds))
 
 
-def _returning_holds(holds: DataFrame) -> DataFrame:
-    """Per booking, the one hold whose seats a release returns: the ACTIVE one of lowest id."""
-    hold = F.struct(
-        F.col("id").alias("hold_id"),
-        F.col("flight_id").alias("hold_flight_id"),
-        F.col("seat_count").alias("seats_returned"),
-    )
-    return (
-        holds.where(is_active())
-        .groupBy(exact_id(F.col("booking_id")).alias("booking_id"))
-        .agg(F.min(hold).alias("hold"))
-        .select("booking_id", "hold.*")
-    )
-
+def _stored_facts(holds: DataFrame, *used_ids: DataFrame) -> DataFrame:
+    """Per booking id, whether it is in ``used_ids``, and the hold whose seats a release returns.
 
-def _distinct_log(commands: DataFrame, ops: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
-    """Each command of the given take and undo once. Of ``texts`` only the length travels on."""
-    lengths = [F.length(text) for text in ("flight_id", *texts)]
+    That is the ACTIVE hold with the lowest id.
+    """
+    active = holds.where(is_active()).select(
+        exact_id(F.col("booking_id")).alias("booking_id"), "id", "flight_id", "seat_count"
+    )
     return (
-        commands.where(F.col("op").isin(*ops))
-        .fillna({"flight_id": "", "seat_count": 0})
-        .select(
-            *_COMMAND,
-            (F.col("op") == ops[0]).alias("takes"),
-            (F.greatest(F.lit(0), *lengths) <= MAX_TEXT).alias("texts_fit"),
+        stack(active, *used_ids)
+        .groupBy("booking_id")
+        .agg(
+            F.bool_or(F.col("id").isNull()).alias("id_used"),
+            F.min("id").alias("hold_id"),
+            F.min_by("flight_id", "id").alias("hold_flight_id"),
+            F.min_by("seat_count", "id").alias("seats_returned"),
         )
-        .distinct()
     )
 
 
-def _in_context(log: DataFrame, stored: DataFrame, flights: DataFrame) -> DataFrame:
-    """Add what is known without deciding anything: the booking's past, the flight, the spell.
+def _log_in_spells(commands: DataFrame, ops: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
+    """Each command of the given take and undo once, with its place among its booking's commands.
 
-    An undo names no flight, so it gets that of the booking's stored hold.
+    Of ``texts`` only the length matters here, so they do not travel through the shuffles.
     """
-    takes = F.col("takes")
-    log = lookup(log, stored, ["booking_id"]).withColumn(
-        "flight_id", F.when(takes, F.col("flight_id")).otherwise(F.col("hold_flight_id"))
+    relevant = commands.where(F.col("op").isin(*ops)).fillna({"flight_id": "", "seat_count": 0})
+    longest_text = F.greatest(F.lit(0), *(F.length(text) for text in ("flight_id", *texts)))
+    log = relevant.select(
+        *_COMMAND,
+        (F.col("op") == ops[0]).alias("takes"),
+        (longest_text <= MAX_TEXT).alias("texts_fit"),
     )
+    takes = F.col("takes")
     log = accumulate(
-        lookup_flights(log.drop("hold_flight_id"), flights),
+        log.distinct(),
         ["booking_id"],
         ["seq"],
+        stand_in=relevant,
         takes_before=running_count(takes, Span.BEFORE),
         undos_before=running_count(~takes, Span.BEFORE),
+        takes_after=running_count(takes, Span.AFTER),
         undone_at=running_min(F.when(~takes, F.col("seq")), Span.AFTER),
-        takes_in_all=running_count(takes, Span.WHOLE),
-        last_seq=running_max("seq", Span.WHOLE),
+        last_seq=running_max("seq", Span.AFTER),
     )
-    return log.withColumns(
+    return log.withColumn("spell", F.coalesce("undone_at", "last_seq", "seq")).drop("last_seq")
+
+
+def _in_context(log: DataFrame, stored: DataFrame, flights: DataFrame) -> DataFrame:
+    """Add the stored facts of each command's booking and flight.
+
+    An undo names no flight, so it gets that of the booking's stored hold.
+    """
+    log = lookup(log, stored, ["booking_id"])
+    log = log.withColumn("flight_id", F.expr("if(takes, flight_id, hold_flight_id)"))
+    return lookup_flights(log.drop("hold_flight_id"), flights).withColumns(
         {
-            "spell": F.coalesce("undone_at", "last_seq"),
             "total_price": total_price(F.col("price"), F.col("seat_count")),
             "hold_stands": F.col("hold_id").isNotNull() & (F.col("undos_before") == 0),
         }
@@ -272,8 +279,9 @@ def _with_moves(log: DataFrame, take_kind: Column, contested: Column | None = No
         F.expr("if(takes, seat_count, seats_returned)").alias("seats"),
         "spell",
         "undone_at",
+        *([] if contested is None else [contested.alias("contested")]),
     )
-    moves = admit(requests.dropna(subset="kind"), contested)
+    moves = admit(requests.dropna(subset="kind"))
     return log.drop("flight").join(moves, "seq", "left")
 
 
@@ -295,7 +303,7 @@ def _decided(log: DataFrame, why_refused: Column) -> DataFrame:
     )
 
 
-def _changed_inventory(snapshot: Snapshot, decisions: DataFrame) -> Snapshot:
+def _closing_inventory(snapshot: Snapshot, decisions: DataFrame) -> Snapshot:
     made = decisions.where(_took_seats()).select(
         "seq",
         "ts",
@@ -307,18 +315,17 @@ def _changed_inventory(snapshot: Snapshot, decisions: DataFrame) -> Snapshot:
     )
     made = assign_ids(made, ["seq"], after=highest_id(snapshot.holds))
     undone = decisions.where(~F.col("takes") & (F.col("outcome") == codes.OK))
-    holds = new_rows(snapshot.holds, made, "ts").unionByName(released_holds(snapshot.holds, undone))
-    return Snapshot(moved_seats(snapshot.flights, decisions), holds)
+    holds = insert_rows(release_holds(snapshot.holds, undone), made, "ts")
+    return Snapshot(move_seats(snapshot.flights, decisions), holds)
 
 
-def _new_bookings(bookings: DataFrame, decisions: DataFrame, commands: DataFrame) -> DataFrame:
-    passengers = commands.where(F.col("op") == "create").select("seq", *_PASSENGER).distinct()
-    made = decisions.where(_took_seats()).join(passengers.fillna(""), "seq")
-    made = made.withColumns(
+def _new_bookings(decisions: DataFrame, commands: DataFrame) -> DataFrame:
+    passengers = commands.where(F.col("op") == "create").select("seq", *_PASSENGER).fillna("")
+    made = decisions.where(_took_seats()).join(passengers.dropDuplicates(["seq"]), "seq")
+    return made.withColumns(
         {
             "id": F.col("booking_id"),
             "seats": F.col("seat_count"),
             "status": F.when(F.col("undone_at").isNull(), "CONFIRMED").otherwise("CANCELLED"),
         }
     )
-    return new_rows(bookings, made, "ts")

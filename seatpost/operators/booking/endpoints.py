@@ -1,6 +1,6 @@
 """Run the web API over a log of raw requests, writes included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions import codes
@@ -31,12 +31,11 @@ def book_requests(snapshot: Snapshot, parsed: DataFrame) -> Transition:
 
     The report has one row per request, with the ``booking`` record of those that succeeded.
     """
-    decided, changed = apply_booking_commands(snapshot, _create_commands(snapshot, parsed))
-    made = changed.bookings.select(
-        F.col("id").alias("booking_id"), booking_record().alias("booking")
-    )
+    creates = checkpointed(_create_commands(snapshot, parsed))
+    decided, tables = apply_booking_commands(snapshot, creates)
+    made = _bookings_made(creates, decided).select("seq", booking_record().alias("booking"))
     kept_id = F.when(F.col("outcome") == codes.OK, F.col("booking_id"))
-    report = stack(lookup(decided, made, ["booking_id"]), _malformed(parsed)).select(
+    report = stack(decided.join(made, "seq", "left"), _malformed(parsed)).select(
         "seq",
         "outcome",
         codes.http_status(F.lit("create_booking"), F.col("outcome")).alias("http_status"),
@@ -45,7 +44,7 @@ def book_requests(snapshot: Snapshot, parsed: DataFrame) -> Transition:
         "seats_left",
         "booking",
     )
-    return Transition(report, changed)
+    return Transition(report, tables)
 
 
 def replay_requests(snapshot: Snapshot, requests: DataFrame) -> Transition:
@@ -57,12 +56,10 @@ def replay_requests(snapshot: Snapshot, requests: DataFrame) -> Transition:
     """
     parsed = checkpointed(decode.parse_booking_requests(requests).drop("body"))
     cancels = decode.id_requests(requests, "cancel_booking").withColumnRenamed("id", "booking_id")
-    commands = stack(
-        _create_commands(snapshot, parsed),
-        cancels.dropna(subset="booking_id").withColumn("op", F.lit("cancel")),
-    )
-    writes, changed = apply_booking_commands(snapshot, commands)
-    history = checkpointed(_booking_history(snapshot.bookings, changed.bookings, writes))
+    sound_cancels = cancels.dropna(subset="booking_id").withColumn("op", F.lit("cancel"))
+    commands = checkpointed(stack(_create_commands(snapshot, parsed), sound_cancels))
+    writes, tables = apply_booking_commands(snapshot, commands)
+    history = checkpointed(_booking_history(snapshot.bookings, commands, writes))
 
     bad_cancels = cancels.where(F.col("booking_id").isNull())
     replies = stack(
@@ -82,7 +79,7 @@ def replay_requests(snapshot: Snapshot, requests: DataFrame) -> Transition:
         "flight",
         "booking",
     )
-    return Transition(report, changed)
+    return Transition(report, tables)
 
 
 def _of(operation: str, rows: DataFrame) -> DataFrame:
@@ -130,18 +127,36 @@ def _with_free_ids(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     return merged.where(~is_obstacle).withColumn("free_id", free_id)
 
 
-def _booking_history(stored: DataFrame, changed: DataFrame, writes: DataFrame) -> DataFrame:
+def _made_booking() -> Column:
+    return (F.col("op") == "create") & (F.col("outcome") == codes.OK)
+
+
+def _bookings_made(commands: DataFrame, writes: DataFrame) -> DataFrame:
+    """The booking of each successful create as it was at that ``seq``."""
+    return commands.join(writes.where(_made_booking()).select("seq", "total_price"), "seq").select(
+        "seq",
+        F.col("booking_id").alias("id"),
+        "flight_id",
+        "passenger_name",
+        "passenger_email",
+        F.col("seat_count").try_cast("int").alias("seats"),
+        "total_price",
+        F.lit("CONFIRMED").alias("status"),
+        F.col("ts").alias("created_at"),
+    )
+
+
+def _booking_history(stored: DataFrame, commands: DataFrame, writes: DataFrame) -> DataFrame:
     """Every booking as it began, with the seq at which it was made and cancelled, if in the log."""
-    made = writes.where((F.col("op") == "create") & (F.col("outcome") == codes.OK))
-    made = made.select(F.col("booking_id").alias("id"), F.col("seq").alias("made_at"))
-    cancels = writes.where(F.col("op") == "cancel").select(F.col("booking_id").alias("id"), "seq")
+    ids = [F.col("booking_id").alias("id"), "seq"]
+    made = writes.where(_made_booking()).select(ids).withColumnRenamed("seq", "made_at")
     cancelled = (
-        lookup(cancels, made, ["id"])
+        lookup(writes.where(F.col("op") == "cancel").select(ids), made, ["id"])
         .where("made_at IS NULL OR made_at < seq")
         .groupBy("id")
         .agg(F.min("seq").alias("cancelled_at"))
     )
-    new = changed.join(made, "id").withColumn("status", F.lit("CONFIRMED"))
+    new = _bookings_made(commands, writes).withColumnRenamed("seq", "made_at")
     return stack(stored, new).join(cancelled, "id", "left")
 
 

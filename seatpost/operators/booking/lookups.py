@@ -116,7 +116,9 @@ def list_bookings(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     emails = requests.select("passenger_email").distinct()
     asked = lookup(bookings.drop("updated_at"), emails, ["passenger_email"], "left_semi")
     newest_first = [F.bitwise_not("id")]
-    listed = accumulate(asked, ["passenger_email"], newest_first, list_position=running_count())
+    listed = accumulate(
+        asked, ["passenger_email"], newest_first, stand_in=bookings, list_position=running_count()
+    )
     return booking_view(listed, "list_position")
 
 

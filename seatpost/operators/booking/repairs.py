@@ -10,14 +10,14 @@ from seatpost.operators.booking.commands import match_releases
 from seatpost.operators.booking.state import (
     Snapshot,
     Transition,
-    cancelled_bookings,
     is_active,
     is_confirmed,
-    moved_seats,
-    released_holds,
+    mark_cancelled,
+    move_seats,
+    release_holds,
     totals_per_flight,
+    updated,
     with_flight,
-    with_status,
 )
 from seatpost.operators.keyed import lookup
 from seatpost.sources.workspace import checkpointed
@@ -29,25 +29,26 @@ def expire_holds(snapshot: Snapshot, as_of: datetime) -> Transition:
     The report has one row per flight. Bookings stay as they are.
     """
     due = F.col("expires_at") <= F.lit(as_of)
-    active = snapshot.holds.where(is_active())
-    swept = totals_per_flight(
-        snapshot.flights,
-        active,
-        expired_holds=F.count_if(due),
-        seats_returned=F.sum(F.when(due, F.col("seat_count"))),
-        active_holds=F.count_if(~due),
+    swept = checkpointed(
+        totals_per_flight(
+            snapshot.flights,
+            snapshot.holds.where(is_active()),
+            expired_holds=F.count_if(due),
+            seats_returned=F.sum(F.when(due, F.col("seat_count"))),
+            active_holds=F.count_if(~due),
+        )
     )
-    swept = swept.withColumn("available_seats", F.col("available_seats") + F.col("seats_returned"))
-    swept = checkpointed(swept)
+    closing = F.col("available_seats") + F.col("seats_returned")
     report = swept.select(
         F.col("id").alias("flight_id"),
         "expired_holds",
         "seats_returned",
         "active_holds",
-        "available_seats",
+        closing.alias("available_seats"),
     )
-    flights = swept.where(F.col("expired_holds") > 0).select(snapshot.flights.columns)
-    return Transition(report, Snapshot(flights, with_status(active.where(due), "EXPIRED")))
+    flights = updated(snapshot.flights, swept, F.col("expired_holds") > 0, available_seats=closing)
+    holds = updated(snapshot.holds, snapshot.holds, is_active() & due, status="EXPIRED")
+    return Transition(report, Snapshot(flights, holds))
 
 
 def split_failed_bookings(bookings: DataFrame, holds: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,18 +61,20 @@ def split_failed_bookings(bookings: DataFrame, holds: DataFrame) -> tuple[DataFr
 
 def release_orphan_holds(snapshot: Snapshot) -> Transition:
     """Release every ACTIVE hold but the first of each CONFIRMED booking, and return the seats."""
-    active = snapshot.holds.where(is_active()).withColumn("booking", exact_id(F.col("booking_id")))
+    holds = snapshot.holds.withColumn("booking", exact_id(F.col("booking_id")))
     confirmed = snapshot.bookings.where(is_confirmed()).select(F.col("id").alias("booking"))
     rightful = (
-        active.groupBy("booking")
+        holds.where(is_active())
+        .groupBy("booking")
         .agg(F.min("id").alias("rightful_id"))
         .join(confirmed, "booking", "left_semi")
     )
-    strays = lookup(active, rightful, ["booking"]).where("rightful_id IS DISTINCT FROM id")
-    strays = checkpointed(with_flight(strays))
+    holds = checkpointed(lookup(holds, rightful, ["booking"]))
+    is_stray = is_active() & ~F.col("id").eqNullSafe(F.col("rightful_id"))
+    strays = with_flight(holds.where(is_stray)).withColumn("change", F.col("seat_count"))
 
-    flights = moved_seats(snapshot.flights, strays.withColumn("change", F.col("seat_count")))
-    closing = flights.select(F.col("id").alias("flight"), "available_seats")
+    flights = checkpointed(move_seats(snapshot.flights, strays))
+    closing = flights.where("changed").select(F.col("id").alias("flight"), "available_seats")
     report = lookup(strays, closing, ["flight"]).select(
         F.col("id").alias("hold_id"),
         "booking_id",
@@ -80,8 +83,9 @@ def release_orphan_holds(snapshot: Snapshot) -> Transition:
         F.when(F.col("available_seats").isNotNull(), F.col("flight")).alias("flight_id"),
         "available_seats",
     )
-    holds = with_status(strays.select(snapshot.holds.columns), "RELEASED")
-    return Transition(report, Snapshot(flights, holds))
+    holds = updated(snapshot.holds, holds, is_stray, status="RELEASED")
+    bookings = snapshot.bookings.withColumn("changed", F.lit(False))
+    return Transition(report, Snapshot(flights, holds, bookings))
 
 
 def cancel_grounded_bookings(snapshot: Snapshot) -> Transition:
@@ -106,8 +110,8 @@ def cancel_grounded_bookings(snapshot: Snapshot) -> Transition:
     return Transition(
         refunds.select(*standing.columns, F.zeroifnull("seats_returned").alias("seats_returned")),
         Snapshot(
-            moved_seats(snapshot.flights, returns),
-            released_holds(snapshot.holds, returns),
-            cancelled_bookings(snapshot.bookings, refunds),
+            move_seats(snapshot.flights, returns),
+            release_holds(snapshot.holds, returns),
+            mark_cancelled(snapshot.bookings, refunds),
         ),
     )

@@ -86,7 +86,7 @@ def _first_legs(searches: DataFrame, bookable: DataFrame) -> DataFrame:
     onward_routes = bookable.select(F.col("origin").alias("via"), "destination").distinct()
     itineraries = fan_out(unserved, legs.select(outbound).distinct(), outbound[:2], "destination")
     itineraries = lookup(itineraries, onward_routes, ["via", "destination"], "left_semi")
-    return fan_out(legs.select(*outbound, "id", "price", "arrival_time"), itineraries, outbound, "id")
+    return fan_out(legs, itineraries, outbound, spread_by="id")
 
 
 def _block(instant: Column, width: int) -> Column:
@@ -95,12 +95,11 @@ def _block(instant: Column, width: int) -> Column:
 
 def _block_ends(tail_block: Column, since: Column, head_block: Column, until: Column) -> Column:
     """Two rows: a place in the sweep back from a block's end, and one in that from its start."""
-    return F.inline(
-        F.array(
-            F.struct(tail_block.alias("block"), F.lit("tail").alias("end"), (-since).alias("depth")),
-            F.struct(head_block.alias("block"), F.lit("head").alias("end"), until.alias("depth")),
-        )
-    )
+    places = [
+        F.struct(block.alias("block"), F.lit(end).alias("end"), depth.alias("depth"))
+        for block, end, depth in [(tail_block, "tail", -since), (head_block, "head", until)]
+    ]
+    return F.inline(F.array(places))
 
 
 def reachable_airports(flights: DataFrame, start: str | None = None) -> DataFrame:

@@ -1,14 +1,12 @@
 """The booking tables as one value, and the row changes that every job on them is made of."""
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions.ids import exact_id, parse_id
-from seatpost.operators.keyed import lookup, merge_rows
+from seatpost.operators.keyed import lookup
 
 
 class Snapshot(NamedTuple):
@@ -18,21 +16,29 @@ class Snapshot(NamedTuple):
     holds: DataFrame
     bookings: DataFrame | None = None
 
-    def after(self, transition: Transition) -> Snapshot:
-        """The tables with the changes of ``transition`` made."""
-        return Snapshot(
-            *(
-                table if changed is None else merge_rows(table, changed, ["id"])
-                for table, changed in zip(self, transition.changed)
-            )
-        )
-
 
 class Transition(NamedTuple):
-    """What a job reports, and the rows that it inserts into or updates in each table."""
+    """What a job reports, and the tables as it leaves them.
+
+    Each table has an extra column, ``changed``, which is true for inserted and updated rows.
+    """
 
     report: DataFrame
-    changed: Snapshot
+    tables: Snapshot
+
+    @property
+    def closing(self) -> Snapshot:
+        """The whole tables."""
+        return self._rows_where(F.lit(True))
+
+    @property
+    def changes(self) -> Snapshot:
+        """Only the inserted and updated rows."""
+        return self._rows_where(F.col("changed"))
+
+    def _rows_where(self, wanted: Column) -> Snapshot:
+        present = [table for table in self.tables if table is not None]
+        return Snapshot(*(table.where(wanted).drop("changed") for table in present))
 
 
 def is_active() -> Column:
@@ -72,31 +78,47 @@ def totals_per_flight(flights: DataFrame, rows: DataFrame, **totals: Column) ->
     return joined.withColumns({name: F.zeroifnull(name) for name in totals})
 
 
-def moved_seats(flights: DataFrame, movements: DataFrame) -> DataFrame:
-    """The flights that ``movements`` (``flight``, signed ``change``) touch, as they close."""
+def updated(
+    table: DataFrame, joined: DataFrame, where: Column, **values: Column | str
+) -> DataFrame:
+    """The columns of ``table`` from ``joined``, with new ``values`` where the condition holds.
+
+    Adds ``changed``. No update touches ``updated_at``.
+    """
+    columns = [
+        F.when(where, values[name]).otherwise(F.col(name)).alias(name) if name in values else name
+        for name in table.columns
+    ]
+    return joined.select(*columns, where.alias("changed"))
+
+
+def move_seats(flights: DataFrame, movements: DataFrame) -> DataFrame:
+    """The flights after ``movements``, which have a ``flight`` and a signed ``change``."""
     net = movements.groupBy(F.col("flight").alias("id")).agg(F.sum("change").alias("net"))
-    touched = flights.join(net.where(F.col("net") != 0), "id")
-    closed = touched.withColumn("available_seats", F.col("available_seats") + F.col("net"))
-    return closed.select(flights.columns)
+    closing = F.col("available_seats") + F.col("net")
+    joined = flights.join(net, "id", "left")
+    return updated(flights, joined, F.col("net") != 0, available_seats=closing)
 
 
-def released_holds(holds: DataFrame, releases: DataFrame) -> DataFrame:
-    """The holds of each ``booking_id`` in ``releases``, expired ones too, marked RELEASED."""
-    unreleased = holds.where(F.col("status") != "RELEASED")
-    owned = unreleased.withColumn("booking", exact_id(F.col("booking_id")))
-    owners = releases.select(F.col("booking_id").alias("booking")).distinct()
-    return with_status(lookup(owned, owners, ["booking"], "left_semi").drop("booking"), "RELEASED")
+def release_holds(holds: DataFrame, releases: DataFrame) -> DataFrame:
+    """The holds, with all those of each ``booking_id`` in ``releases`` RELEASED."""
+    owners = releases.select(F.col("booking_id").alias("booking"), F.lit(True).alias("asked"))
+    owned = holds.withColumn("booking", exact_id(F.col("booking_id")))
+    joined = lookup(owned, owners.distinct(), ["booking"])
+    newly = F.col("asked") & (F.col("status") != "RELEASED")
+    return updated(holds, joined, newly, status="RELEASED")
 
 
-def cancelled_bookings(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
-    """The standing bookings whose id is a ``booking_id`` in ``cancels``, marked CANCELLED."""
-    ids = cancels.select(F.col("booking_id").alias("id")).distinct()
-    return with_status(bookings.where(is_confirmed()).join(ids, "id", "left_semi"), "CANCELLED")
+def mark_cancelled(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+    """The bookings, with each whose id is a ``booking_id`` in ``cancels`` CANCELLED."""
+    ids = cancels.select(F.col("booking_id").alias("id"), F.lit(True).alias("asked"))
+    joined = bookings.join(ids.distinct(), "id", "left")
+    return updated(bookings, joined, F.col("asked") & is_confirmed(), status="CANCELLED")
 
 
-def with_status(rows: DataFrame, status: str) -> DataFrame:
-    """``rows`` with a new status. Like every update, this leaves ``updated_at`` alone."""
-    return rows.withColumn("status", F.lit(status))
+def insert_rows(table: DataFrame, rows: DataFrame, made_at: str) -> DataFrame:
+    """An ``updated`` table with ``new_rows`` added."""
+    return table.union(new_rows(table, rows.withColumn("changed", F.lit(True)), made_at))
 
 
 def new_rows(table: DataFrame, rows: DataFrame, made_at: str) -> DataFrame:

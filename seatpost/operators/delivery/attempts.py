@@ -78,6 +78,7 @@ def attempt_trace(notifications: DataFrame, results: DataFrame) -> DataFrame:
         lookup(first_reports(results, *details), operations, ["notification_id"], "inner"),
         ["notification_id"],
         ["seq"],
+        stand_in=results,
         previous=running_max(F.struct("seq", "channel"), Span.BEFORE),
         successes=running_count(succeeded(), Span.BEFORE),
     )
@@ -105,6 +106,7 @@ def channels_tried(results: DataFrame) -> DataFrame:
 
 def failover_paths(results: DataFrame) -> DataFrame:
     """How many notifications went through each sequence of channels, and with what success."""
+    # One element per channel, however many reports a notification has.
     in_order = F.sort_array(F.collect_list(F.struct("first_seq", "channel")))["channel"]
     journeys = (
         channels_tried(results)

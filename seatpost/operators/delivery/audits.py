@@ -55,7 +55,9 @@ def consent_violations(
     cheaper_starts = commands.groupBy("notification_id").agg(
         *(F.min(F.when(channel == name, F.col("ts"))).alias(f"{name}_at") for name in cheaper)
     )
-    starts = commands.groupBy("notification_id", "channel").agg(F.min("ts").alias("first_issued_at"))
+    starts = commands.groupBy("notification_id", "channel").agg(
+        F.min("ts").alias("first_issued_at")
+    )
     context = requests.join(cheaper_starts, "notification_id")
 
     def skipped(name: str) -> Column:

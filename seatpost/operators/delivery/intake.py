@@ -26,6 +26,12 @@ def _all_channels_off() -> Column:
     return ~(F.col("push_on") | F.col("email_on") | F.col("sms_on"))
 
 
+def apply_opt_outs(notifications: DataFrame, settings: DataFrame) -> DataFrame:
+    """The rows whose kind their user has not turned off, unchanged."""
+    wanted = with_settings(notifications, settings).where(~kind_is_off())
+    return wanted.select(notifications.columns)
+
+
 def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
     """Add each request's ``outcome`` and, if the user wants its kind, its ``plan`` of channels.
 

@@ -83,23 +83,10 @@ def delivery_journal(
     entry whatever is reported later.
     """
     requested = evidence.dropna(subset="received").select("*", "request.*")
-    success = F.col("success")
-    delivered_at = F.greatest(success["at"], "received")
-    until_success = F.array_append(
-        F.filter(F.col("course"), lambda entry, index: (index == 0) | (entry["at"] < delivered_at)),
-        _entry(delivered_at, "DELIVERED", "DELIVERED", success["channel"], success["attempt_num"]),
-    )
     declined = F.array(_entry(F.col("received"), "DECLINED", F.col("outcome")))
-    entries = (
-        F.when(F.col("outcome") != "PENDING", declined)
-        .when(success.isNotNull(), until_success)
-        .otherwise(F.col("course"))
-    )
-    listed = (
-        screen(requested, settings)
-        .withColumn("course", _course_without_success(policy))
-        .select("notification_id", "kind", "plan", F.inline_outer(entries))
-    )
+    entries = F.when(F.col("outcome") == "PENDING", _course(policy)).otherwise(declined)
+    screened = screen(requested, settings)
+    listed = screened.select("notification_id", "kind", "plan", F.inline_outer(entries))
     task_steps = len(CHANNELS) * policy.max_attempts
     channels_before = F.array_position("plan", F.col("channel")) - 1
     step = translate(
@@ -142,10 +129,14 @@ def _entry(
     return F.struct(*map(F.lit, (at, event, state, channel, attempt_num))).cast(_ENTRY)
 
 
-def _course_without_success(policy: RetryPolicy) -> Column:
+def _course(policy: RetryPolicy) -> Column:
     """Fold over the plan's possible attempts, skipping those that the reports rule out."""
     attempts_by_channel = {name: F.col(name) for name in CHANNELS}
     attempts = F.flatten(F.transform("plan", lambda name: translate(name, attempts_by_channel)))
+    success = F.col("success")
+
+    def still_open(entry: Column) -> Column:
+        return success.isNull() | (entry["at"] < success["at"])
 
     def progress(entries: Column, upcoming: Column) -> Column:
         return F.struct(entries.alias("entries"), upcoming.alias("upcoming"))
@@ -167,12 +158,17 @@ def _course_without_success(policy: RetryPolicy) -> Column:
             .otherwise(_entry(deadline, "TIMEOUT_FAILOVER", channel_failed, attempt_num=F.lit(1)))
         )
         issued = F.array_append(so_far["entries"], task.withField("channel", attempt["channel"]))
-        return F.when(number == task["attempt_num"], progress(issued, upcoming)).otherwise(so_far)
+        needed = still_open(task) | (task["event"] == "FIRST_TRY")
+        is_next = needed & (number == task["attempt_num"])
+        return F.when(is_next, progress(issued, upcoming)).otherwise(so_far)
 
-    def exhausted(end: Column) -> Column:
+    def conclude(end: Column) -> Column:
         gave_up = _entry(end["upcoming"]["at"], "EXHAUSTED", "EXHAUSTED")
-        return F.array_append(end["entries"], gave_up)
+        at = F.greatest(success["at"], "received")
+        arrived = _entry(at, "DELIVERED", "DELIVERED", success["channel"], success["attempt_num"])
+        endings = F.when(still_open(end["upcoming"]), gave_up), F.when(success.isNotNull(), arrived)
+        return F.concat(end["entries"], F.array_compact(F.array(*endings)))
 
     first = _entry(F.col("received"), "FIRST_TRY", "PENDING", attempt_num=F.lit(1))
     nothing_yet = progress(F.array().cast(f"array<{_ENTRY}>"), first)
-    return F.aggregate(attempts, nothing_yet, advance, exhausted)
+    return F.aggregate(attempts, nothing_yet, advance, conclude)

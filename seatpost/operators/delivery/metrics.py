@@ -84,9 +84,10 @@ def topic_backlog(commands: DataFrame, results: DataFrame) -> DataFrame:
     """Per channel and hour, the tasks issued, answered and still open when the hour ends."""
     tasks = task_times(commands, results).dropna(subset="issued_at")
     closed_at = F.when(F.col("answered_at").isNotNull(), F.greatest("answered_at", "issued_at"))
-    steps = tasks.select("channel", F.posexplode(F.array("issued_at", closed_at)).alias("step", "ts"))
+    steps = F.posexplode(F.array("issued_at", closed_at)).alias("step", "ts")
     hours = (
-        steps.dropna(subset="ts")
+        tasks.select("channel", steps)
+        .dropna(subset="ts")
         .groupBy("channel", period_start("ts", HOUR).alias("hour_start"))
         .agg(
             F.count_if(F.col("step") == 0).alias("issued"),

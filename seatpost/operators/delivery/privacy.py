@@ -58,7 +58,7 @@ def subject_records(
     cutoff: datetime,
     users: DataFrame | None = None,
 ) -> DataFrame:
-    """All that is retained about each user, or each ``user_id`` of ``users``, in order of time.
+    """All that is retained about each user, or each ``user_id`` of ``users``.
 
     Each record carries its whole source row in the column named after its ``record_type``.
     """
@@ -69,23 +69,29 @@ def subject_records(
         changes = lookup(changes, wanted, ["user_id"], "left_semi")
     owners = kept.select("notification_id", "user_id").distinct()
     reports = lookup(results, owners, ["notification_id"], "inner")
-    records = stack(
-        _records(changes.distinct(), "settings", "seq", "changed_at", "preferred_channel"),
-        _records(kept.distinct(), "notification", "notification_id", "received_at", "message"),
-        _records(reports, "report", "seq", "ts", "channel"),
+    return stack(
+        _records(changes.distinct(), "settings", "seq", "changed_at"),
+        _records(kept.distinct(), "notification", "notification_id", "received_at"),
+        _records(reports, "report", "seq", "ts"),
     )
+
+
+def record_index(records: DataFrame) -> DataFrame:
+    """``subject_records`` numbered per user in order of time, each with one telling ``detail``."""
     type_rank = status_code(F.col("record_type"), RECORD_TYPES)
     order = [F.unix_micros("recorded_at"), type_rank, "record_id"]
-    numbered = accumulate(records, ["user_id"], order, record_num=running_count())
-    return numbered.select("user_id", "record_num", *records.drop("user_id").columns)
+    numbered = accumulate(records, ["user_id"], order, stand_in=records, record_num=running_count())
+    detail = F.coalesce("settings.preferred_channel", "notification.message", "report.channel")
+    return numbered.select(
+        "user_id", "record_num", "record_type", "record_id", "recorded_at", detail.alias("detail")
+    )
 
 
-def _records(rows: DataFrame, record_type: str, key: str, time: str, detail: str) -> DataFrame:
+def _records(rows: DataFrame, record_type: str, key: str, time: str) -> DataFrame:
     return rows.select(
         "user_id",
         F.lit(record_type).alias("record_type"),
         F.col(key).alias("record_id"),
         F.col(time).alias("recorded_at"),
-        F.col(detail).alias("detail"),
         F.struct(*rows.columns).alias(record_type),
     )

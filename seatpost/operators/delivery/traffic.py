@@ -30,6 +30,7 @@ def apply_rate_limits(
         messages.distinct(),
         ["sender", "kind", "window_start"],
         ["received", "notification_id"],
+        stand_in=messages,
         slot_num=running_count(),
     )
     over_limit = F.col("slot_num") > translate(F.col("kind"), quotas)

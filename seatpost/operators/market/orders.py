@@ -35,7 +35,8 @@ def is_real_line(line: Column) -> Column:
 def placed_orders(events: DataFrame, *columns: str) -> DataFrame:
     """Each order with ``columns`` of its earliest event; later ones only publish it again."""
     created = events.where(is_event(ORDER_CREATED) & F.col("order_id").isNotNull())
-    earliest = first_per_key(created.select("order_id", *_ARRIVAL, *columns), ["order_id"], _ARRIVAL)
+    created = created.select("order_id", *_ARRIVAL, *columns)
+    earliest = first_per_key(created, ["order_id"], _ARRIVAL)
     return earliest.select("order_id", *columns, F.col("ts").alias("created_at"))
 
 

@@ -31,6 +31,16 @@ def stock_movements(documents: DataFrame) -> DataFrame:
     return real.select("line.product_id", "ts", change.alias("change"))
 
 
+def changed_levels(documents: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The ``remaining`` of each product on ``documents``, starting from that in ``before``."""
+    movements = stock_movements(documents)
+    levels = movements.groupBy("product_id").agg(F.sum("change").alias("remaining"))
+    if before is None:
+        return levels
+    joined = levels.join(before.withColumnRenamed("remaining", "before"), "product_id", "left")
+    return joined.withColumn("remaining", F.expr("remaining + coalesce(before, 0)")).drop("before")
+
+
 def stock_levels(events: DataFrame) -> DataFrame:
     """Each product's additions, sales and remainder, and when its balance first fell below 0."""
     instants = (

@@ -7,46 +7,52 @@ A tile's rows are fragments of baskets: some ``products``, some sorted ``partner
 import numpy as np
 import pyarrow as pa
 
-RESULT = pa.schema(
-    [("product_id", pa.int64()), ("other_product_id", pa.int64()), ("shared", pa.int64())]
-)
+RESULT = pa.schema(dict.fromkeys(["product_id", "other_product_id", "shared"], pa.int64()))
+
+# About how many cells of the tile are counted at a time.
+CHUNK_CELLS = 2_000_000
 
 
 def best_partners(tile: pa.Table, top: int, min_shared: int) -> pa.Table:
-    """Each product's ``top`` partners within the tile that share at least ``min_shared`` baskets."""
+    """Each product's ``top`` partners in the tile that share at least ``min_shared`` baskets."""
     products, partners = (tile[name].combine_chunks() for name in ("products", "partners"))
     weights = tile["weight"].to_numpy()
-    partner_ids = partners.flatten().to_numpy()
     widths = partners.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(widths) - widths
-
-    product_ids = products.flatten().to_numpy()
-    by_product = np.argsort(product_ids, kind="stable")
-    distinct, firsts = np.unique(product_ids[by_product], return_index=True)
-    fragment_lists = np.split(products.value_parent_indices().to_numpy()[by_product], firsts[1:])
-
-    found = [np.empty((3, 0), np.int64)]
-    for product, fragments in zip(distinct, fragment_lists):
-        if weights[fragments].sum() < min_shared:
-            continue
-        # The widest fragment is probed, not listed: partners found nowhere else all tie, so
-        # only its lowest ids can win. That makes one enormous basket cheap.
-        widest = fragments[widths[fragments].argmax()]
-        probed = partner_ids[starts[widest] : starts[widest] + widths[widest]]
-        rest = fragments[fragments != widest]
-        listed = partner_ids[_ranges(starts[rest], widths[rest])]
-
-        ids, slots = np.unique(np.concatenate([listed, probed[: top + 1]]), return_inverse=True)
-        in_widest = probed[np.searchsorted(probed, ids, side="right") - 1] == ids
-        shared = in_widest * weights[widest]
-        np.add.at(shared, slots[: len(listed)], np.repeat(weights[rest], widths[rest]))
-
-        eligible = np.flatnonzero((shared >= min_shared) & (ids != product))
-        best = eligible[np.argsort(-shared[eligible], kind="stable")[:top]]
-        found.append(np.stack([np.full(len(best), product), ids[best], shared[best]]))
+    product_ids, rows = np.unique(products.flatten(), return_inverse=True)
+    partner_ids, columns = np.unique(partners.flatten(), return_inverse=True)
+    span = len(partner_ids)
+    contents = np.repeat(np.arange(len(widths)), widths) * span + columns
+
+    # Each product's fragments, the widest first. That one is probed instead of listed: partners
+    # found nowhere else all tie, so only its lowest ids can win. One enormous basket stays cheap.
+    fragments = products.value_parent_indices().to_numpy()
+    order = np.lexsort((-widths[fragments], rows))
+    rows, fragments = rows[order], fragments[order]
+    is_widest = _ranks(rows) == 0
+    widest = fragments[is_widest].astype(np.int64)
+    listed = np.where(is_widest, np.minimum(widths[fragments], top + 1), widths[fragments])
+    listed_weights = np.where(is_widest, 0, weights[fragments])
+
+    chunk_of_row = np.cumsum(listed)[is_widest] // CHUNK_CELLS
+    found = []
+    for chunk in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(chunk_of_row[rows])) + 1):
+        entries = np.repeat(chunk, listed[chunk])
+        cells = rows[entries] * span + columns[starts[fragments[entries]] + _ranks(entries)]
+        cells, slots = np.unique(cells, return_inverse=True)
+        row, column = np.divmod(cells, span)
+        probes = widest[row] * span + column
+        in_widest = contents[np.searchsorted(contents, probes, side="right") - 1] == probes
+        shared = np.bincount(slots, listed_weights[entries]).astype(np.int64)
+        shared += in_widest * weights[widest[row]]
+
+        pairs = np.stack([product_ids[row], partner_ids[column], shared])
+        pairs = pairs[:, (shared >= min_shared) & (pairs[0] != pairs[1])]
+        pairs = pairs[:, np.lexsort((-pairs[2], pairs[0]))]
+        found.append(pairs[:, _ranks(pairs[0]) < top])
     return pa.table(list(np.concatenate(found, axis=1)), schema=RESULT)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indexes of several ranges, one after another."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+def _ranks(sorted_values: np.ndarray) -> np.ndarray:
+    """Each element's place among the equal ones, from 0."""
+    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)

@@ -18,7 +18,7 @@ from seatpost.operators.keyed import lookup
 from seatpost.operators.slices import Cuts
 from seatpost.sources.workspace import checkpointed
 
-MIN_SLICE_ROWS = 200_000
+MIN_SLICE_ROWS = 25_000
 
 
 class Span(Enum):
@@ -84,16 +84,28 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        stand_in: DataFrame | None = None,
     ) -> OrderedGroups:
         """Group by ``keys``, which may be none, and order by non-null integers without ties.
 
-        The rows are checkpointed, since they are read to find hot groups before they are used.
+        The rows are read to find hot groups before they are used, so they are checkpointed. A
+        ``stand_in`` avoids that unless a group is hot. It is cheap to read and has about the same
+        keys and order values, as a raw log does before it is deduplicated and joined. Rows that
+        are cheap to read can stand in for themselves.
         """
         order = [F.col(value) if isinstance(value, str) else value for value in order]
-        rows = checkpointed(rows.withColumn("_group", F.xxhash64(F.lit(0), *keys)))
-        cuts = Cuts.sample(rows, F.col("_group"), order, MIN_SLICE_ROWS)
-        sliced = rows.withColumn("_slice", cuts.slice_of(F.col("_group"), order))
+        group = F.xxhash64(F.lit(0), *keys)
+        grouped = rows.withColumn("_group", group)
+        if stand_in is None:
+            stand_in = rows = grouped = checkpointed(grouped)
+        cuts = Cuts.sample(stand_in, group, order, MIN_SLICE_ROWS)
+        if cuts and stand_in is not rows:
+            grouped = checkpointed(grouped)
+        sliced = grouped.withColumn("_slice", cuts.slice_of(F.col("_group"), order))
         return cls(sliced, ["_group", *keys], order, cuts)
 
     @property
@@ -138,10 +150,14 @@ class OrderedGroups:
 
 
 def accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    stand_in: DataFrame | None = None,
+    **totals: Running,
 ) -> DataFrame:
-    """Add running totals in one step; see ``OrderedGroups.of`` for ``keys`` and ``order``."""
-    return OrderedGroups.of(rows, keys, order).add(**totals).rows
+    """Add running totals in one step; the other arguments are those of ``OrderedGroups.of``."""
+    return OrderedGroups.of(rows, keys, order, stand_in).add(**totals).rows
 
 
 def assign_ids(

@@ -17,6 +17,7 @@ from seatpost.operators.keyed import parallelism
 MIN_ROWS_SETTING = "spark.seatpost.slice.minRows"
 
 MAX_CUTS = 10_000
+_FEWEST_SLICES = 4
 _SAMPLES_PER_SLICE = 20
 
 
@@ -33,10 +34,14 @@ class Cuts:
 
     @classmethod
     def sample(cls, rows: DataFrame, group: Column, order: Sequence[Column], min_rows: int) -> Cuts:
-        """Cut each group into slices of about half a task's fair share of ``rows``."""
+        """Cut each group into slices of about half a task's fair share of ``rows``.
+
+        A slice has at least about ``min_rows``, and an input of only a few slices stays whole.
+        The sample's size depends on the number of slices, not of rows.
+        """
         min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(min_rows)))
         total = rows.count()
-        if total <= min_rows:
+        if total <= _FEWEST_SLICES * min_rows:
             return cls()
         slice_rows = max(min_rows, total / min(2 * parallelism(rows), MAX_CUTS))
         step = min(_SAMPLES_PER_SLICE, int(slice_rows))

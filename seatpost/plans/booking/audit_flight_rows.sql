@@ -1,5 +1,5 @@
 -- Each way in which a flight contradicts itself.
-WITH judged AS (
+WITH checked AS (
     SELECT id AS flight_id, flight_number,
            CAST(timezone('UTC', departure_time) AS DATE) AS departure_day,
            unnest([
@@ -11,5 +11,5 @@ WITH judged AS (
     FROM flights
 )
 SELECT flight_id, finding, flight_number, departure_day
-FROM judged
+FROM checked
 WHERE finding IS NOT NULL

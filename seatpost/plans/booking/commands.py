@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from seatpost.functions import codes
 from seatpost.operators.booking import commands, endpoints, reports, requests
-from seatpost.operators.booking.state import Snapshot, Transition
+from seatpost.operators.booking.state import Transition
 from seatpost.sources.documents import json_table
 from seatpost.sources.outputs import OUTCOMES, QUARANTINE
 from seatpost.sources.snapshots import read_inventory, read_snapshot, replacing, stored_snapshot
 from seatpost.sources.store import Store, Table, Write
 from seatpost.sources.tables import read_table
 from seatpost.sources.workspace import checkpointed
-from seatpost.streaming.backfill import DEFAULT_BATCHES, catch_up, feed, replay
 from seatpost.streaming.booking import booking_batch, booking_desk
+from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner, catch_up
 
 BOOKING_REQUESTS = Table("booking_requests", key=("seq",))
 REPLIES = json_table("replies")
@@ -33,7 +33,7 @@ def create_bookings(
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
     transition = commands.create_bookings(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "http_status", "total_price", "seats_left"]
-    return _publish(Store(spark, out_dir), snapshot, transition, columns)
+    return _publish(Store(spark, out_dir), transition, columns)
 
 
 def cancel_bookings(
@@ -44,7 +44,7 @@ def cancel_bookings(
     transition = commands.cancel_bookings(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "http_status", "was_confirmed"]
     returned = ["hold_id", "seats_returned", "seats_left"]
-    return _publish(Store(spark, out_dir), snapshot, transition, columns + returned)
+    return _publish(Store(spark, out_dir), transition, columns + returned)
 
 
 def apply_booking_commands(
@@ -54,7 +54,7 @@ def apply_booking_commands(
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
     transition = commands.apply_booking_commands(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "op", "booking_id", "outcome", "total_price", "seats_left"]
-    return _publish(Store(spark, out_dir), snapshot, transition, columns)
+    return _publish(Store(spark, out_dir), transition, columns)
 
 
 def reserve_seats(
@@ -64,7 +64,7 @@ def reserve_seats(
     snapshot = read_inventory(spark, snapshot_dir or data_dir)
     transition = commands.reserve_seats(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "expire_ts", "seats_left"]
-    return _publish(Store(spark, out_dir), snapshot, transition, columns)
+    return _publish(Store(spark, out_dir), transition, columns)
 
 
 def release_reservations(
@@ -75,7 +75,7 @@ def release_reservations(
     transition = commands.release_reservations(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome"]
     returned = ["hold_id", "flight_id", "seats_returned", "seats_left"]
-    return _publish(Store(spark, out_dir), snapshot, transition, columns + returned)
+    return _publish(Store(spark, out_dir), transition, columns + returned)
 
 
 def apply_seat_commands(
@@ -85,7 +85,13 @@ def apply_seat_commands(
     snapshot = read_inventory(spark, snapshot_dir or data_dir)
     transition = commands.apply_seat_commands(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "op", "booking_id", "outcome", "seats_left"]
-    return _publish(Store(spark, out_dir), snapshot, transition, columns)
+    return _publish(Store(spark, out_dir), transition, columns)
+
+
+def duplicate_hold_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a log is applied, flag the requests whose booking already holds seats."""
+    holds = read_table(spark, data_dir, "seat_reservations")
+    return commands.duplicate_hold_guard(_command_log(spark, data_dir), holds)
 
 
 def rebuild_booking_state(
@@ -110,13 +116,15 @@ def booking_stream(
     data_dir: str,
     out_dir: str | None = None,
     snapshot_dir: str | None = None,
+    inbox_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Decide creates and cancels as a stream, keeping seats and holds across restarts."""
-    store, opening = Store(spark, out_dir), read_snapshot(spark, snapshot_dir or data_dir)
-    log = feed(store, data_dir, "booking_commands", order="seq")
-    replay(booking_desk(store, log.inbox.stream(), opening), [log], batches)
-    return store.read(OUTCOMES.name).select("seq", "op", "booking_id", "outcome", "seats_left")
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    opening = read_snapshot(spark, snapshot_dir or data_dir)
+    runner.run(booking_desk(runner.store, runner.stream("booking_commands", order="seq"), opening))
+    outcomes = runner.store.read(OUTCOMES.name)
+    return outcomes.select("seq", "op", "booking_id", "outcome", "seats_left")
 
 
 def parse_booking_requests(
@@ -136,13 +144,14 @@ def book_raw_requests(
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
     parsed = _parsed_requests(spark, data_dir)
     transition = endpoints.book_requests(snapshot, parsed)
+    report = checkpointed(transition.report)
     error = F.nullif(F.col("outcome"), F.lit(codes.OK)).alias("error")
     Store(spark, out_dir).commit(
-        *replacing(snapshot.after(transition)),
-        REPLIES.replace(transition.report.select("seq", "http_status", "booking", error)),
+        *replacing(transition.closing),
+        REPLIES.replace(report.select("seq", "http_status", "booking", error)),
         _quarantined(parsed),
     )
-    return transition.report.drop("booking")
+    return report.drop("booking")
 
 
 def replay_request_log(
@@ -154,7 +163,7 @@ def replay_request_log(
     """
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
     transition = endpoints.replay_requests(snapshot, read_table(spark, data_dir, "api_requests"))
-    Store(spark, out_dir).commit(*replacing(snapshot.after(transition)))
+    Store(spark, out_dir).commit(*replacing(transition.closing))
     return transition.report
 
 
@@ -172,9 +181,7 @@ def _quarantined(parsed: DataFrame) -> Write:
     return QUARANTINE.replace(malformed.select("seq", "ts", "body"))
 
 
-def _publish(
-    store: Store, snapshot: Snapshot, transition: Transition, columns: list[str]
-) -> DataFrame:
+def _publish(store: Store, transition: Transition, columns: list[str]) -> DataFrame:
     outcomes = OUTCOMES.replace(transition.report.select(columns))
-    store.commit(outcomes, *replacing(snapshot.after(transition)))
+    store.commit(outcomes, *replacing(transition.closing))
     return store.read(OUTCOMES.name)

@@ -61,7 +61,9 @@ def bookable_flights(spark: SparkSession, data_dir: str, seats: int = 4) -> Data
     return lookups.bookable_flights(read_table(spark, data_dir, "flights"), seats)
 
 
-def export_flights_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_flights_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export all flights as JSON lines in the API's shape, and read them back."""
     store, flights = Store(spark, out_dir), read_table(spark, data_dir, "flights")
     store.commit(FLIGHT_DOCUMENTS.replace(views.flight_view(flights)))

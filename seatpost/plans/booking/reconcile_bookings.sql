@@ -11,7 +11,7 @@ WITH standing AS (
                 THEN try_cast(flight_id AS BIGINT) END AS flight
     FROM seat_reservations
     WHERE status = 'ACTIVE'
-), judged AS (
+), checked AS (
     SELECT coalesce(b.id::VARCHAR, h.booking_id) AS booking_id, count(h.id) AS active_holds,
            unnest([
                if(count(h.id) = 0, 'MISSING_HOLD', NULL),
@@ -29,5 +29,5 @@ WITH standing AS (
     GROUP BY 1
 )
 SELECT booking_id, fault, active_holds
-FROM judged
+FROM checked
 WHERE fault IS NOT NULL

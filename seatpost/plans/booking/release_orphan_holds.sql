@@ -5,7 +5,7 @@ WITH holds AS (
                 THEN try_cast(flight_id AS BIGINT) END AS flight
     FROM seat_reservations
     WHERE status = 'ACTIVE'
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN booking_id NOT IN (
                     SELECT b.id::VARCHAR FROM bookings b WHERE b.status = 'CONFIRMED'
@@ -15,5 +15,5 @@ WITH holds AS (
 )
 SELECT h.id AS hold_id, booking_id, reason, seat_count AS seats_returned, f.id AS flight_id,
        (f.available_seats + sum(seat_count) OVER (PARTITION BY f.id))::BIGINT AS available_seats
-FROM judged h LEFT JOIN flights f ON f.id = flight
+FROM checked h LEFT JOIN flights f ON f.id = flight
 WHERE reason IS NOT NULL

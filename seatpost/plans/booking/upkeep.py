@@ -5,15 +5,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from seatpost.operators.booking import audits, constraints, repairs
-from seatpost.operators.booking.state import Snapshot, Transition
+from seatpost.operators.booking.state import Transition
 from seatpost.operators.keyed import stack
 from seatpost.plans import DEFAULT_AS_OF
 from seatpost.sources import snapshots
 from seatpost.sources.snapshots import read_inventory, read_snapshot
-from seatpost.sources.store import Store, Table
+from seatpost.sources.store import Store, Table, Write
 from seatpost.sources.tables import read_table, read_tables
 
 FAILED_BOOKINGS = Table("failed_bookings", key=("id",))
+REFUNDS = Table("refunds", key=("booking_id",))
 
 
 def publish_state_snapshot(
@@ -36,7 +37,7 @@ def expire_holds(
 ) -> DataFrame:
     """Sweep the holds that have passed their expiry time and return their seats."""
     snapshot = read_inventory(spark, data_dir)
-    return _publish(Store(spark, out_dir), snapshot, repairs.expire_holds(snapshot, as_of))
+    return _publish(Store(spark, out_dir), repairs.expire_holds(snapshot, as_of))
 
 
 def drop_failed_bookings(
@@ -55,15 +56,15 @@ def release_orphan_holds(
 ) -> DataFrame:
     """Release holds without a confirmed booking and surplus holds, and return their seats."""
     snapshot = read_snapshot(spark, data_dir)
-    return _publish(Store(spark, out_dir), snapshot, repairs.release_orphan_holds(snapshot))
+    return _publish(Store(spark, out_dir), repairs.release_orphan_holds(snapshot))
 
 
 def cancel_grounded_bookings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cancel every confirmed booking on a cancelled flight and list whom to refund."""
-    snapshot = read_snapshot(spark, data_dir)
-    return _publish(Store(spark, out_dir), snapshot, repairs.cancel_grounded_bookings(snapshot))
+    transition = repairs.cancel_grounded_bookings(read_snapshot(spark, data_dir))
+    return _publish(Store(spark, out_dir), transition, REFUNDS.add_new(transition.report))
 
 
 def reconcile_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,6 @@ def double_submitted_bookings(spark: SparkSession, data_dir: str, minutes: int =
     return audits.double_submissions(bookings, within=timedelta(minutes=minutes))
 
 
-def _publish(store: Store, snapshot: Snapshot, transition: Transition) -> DataFrame:
-    store.commit(*snapshots.replacing(snapshot.after(transition)))
+def _publish(store: Store, transition: Transition, *also: Write) -> DataFrame:
+    store.commit(*snapshots.replacing(transition.closing), *also)
     return transition.report

@@ -14,12 +14,15 @@ from seatpost.sources.workspace import checkpointed
 
 RETENTION_DAYS = 60
 
-SUBJECT_RECORDS = json_table("subject_records", ("user_id", "record_num"), keep_nulls=True)
+SUBJECT_RECORDS = json_table(
+    "subject_records", ("user_id", "recorded_at", "record_type", "record_id"), keep_nulls=True
+)
 
 
 def attempt_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each business operation's chain of attempts, with why each channel was used."""
-    return attempts.attempt_trace(*read_tables(spark, data_dir, "notifications", "delivery_results"))
+    tables = read_tables(spark, data_dir, "notifications", "delivery_results")
+    return attempts.attempt_trace(*tables)
 
 
 def undelivered_critical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +78,5 @@ def export_subject_data(
     wanted = None if users is None else spark.createDataFrame(zip(users), "user_id bigint")
     cutoff = as_of - timedelta(days=retention_days)
     records = checkpointed(privacy.subject_records(*tables, cutoff, wanted))
-    Store(spark, out_dir).commit(SUBJECT_RECORDS.replace(records.drop("detail")))
-    return records.drop(*privacy.RECORD_TYPES)
+    Store(spark, out_dir).commit(SUBJECT_RECORDS.replace(records))
+    return privacy.record_index(records)

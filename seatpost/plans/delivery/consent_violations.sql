@@ -13,7 +13,7 @@ WITH in_force AS (
            min(min(ts)) FILTER (channel = 'email') OVER (PARTITION BY notification_id) AS email_at
     FROM delivery_commands
     GROUP BY notification_id, channel
-), judged AS (
+), checked AS (
     SELECT *, unnest([
         if(kind = 'service' AND NOT service OR kind = 'marketing' AND NOT marketing,
            'KIND_OFF', NULL),
@@ -27,5 +27,5 @@ WITH in_force AS (
     FROM in_force JOIN starts USING (notification_id)
 )
 SELECT notification_id, channel, violation, user_id, first_issued_at
-FROM judged
+FROM checked
 WHERE violation IS NOT NULL

@@ -19,8 +19,8 @@ from seatpost.sources import outputs
 from seatpost.sources.store import Store, Table
 from seatpost.sources.tables import read_table, read_tables
 from seatpost.sources.workspace import checkpointed
-from seatpost.streaming.backfill import DEFAULT_BATCHES, catch_up
 from seatpost.streaming.job import Changes
+from seatpost.streaming.runner import DEFAULT_BATCHES, catch_up
 
 SETTINGS = Table("settings", key=("user_id",))
 PILOT_NOTIFICATIONS = Table("pilot_notifications", key=("notification_id",))
@@ -42,6 +42,12 @@ def merge_preferences(
     return store.read(SETTINGS.name)
 
 
+def apply_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the notifications of a kind that their user has turned off."""
+    notifications = read_table(spark, data_dir, "notifications")
+    return intake.apply_opt_outs(notifications, read_settings(spark, data_dir))
+
+
 def channel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each notification its ordered list of allowed channels, by settings and cost."""
     return intake.channel_plan(read_planned(spark, data_dir))
@@ -86,7 +92,8 @@ def failover_on_timeout(
 def delivery_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logs into every task, timeout and conclusion that the retry policy calls for."""
     logs = read_tables(spark, data_dir, "notifications", "delivery_results")
-    return journal.delivery_journal(journal.delivery_evidence(*logs), read_settings(spark, data_dir))
+    evidence = journal.delivery_evidence(*logs)
+    return journal.delivery_journal(evidence, read_settings(spark, data_dir))
 
 
 def campaign_once(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ WITH tasks AS (
     SELECT notification_id, channel, attempt_num, min(ts) AS issued_at
     FROM delivery_commands
     GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT t.notification_id, t.channel, t.attempt_num, issued_at, unnest([
         if(bool_or(result = 'SUCCESS' AND (r.channel <> t.channel
                                            OR r.attempt_num <> t.attempt_num)),
@@ -18,5 +18,5 @@ WITH tasks AS (
     GROUP BY t.notification_id, t.channel, t.attempt_num, issued_at
 )
 SELECT notification_id, channel, attempt_num, violation, issued_at
-FROM judged
+FROM checked
 WHERE violation IS NOT NULL

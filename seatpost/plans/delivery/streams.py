@@ -1,4 +1,7 @@
-"""Run the streaming jobs of delivery over stored logs, and return what they have stored."""
+"""The streaming jobs of delivery. Each returns what it has stored when it ends.
+
+They replay the stored logs, or follow ``inbox_dir`` until stopped; see ``StreamRunner``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,95 +9,126 @@ from seatpost.operators.delivery.journal import journal_summary
 from seatpost.operators.delivery.policy import ATTEMPT
 from seatpost.plans.delivery.inputs import read_planned, read_settings
 from seatpost.sources import outputs
-from seatpost.sources.store import Store
 from seatpost.sources.workspace import checkpointed
 from seatpost.streaming import delivery, monitoring
-from seatpost.streaming.backfill import DEFAULT_BATCHES, feed, replay
+from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner
 
 
 def ingest_notifications(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Run the intake: validate, honour opt-outs, record the pending state, queue the first task."""
-    store, settings = Store(spark, out_dir), checkpointed(read_settings(spark, data_dir))
-    log = feed(store, data_dir, "notifications", order="received_at")
-    replay(delivery.notification_intake(store, log.inbox.stream(), settings), [log], batches)
-    return store.read(delivery.DECISIONS.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    settings = checkpointed(read_settings(spark, data_dir))
+    requests = runner.stream("notifications", order="received_at")
+    runner.run(delivery.notification_intake(runner.store, requests, settings))
+    return runner.store.read(delivery.DECISIONS.name)
 
 
 def orchestrate_delivery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Run the whole delivery loop: intake, tasks, results, timers, retries and failover.
 
     Returns each notification's final state and the tasks, retries and failovers that it took.
     """
-    store, settings = Store(spark, out_dir), checkpointed(read_settings(spark, data_dir))
-    requests = feed(store, data_dir, "notifications", order="received_at")
-    results = feed(store, data_dir, "delivery_results", order="ts")
-    job = delivery.orchestrator(store, requests.inbox.stream(), results.inbox.stream(), settings)
-    replay(job, [requests, results], batches)
-    return journal_summary(store.read(delivery.JOURNAL.name))
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    settings = checkpointed(read_settings(spark, data_dir))
+    requests = runner.stream("notifications", order="received_at")
+    results = runner.stream("delivery_results", order="ts")
+    runner.run(delivery.orchestrator(runner.store, requests, results, settings))
+    return journal_summary(runner.store.read(delivery.JOURNAL.name))
 
 
 def delivery_state_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep each notification's state current as reports arrive, announcing DELIVERED once."""
-    store, planned = Store(spark, out_dir), checkpointed(read_planned(spark, data_dir))
-    log = feed(store, data_dir, "delivery_results", order="seq")
-    replay(delivery.state_tracker(store, log.inbox.stream(), planned), [log], batches)
-    return store.read(outputs.DELIVERY_STATE.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    planned = checkpointed(read_planned(spark, data_dir))
+    results = runner.stream("delivery_results", order="seq")
+    runner.run(delivery.state_tracker(runner.store, results, planned))
+    return runner.store.read(outputs.DELIVERY_STATE.name)
 
 
 def dedup_results_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Drop redelivered worker reports from the result stream."""
-    store = Store(spark, out_dir)
-    log = feed(store, data_dir, "delivery_results", order="seq")
-    replay(delivery.report_filter(store, log.inbox.stream()), [log], batches)
-    passed = store.read(outputs.ATTEMPTS.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    runner.run(delivery.report_filter(runner.store, runner.stream("delivery_results", order="seq")))
+    passed = runner.store.read(outputs.ATTEMPTS.name)
     return passed.select(*ATTEMPT, *passed.drop(*ATTEMPT).columns)
 
 
 def campaign_dedup_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Let one marketing message per user and campaign through the intake."""
-    store = Store(spark, out_dir)
-    log = feed(store, data_dir, "notifications", order="received_at")
-    replay(delivery.campaign_gate(store, log.inbox.stream()), [log], batches)
-    return store.read(outputs.SEND_QUEUE.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    requests = runner.stream("notifications", order="received_at")
+    runner.run(delivery.campaign_gate(runner.store, requests))
+    return runner.store.read(outputs.SEND_QUEUE.name)
 
 
 def attempt_timeouts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Detect the tasks that get no result within the timeout, to feed failover."""
-    store = Store(spark, out_dir)
-    commands = feed(store, data_dir, "delivery_commands", order="ts")
-    results = feed(store, data_dir, "delivery_results", order="ts")
-    job = delivery.timeout_monitor(store, commands.inbox.stream(), results.inbox.stream())
-    replay(job, [commands, results], batches)
-    return store.read(delivery.TIMEOUTS.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    commands = runner.stream("delivery_commands", order="ts")
+    results = runner.stream("delivery_results", order="ts")
+    runner.run(delivery.timeout_monitor(runner.store, commands, results))
+    return runner.store.read(delivery.TIMEOUTS.name)
 
 
 def throughput_windows_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Count the intake's traffic per kind in one-minute windows."""
-    store = Store(spark, out_dir)
-    log = feed(store, data_dir, "notifications", order="received_at")
-    replay(monitoring.throughput_monitor(store, log.inbox.stream()), [log], batches)
-    return store.read(monitoring.THROUGHPUT.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    requests = runner.stream("notifications", order="received_at")
+    runner.run(monitoring.throughput_monitor(runner.store, requests))
+    return runner.store.read(monitoring.THROUGHPUT.name)
 
 
 def provider_alerts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Raise an alert when at least half of a provider's attempts within an hour fail."""
-    store = Store(spark, out_dir)
-    log = feed(store, data_dir, "delivery_results", order="ts")
-    replay(monitoring.provider_monitor(store, log.inbox), [log], batches)
-    return store.read(monitoring.ALERTS.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    results = runner.inbox("delivery_results", order="ts")
+    runner.run(monitoring.provider_monitor(runner.store, results))
+    return runner.store.read(monitoring.ALERTS.name)

@@ -8,7 +8,7 @@ from seatpost.sources.store import Store, Table
 from seatpost.sources.tables import read_table
 from seatpost.sources.workspace import checkpointed
 from seatpost.streaming import market
-from seatpost.streaming.backfill import DEFAULT_BATCHES, feed, replay
+from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner
 
 ORDER_STATUS = Table("order_status", key=("order_id",))
 SEND_HISTORY = Table("send_history", key=("order_id", "template"))
@@ -35,7 +35,9 @@ def payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.payment_exceptions(read_table(spark, data_dir, "market_events"))
 
 
-def order_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_notifications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn order events into buyer messages and add each to the send history once."""
     messages = checkpointed(orders.order_messages(read_table(spark, data_dir, "market_events")))
     Store(spark, out_dir).commit(SEND_HISTORY.add_new(messages))
@@ -50,20 +52,26 @@ def bought_together(
 
 
 def unpaid_orders_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Report the orders whose payment does not come within an hour, as the events arrive."""
-    store = Store(spark, out_dir)
-    log = feed(store, data_dir, "market_events", order="ts")
-    replay(market.payment_monitor(store, log.inbox.stream()), [log], batches)
-    return store.read(market.OVERDUE_ORDERS.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    runner.run(market.payment_monitor(runner.store, runner.stream("market_events", order="ts")))
+    return runner.store.read(market.OVERDUE_ORDERS.name)
 
 
 def stock_levels_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep the stock current as the events arrive, debiting each paid order once."""
-    store = Store(spark, out_dir)
-    log = feed(store, data_dir, "market_events", order="ts")
-    replay(market.stock_keeper(store, log.inbox.stream()), [log], batches)
-    return store.read(STOCK.name)
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    runner.run(market.stock_keeper(runner.store, runner.stream("market_events", order="ts")))
+    return runner.store.read(STOCK.name)

@@ -68,7 +68,8 @@ def predict_cancellations(
     bookings = examples.cancellation_examples(*read_tables(spark, data_dir, "bookings", "flights"))
     held_out = F.col("booking_id") % 5 == 0
     RiskModel.train(bookings.where(~held_out), examples.CANCELLATION).save(store)
-    return _score(store, bookings.where(held_out), ["booking_id"], "cancelled", "cancel_probability")
+    unseen = bookings.where(held_out)
+    return _score(store, unseen, ["booking_id"], "cancelled", "cancel_probability")
 
 
 def _score(store: Store, rows: DataFrame, key: list[str], label: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """JSON lines in the shapes that the web API declares."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.sources.store import Store, Table
@@ -20,18 +20,10 @@ BOOKING_DOCUMENT = """
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def _options(keep_nulls: bool) -> dict[str, str]:
-    return {**_TIMES, "ignoreNullFields": str(not keep_nulls).lower()}
-
-
 def json_table(name: str, cluster_by: tuple[str, ...] = (), keep_nulls: bool = False) -> Table:
     """A stored table of one JSON object per line; null fields are left out by default."""
-    return Table(name, cluster_by=cluster_by, format="json", options=_options(keep_nulls))
-
-
-def to_document(record: Column) -> Column:
-    """A struct as the JSON text that a ``json_table`` would hold for it."""
-    return F.to_json(record, _options(keep_nulls=False))
+    options = {**_TIMES, "ignoreNullFields": str(not keep_nulls).lower()}
+    return Table(name, cluster_by=cluster_by, format="json", options=options)
 
 
 def read_documents(store: Store, name: str, schema: str) -> DataFrame:

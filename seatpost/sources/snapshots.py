@@ -39,6 +39,6 @@ def replacing(snapshot: Snapshot, for_lookup: bool = False) -> list[Write]:
     return [table.replace(rows) for table, rows in zip(tables, snapshot) if rows is not None]
 
 
-def upserting(changed: Snapshot) -> list[Write]:
+def upserting(changes: Snapshot) -> list[Write]:
     """The writes that bring a stored snapshot up to date, touching only the changed rows."""
-    return [table.upsert(rows) for table, rows in zip(_BY_ID, changed) if rows is not None]
+    return [table.upsert(rows) for table, rows in zip(_BY_ID, changes) if rows is not None]

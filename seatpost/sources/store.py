@@ -14,18 +14,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seatpost.operators.keyed import last_per_key, merge_rows, without_keys
 from seatpost.sources.files import Files
-from seatpost.sources.workspace import fresh_folder
+from seatpost.sources.workspace import fresh_folder, side_by_side
 
 # A table that has taken this many upserts is rewritten in one piece by the next.
 MAX_UPSERTS = 16
@@ -108,7 +107,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         entry, folders = self._tables[name], self.folders(name)
-        if not entry["upserted"] or len(folders) == 1:
+        if not entry["upserted"]:
             return self._scan(name, folders).drop(_COMMIT)
         changes = self._scan(name, folders[1:])
         if len(folders) > 2:
@@ -121,12 +120,8 @@ class Store:
         commit = f"{version:08d}-{uuid4().hex}"
         writes = {change.table.name: change for change in changes if isinstance(change, Write)}
         marks = self.marks | dict(change for change in changes if isinstance(change, Mark))
-        with ThreadPoolExecutor() as pool:
-            running = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), write, commit)
-                for name, write in writes.items()
-            }
-        tables = self._tables | {name: job.result() for name, job in running.items()}
+        entries = side_by_side(self.spark, partial(self._write, commit=commit), writes.values())
+        tables = self._tables | dict(zip(writes, entries))
         content = json.dumps({"tables": tables, "marks": marks})
         self._files.create_text(self._version_file(version), content)
         self.version, self._tables, self.marks = version, tables, marks
@@ -134,7 +129,8 @@ class Store:
     def _write(self, write: Write, commit: str) -> dict:
         """Write one table's files and return its entry for the version file."""
         table, mode, rows = write
-        earlier = self._tables[table.name]["commits"] if table.name in self else []
+        stored = self._tables.get(table.name, {})
+        earlier = stored.get("commits", [])
         if mode == "replace":
             earlier = []
         elif mode == "add_new" and earlier:
@@ -148,7 +144,7 @@ class Store:
             "key": list(table.key),
             "format": table.format,
             "options": dict(table.options),
-            "upserted": mode == "upsert",
+            "upserted": bool(earlier) and (mode == "upsert" or stored["upserted"]),
             "commits": [*earlier, commit],
         }
 

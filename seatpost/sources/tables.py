@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seatpost.sources.schemas import COLUMNS, ddl
 from seatpost.sources.store import Store
+from seatpost.sources.workspace import side_by_side
 
 # Stored types that read as a declared type without loss. Zoneless times are taken as UTC.
 _READS_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
@@ -48,7 +49,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
         columns = checked_columns(name, dict(spark.read.parquet(path).dtypes))
         return spark.read.schema(ddl(columns)).parquet(path)
 
-    return [read(name) for name in names]
+    return side_by_side(spark, read, names)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,3 +46,10 @@ def written(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """The results of ``action`` for each item, with their Spark jobs sharing the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [job.result() for job in running]

@@ -37,11 +37,11 @@ class Agenda:
         The clock moves up to the latest ``seen_until`` among ``subjects``.
         """
         if WAITING.name in self.store:
-            unreleased = without_keys(entries, self.store.read(self.released.name), self.released.key)
-            unrevised = without_keys(self.store.read(WAITING.name), subjects, self.subject)
-            entries = unrevised.unionByName(unreleased)
-        times = self.store.marks.get(_CLOCK), subjects.agg(F.max(F.unix_micros(seen_until))).first()[0]
-        clock = max((time for time in times if time is not None), default=None)
+            waiting, released = self.store.read(WAITING.name), self.store.read(self.released.name)
+            unreleased = without_keys(entries, released, self.released.key)
+            entries = without_keys(waiting, subjects, self.subject).unionByName(unreleased)
+        latest = subjects.agg(F.max(F.unix_micros(seen_until))).first()[0]
+        clock = max({self.store.marks.get(_CLOCK), latest} - {None}, default=None)
         is_due = F.lit(False) if clock is None else F.unix_micros(self.due) < clock
         return [*self._release(checkpointed(entries), is_due), Mark(_CLOCK, clock)]
 

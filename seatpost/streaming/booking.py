@@ -22,14 +22,14 @@ def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Chang
     """
     if OUTCOMES.name not in store:
         transition = apply_booking_commands(opening, commands)
-        return [OUTCOMES.append(transition.report), *replacing(opening.after(transition))]
+        return [OUTCOMES.append(transition.report), *replacing(transition.closing)]
     decided = store.read(OUTCOMES.name)
     transition = apply_booking_commands(
         stored_snapshot(store),
         without_keys(commands, decided, OUTCOMES.key),
         earlier_creates=decided.where(F.col("op") == "create"),
     )
-    return [OUTCOMES.append(transition.report), *upserting(transition.changed)]
+    return [OUTCOMES.append(transition.report), *upserting(transition.changes)]
 
 
 def booking_desk(store: Store, commands: DataFrame, opening: Snapshot) -> StreamJob:

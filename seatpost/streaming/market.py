@@ -35,16 +35,13 @@ def stock_keeper(store: Store, events: DataFrame) -> StreamJob:
     """Keep each product's ``remaining`` in ``stock``, posting each delivery and paid order once."""
 
     def post(documents: DataFrame) -> Changes:
+        before = None
         if STOCK.name in store:
-            posted = store.read(POSTED_DOCUMENTS.name)
+            before, posted = store.read(STOCK.name), store.read(POSTED_DOCUMENTS.name)
             documents = checkpointed(without_keys(documents, posted, POSTED_DOCUMENTS.key))
-        movements = stock.stock_movements(documents)
-        levels = movements.groupBy("product_id").agg(F.sum("change").alias("remaining"))
-        if STOCK.name in store:
-            before = store.read(STOCK.name).withColumnRenamed("remaining", "before")
-            levels = levels.join(before, "product_id", "left").select(
-                "product_id", (F.col("remaining") + F.zeroifnull("before")).alias("remaining")
-            )
-        return [STOCK.upsert(levels), POSTED_DOCUMENTS.append(documents.select(*POSTED_DOCUMENTS.key))]
+        return [
+            STOCK.upsert(stock.changed_levels(documents, before)),
+            POSTED_DOCUMENTS.append(documents.select(*POSTED_DOCUMENTS.key)),
+        ]
 
     return StreamJob(store, stock.stock_documents(events), post, "update")

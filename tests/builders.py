@@ -52,7 +52,9 @@ def task(key: int, second: float, channel: str = "push", attempt_num: int = 1) -
     return attempt | {"ts": at(second)}
 
 
-def report(key: int, second: float, outcome: str, channel: str = "push", attempt_num: int = 1) -> dict:
+def report(
+    key: int, second: float, outcome: str, channel: str = "push", attempt_num: int = 1
+) -> dict:
     """A worker's report; ``outcome`` is ``success``, ``retryable`` or ``permanent``."""
     return task(key, second, channel, attempt_num) | {
         "seq": int(second * 1000) * 1000 + key,

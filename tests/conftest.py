@@ -10,6 +10,8 @@ from seatpost.session import build_session
 from tests.odd_tables import OddTables
 from tests.support import settings, write_tables
 
+AS_IF_LARGE = {MIN_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,7 +57,7 @@ def data_dir(request, spark, samples):
     if request.param == "sample":
         yield str(samples / "sf0.01")
     else:
-        with settings(spark, {MIN_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with settings(spark, AS_IF_LARGE):
             yield request.getfixturevalue("odd_dir")
 
 

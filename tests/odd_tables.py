@@ -14,6 +14,7 @@ INT_MAX, LONG_MAX = 2**31 - 1, 2**63 - 1
 
 AIRPORTS = ["HUB", "HUB", "HUB", "AAA", "BBB", "CCC", "DDD", "EEE", "aaa", "Ж😀"]
 FLIGHT_STATUSES = ["SCHEDULED"] * 7 + ["DEPARTED", "CANCELLED", "COMPLETED"]
+SEAT_COUNTS = [1, 1, 2, 3, 5] * 4 + [0, -1, INT_MAX]
 NAMES = ["Ann", "Ann", "Ann", "", ' "Bo"\n\\  ', "😀" * 100]
 EMAILS = ["desk@agency.test"] * 3 + ["Desk@agency.test", "é@x.test", "é@x.test", ""]
 CHANNELS = ["push"] * 4 + ["email"] * 3 + ["sms", "sms", "SMS", "voice"]
@@ -90,10 +91,11 @@ class OddTables:
 
     def hold(self, number: int) -> dict:
         booking = self.hot(7, range(1, 110))
+        outsiders = [f"0{booking}", "group/1", str(LONG_MAX)]
         return {
             "id": number,
             "flight_id": self.flight_id()[-100:],
-            "booking_id": self.pick([str(booking)] * 12 + [f"0{booking}", "group/1", str(LONG_MAX)]),
+            "booking_id": self.pick([str(booking)] * 12 + outsiders),
             "seat_count": self.pick([1, 1, 1, 2, 2, 3] * 5 + [INT_MAX]),
             "status": self.pick(["ACTIVE"] * 4 + ["RELEASED", "EXPIRED"]),
             "created_at": self.maybe(NOW - timedelta(hours=1)),
@@ -117,7 +119,8 @@ class OddTables:
     def feed_line(self, line_id: int, flights: list[dict]) -> dict:
         stored = self.pick(flights[:15])
         key = {"flight_number": stored["flight_number"], "departure_date": stored["departure_date"]}
-        new_key = {"flight_number": f"N{self.hot(0, range(25))}", "departure_date": date(2025, 5, 1)}
+        new_number = f"N{self.hot(0, range(25))}"
+        new_key = {"flight_number": new_number, "departure_date": date(2025, 5, 1)}
         line = self.pick([stored, self.flight(0) | key, self.flight(0) | new_key, stored | new_key])
         flaws = [
             {self.pick(list(line)): None},
@@ -140,7 +143,7 @@ class OddTables:
         }
         if op in ("create", "reserve"):
             command["flight_id"] = self.maybe(self.flight_id(), 0.02)
-            command["seat_count"] = self.maybe(self.pick([1, 1, 2, 3, 5] * 4 + [0, -1, INT_MAX]), 0.02)
+            command["seat_count"] = self.maybe(self.pick(SEAT_COUNTS), 0.02)
         if op == "create":
             command["passenger_name"] = self.maybe(self.pick(NAMES * 4 + ["x" * 101]))
             command["passenger_email"] = self.maybe(self.pick(EMAILS))
@@ -183,6 +186,7 @@ class OddTables:
 
     def call_attempt(self, seq: int) -> dict:
         transient = ["UNAVAILABLE", "DEADLINE_EXCEEDED"] * 9
+        definite = ["OK", "OK", "NOT_FOUND", "RESOURCE_EXHAUSTED", "MALFORMED"]
         return {
             "seq": seq,
             "ts": self.near(NOW, timedelta(minutes=30), 6),
@@ -190,7 +194,7 @@ class OddTables:
             "client_id": self.hot(1, range(3)),
             "rpc": self.pick(["ReserveSeats", "GetFlight"]),
             "attempt_num": self.pick([1, 1, 2, 3, 4]),
-            "code": self.pick(transient + ["OK", "OK", "NOT_FOUND", "RESOURCE_EXHAUSTED", "MALFORMED"]),
+            "code": self.pick(transient + definite),
         }
 
     def moment(self, notification_id: int) -> datetime:

@@ -43,6 +43,11 @@ def stored_rows(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def receipt_times(folder: Path | str) -> dict[int, datetime]:
+    rows = stored_rows(folder, "notifications")
+    return {row["notification_id"]: row["received_at"] for row in rows}
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -56,9 +56,11 @@ def serial_moves(requests: list[tuple]) -> list[tuple]:
     [(10**6, 0.3, 0), (250, 0.2, 0), (12, 0.2, 0), (25, 1.0, 0), (40, 0.3, 0.2)],
     ids=["plenty", "sells_out", "sold_out", "all_undone", "contested"],
 )
-def test_sliced_walks_reach_the_serial_result(spark, tiny_slices, opening, undone_share, retry_share):
+def test_sliced_walks_equal_a_serial_one(spark, tiny_slices, opening, undone_share, retry_share):
     requests = random_requests(opening, undone_share, retry_share)
+    rows = spark.createDataFrame(requests, SCHEMA)
+    if retry_share:
+        rows = rows.withColumn("contested", F.lit(True))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        moves = admit(spark.createDataFrame(requests, SCHEMA), F.lit(True) if retry_share else None)
-        assert tuples_of(moves) == serial_moves(requests)
+        assert tuples_of(admit(rows)) == serial_moves(requests)

@@ -2,14 +2,15 @@
 
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from seatpost.operators.market import tile_counts
 from seatpost.operators.market.baskets import top_partners
-from seatpost.operators.market.tile_counts import best_partners
 from tests.support import tuples_of
 
 PRODUCTS = st.sets(st.integers(-3, 9), min_size=1).map(sorted)
@@ -31,9 +32,10 @@ def test_a_tile_finds_what_listing_all_pairs_finds(fragments, top, min_shared):
             listed[own] += 1
             expected.append((own, other, count))
 
-    found = best_partners(pa.Table.from_pylist(fragments), top, min_shared).to_pylist()
+    with patch.object(tile_counts, "CHUNK_CELLS", 20):
+        found = tile_counts.best_partners(pa.Table.from_pylist(fragments), top, min_shared)
 
-    assert sorted(tuple(row.values()) for row in found) == sorted(expected)
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(expected)
 
 
 def test_a_basket_of_a_hundred_thousand_products_counts_in_full(spark):

@@ -47,7 +47,8 @@ def test_rebuild_goes_on_where_it_stopped(spark, odd_dir, tmp_path):
     desk = SerialDesk(odd_dir)
     last_seq = desk.run(log, BOOKING_OPS)[-1]["seq"]
     out = str(tmp_path / "out")
-    first_half = write_tables(tmp_path / "half", booking_commands=[r for r in log if r["seq"] < 700])
+    early = [row for row in log if row["seq"] < 700]
+    first_half = write_tables(tmp_path / "half", booking_commands=early)
 
     jobs.rebuild_booking_state(spark, first_half, out, snapshot_dir=odd_dir, batches=1)
     half_written = tmp_path / "out" / "flights" / "_commit=00000002-abandoned"
@@ -135,11 +136,9 @@ def test_refusals_cascade_across_flights(spark, tmp_path):
         log.append(command(2 * booking + 1, "reserve", booking, str(booking + 1), 1))
     tables = {"flights": [flight(n, available_seats=1) for n in flights], "seat_reservations": []}
 
-    pushed = jobs.reserve_seats(spark, write_tables(tmp_path / "a", booking_commands=log, **tables))
-    calm = jobs.reserve_seats(spark, write_tables(tmp_path / "b", booking_commands=log[1:], **tables))
+    def outcomes(name: str, commands: list[dict]) -> list[str]:
+        folder = write_tables(tmp_path / name, booking_commands=commands, **tables)
+        return [row[1] for row in tuples_of(jobs.reserve_seats(spark, folder), "seq", "outcome")]
 
-    def outcomes(result):
-        return [outcome for _, outcome in tuples_of(result, "seq", "outcome")]
-
-    assert outcomes(pushed) == ["OK"] + ["RESOURCE_EXHAUSTED", "OK"] * 5
-    assert outcomes(calm) == ["OK", "ALREADY_EXISTS"] * 5
+    assert outcomes("pushed", log) == ["OK"] + ["RESOURCE_EXHAUSTED", "OK"] * 5
+    assert outcomes("calm", log[1:]) == ["OK", "ALREADY_EXISTS"] * 5

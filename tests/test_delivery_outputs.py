@@ -16,7 +16,15 @@ from seatpost.plans.market import orders
 from seatpost.sources.schemas import COLUMNS
 from seatpost.sources.store import Store
 from tests.odd_tables import NOW
-from tests.support import assert_same_rows, query, rows_of, stored_rows, tuples_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    query,
+    receipt_times,
+    rows_of,
+    stored_rows,
+    tuples_of,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -57,7 +65,7 @@ def test_merging_preferences_resumes_and_ignores_the_cuts(spark, odd_dir, out_di
 def test_purging_keeps_exactly_the_retained_rows(spark, odd_dir, out_dir):
     compliance.purge_personal_data(spark, odd_dir, out_dir)
 
-    received = {r["notification_id"]: r["received_at"] for r in stored_rows(odd_dir, "notifications")}
+    received = receipt_times(odd_dir)
     for name in ("notifications", "delivery_commands", "delivery_results"):
         kept = [
             row
@@ -82,7 +90,8 @@ def test_the_export_holds_whole_rows_of_the_listed_users_only(spark, odd_dir, ou
         "report": "delivery_results",
     }
     for record in records:
-        assert record[record["record_type"]].keys() >= COLUMNS[sources[record["record_type"]]].keys()
+        kind = record["record_type"]
+        assert record[kind].keys() >= COLUMNS[sources[kind]].keys()
 
 
 def test_the_pilot_takes_all_traffic_of_its_users(spark, data_dir, out_dir):

@@ -35,7 +35,8 @@ def test_days_and_periods_are_those_of_utc_also_before_1970(spark):
     def utc(*fields: int) -> datetime:
         return datetime(*fields, tzinfo=timezone.utc)
 
-    instants = [utc(2025, 3, 31, 23, 59, 59, 999_999), utc(2025, 4, 1), utc(1969, 12, 31, 23, 59, 59, 1)]
+    last_moment = 23, 59, 59, 999_999
+    instants = [utc(2025, 3, 31, *last_moment), utc(2025, 4, 1), utc(1969, 12, 31, *last_moment)]
     assert_maps(spark, "timestamp", times.utc_day, {ts: ts.date() for ts in instants})
     hours = {ts: ts.replace(minute=0, second=0, microsecond=0) for ts in instants}
     assert_maps(spark, "timestamp", lambda ts: times.period_start(ts, times.HOUR), hours)

@@ -10,7 +10,15 @@ from seatpost.plans.delivery.decisions import channel_plan, delivery_journal
 from seatpost.plans.delivery.streams import orchestrate_delivery
 from seatpost.sources.store import Store
 from tests.builders import notification, preference, report
-from tests.support import assert_same_rows, at, query, stored_rows, tuples_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    query,
+    receipt_times,
+    stored_rows,
+    tuples_of,
+    write_tables,
+)
 
 TIMEOUT = timedelta(seconds=30)
 
@@ -91,7 +99,7 @@ def test_replay_and_stream_follow_the_model(spark, data_dir, out_dir):
         plans[row["notification_id"]].append(row["channel"])
     for row in stored_rows(data_dir, "delivery_results"):
         reports[row["notification_id"]].append(row)
-    received = {r["notification_id"]: r["received_at"] for r in stored_rows(data_dir, "notifications")}
+    received = receipt_times(data_dir)
     columns = "notification_id", "due_at", "event", "channel", "attempt_num"
     expected = [
         dict(zip(columns, (key, *entry)))

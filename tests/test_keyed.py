@@ -60,4 +60,5 @@ def test_subtotals_tell_a_null_value_from_a_total_and_survive_empty_input(spark)
     rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 4)], "name string, value int")
     totals = keyed.subtotals(rows, [["name"]], values=F.count("value"))
     assert tuples_of(totals) == [(0, None, 1), (0, "a", 2), (1, None, 3)]
-    assert tuples_of(keyed.subtotals(rows.limit(0), [["name"]], n=F.count("value"))) == [(1, None, 0)]
+    of_nothing = keyed.subtotals(rows.limit(0), [["name"]], values=F.count("value"))
+    assert tuples_of(of_nothing) == [(1, None, 0)]

@@ -26,9 +26,10 @@ def purchases(folder: str) -> tuple[dict, dict]:
     early, late = defaultdict(set), defaultdict(set)
     for event in stored_rows(folder, "market_events"):
         if event["event_type"] == "OrderCreated" and event["buyer_id"] is not None:
+            period = early if event["ts"] < SPLIT else late
             for line in filter(None, event["products"] or []):
                 if line["product_id"] is not None and (line["quantity"] or 0) > 0:
-                    (early if event["ts"] < SPLIT else late)[event["buyer_id"]].add(line["product_id"])
+                    period[event["buyer_id"]].add(line["product_id"])
     return early, late
 
 
@@ -41,8 +42,8 @@ def checked_lists(result, owned: dict) -> dict:
     for buyer, products in owned.items():
         rows, open_to_them = lists[buyer], catalogue - products
         assert [row["list_position"] for row in rows] == list(range(1, len(rows) + 1))
-        assert [row["score"] for row in rows] == sorted((row["score"] for row in rows), reverse=True)
-        assert np.isfinite([row["score"] for row in rows]).all()
+        scores = [row["score"] for row in rows]
+        assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
         lists[buyer] = {row["product_id"] for row in rows}
         assert lists[buyer] <= open_to_them
         assert len(lists[buyer]) == len(rows) == min(10, len(open_to_them))

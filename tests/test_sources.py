@@ -2,7 +2,7 @@
 
 import json
 from datetime import date, datetime
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from seatpost.operators.booking import lookups, views
 from seatpost.plans.booking.lookups import export_bookings_json, export_flights_json
 from seatpost.plans.booking.upkeep import publish_state_snapshot
 from seatpost.sources.snapshots import read_snapshot
-from seatpost.sources.tables import SchemaError, conform, read_table
+from seatpost.sources.tables import SchemaError, conform, read_database_table, read_table
 from seatpost.sources.workspace import shared_folder
 from tests.builders import hold
 from tests.support import assert_same_rows, frame, plan_of, rows_of, stored_rows
@@ -34,15 +34,28 @@ def test_database_types_are_read_as_the_declared_ones(spark, tmp_path):
         }
     )
     dumped.write.parquet(f"{tmp_path}/seat_reservations.parquet")
-    for rows in (conform(dumped, "seat_reservations"), read_table(spark, tmp_path, "seat_reservations")):
+    from_file = read_table(spark, str(tmp_path), "seat_reservations")
+    for rows in (conform(dumped, "seat_reservations"), from_file):
         assert dict(rows.dtypes)["id"] == "bigint"
         assert rows_of(rows) == [hold(1, created_at=None)]
 
 
+def test_a_database_table_is_read_in_parallel_ranges_of_its_ids(spark):
+    """The JDBC reader is a stand-in here; no database is involved."""
+    session, holds = Mock(), frame(spark, "seat_reservations", [hold(3), hold(90)])
+    session.read.load.side_effect = [holds.agg(F.min("id"), F.max("id")), holds]
+
+    rows = read_database_table(session, "jdbc:made-up", "seat_reservations", connections=4)
+
+    assert_same_rows(rows, holds)
+    ranges = {"partitionColumn": "id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}
+    assert session.read.load.call_args.kwargs.items() >= ranges.items()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(**conf: str):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
-        return SimpleNamespace(sparkContext=context, conf=conf)
+        context = Mock(master="yarn", getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf=conf)
 
     assert shared_folder(session(**{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -62,13 +75,14 @@ def test_single_lookups_reach_the_scan_of_a_published_snapshot(spark, odd_dir, t
     flights, holds, bookings = read_snapshot(spark, str(tmp_path))
     day, email = date(2025, 4, 2), "desk@agency.test"
     route = {"origin": "HUB", "destination": "HUB"}
+    dated, held = route | {"departure_date": day}, {"booking_id": "7", "status": "ACTIVE"}
     cases = [
         ("flights", lookups.search_by_route(flights, **route), route),
-        ("flights", lookups.search_by_route(flights, **route, day=day), route | {"departure_date": day}),
+        ("flights", lookups.search_by_route(flights, **route, day=day), dated),
         ("flights", lookups.get_by_id(flights, 5), {"id": 5}),
         ("bookings", lookups.get_by_id(bookings, 5), {"id": 5}),
         ("bookings", lookups.bookings_of(bookings, email), {"passenger_email": email}),
-        ("seat_reservations", lookups.active_reservations(holds, "7"), {"booking_id": "7", "status": "ACTIVE"}),
+        ("seat_reservations", lookups.active_reservations(holds, "7"), held),
     ]
     for table, found, wanted in cases:
         expected = [row for row in stored_rows(odd_dir, table) if wanted.items() <= row.items()]

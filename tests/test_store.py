@@ -68,4 +68,4 @@ def test_adding_new_rows_twice_adds_them_once(store, rows, tmp_path):
     store.commit(by_value.add_new(rows((1, "changed"), (2, "b"))))
     store.commit(by_value.add_new(rows((2, "b"))))
     assert tuples_of(store.read("items")) == [(1, "007"), (2, "b")]
-    assert sorted(path.name for path in tmp_path.glob("items/*/value=*")) == ["value=007", "value=b"]
+    assert {path.name for path in tmp_path.glob("items/*/value=*")} == {"value=007", "value=b"}

@@ -1,5 +1,7 @@
 """The streaming jobs batch by batch. Every ``drain`` is a restart from the checkpoint."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -64,8 +66,9 @@ def test_a_crash_around_the_commit_loses_and_repeats_nothing(rig, monkeypatch, a
         rig.run(job, delivery_results=[report(1, 2, "success"), report(2, 3, "success")])
 
     restarted = replace(job, store=Store(rig.spark, rig.store.root))
-    rig.run(restarted, delivery_results=[report(2, 4, "success"), report(3, -10**7, "success")])
-    assert rig.table("attempts", "notification_id", "ts") == [(1, at(1)), (2, at(3)), (3, at(-10**7))]
+    rig.run(restarted, delivery_results=[report(2, 4, "success"), report(3, -1e7, "success")])
+    passed = rig.table("attempts", "notification_id", "ts")
+    assert passed == [(1, at(1)), (2, at(3)), (3, at(-1e7))]
 
 
 def test_a_horizon_drops_near_repeats_and_forgets_old_keys(rig):
@@ -73,7 +76,8 @@ def test_a_horizon_drops_near_repeats_and_forgets_old_keys(rig):
     rig.run(job, delivery_results=[report(1, 0, "success")])
     rig.run(job, delivery_results=[report(1, 30, "success"), report(2, 600, "success")])
     rig.run(job, delivery_results=[report(1, 601, "success")])
-    assert rig.table("attempts", "notification_id", "ts") == [(1, at(0)), (1, at(601)), (2, at(600))]
+    passed = rig.table("attempts", "notification_id", "ts")
+    assert passed == [(1, at(0)), (1, at(601)), (2, at(600))]
 
 
 def test_one_whole_report_passes_per_attempt(spark, data_dir):
@@ -96,11 +100,11 @@ def test_one_whole_message_passes_per_campaign_and_user(spark, data_dir):
 
 
 def test_the_intake_quarantines_records_and_queues_in_lanes(rig):
-    settings = rig.settings(preference(2, preferred_channel="email"), preference(3, service_on=False))
-    job = delivery.notification_intake(rig.store, rig.stream("notifications"), settings)
+    saved = preference(2, preferred_channel="email"), preference(3, service_on=False)
+    job = delivery.notification_intake(rig.store, rig.stream("notifications"), rig.settings(*saved))
     rig.run(job, notifications=[notification(1), notification(2, kind="marketing")])
-    late = [notification(1), notification(3, kind="service"), notification(4, kind="?", message="m")]
-    rig.run(job, notifications=late)
+    unwanted, invalid = notification(3, kind="service"), notification(4, kind="?", message="m")
+    rig.run(job, notifications=[notification(1), unwanted, invalid])
 
     assert rig.table("quarantine", "notification_id", "message") == [(4, "m")]
     assert rig.table("delivery_state") == [(1, "PENDING", "push"), (2, "PENDING", "email")]
@@ -188,10 +192,12 @@ def test_an_alert_spans_batches_and_is_raised_when_its_window_closes(rig):
 def test_an_order_is_debited_once_whichever_event_comes_first(rig):
     job = market.stock_keeper(rig.store, rig.stream("market_events"))
     delivery_of_ten = market_event(1, 0, "StockAdded", p1=10)
-    order, early_payment = market_event(2, 1, "OrderCreated", 7, p1=3), market_event(3, 2, "PaymentCompleted", 8)
+    order = market_event(2, 1, "OrderCreated", 7, p1=3)
+    early_payment = market_event(3, 2, "PaymentCompleted", 8)
     rig.run(job, market_events=[delivery_of_ten, order, early_payment])
     assert rig.table("stock") == [(1, 10)]
-    payment, late_order = market_event(4, 3, "PaymentCompleted", 7), market_event(5, 4, "OrderCreated", 8, p2=1)
+    payment = market_event(4, 3, "PaymentCompleted", 7)
+    late_order = market_event(5, 4, "OrderCreated", 8, p2=1)
     rig.run(job, market_events=[payment, late_order])
     again = [market_event(6, 5, "PaymentCompleted", 7), market_event(7, 6, "OrderCreated", 8, p2=5)]
     rig.run(job, market_events=[delivery_of_ten, *again])
@@ -200,8 +206,28 @@ def test_an_order_is_debited_once_whichever_event_comes_first(rig):
 
 @pytest.mark.parametrize(
     "job",
-    [streams.throughput_windows_stream, streams.provider_alerts_stream, orders.unpaid_orders_stream],
+    [
+        streams.throughput_windows_stream,
+        streams.provider_alerts_stream,
+        orders.unpaid_orders_stream,
+    ],
 )
 def test_other_batches_and_a_second_replay_give_the_same_result(spark, odd_dir, out_dir, job):
     job(spark, odd_dir, out_dir, batches=6)
     assert_same_rows(job(spark, odd_dir, out_dir, batches=1), query(odd_dir, result_sql(job)))
+
+
+def test_a_job_follows_a_live_inbox_until_it_is_stopped(spark, odd_dir, out_dir, tmp_path):
+    inbox = Inbox(spark, str(tmp_path), "market_events")
+    inbox.deliver(frame(spark, "market_events", [market_event(1, 0, "StockAdded", p1=10)]))
+
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(orders.stock_levels_stream, spark, odd_dir, out_dir, str(tmp_path))
+        while not spark.streams.active and not following.done():
+            time.sleep(0.1)
+        for running in spark.streams.active:
+            inbox.deliver(frame(spark, "market_events", [market_event(2, 1, "StockAdded", p1=5)]))
+            running.processAllAvailable()
+            running.stop()
+
+    assert tuples_of(following.result()) == [(1, 15)]

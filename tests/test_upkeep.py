@@ -51,10 +51,12 @@ def test_releasing_orphans_leaves_none_and_no_duplicates(spark, odd_dir, out_dir
 
 def test_grounded_bookings_are_cancelled_like_any_other(spark, odd_dir, out_dir):
     desk = SerialDesk(odd_dir)
-    for refund in rows_of(upkeep.cancel_grounded_bookings(spark, odd_dir, out_dir)):
+    refunds = rows_of(upkeep.cancel_grounded_bookings(spark, odd_dir, out_dir))
+    for refund in refunds:
         desk.cancel(refund)
 
     assert upkeep.cancel_grounded_bookings(spark, out_dir, out_dir).isEmpty()
+    assert_same_rows(Store(spark, out_dir).read("refunds"), refunds)
     assert_stored(spark, out_dir, desk, "bookings")
 
 

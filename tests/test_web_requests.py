@@ -97,7 +97,7 @@ def test_strange_bodies(spark):
 def damaged_bodies(draw) -> str:
     """A JSON object over the request's keys, often with one character dropped or added."""
     text = st.text('a@ "\\{}é\n', max_size=4)
-    values = st.recursive(st.none() | st.integers() | text, lambda inner: st.lists(inner), max_leaves=3)
+    values = st.recursive(st.none() | st.integers() | text, st.lists, max_leaves=3)
     keys = st.sampled_from([*FIELDS, "Flight_ID", "other"])
     body = json.dumps(draw(st.dictionaries(keys, values)), ensure_ascii=False)
     spot = draw(st.integers(0, len(body)))
@@ -149,7 +149,8 @@ def test_raw_requests_are_booked_like_single_ones(spark, data_dir, tmp_path):
     for name, rows in api.desk.tables().items():
         assert_same_rows(store.read(name), rows)
     lines = rows_of(spark.read.text(store.folders("replies")))
-    for reply, row in zip(in_order([json.loads(line["value"]) for line in lines]), expected, strict=True):
+    replies = in_order([json.loads(line["value"]) for line in lines])
+    for reply, row in zip(replies, expected, strict=True):
         if row["outcome"] == "OK":
             assert reply["booking"]["id"] == str(row["booking_id"]) and "error" not in reply
         else:
