@@ -50,12 +50,16 @@ _PASSENGER = ["passenger_name", "passenger_email"]
 
 
 def apply_booking_commands(
-    snapshot: Snapshot, commands: DataFrame, earlier_creates: DataFrame | None = None
+    snapshot: Snapshot,
+    commands: DataFrame,
+    earlier_creates: DataFrame | None = None,
+    last_hold_id: int | None = None,
 ) -> Transition:
     """Apply the creates and cancels of a log; freed seats go to later requests only.
 
     A booking id serves one create, even a refused one. When a log is applied in parts,
-    ``earlier_creates`` lists the ``booking_id`` of every create in the earlier parts.
+    ``earlier_creates`` lists the ``booking_id`` of every create in the earlier parts. Given the
+    ``last_hold_id`` in use, the snapshot may leave out the bookings that no command names.
     """
     used_ids = snapshot.bookings.select(F.col("id").alias("booking_id"))
     if earlier_creates is not None:
@@ -87,7 +91,8 @@ def apply_booking_commands(
     )
     bookings = mark_cancelled(snapshot.bookings, decisions.where(~F.col("takes")))
     bookings = insert_rows(bookings, _new_bookings(decisions, commands), "ts")
-    return Transition(report, _closing_inventory(snapshot, decisions)._replace(bookings=bookings))
+    inventory = _closing_inventory(snapshot, decisions, last_hold_id)
+    return Transition(report, inventory._replace(bookings=bookings))
 
 
 def apply_seat_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
@@ -303,7 +308,11 @@ def _decided(log: DataFrame, why_refused: Column) -> DataFrame:
     )
 
 
-def _closing_inventory(snapshot: Snapshot, decisions: DataFrame) -> Snapshot:
+def _closing_inventory(
+    snapshot: Snapshot, decisions: DataFrame, last_hold_id: int | None = None
+) -> Snapshot:
+    if last_hold_id is None:
+        last_hold_id = highest_id(snapshot.holds)
     made = decisions.where(_took_seats()).select(
         "seq",
         "ts",
@@ -313,7 +322,7 @@ def _closing_inventory(snapshot: Snapshot, decisions: DataFrame) -> Snapshot:
         F.when(F.col("undone_at").isNull(), "ACTIVE").otherwise("RELEASED").alias("status"),
         hold_expiry("ts").alias("expires_at"),
     )
-    made = assign_ids(made, ["seq"], after=highest_id(snapshot.holds))
+    made = assign_ids(made, ["seq"], after=last_hold_id)
     undone = decisions.where(~F.col("takes") & (F.col("outcome") == codes.OK))
     holds = insert_rows(release_holds(snapshot.holds, undone), made, "ts")
     return Snapshot(move_seats(snapshot.flights, decisions), holds)

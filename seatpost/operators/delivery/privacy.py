@@ -58,9 +58,10 @@ def subject_records(
     cutoff: datetime,
     users: DataFrame | None = None,
 ) -> DataFrame:
-    """All that is retained about each user, or each ``user_id`` of ``users``.
+    """All that is retained about each user, or each ``user_id`` of ``users``, numbered by time.
 
-    Each record carries its whole source row in the column named after its ``record_type``.
+    Each record carries its whole source row in the column named after its ``record_type``. The
+    numbering leaves a user's records in one partition, or in a few long runs if they are many.
     """
     kept = notifications.dropna(subset="user_id").where(F.col("received_at") >= F.lit(cutoff))
     if users is not None:
@@ -69,20 +70,20 @@ def subject_records(
         changes = lookup(changes, wanted, ["user_id"], "left_semi")
     owners = kept.select("notification_id", "user_id").distinct()
     reports = lookup(results, owners, ["notification_id"], "inner")
-    return stack(
+    records = stack(
         _records(changes.distinct(), "settings", "seq", "changed_at"),
         _records(kept.distinct(), "notification", "notification_id", "received_at"),
         _records(reports, "report", "seq", "ts"),
     )
+    type_rank = status_code(F.col("record_type"), RECORD_TYPES)
+    order = [F.unix_micros("recorded_at"), type_rank, "record_id"]
+    return accumulate(records, ["user_id"], order, record_num=running_count())
 
 
 def record_index(records: DataFrame) -> DataFrame:
-    """``subject_records`` numbered per user in order of time, each with one telling ``detail``."""
-    type_rank = status_code(F.col("record_type"), RECORD_TYPES)
-    order = [F.unix_micros("recorded_at"), type_rank, "record_id"]
-    numbered = accumulate(records, ["user_id"], order, stand_in=records, record_num=running_count())
+    """``subject_records`` with one telling ``detail`` in place of each whole source row."""
     detail = F.coalesce("settings.preferred_channel", "notification.message", "report.channel")
-    return numbered.select(
+    return records.select(
         "user_id", "record_num", "record_type", "record_id", "recorded_at", detail.alias("detail")
     )
 

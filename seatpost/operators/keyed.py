@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most 64-bit keys that ``BatchKeys`` broadcasts.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -86,6 +89,31 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys), keys, "left_anti", match_nulls=True)
 
 
+class BatchKeys:
+    """The values of an integer column in a batch, for cutting large tables down to that batch.
+
+    An incremental job must not shuffle its whole history each time. The range of the values
+    reaches a table's scan, and the values themselves are broadcast if there are few enough.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        self._keys = batch.select(F.col(column).alias("_batch_key"))
+        extent = batch.agg(F.count(column), F.min(column), F.max(column))
+        self._count, self._low, self._high = extent.first()
+
+    def narrow(self, table: DataFrame, key: Column) -> DataFrame:
+        """All rows of ``table`` whose ``key`` is in the batch, and possibly some others."""
+        in_range = table.where(key.between(self._low, self._high))
+        if self._count > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(self._keys), key == F.col("_batch_key"), "left_semi")
+
+
+def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``without_keys`` for a cheaply read batch, a long history and an integer first key."""
+    return without_keys(batch, BatchKeys(batch, keys[0]).narrow(history, F.col(keys[0])), keys)
+
+
 def merge_rows(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` with the ``changed`` rows inserted, superseding those with the same key."""
     return without_keys(table, changed, keys).unionByName(changed)

@@ -1,9 +1,11 @@
 """Train a model, store it, score held-out rows with the stored copy and report its quality.
 
-The quality figures are logged and recorded as marks of the output store.
+The quality figures are logged and recorded as marks of the output store. Given the ``out_dir`` of
+an earlier run as ``model_dir``, a job skips the training and scores with that run's model.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ def recommend_products(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     train_before: datetime = datetime(2025, 3, 15, tzinfo=timezone.utc),
     list_length: int = 10,
 ) -> DataFrame:
@@ -34,9 +37,10 @@ def recommend_products(
     store = Store(spark, out_dir)
     purchases = checkpointed(first_purchases(read_table(spark, data_dir, "market_events")))
     early = F.col("ts") < F.lit(train_before)
-    Recommender.train(purchases.where(early), list_length).save(store)
+    if not model_dir:
+        Recommender.train(purchases.where(early), list_length).save(store)
 
-    model = Recommender.load(store)
+    model = Recommender.load(Store(spark, model_dir or store.root))
     candidates = checkpointed(model.candidates(purchases.where(early)))
     store.commit(RECOMMENDATIONS.replace(model.lists(candidates)))
     lists, later = store.read(RECOMMENDATIONS.name), purchases.where(~early)
@@ -49,6 +53,7 @@ def predict_delivery_failure(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     train_before: datetime = datetime(2025, 3, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Learn from earlier attempts how likely each later one is to fail."""
@@ -56,27 +61,35 @@ def predict_delivery_failure(
     tables = read_tables(spark, data_dir, "delivery_results", "notifications")
     attempts = checkpointed(examples.delivery_examples(*tables))
     early = F.col("ts") < F.lit(train_before)
-    RiskModel.train(attempts.where(early), examples.DELIVERY_FAILURE).save(store)
-    return _score(store, attempts.where(~early), list(ATTEMPT), "failed", "failure_probability")
+    if not model_dir:
+        RiskModel.train(attempts.where(early), examples.DELIVERY_FAILURE).save(store)
+
+    model = RiskModel.load(Store(spark, model_dir or store.root))
+    scored = model.score(attempts.where(~early), "failure_probability")
+    return _publish(store, scored, ATTEMPT, "failed", "failure_probability")
 
 
 def predict_cancellations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Learn from four fifths of the bookings how likely each other one is to be cancelled."""
     store = Store(spark, out_dir)
     bookings = examples.cancellation_examples(*read_tables(spark, data_dir, "bookings", "flights"))
     held_out = F.col("booking_id") % 5 == 0
-    RiskModel.train(bookings.where(~held_out), examples.CANCELLATION).save(store)
-    unseen = bookings.where(held_out)
-    return _score(store, unseen, ["booking_id"], "cancelled", "cancel_probability")
+    if not model_dir:
+        RiskModel.train(bookings.where(~held_out), examples.CANCELLATION).save(store)
+
+    model = RiskModel.load(Store(spark, model_dir or store.root))
+    scored = model.score(bookings.where(held_out), "cancel_probability")
+    return _publish(store, scored, ["booking_id"], "cancelled", "cancel_probability")
 
 
-def _score(store: Store, rows: DataFrame, key: list[str], label: str, name: str) -> DataFrame:
-    scored = RiskModel.load(store).score(rows, name)
-    store.commit(PREDICTIONS.replace(scored.select(*key, label, name)))
+def _publish(
+    store: Store, scored: DataFrame, key: Sequence[str], label: str, probability: str
+) -> DataFrame:
+    store.commit(PREDICTIONS.replace(scored.select(*key, label, probability)))
     predictions = store.read(PREDICTIONS.name)
-    _report(store, area_under_roc=area_under_roc(predictions, label, name))
+    _report(store, area_under_roc=area_under_roc(predictions, label, probability))
     return predictions
 
 

@@ -20,10 +20,10 @@ BOOKING_DOCUMENT = """
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def json_table(name: str, cluster_by: tuple[str, ...] = (), keep_nulls: bool = False) -> Table:
+def json_table(name: str, keep_nulls: bool = False) -> Table:
     """A stored table of one JSON object per line; null fields are left out by default."""
     options = {**_TIMES, "ignoreNullFields": str(not keep_nulls).lower()}
-    return Table(name, cluster_by=cluster_by, format="json", options=options)
+    return Table(name, format="json", options=options)
 
 
 def read_documents(store: Store, name: str, schema: str) -> DataFrame:

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seatpost.operators.keyed import last_per_key, merge_rows, without_keys
+from seatpost.operators.keyed import last_per_key, merge_rows, unseen
 from seatpost.sources.files import Files
 from seatpost.sources.workspace import fresh_folder, side_by_side
 
@@ -56,7 +56,10 @@ class Table:
         return Write(self, "append", rows)
 
     def add_new(self, rows: DataFrame) -> Write:
-        """Add those of ``rows`` whose key is not stored yet, which makes a rerun harmless."""
+        """Add those of ``rows`` whose key is not stored yet, which makes a rerun harmless.
+
+        The key must start with an integer column.
+        """
         return Write(self, "add_new", rows)
 
     def upsert(self, rows: DataFrame) -> Write:
@@ -134,7 +137,7 @@ class Store:
         if mode == "replace":
             earlier = []
         elif mode == "add_new" and earlier:
-            rows = without_keys(rows, self.read(table.name), table.key)
+            rows = unseen(rows, self.read(table.name), table.key)
         elif mode == "upsert" and len(earlier) > MAX_UPSERTS:
             rows, earlier = merge_rows(self.read(table.name), rows, table.key), []
         writer = _laid_out(rows, table).write.format(table.format).options(**table.options)
@@ -172,10 +175,7 @@ class Store:
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Arrange rows for writing. Both shuffles spread a frequent value over many tasks."""
-    if table.cluster_by:
-        columns = (*table.partition_by, *table.cluster_by)
-        return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    if table.partition_by:
-        return rows.hint("rebalance", *table.partition_by)
-    return rows
+    if not table.cluster_by:
+        return rows
+    columns = (*table.partition_by, *table.cluster_by)
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -48,8 +48,11 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """The results of ``action`` for each item, with their Spark jobs sharing the cluster."""
+def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, but the Spark jobs of all calls share the cluster. Waits for every call."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [job.result() for job in running]
+        calls = [
+            pool.submit(inheritable_thread_target(spark)(action), *values)
+            for values in zip(*arguments)
+        ]
+    return [call.result() for call in calls]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.operators.keyed import without_keys
+from seatpost.operators.keyed import BatchKeys, without_keys
 from seatpost.sources.store import Mark, Store, Table
 from seatpost.sources.workspace import checkpointed
 from seatpost.streaming.job import Changes
@@ -38,6 +38,7 @@ class Agenda:
         """
         if WAITING.name in self.store:
             waiting, released = self.store.read(WAITING.name), self.store.read(self.released.name)
+            released = BatchKeys(subjects, self.subject[0]).narrow(released, F.col(self.subject[0]))
             unreleased = without_keys(entries, released, self.released.key)
             entries = without_keys(waiting, subjects, self.subject).unionByName(unreleased)
         latest = subjects.agg(F.max(F.unix_micros(seen_until))).first()[0]

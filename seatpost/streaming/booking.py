@@ -5,29 +5,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatpost.functions.ids import exact_id
 from seatpost.operators.booking.commands import BOOKING_OPS, apply_booking_commands
 from seatpost.operators.booking.state import Snapshot
-from seatpost.operators.keyed import without_keys
+from seatpost.operators.keyed import BatchKeys, without_keys
+from seatpost.operators.ordered import highest_id
 from seatpost.sources.outputs import OUTCOMES
 from seatpost.sources.snapshots import replacing, stored_snapshot, upserting
 from seatpost.sources.store import Store
+from seatpost.sources.workspace import checkpointed, side_by_side
 from seatpost.streaming.job import Changes, StreamJob
 
+_DECIDED = ["seq", "op", "booking_id"]
+
 
 def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Changes:
     """Decide a batch of commands against the stored tables, which start as ``opening``.
 
-    Commands that already have an outcome are skipped. After the first batch only the changed
-    rows are written.
+    Commands that already have an outcome are skipped. After the first batch only the bookings
+    that the commands name are shuffled, and only the changed rows are written.
     """
     if OUTCOMES.name not in store:
         transition = apply_booking_commands(opening, commands)
         return [OUTCOMES.append(transition.report), *replacing(transition.closing)]
-    decided = store.read(OUTCOMES.name)
+
+    stored, named = stored_snapshot(store), BatchKeys(commands, "booking_id")
+    concerned = [
+        named.narrow(stored.holds, exact_id(F.col("booking_id"))),
+        named.narrow(stored.bookings, F.col("id")),
+        named.narrow(store.read(OUTCOMES.name).select(_DECIDED), F.col("booking_id")),
+    ]
+    holds, bookings, decided = side_by_side(store.spark, checkpointed, concerned)
     transition = apply_booking_commands(
-        stored_snapshot(store),
-        without_keys(commands, decided, OUTCOMES.key),
+        Snapshot(stored.flights, holds, bookings),
+        checkpointed(without_keys(commands, decided, OUTCOMES.key)),
         earlier_creates=decided.where(F.col("op") == "create"),
+        last_hold_id=highest_id(stored.holds),
     )
     return [OUTCOMES.append(transition.report), *upserting(transition.changes)]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seatpost.functions.times import shifted
 from seatpost.operators.delivery import attempts, campaigns, intake, journal, state
 from seatpost.operators.delivery.policy import ATTEMPT, DEFAULT_POLICY, RetryPolicy, topic
+from seatpost.operators.keyed import BatchKeys
 from seatpost.sources import outputs
 from seatpost.sources.store import Store, Table
 from seatpost.sources.workspace import checkpointed
@@ -77,7 +78,8 @@ def state_tracker(
         store.commit(outputs.DELIVERY_STATE.replace(state.opening_state(planned)))
 
     def update(progress: DataFrame) -> Changes:
-        reported_on = planned.join(progress, "notification_id", "left_semi")
+        nearby = BatchKeys(progress, "notification_id").narrow(planned, F.col("notification_id"))
+        reported_on = nearby.join(progress, "notification_id", "left_semi")
         standing = checkpointed(state.standings(reported_on, progress, policy))
         delivered = standing.where(F.col("state") == "DELIVERED")
         after_failure = standing.where("state != 'PENDING' OR backoff_ms > 0")

@@ -14,6 +14,9 @@ Changes = Iterable[Write | Mark]
 
 _BATCH_MARK = "batch_id"
 
+# A small batch is handled by few tasks, so that it does not scatter into tiny files.
+_MIN_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,8 +52,10 @@ class StreamJob:
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch saves the operators' state, so it must happen exactly once.
         batch = checkpointed(batch)
-        if batch_id <= self.store.marks.get(_BATCH_MARK, -1):
+        committed, rows = self.store.marks.get(_BATCH_MARK), batch.count()
+        if committed is not None and (batch_id <= committed or not rows):
             return
+        batch = batch.coalesce(rows // _MIN_TASK_ROWS + 1)
         # The query's own session has adaptive execution off; the store's can split skewed joins.
         batch = stack(self.store.spark.range(0).limit(0).drop("id"), batch)
         self.store.commit(*self.on_batch(batch), Mark(_BATCH_MARK, batch_id))

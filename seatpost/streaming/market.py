@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.operators.keyed import without_keys
+from seatpost.operators.keyed import unseen
 from seatpost.operators.market import orders, stock
 from seatpost.sources.outputs import STOCK
 from seatpost.sources.store import Store, Table
@@ -38,7 +38,7 @@ def stock_keeper(store: Store, events: DataFrame) -> StreamJob:
         before = None
         if STOCK.name in store:
             before, posted = store.read(STOCK.name), store.read(POSTED_DOCUMENTS.name)
-            documents = checkpointed(without_keys(documents, posted, POSTED_DOCUMENTS.key))
+            documents = checkpointed(unseen(documents, posted, POSTED_DOCUMENTS.key))
         return [
             STOCK.upsert(stock.changed_levels(documents, before)),
             POSTED_DOCUMENTS.append(documents.select(*POSTED_DOCUMENTS.key)),

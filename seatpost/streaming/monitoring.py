@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatpost.functions.times import HOUR, MINUTE, micros
 from seatpost.operators.delivery.policy import ATTEMPT, succeeded
+from seatpost.operators.keyed import without_keys
 from seatpost.sources.inbox import Inbox
 from seatpost.sources.store import Store, Table
 from seatpost.streaming.job import Changes, StreamJob
@@ -67,12 +68,14 @@ def provider_monitor(store: Store, results: Inbox, lateness: timedelta = LATENES
         arrived = results.read().where(attributed)
         newest = arrived.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
         since = F.timestamp_micros(F.lit(newest - micros(lateness + ALERT_WINDOW + ALERT_SLIDE)))
-        alerts = failing_windows(arrived.where(F.col("ts") >= since))
-        return [ALERTS.add_new(alerts.where(F.col("window_start") >= since))]
+        is_recent = F.col("window_start") >= since
+        alerts = failing_windows(arrived.where(F.col("ts") >= since)).where(is_recent)
+        raised = store.read(ALERTS.name).where(is_recent)
+        return [ALERTS.append(without_keys(alerts, raised, ALERTS.key))]
 
     live = results.stream().where(attributed).withWatermark("ts", _interval(lateness))
     alerts = failing_windows(live)
-    return StreamJob(store, alerts, lambda batch: [ALERTS.add_new(batch)], on_close=last_windows)
+    return StreamJob(store, alerts, lambda batch: [ALERTS.append(batch)], on_close=last_windows)
 
 
 def _interval(span: timedelta) -> str:

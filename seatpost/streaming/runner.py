@@ -1,6 +1,7 @@
 """Run an incremental job on live input, or batch by batch over a log that is already stored."""
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 from uuid import uuid4
 
@@ -12,6 +13,7 @@ from seatpost.sources.inbox import Inbox
 from seatpost.sources.schemas import COLUMNS
 from seatpost.sources.store import Mark, Store
 from seatpost.sources.tables import read_tables
+from seatpost.sources.workspace import side_by_side
 from seatpost.streaming.job import Changes, StreamJob
 
 DEFAULT_BATCHES = 3
@@ -64,15 +66,16 @@ class StreamRunner:
 
         It ignores rows that it has seen, so an interrupted replay can simply be run again.
         """
+        spark = self.store.spark
         inboxes, positions = zip(*self._logs.values())
-        logs = read_tables(self.store.spark, self._data_dir, *self._logs)
+        logs = read_tables(spark, self._data_dir, *self._logs)
         timeline = stack(*(log.select(at.alias("at")) for log, at in zip(logs, positions)))
         needed = ceil(timeline.count() / (_BATCH_ROWS_PER_TASK * parallelism(timeline)))
         cuts = _batch_ends(timeline, "at", max(self._batches, needed))[:-1]
 
         run = uuid4().hex
-        for inbox, log, position in zip(inboxes, logs, positions):
-            inbox.hold(log, _cuts_passed(position, cuts), run)
+        numbers = [_cuts_passed(position, cuts) for position in positions]
+        side_by_side(spark, partial(Inbox.hold, run=run), inboxes, logs, numbers)
         for number in range(len(cuts) + 1):
             for inbox in inboxes:
                 inbox.release(number, run)

@@ -1,5 +1,6 @@
 """Joins and reductions by key, and the plans that make them safe for hot keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatpost.operators import keyed
@@ -50,6 +51,19 @@ def test_fan_out_equals_a_join_and_spreads_a_hot_key(spark):
         assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 3
 
 
+@pytest.mark.parametrize("limit", [2, 3])
+def test_a_history_is_narrowed_by_broadcast_only_for_a_small_batch(spark, monkeypatch, limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    batch, history = spark.range(10, 17, 3), spark.range(0, 100, 2)
+
+    narrowed = keyed.BatchKeys(batch, "id").narrow(history, F.col("id"))
+
+    assert ("Broadcast" in final_plan(narrowed)) == (limit == 3)
+    assert narrowed.count() == (2 if limit == 3 else 4)
+    assert tuples_of(keyed.unseen(batch, history, ["id"])) == [(13,)]
+    assert keyed.unseen(batch.limit(0), history, ["id"]).isEmpty()
+
+
 def test_top_per_key_limits_rows_before_the_shuffle(spark):
     top = keyed.top_per_key(skewed(spark, 3000), ["key"], [F.desc("id")], 2)
     assert tuples_of(top.where("key = 0"), "position", "id") == [(1, 2997), (2, 2994)]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from seatpost.models.recommender import Recommender
+from seatpost.models.risk import RiskModel
 from seatpost.plans import predictions
 from seatpost.sources.store import Store
 from tests.builders import booking
@@ -118,6 +119,16 @@ def test_every_held_out_booking_is_scored(spark, odd_dir):
     assert [key for key, _, probability in rows if 0 < probability < 1] == held_out
 
 
+@pytest.mark.parametrize(
+    ("job", "model"),
+    [(predictions.recommend_products, Recommender), (predictions.predict_cancellations, RiskModel)],
+)
+def test_a_stored_model_scores_without_training(spark, odd_dir, out_dir, monkeypatch, job, model):
+    first = job(spark, odd_dir, out_dir)
+    monkeypatch.delattr(model, "train")
+    assert_same_rows(job(spark, odd_dir, model_dir=out_dir), first)
+
+
 def test_a_history_without_cancellations_gives_a_low_base_rate(spark, tmp_path):
     folder = write_tables(tmp_path, flights=[], bookings=[booking(key) for key in range(1, 10)])
     assert tuples_of(predictions.predict_cancellations(spark, folder)) == [(5, False, 0.1)]
