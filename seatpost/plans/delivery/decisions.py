@@ -24,7 +24,9 @@ from seatpost.streaming.runner import DEFAULT_BATCHES, catch_up
 
 SETTINGS = Table("settings", key=("user_id",))
 PILOT_NOTIFICATIONS = Table("pilot_notifications", key=("notification_id",))
-CAMPAIGN_QUEUES = replace(outputs.SEND_QUEUE, partition_by=("campaign_id",), cluster_by=("user_id",))
+CAMPAIGN_QUEUES = replace(
+    outputs.SEND_QUEUE, partition_by=("campaign_id",), cluster_by=("user_id",)
+)
 
 
 def merge_preferences(

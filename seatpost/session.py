@@ -1,6 +1,8 @@
-"""A Spark session with the settings the jobs run best under."""
+"""The Spark settings that the jobs run best under. No result depends on them."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,24 +26,51 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine, favour throughput over short pauses, and write stream checkpoints through the
-# file system interface that does not start a shell command for each local file.
-LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+_overriding = threading.RLock()
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; without ``master`` the one given to spark-submit applies.
+    """Start or join a session; without ``master`` the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("seatpost").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether a session runs without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
-    No result depends on these settings, so the jobs also accept any other session.
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What to override when a stream starts; nothing on a cluster.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and on one machine more
+    of them than cores only multiply its files. The plain file system interface spares each of
+    those files several shell commands.
     """
-    builder = SparkSession.builder.appName("seatpost").config(map=SETTINGS)
-    if master:
-        builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    if not on_one_machine(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the duration of a block."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

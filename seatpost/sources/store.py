@@ -4,7 +4,7 @@ Each commit writes its rows to folders of its own and then adds one small versio
 lists the folders making up every table::
 
     <root>/_versions/00000002.json
-    <root>/<table>/_commit=00000002-<random>/part-*.parquet
+    <root>/<table>/commit_id=00000002-<random>/part-*.parquet
 
 Readers follow the newest version file, so they never see the files of a run that stopped half
 way. Nothing is overwritten or removed, so earlier versions stay readable.
@@ -29,7 +29,7 @@ from seatpost.sources.workspace import fresh_folder, side_by_side
 # A table that has taken this many upserts is rewritten in one piece by the next.
 MAX_UPSERTS = 16
 
-_COMMIT = "_commit"
+_COMMIT = "commit_id"
 
 
 @dataclass(frozen=True)

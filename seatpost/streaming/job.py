@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatpost.operators.keyed import stack
+from seatpost.session import overridden, stream_settings
 from seatpost.sources.store import Mark, Store, Write
 from seatpost.sources.workspace import checkpointed
 
@@ -38,7 +39,8 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.store.root}/_stream")
+        with overridden(self.store.spark, stream_settings(self.store.spark)):
+            return writer.start(checkpointLocation=f"{self.store.root}/_stream")
 
     def drain(self) -> None:
         """Process all input that has arrived, then stop."""

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from seatpost.operators.slices import MIN_ROWS_SETTING
-from seatpost.session import build_session
+from seatpost.session import build_session, overridden
 from tests.odd_tables import OddTables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 AS_IF_LARGE = {MIN_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the hour, to expose any use of the session's zone.
@@ -41,7 +42,7 @@ def samples() -> Path:
 @pytest.fixture
 def tiny_slices(spark):
     """Treat even small groups as hot, so that the code for hot groups runs."""
-    with settings(spark, {MIN_ROWS_SETTING: "3"}):
+    with overridden(spark, {MIN_ROWS_SETTING: "3"}):
         yield
 
 
@@ -57,7 +58,7 @@ def data_dir(request, spark, samples):
     if request.param == "sample":
         yield str(samples / "sf0.01")
     else:
-        with settings(spark, AS_IF_LARGE):
+        with overridden(spark, AS_IF_LARGE):
             yield request.getfixturevalue("odd_dir")
 
 

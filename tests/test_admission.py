@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seatpost.operators.booking.admission import admit
 from seatpost.operators.booking.seat_walk import CLAIM, CREDIT, PROBE
-from tests.support import settings, tuples_of
+from seatpost.session import overridden
+from tests.support import tuples_of
 
 SCHEMA = "seq long, kind int, flight long, opening long, seats long, spell long, undone_at long"
 
@@ -62,5 +63,5 @@ def test_sliced_walks_equal_a_serial_one(spark, tiny_slices, opening, undone_sha
     if retry_share:
         rows = rows.withColumn("contested", F.lit(True))
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert tuples_of(admit(rows)) == serial_moves(requests)

@@ -51,7 +51,7 @@ def test_rebuild_goes_on_where_it_stopped(spark, odd_dir, tmp_path):
     first_half = write_tables(tmp_path / "half", booking_commands=early)
 
     jobs.rebuild_booking_state(spark, first_half, out, snapshot_dir=odd_dir, batches=1)
-    half_written = tmp_path / "out" / "flights" / "_commit=00000002-abandoned"
+    half_written = tmp_path / "out" / "flights" / "commit_id=00000002-abandoned"
     write_tables(half_written, flights=[flight(1, available_seats=999)])
     result = jobs.rebuild_booking_state(spark, odd_dir, out, batches=2)
     jobs.rebuild_booking_state(spark, odd_dir, out)

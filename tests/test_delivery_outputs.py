@@ -72,7 +72,7 @@ def test_purging_keeps_exactly_the_retained_rows(spark, odd_dir, out_dir):
             for row in stored_rows(odd_dir, name)
             if received.get(row["notification_id"], row.get("ts")) >= NOW - timedelta(days=60)
         ]
-        assert_same_rows(spark.read.parquet(f"{out_dir}/{name}").drop("_commit"), kept)
+        assert_same_rows(spark.read.parquet(f"{out_dir}/{name}").drop("commit_id"), kept)
 
 
 def test_the_export_holds_whole_rows_of_the_listed_users_only(spark, odd_dir, out_dir):

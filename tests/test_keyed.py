@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatpost.operators import keyed
-from tests.support import assert_same_rows, final_plan, settings, tuples_of
+from seatpost.session import overridden
+from tests.support import assert_same_rows, final_plan, tuples_of
 
 
 def skewed(spark, count: int):
@@ -22,7 +23,7 @@ def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, as_if_large):
+    with overridden(spark, as_if_large):
         plain = rows.join(table, "key", "left").groupBy("key").agg(F.sum(F.expr("id * count")))
         split = keyed.lookup(rows, table, ["key"]).groupBy("key").agg(F.sum(F.expr("id * count")))
         assert "skew=true" not in final_plan(plain)
@@ -45,7 +46,7 @@ def test_fan_out_equals_a_join_and_spreads_a_hot_key(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, no_merging):
+    with overridden(spark, no_merging):
         joined = keyed.fan_out(rows, table, ["key"], spread_by="id")
         assert_same_rows(joined, rows.join(table, "key"))
         assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 3
