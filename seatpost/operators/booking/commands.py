@@ -1,51 +1,33 @@
 """Apply logs of commands to the booking tables, as if one at a time in ``seq`` order.
 
 ``create`` and ``cancel`` go through the booking desk; ``reserve`` and ``release`` go straight to
-the inventory. In both pairs the first *takes* seats and the second *undoes* that. After an undo
-a booking holds nothing, whatever came before, so the undos cut each booking's commands into
-*spells* that are known before any decision is made. Everything but the question whether the
-seats suffice is decided by joins and windows; ``admission`` answers that one.
+the inventory. The two differ in what they refuse and in which order they check. Every refusal
+but that for lack of seats is found by joins and windows; ``admission`` decides the rest.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions import codes
-from seatpost.functions.fares import hold_expiry, total_price
-from seatpost.functions.ids import exact_id
-from seatpost.operators.booking.admission import admit
-from seatpost.operators.booking.constraints import MAX_SEATS, MAX_TEXT
-from seatpost.operators.booking.seat_walk import CLAIM, CREDIT, PROBE
+from seatpost.functions.fares import hold_expiry
+from seatpost.operators.booking import spells
+from seatpost.operators.booking.seat_walk import CLAIM, PROBE
 from seatpost.operators.booking.state import (
     Snapshot,
     Transition,
+    booking_facts,
     insert_rows,
-    is_active,
-    is_confirmed,
-    lookup_flights,
     mark_cancelled,
+    match_holds,
     move_seats,
     release_holds,
 )
-from seatpost.operators.keyed import lookup, stack
-from seatpost.operators.ordered import (
-    Span,
-    accumulate,
-    assign_ids,
-    highest_id,
-    running_count,
-    running_max,
-    running_min,
-    running_sum,
-)
-from seatpost.sources.workspace import checkpointed
+from seatpost.operators.keyed import lookup
+from seatpost.operators.ordered import assign_ids, highest_id
 
 BOOKING_OPS = ("create", "cancel")
 SEAT_OPS = ("reserve", "release")
 
-_COMMAND = ["seq", "ts", "op", "booking_id", "flight_id", "seat_count"]
 _PASSENGER = ["passenger_name", "passenger_email"]
 
 
@@ -64,18 +46,19 @@ def apply_booking_commands(
     used_ids = snapshot.bookings.select(F.col("id").alias("booking_id"))
     if earlier_creates is not None:
         used_ids = used_ids.union(earlier_creates.select("booking_id"))
-    stored = _stored_facts(snapshot.holds, used_ids)
-    log = _in_context(_log_in_spells(commands, BOOKING_OPS, _PASSENGER), stored, snapshot.flights)
+    log = spells.split(commands, *BOOKING_OPS, texts=_PASSENGER)
+    log = spells.with_stored_facts(log, booking_facts(snapshot.holds, used_ids), snapshot.flights)
 
     id_taken = F.col("id_used") | (F.col("takes_before") > 0) | F.col("hold_stands")
     refusal = (
         _unknown_flight()
         .when(F.col("flight_status") != "SCHEDULED", codes.NOT_SCHEDULED)
-        .when(~_storable() | F.col("total_price").isNull(), codes.CONSTRAINT_VIOLATION)
+        .when(~F.col("storable") | F.col("total_price").isNull(), codes.CONSTRAINT_VIOLATION)
         .when(id_taken, codes.ALREADY_EXISTS)
     )
-    log = _with_moves(log.withColumn("refusal", refusal), F.when(F.col("refusal").isNull(), CLAIM))
-    decisions = _decided(log, F.coalesce("refusal", F.lit(codes.RESOURCE_EXHAUSTED)))
+    take_kind = F.when(F.col("refusal").isNull(), CLAIM)
+    log = spells.with_moves(log.withColumn("refusal", refusal), take_kind, may_retry=False)
+    decisions = spells.decisions(log, F.coalesce("refusal", F.lit(codes.RESOURCE_EXHAUSTED)))
 
     operation = F.concat("op", F.lit("_booking"))
     report = decisions.select(
@@ -101,19 +84,18 @@ def apply_seat_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
     A booking holds seats on at most one flight at a time, but may try again after a refusal or
     a release. The flight's status does not matter here.
     """
-    stored = _stored_facts(snapshot.holds)
-    log = _in_context(_log_in_spells(commands, SEAT_OPS), stored, snapshot.flights)
+    log = spells.split(commands, *SEAT_OPS)
+    log = spells.with_stored_facts(log, booking_facts(snapshot.holds), snapshot.flights)
 
     # Seats are checked before the hold is stored, so a hold that cannot be stored still has to
     # learn whether its seats were there.
     refusal = F.when(F.col("hold_stands"), codes.ALREADY_EXISTS).otherwise(_unknown_flight())
-    take_kind = F.when(F.col("refusal").isNull(), F.when(_storable(), CLAIM).otherwise(PROBE))
-    contested = F.col("takes_before") + F.col("takes_after") > 0
-    log = _with_moves(log.withColumn("refusal", refusal), take_kind, contested)
+    take_kind = F.when(F.col("refusal").isNull(), F.when(F.col("storable"), CLAIM).otherwise(PROBE))
+    log = spells.with_moves(log.withColumn("refusal", refusal), take_kind, may_retry=True)
 
     winners = log.where(F.col("change") < 0).select("spell", F.col("seq").alias("won_at"))
     would_fit = F.col("seats_left") >= F.col("seat_count")
-    decisions = _decided(
+    decisions = spells.decisions(
         lookup(log, winners, ["spell"]),
         F.when(F.col("won_at") < F.col("seq"), codes.ALREADY_EXISTS)
         .when(F.col("refusal").isNotNull(), F.col("refusal"))
@@ -135,179 +117,23 @@ def reserve_seats(snapshot: Snapshot, commands: DataFrame) -> Transition:
     return apply_seat_commands(snapshot, commands.where(F.col("op") == "reserve"))
 
 
-def cancel_bookings(snapshot: Snapshot, commands: DataFrame) -> Transition:
-    """Apply only the cancels of a log. A booking is cancelled even if it has nothing to release."""
-    cancels = commands.where(F.col("op") == "cancel")
-    report, inventory = _release(snapshot, cancels)
-    standing = snapshot.bookings.where(is_confirmed()).select(
-        F.col("id").alias("booking_id"), F.lit(True).alias("stood")
-    )
-    report = lookup(report, standing, ["booking_id"]).withColumns(
-        {
-            "http_status": codes.http_status(F.lit("cancel_booking"), F.col("outcome")),
-            "was_confirmed": F.col("stood").isNotNull() & F.col("first_try"),
-        }
-    )
-    bookings = mark_cancelled(snapshot.bookings, cancels)
-    return Transition(report.drop("stood"), inventory._replace(bookings=bookings))
-
-
-def release_reservations(snapshot: Snapshot, commands: DataFrame) -> Transition:
-    """Apply only the releases of a log."""
-    return _release(snapshot, commands.where(F.col("op") == "release"))
-
-
-def match_releases(releases: DataFrame, holds: DataFrame) -> DataFrame:
-    """Add the hold that a release of ``booking_id`` returns, with nulls if there is none.
-
-    It comes as ``hold_id``, ``hold_flight_id`` and ``seats_returned``.
-    """
-    return lookup(releases, _stored_facts(holds).drop("id_used"), ["booking_id"])
-
-
 def duplicate_hold_guard(commands: DataFrame, holds: DataFrame) -> DataFrame:
     """Each create and reserve, with the stored ACTIVE hold of its booking on any flight."""
     takes = commands.where(F.col("op").isin("create", "reserve")).select("seq", "op", "booking_id")
-    matched = match_releases(takes.distinct(), holds).drop("seats_returned")
+    matched = match_holds(takes.distinct(), holds).drop("seats_returned")
     return matched.withColumn("already_held", F.col("hold_id").isNotNull())
 
 
-def _release(snapshot: Snapshot, undos: DataFrame) -> Transition:
-    """Without takes only a booking's first undo matters, and availability is a running sum."""
-    firsts = undos.groupBy("booking_id").agg(F.min("seq").alias("seq"))
-    firsts = match_releases(firsts, snapshot.holds).withColumnRenamed("hold_flight_id", "flight_id")
-    firsts = lookup_flights(firsts, snapshot.flights).withColumn("change", F.col("seats_returned"))
-    firsts = accumulate(firsts, ["flight"], ["seq"], returned_so_far=running_sum("change"))
-
-    found = F.col("hold_id").isNotNull()
-    log = undos.select("seq", "booking_id").distinct()
-    report = log.join(firsts, ["seq", "booking_id"], "left").select(
-        "seq",
-        "booking_id",
-        F.when(found, codes.OK).otherwise(codes.NOT_FOUND).alias("outcome"),
-        F.col("returned_so_far").isNotNull().alias("first_try"),
-        "hold_id",
-        "flight_id",
-        "seats_returned",
-        F.when(found, F.col("available_seats") + F.col("returned_so_far")).alias("seats_left"),
-    )
-    returns = firsts.where(found)
-    flights, holds = move_seats(snapshot.flights, returns), release_holds(snapshot.holds, returns)
-    return Transition(report, Snapshot(flights, holds))
-
-
-def _stored_facts(holds: DataFrame, *used_ids: DataFrame) -> DataFrame:
-    """Per booking id, whether it is in ``used_ids``, and the hold whose seats a release returns.
-
-    That is the ACTIVE hold with the lowest id.
-    """
-    active = holds.where(is_active()).select(
-        exact_id(F.col("booking_id")).alias("booking_id"), "id", "flight_id", "seat_count"
-    )
-    return (
-        stack(active, *used_ids)
-        .groupBy("booking_id")
-        .agg(
-            F.bool_or(F.col("id").isNull()).alias("id_used"),
-            F.min("id").alias("hold_id"),
-            F.min_by("flight_id", "id").alias("hold_flight_id"),
-            F.min_by("seat_count", "id").alias("seats_returned"),
-        )
-    )
-
-
-def _log_in_spells(commands: DataFrame, ops: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
-    """Each command of the given take and undo once, with its place among its booking's commands.
-
-    Of ``texts`` only the length matters here, so they do not travel through the shuffles.
-    """
-    relevant = commands.where(F.col("op").isin(*ops)).fillna({"flight_id": "", "seat_count": 0})
-    longest_text = F.greatest(F.lit(0), *(F.length(text) for text in ("flight_id", *texts)))
-    log = relevant.select(
-        *_COMMAND,
-        (F.col("op") == ops[0]).alias("takes"),
-        (longest_text <= MAX_TEXT).alias("texts_fit"),
-    )
-    takes = F.col("takes")
-    log = accumulate(
-        log.distinct(),
-        ["booking_id"],
-        ["seq"],
-        stand_in=relevant,
-        takes_before=running_count(takes, Span.BEFORE),
-        undos_before=running_count(~takes, Span.BEFORE),
-        takes_after=running_count(takes, Span.AFTER),
-        undone_at=running_min(F.when(~takes, F.col("seq")), Span.AFTER),
-        last_seq=running_max("seq", Span.AFTER),
-    )
-    return log.withColumn("spell", F.coalesce("undone_at", "last_seq", "seq")).drop("last_seq")
-
-
-def _in_context(log: DataFrame, stored: DataFrame, flights: DataFrame) -> DataFrame:
-    """Add the stored facts of each command's booking and flight.
-
-    An undo names no flight, so it gets that of the booking's stored hold.
-    """
-    log = lookup(log, stored, ["booking_id"])
-    log = log.withColumn("flight_id", F.expr("if(takes, flight_id, hold_flight_id)"))
-    return lookup_flights(log.drop("hold_flight_id"), flights).withColumns(
-        {
-            "total_price": total_price(F.col("price"), F.col("seat_count")),
-            "hold_stands": F.col("hold_id").isNotNull() & (F.col("undos_before") == 0),
-        }
-    )
-
-
 def _unknown_flight() -> Column:
     return F.when(F.col("flight").isNull(), codes.INVALID_ID).when(
         F.col("flight_status").isNull(), codes.NOT_FOUND
     )
 
 
-def _storable() -> Column:
-    return F.col("texts_fit") & F.col("seat_count").between(1, MAX_SEATS)
-
-
 def _took_seats() -> Column:
     return F.col("takes") & (F.col("outcome") == codes.OK)
 
 
-def _with_moves(log: DataFrame, take_kind: Column, contested: Column | None = None) -> DataFrame:
-    """Run admission, with takes as ``take_kind`` unless that is null, and attach the moves."""
-    log = checkpointed(log)
-    returns_stored_seats = F.col("hold_stands") & F.col("flight_status").isNotNull()
-    requests = log.select(
-        "seq",
-        F.when(F.col("takes"), take_kind).when(returns_stored_seats, CREDIT).alias("kind"),
-        "flight",
-        F.col("available_seats").alias("opening"),
-        F.expr("if(takes, seat_count, seats_returned)").alias("seats"),
-        "spell",
-        "undone_at",
-        *([] if contested is None else [contested.alias("contested")]),
-    )
-    moves = admit(requests.dropna(subset="kind"))
-    return log.drop("flight").join(moves, "seq", "left")
-
-
-def _decided(log: DataFrame, why_refused: Column) -> DataFrame:
-    """The final word on each command, given the outcome of a take that got no seats."""
-    succeeded = (F.col("change") != 0) | (~F.col("takes") & F.col("hold_stands"))
-    outcome = F.when(succeeded, codes.OK).when(F.col("takes"), why_refused)
-    return checkpointed(
-        log.select(
-            *_COMMAND,
-            "takes",
-            "total_price",
-            "undone_at",
-            "flight",
-            "change",
-            outcome.otherwise(codes.NOT_FOUND).alias("outcome"),
-            F.when(succeeded, F.col("seats_left")).alias("seats_left"),
-        )
-    )
-
-
 def _closing_inventory(
     snapshot: Snapshot, decisions: DataFrame, last_hold_id: int | None = None
 ) -> Snapshot:

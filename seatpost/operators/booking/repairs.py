@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions.ids import exact_id, parse_id
-from seatpost.operators.booking.commands import match_releases
 from seatpost.operators.booking.state import (
     Snapshot,
     Transition,
     is_active,
     is_confirmed,
     mark_cancelled,
+    match_holds,
     move_seats,
     release_holds,
     totals_per_flight,
@@ -100,7 +100,7 @@ def cancel_grounded_bookings(snapshot: Snapshot) -> Transition:
     refunds = lookup(
         standing, grounded.select(F.col("id").alias("flight_id")), ["flight_id"], "left_semi"
     )
-    refunds = checkpointed(match_releases(refunds, snapshot.holds))
+    refunds = checkpointed(match_holds(refunds, snapshot.holds))
 
     returns = refunds.dropna(subset="hold_id").select(
         "booking_id",

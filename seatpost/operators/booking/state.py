@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions.ids import exact_id, parse_id
-from seatpost.operators.keyed import lookup
+from seatpost.operators.keyed import lookup, stack
 
 
 class Snapshot(NamedTuple):
@@ -67,6 +67,28 @@ def lookup_flights(rows: DataFrame, flights: DataFrame) -> DataFrame:
     return lookup(with_flight(rows), facts, ["flight"])
 
 
+def booking_facts(holds: DataFrame, used_ids: DataFrame | None = None) -> DataFrame:
+    """Per ``booking_id``, whether it is in ``used_ids``, and the hold that a release returns.
+
+    That is its ACTIVE hold of lowest id, as ``hold_id``, ``hold_flight_id`` and ``seats_returned``.
+    """
+    owner, unused = exact_id(F.col("booking_id")).alias("booking_id"), F.lit(False).alias("id_used")
+    rows = holds.where(is_active()).select(owner, unused, "id", "flight_id", "seat_count")
+    if used_ids is not None:
+        rows = stack(rows, used_ids.withColumn("id_used", F.lit(True)))
+    return rows.groupBy("booking_id").agg(
+        F.bool_or("id_used").alias("id_used"),
+        F.min("id").alias("hold_id"),
+        F.min_by("flight_id", "id").alias("hold_flight_id"),
+        F.min_by("seat_count", "id").alias("seats_returned"),
+    )
+
+
+def match_holds(rows: DataFrame, holds: DataFrame) -> DataFrame:
+    """Add the hold of ``booking_facts`` for each row's ``booking_id``, else nulls."""
+    return lookup(rows, booking_facts(holds).drop("id_used"), ["booking_id"])
+
+
 def totals_per_flight(flights: DataFrame, rows: DataFrame, **totals: Column) -> DataFrame:
     """Every flight with aggregates over the holds or bookings that name it, 0 without any."""
     aggregated = (

@@ -25,6 +25,7 @@ from seatpost.operators.keyed import stack
 
 TASK_EVENTS = ("FIRST_TRY", "RETRY", "FAILOVER", "TIMEOUT_FAILOVER")
 
+_ENDINGS = ("DECLINED", "EXHAUSTED", "DELIVERED")
 _ENTRY = "struct<at: bigint, event: string, state: string, channel: string, attempt_num: int>"
 
 
@@ -79,8 +80,8 @@ def delivery_journal(
     A retryable failure within the timeout is retried after a backoff. A permanent failure, the
     last allowed failure or silence moves on to the next planned channel.
 
-    ``step`` orders the entries. Each possible entry has a fixed step, so it also identifies the
-    entry whatever is reported later.
+    ``step`` orders a notification's entries. ``entry`` names each, such as ``push 2`` or
+    ``DELIVERED``, and stays the same whatever is reported or saved later.
     """
     requested = evidence.dropna(subset="received").select("*", "request.*")
     declined = F.array(_entry(F.col("received"), "DECLINED", F.col("outcome")))
@@ -90,11 +91,13 @@ def delivery_journal(
     task_steps = len(CHANNELS) * policy.max_attempts
     channels_before = F.array_position("plan", F.col("channel")) - 1
     step = translate(
-        F.col("event"), {"DECLINED": 0, "EXHAUSTED": task_steps + 1, "DELIVERED": task_steps + 2}
+        F.col("event"), {event: task_steps + number for number, event in enumerate(_ENDINGS, 1)}
     ).otherwise(channels_before * policy.max_attempts + F.col("attempt_num"))
+    task_name = F.when(step <= task_steps, F.concat_ws(" ", "channel", "attempt_num"))
     return listed.select(
         "notification_id",
         step.cast("int").alias("step"),
+        F.coalesce(task_name, "event").alias("entry"),
         F.timestamp_micros("at").alias("due_at"),
         "event",
         "state",

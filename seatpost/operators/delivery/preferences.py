@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.operators.delivery.policy import CHANNELS
-from seatpost.operators.keyed import last_per_key, lookup, stack
+from seatpost.operators.keyed import BatchKeys, last_per_key, lookup, stack
 from seatpost.operators.ordered import accumulate, running_max
 
 FLAGS = ["push_on", "email_on", "sms_on", "service_on", "marketing_on"]
@@ -22,9 +22,15 @@ def current_settings(changes: DataFrame) -> DataFrame:
     return latest.withColumn("preferred_channel", F.when(preferred.isin(*CHANNELS), preferred))
 
 
+def settings_of(batch: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``current_settings`` that are needed for the users of a batch."""
+    return current_settings(BatchKeys(batch, "user_id").narrow(changes))
+
+
 def newer_settings(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``current_settings`` of ``changes`` that are more recent than the ``stored`` ones."""
-    saved = stored.select("user_id", F.struct(*_RECENCY).alias("saved"))
+    concerned = BatchKeys(changes, "user_id").narrow(stored)
+    saved = concerned.select("user_id", F.struct(*_RECENCY).alias("saved"))
     compared = current_settings(changes).join(saved, "user_id", "left")
     is_newer = F.col("saved").isNull() | (F.struct(*_RECENCY) > F.col("saved"))
     return compared.where(is_newer).drop("saved")

@@ -97,12 +97,17 @@ class BatchKeys:
     """
 
     def __init__(self, batch: DataFrame, column: str):
+        self._column = column
         self._keys = batch.select(F.col(column).alias("_batch_key"))
         extent = batch.agg(F.count(column), F.min(column), F.max(column))
         self._count, self._low, self._high = extent.first()
 
-    def narrow(self, table: DataFrame, key: Column) -> DataFrame:
-        """All rows of ``table`` whose ``key`` is in the batch, and possibly some others."""
+    def narrow(self, table: DataFrame, key: Column | None = None) -> DataFrame:
+        """All rows of ``table`` whose key is in the batch, and possibly some others.
+
+        The key is the column of the same name unless it is given.
+        """
+        key = F.col(self._column) if key is None else key
         in_range = table.where(key.between(self._low, self._high))
         if self._count > MAX_BROADCAST_KEYS:
             return in_range
@@ -111,7 +116,7 @@ class BatchKeys:
 
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``without_keys`` for a cheaply read batch, a long history and an integer first key."""
-    return without_keys(batch, BatchKeys(batch, keys[0]).narrow(history, F.col(keys[0])), keys)
+    return without_keys(batch, BatchKeys(batch, keys[0]).narrow(history), keys)
 
 
 def merge_rows(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

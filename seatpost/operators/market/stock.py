@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.operators.keyed import stack
+from seatpost.operators.keyed import BatchKeys, stack
 from seatpost.operators.market.orders import STOCK_ADDED, is_event, is_real_line, order_progress
 from seatpost.operators.ordered import accumulate, running_sum
 
@@ -37,6 +37,7 @@ def changed_levels(documents: DataFrame, before: DataFrame | None = None) -> Dat
     levels = movements.groupBy("product_id").agg(F.sum("change").alias("remaining"))
     if before is None:
         return levels
+    before = BatchKeys(movements, "product_id").narrow(before)
     joined = levels.join(before.withColumnRenamed("remaining", "before"), "product_id", "left")
     return joined.withColumn("remaining", F.expr("remaining + coalesce(before, 0)")).drop("before")
 

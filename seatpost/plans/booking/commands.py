@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatpost.functions import codes
-from seatpost.operators.booking import commands, endpoints, reports, requests
+from seatpost.operators.booking import commands, endpoints, releases, reports, requests
 from seatpost.operators.booking.state import Transition
 from seatpost.sources.documents import json_table
 from seatpost.sources.outputs import OUTCOMES, QUARANTINE
@@ -41,7 +41,7 @@ def cancel_bookings(
 ) -> DataFrame:
     """Cancel bookings in bulk, release their holds and give the seats back."""
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
-    transition = commands.cancel_bookings(snapshot, _command_log(spark, data_dir))
+    transition = releases.cancel_bookings(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "http_status", "was_confirmed"]
     returned = ["hold_id", "seats_returned", "seats_left"]
     return _publish(Store(spark, out_dir), transition, columns + returned)
@@ -72,7 +72,7 @@ def release_reservations(
 ) -> DataFrame:
     """Release holds in bulk by booking id and credit their seats to the flights."""
     snapshot = read_inventory(spark, snapshot_dir or data_dir)
-    transition = commands.release_reservations(snapshot, _command_log(spark, data_dir))
+    transition = releases.release_reservations(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome"]
     returned = ["hold_id", "flight_id", "seats_returned", "seats_left"]
     return _publish(Store(spark, out_dir), transition, columns + returned)

@@ -3,12 +3,15 @@
 They replay the stored logs, or follow ``inbox_dir`` until stopped; see ``StreamRunner``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatpost.operators.delivery.journal import journal_summary
 from seatpost.operators.delivery.policy import ATTEMPT
-from seatpost.plans.delivery.inputs import read_planned, read_settings
+from seatpost.plans.delivery.inputs import read_planned
 from seatpost.sources import outputs
+from seatpost.sources.tables import read_table
 from seatpost.sources.workspace import checkpointed
 from seatpost.streaming import delivery, monitoring
 from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner
@@ -23,9 +26,9 @@ def ingest_notifications(
 ) -> DataFrame:
     """Run the intake: validate, honour opt-outs, record the pending state, queue the first task."""
     runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
-    settings = checkpointed(read_settings(spark, data_dir))
+    preferences = partial(read_table, spark, data_dir, "preference_changes")
     requests = runner.stream("notifications", order="received_at")
-    runner.run(delivery.notification_intake(runner.store, requests, settings))
+    runner.run(delivery.notification_intake(runner.store, requests, preferences))
     return runner.store.read(delivery.DECISIONS.name)
 
 
@@ -41,10 +44,10 @@ def orchestrate_delivery(
     Returns each notification's final state and the tasks, retries and failovers that it took.
     """
     runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
-    settings = checkpointed(read_settings(spark, data_dir))
+    preferences = partial(read_table, spark, data_dir, "preference_changes")
     requests = runner.stream("notifications", order="received_at")
     results = runner.stream("delivery_results", order="ts")
-    runner.run(delivery.orchestrator(runner.store, requests, results, settings))
+    runner.run(delivery.orchestrator(runner.store, requests, results, preferences))
     return journal_summary(runner.store.read(delivery.JOURNAL.name))
 
 

@@ -21,8 +21,9 @@ class Agenda:
     """Entries wait in the store until the clock passes their ``due`` column.
 
     Then each is appended to ``released``, once per key of that table, and ``consequences`` may
-    add further changes to the same commit. Unlike a watermark, the clock drops no late row, the
-    waiting entries can be queried, and they can be settled when a log ends.
+    add further changes to the same commit. After an entry that is ``final``, its subject gets no
+    more. Unlike a watermark, the clock drops no late row, the waiting entries can be queried, and
+    they can be settled when a log ends.
     """
 
     store: Store
@@ -30,6 +31,7 @@ class Agenda:
     subject: Sequence[str]
     due: str
     consequences: Callable[[DataFrame], Changes] = lambda entries: ()
+    final: Column | None = None
 
     def revise(self, subjects: DataFrame, entries: DataFrame, seen_until: Column) -> Changes:
         """Replace what waits for ``subjects`` by ``entries``, and release what is due.
@@ -37,10 +39,8 @@ class Agenda:
         The clock moves up to the latest ``seen_until`` among ``subjects``.
         """
         if WAITING.name in self.store:
-            waiting, released = self.store.read(WAITING.name), self.store.read(self.released.name)
-            released = BatchKeys(subjects, self.subject[0]).narrow(released, F.col(self.subject[0]))
-            unreleased = without_keys(entries, released, self.released.key)
-            entries = without_keys(waiting, subjects, self.subject).unionByName(unreleased)
+            unrevised = without_keys(self.store.read(WAITING.name), subjects, self.subject)
+            entries = unrevised.unionByName(self._unreleased(entries, subjects))
         latest = subjects.agg(F.max(F.unix_micros(seen_until))).first()[0]
         clock = max({self.store.marks.get(_CLOCK), latest} - {None}, default=None)
         is_due = F.lit(False) if clock is None else F.unix_micros(self.due) < clock
@@ -52,6 +52,12 @@ class Agenda:
             return []
         return self._release(self.store.read(WAITING.name), F.lit(True))
 
+    def _unreleased(self, entries: DataFrame, subjects: DataFrame) -> DataFrame:
+        released = BatchKeys(subjects, self.subject[0]).narrow(self.store.read(self.released.name))
+        if self.final is not None:
+            entries = without_keys(entries, released.where(self.final), self.subject)
+        return without_keys(entries, released, self.released.key)
+
     def _release(self, entries: DataFrame, is_due: Column) -> Changes:
         due = entries.where(is_due)
         waiting = WAITING.replace(entries.where(~is_due))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatpost.functions.ids import exact_id
 from seatpost.operators.booking.commands import BOOKING_OPS, apply_booking_commands
-from seatpost.operators.booking.state import Snapshot
+from seatpost.operators.booking.state import Snapshot, with_flight
 from seatpost.operators.keyed import BatchKeys, without_keys
 from seatpost.operators.ordered import highest_id
 from seatpost.sources.outputs import OUTCOMES
@@ -22,8 +22,8 @@ _DECIDED = ["seq", "op", "booking_id"]
 def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Changes:
     """Decide a batch of commands against the stored tables, which start as ``opening``.
 
-    Commands that already have an outcome are skipped. After the first batch only the bookings
-    that the commands name are shuffled, and only the changed rows are written.
+    Commands that already have an outcome are skipped. After the first batch only the rows
+    that the commands concern are shuffled, and only the changed rows are written.
     """
     if OUTCOMES.name not in store:
         transition = apply_booking_commands(opening, commands)
@@ -33,11 +33,13 @@ def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Chang
     concerned = [
         named.narrow(stored.holds, exact_id(F.col("booking_id"))),
         named.narrow(stored.bookings, F.col("id")),
-        named.narrow(store.read(OUTCOMES.name).select(_DECIDED), F.col("booking_id")),
+        named.narrow(store.read(OUTCOMES.name).select(_DECIDED)),
     ]
     holds, bookings, decided = side_by_side(store.spark, checkpointed, concerned)
+    mentions = with_flight(commands.select("flight_id").union(holds.select("flight_id")))
+    flights = BatchKeys(mentions, "flight").narrow(stored.flights, F.col("id"))
     transition = apply_booking_commands(
-        Snapshot(stored.flights, holds, bookings),
+        Snapshot(checkpointed(flights), holds, bookings),
         checkpointed(without_keys(commands, decided, OUTCOMES.key)),
         earlier_creates=decided.where(F.col("op") == "create"),
         last_hold_id=highest_id(stored.holds),

@@ -1,6 +1,6 @@
 """The live side of notification delivery."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seatpost.functions.times import shifted
 from seatpost.operators.delivery import attempts, campaigns, intake, journal, state
 from seatpost.operators.delivery.policy import ATTEMPT, DEFAULT_POLICY, RetryPolicy, topic
+from seatpost.operators.delivery.preferences import settings_of
 from seatpost.operators.keyed import BatchKeys
 from seatpost.sources import outputs
 from seatpost.sources.store import Store, Table
@@ -19,7 +20,10 @@ from seatpost.streaming.job import Changes, StreamJob
 DECISIONS = Table("decisions", key=("notification_id",))
 ANNOUNCEMENTS = Table("announcements", key=("notification_id",))
 TIMEOUTS = Table("timeouts", key=ATTEMPT)
-JOURNAL = Table("journal", key=("notification_id", "step"))
+JOURNAL = Table("journal", key=("notification_id", "entry"))
+
+# Gives the preference log as it is now. It is called for every batch, so opt-outs apply at once.
+ReadPreferences = Callable[[], DataFrame]
 
 
 def first_sightings(
@@ -48,11 +52,13 @@ def campaign_gate(store: Store, notifications: DataFrame, horizon: str | None =
     return StreamJob(store, passed, lambda batch: [outputs.SEND_QUEUE.append(batch)])
 
 
-def notification_intake(store: Store, notifications: DataFrame, settings: DataFrame) -> StreamJob:
+def notification_intake(
+    store: Store, notifications: DataFrame, preferences: ReadPreferences
+) -> StreamJob:
     """Decide each request once; record those admitted as PENDING and queue their first task."""
 
     def admit(batch: DataFrame) -> Changes:
-        screened = checkpointed(intake.screen(batch, settings))
+        screened = checkpointed(intake.screen(batch, settings_of(batch, preferences())))
         decisions = intake.intake_decisions(screened)
         tasks = state.first_tasks(decisions, "first_channel", "priority")
         invalid = screened.where(F.col("outcome") == "INVALID").select(batch.columns)
@@ -78,7 +84,7 @@ def state_tracker(
         store.commit(outputs.DELIVERY_STATE.replace(state.opening_state(planned)))
 
     def update(progress: DataFrame) -> Changes:
-        nearby = BatchKeys(progress, "notification_id").narrow(planned, F.col("notification_id"))
+        nearby = BatchKeys(progress, "notification_id").narrow(planned)
         reported_on = nearby.join(progress, "notification_id", "left_semi")
         standing = checkpointed(state.standings(reported_on, progress, policy))
         delivered = standing.where(F.col("state") == "DELIVERED")
@@ -113,15 +119,15 @@ def orchestrator(
     store: Store,
     notifications: DataFrame,
     results: DataFrame,
-    settings: DataFrame,
+    preferences: ReadPreferences,
     policy: RetryPolicy = DEFAULT_POLICY,
 ) -> StreamJob:
     """Run the whole delivery loop: admit, issue tasks, wait, retry, fail over and conclude.
 
     Spark's state store keeps each notification's evidence. Whenever that changes, the rest of
     its course is planned anew, and the entries go to ``journal`` as their time comes, those that
-    are tasks also to ``tasks``. No task is issued twice and DELIVERED is entered at most once,
-    in whatever order requests and reports arrive.
+    are tasks also to ``tasks``. In whatever order requests and reports arrive, no task is issued
+    twice, and nothing follows once a notification is declined or delivered.
     """
 
     def publish(entries: DataFrame) -> Changes:
@@ -130,10 +136,12 @@ def orchestrator(
         )
         return [outputs.LANED_TASKS.append(outputs.in_lanes(tasks))]
 
-    agenda = Agenda(store, JOURNAL, ["notification_id"], "due_at", publish)
+    is_over = F.col("event").isin("DECLINED", "DELIVERED")
+    agenda = Agenda(store, JOURNAL, ["notification_id"], "due_at", publish, final=is_over)
 
     def steer(evidence: DataFrame) -> Changes:
         just_after = shifted("last_event_at", timedelta(microseconds=1))
+        settings = settings_of(evidence.select("request.user_id"), preferences())
         course = journal.delivery_journal(evidence, settings, policy)
         return agenda.revise(evidence, course, just_after)
 

@@ -33,8 +33,8 @@ class Rig:
     def stream(self, name: str):
         return self.inbox(name).stream()
 
-    def settings(self, *changes: dict):
-        return current_settings(frame(self.spark, "preference_changes", list(changes)))
+    def preferences(self):
+        return self.inbox("preference_changes").read()
 
     def run(self, job, **arrivals: list[dict]) -> None:
         for name, rows in arrivals.items():
@@ -100,11 +100,13 @@ def test_one_whole_message_passes_per_campaign_and_user(spark, data_dir):
 
 
 def test_the_intake_quarantines_records_and_queues_in_lanes(rig):
-    saved = preference(2, preferred_channel="email"), preference(3, service_on=False)
-    job = delivery.notification_intake(rig.store, rig.stream("notifications"), rig.settings(*saved))
-    rig.run(job, notifications=[notification(1), notification(2, kind="marketing")])
+    saved = [preference(2, preferred_channel="email")]
+    job = delivery.notification_intake(rig.store, rig.stream("notifications"), rig.preferences)
+    first = [notification(1), notification(2, kind="marketing")]
+    rig.run(job, notifications=first, preference_changes=saved)
     unwanted, invalid = notification(3, kind="service"), notification(4, kind="?", message="m")
-    rig.run(job, notifications=[notification(1), unwanted, invalid])
+    opt_out = [preference(3, service_on=False)]
+    rig.run(job, notifications=[notification(1), unwanted, invalid], preference_changes=opt_out)
 
     assert rig.table("quarantine", "notification_id", "message") == [(4, "m")]
     assert rig.table("delivery_state") == [(1, "PENDING", "push"), (2, "PENDING", "email")]
@@ -117,7 +119,7 @@ def test_the_intake_quarantines_records_and_queues_in_lanes(rig):
 
 def test_delivery_is_announced_once_and_never_undone(rig):
     requests = frame(rig.spark, "notifications", [notification(1), notification(2)])
-    planned = planned_notifications(requests, rig.settings())
+    planned = planned_notifications(requests, current_settings(rig.preferences()))
     job = delivery.state_tracker(rig.store, rig.stream("delivery_results"), planned)
 
     rig.run(job, delivery_results=[report(1, 1, "retryable")])
@@ -147,7 +149,7 @@ def test_a_timeout_fires_once_when_the_reports_have_passed_its_deadline(rig):
 
 def test_the_orchestrator_issues_tasks_as_their_time_comes(rig):
     logs = rig.stream("notifications"), rig.stream("delivery_results")
-    job = delivery.orchestrator(rig.store, *logs, rig.settings())
+    job = delivery.orchestrator(rig.store, *logs, rig.preferences)
 
     rig.run(job, notifications=[notification(1), notification(2)])
     assert rig.table("tasks", *ATTEMPT) == [(1, "push", 1), (2, "push", 1)]
@@ -162,15 +164,38 @@ def test_the_orchestrator_issues_tasks_as_their_time_comes(rig):
         (1, 2, "RETRY"),
         (1, 4, "TIMEOUT_FAILOVER"),
         (1, 7, "TIMEOUT_FAILOVER"),
-        (1, 10, "EXHAUSTED"),
+        (1, 11, "EXHAUSTED"),
         (2, 1, "FIRST_TRY"),
         (2, 4, "TIMEOUT_FAILOVER"),
-        (2, 11, "DELIVERED"),
+        (2, 12, "DELIVERED"),
         (3, 1, "FIRST_TRY"),
-        (3, 11, "DELIVERED"),
+        (3, 12, "DELIVERED"),
     ]
 
 
+def test_nothing_revives_a_delivered_or_declined_notification(rig):
+    logs = rig.stream("notifications"), rig.stream("delivery_results")
+    job = delivery.orchestrator(rig.store, *logs, rig.preferences)
+    requests = [notification(1), notification(2, kind="marketing")]
+
+    rig.run(
+        job,
+        notifications=requests,
+        delivery_results=[report(1, 20, "success")],
+        preference_changes=[preference(2, marketing_on=False)],
+    )
+    rig.run(
+        job,
+        notifications=requests,
+        delivery_results=[report(1, 10, "permanent")],
+        preference_changes=[preference(2, seq=3, marketing_on=True)],
+    )
+    job.close()
+
+    entries = rig.table("journal", "notification_id", "entry")
+    assert entries == [(1, "DELIVERED"), (1, "push 1"), (2, "DECLINED")]
+
+
 def test_throughput_ignores_a_repeat_in_a_later_batch(rig):
     job = monitoring.throughput_monitor(rig.store, rig.stream("notifications"))
     rig.run(job, notifications=[notification(1, 0, kind=None), notification(2, 59, kind=None)])
