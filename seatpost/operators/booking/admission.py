@@ -13,6 +13,8 @@ only runs forward in seq, so every pass settles at least the earliest open decis
 fixed point is the serial result. Logs without hot flights or contested bookings take one pass.
 """
 
+import logging
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ _WALK = ["flight", "slice"]
 _MOVES = ", ".join(f"{column} bigint" for column in seat_walk.MOVE_COLUMNS)
 _BEFORE_ANY_SEQ = -(2**63)
 
+_log = logging.getLogger(__name__)
+
 
 def admit(requests: DataFrame) -> DataFrame:
     """Apply seat requests in ``seq`` order and return those that had an effect.
@@ -78,8 +82,9 @@ def _settle(moves: DataFrame, events: DataFrame, requests: DataFrame, cuts: Cuts
             .agg(F.bool_or("now").alias("now"), F.count("*").alias("sides"))
         )
         stale = compared.where(F.col("sides") == 1).select(_WALK)
-        if stale.isEmpty():
+        if not (corrections := stale.count()):
             return moves
+        _log.info("%d assumptions changed; repeating the walks that made them", corrections)
         assumed = _events(compared.where("now"))
         redone = _walk(events.union(assumed).join(stale, _WALK, "left_semi"))
         moves = moves.join(stale, _WALK, "left_anti").union(redone)
@@ -92,7 +97,7 @@ def _implied_by(moves: DataFrame, requests: DataFrame, cuts: Cuts) -> DataFrame:
     if cuts:
         crossing = requests.where(F.col("undo_slice") > F.col("slice"))
         credits = _events(
-            crossing.join(grants, "seq", "left_semi"),
+            crossing.join(grants.where(cuts.is_cut(F.col("flight"))), "seq", "left_semi"),
             slice=F.col("undo_slice"),
             seq=F.col("undone_at"),
             kind=CREDIT,

@@ -33,14 +33,16 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     """Inner join in which both sides repeat a key; null is a key like any other.
 
     The inputs of such a join can be small while its output is huge, which hides the skew from
-    adaptive execution. So ``rows`` are salted by ``spread_by``, and each row of ``table`` is
-    copied only to the salts that its key really has.
+    adaptive execution. So ``rows`` are salted by ``spread_by`` over a fixed number of tasks, and
+    each row of ``table`` is copied only to the salts that its key really has.
     """
     tasks = parallelism(rows)
-    salted_keys = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
-    copies = lookup(table, salted.select(salted_keys).distinct(), keys, "inner", match_nulls=True)
-    return lookup(salted, copies, salted_keys, "inner", match_nulls=True).drop("_salt")
+    salts = salted.select(*keys, "_salt").distinct()
+    salted_key = F.struct(*keys, "_salt")
+    copies = lookup(table, salts, keys, "inner", match_nulls=True).withColumn("_key", salted_key)
+    spread = salted.withColumn("_key", salted_key).repartition(tasks, "_key")
+    return spread.join(copies.drop(*keys, "_salt"), "_key").drop("_key", "_salt")
 
 
 def first_per_key(

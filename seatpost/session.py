@@ -1,6 +1,5 @@
 """The Spark settings that the jobs run best under. No result depends on them."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,8 +25,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_overriding = threading.RLock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,15 +59,14 @@ def stream_settings(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's settings for the duration of a block."""
-    with _overriding:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

@@ -1,5 +1,6 @@
 """A Structured Streaming query whose every micro-batch is one commit to a store."""
 
+import threading
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ _BATCH_MARK = "batch_id"
 # A small batch is handled by few tasks, so that it does not scatter into tiny files.
 _MIN_TASK_ROWS = 10_000
 
+# A query copies the session's settings as it starts, so only one may override them at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,7 +43,7 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         if trigger:
             writer = writer.trigger(**trigger)
-        with overridden(self.store.spark, stream_settings(self.store.spark)):
+        with _starting, overridden(self.store.spark, stream_settings(self.store.spark)):
             return writer.start(checkpointLocation=f"{self.store.root}/_stream")
 
     def drain(self) -> None:

@@ -52,8 +52,7 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).all())
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, spark, samples):
+def each_data_dir(request, spark, samples):
     """The sample tables, and then the odd ones with the plans that large inputs would get."""
     if request.param == "sample":
         yield str(samples / "sf0.01")
@@ -62,6 +61,12 @@ def data_dir(request, spark, samples):
             yield request.getfixturevalue("odd_dir")
 
 
+data_dir = pytest.fixture(each_data_dir, name="data_dir", params=["sample", "odd"])
+module_data_dir = pytest.fixture(
+    each_data_dir, name="module_data_dir", params=["sample", "odd"], scope="module"
+)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

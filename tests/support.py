@@ -2,6 +2,7 @@
 
 import io
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from seatpost.plans.catalog import JOBS
 from seatpost.sources.schemas import COLUMNS, ddl
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -80,6 +82,22 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
+def run_selected_jobs(request, spark: SparkSession, folder: str) -> dict[str, Future]:
+    """Run, a few at a time, each job that a selected test of this module has as its ``name``.
+
+    A small job leaves most cores idle, so this is much faster than one by one. Each future holds
+    the job's result as an Arrow table, or its error.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = {item.callspec.params["name"] for item in tests if "name" in item.fixturenames}
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)

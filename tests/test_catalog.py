@@ -6,19 +6,20 @@ from seatpost import cli
 from seatpost.plans.catalog import JOBS
 from seatpost.sources.schemas import COLUMNS
 from seatpost.sources.store import Store
-from tests.support import assert_same_rows, at, write_tables
+from tests.support import assert_same_rows, at, run_selected_jobs, write_tables
 
 ALWAYS_REPORTING = {"route_revenue_rollup", "channel_metrics", "check_snapshot_constraints"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
+def results_of_nothing(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
+    return run_selected_jobs(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).isEmpty() == (name not in ALWAYS_REPORTING)
+def test_empty_tables_give_an_empty_result(results_of_nothing, name):
+    assert (results_of_nothing[name].result().num_rows > 0) == (name in ALWAYS_REPORTING)
 
 
 def test_options_follow_the_job_signatures():

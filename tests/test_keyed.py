@@ -42,11 +42,7 @@ def test_null_keys_match_only_on_request(spark):
 
 def test_fan_out_equals_a_join_and_spreads_a_hot_key(spark):
     rows, table = skewed(spark, 600), skewed(spark, 30).withColumnRenamed("id", "item")
-    no_merging = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overridden(spark, no_merging):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = keyed.fan_out(rows, table, ["key"], spread_by="id")
         assert_same_rows(joined, rows.join(table, "key"))
         assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 3
