@@ -1,16 +1,30 @@
 """Admit notifications and plan their channels."""
 
+import json
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions.codes import translate
-from seatpost.operators.delivery.policy import KINDS, priority, topic
+from seatpost.operators.delivery.policy import CHANNELS, KINDS, priority, topic
 from seatpost.operators.delivery.preferences import with_settings
 
 # All that the intake needs to know of a request.
 REQUEST = ["notification_id", "user_id", "kind", "accepted"]
 
 
+def _plan(email_first: bool, push: bool, email: bool, sms: bool) -> list[str]:
+    is_on = {"push": push, "email": email, "sms": sms}
+    order = ("email", "push", "sms") if email_first else CHANNELS
+    return [channel for channel in order if is_on[channel]]
+
+
+# The plan for each combination of the four switches, read as a binary number.
+_PLANS = [_plan(*switches) for switches in product([False, True], repeat=4)]
+
+
 def kind_is_off() -> Column:
     """Whether the user has turned this kind off, which they cannot do for transactional ones."""
     flags = {"service": F.col("service_on"), "marketing": F.col("marketing_on")}
@@ -46,16 +60,14 @@ def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
         .when(_all_channels_off() & ~is_forced(), "NO_CHANNEL")
         .otherwise("PENDING")
     )
-    email_first = F.col("preferred_channel").eqNullSafe("email")
-    slots = [
-        ("email", F.col("email_on") & email_first),
-        ("push", F.col("push_on") | is_forced()),
-        ("email", F.col("email_on") & ~email_first),
-        ("sms", F.col("sms_on")),
+    switches = [
+        F.col("preferred_channel").eqNullSafe("email"),
+        F.col("push_on") | is_forced(),
+        F.col("email_on"),
+        F.col("sms_on"),
     ]
-    plan = F.concat(
-        *(F.when(used, F.array(F.lit(channel))).otherwise(F.array()) for channel, used in slots)
-    )
+    combination = reduce(lambda number, switch: number * 2 + switch.cast("int"), switches, 0)
+    plan = F.get(F.from_json(F.lit(json.dumps(_PLANS)), "array<array<string>>"), combination)
     return with_settings(notifications, settings).select(
         *notifications.columns,
         outcome.alias("outcome"),

@@ -54,33 +54,31 @@ def standings(
     success wins, even a late one or one on a channel outside the plan. While a channel is left,
     ``attempt_num`` and ``backoff_ms`` describe the next try.
     """
-
-    def record(channel: Column) -> Column:
-        return translate(channel, {name: F.col(name) for name in CHANNELS})
-
-    turn = F.when(F.lit(False), None)
-    for index in range(len(CHANNELS)):
-        tried = record(F.get("plan", index))
-        exhausted = tried["permanent"] | (tried["failures"] >= policy.max_attempts)
-        turn = turn.when((F.size("plan") > index) & ~exhausted.eqNullSafe(True), index)
-
-    undelivered = F.col("delivered_by").isNull()
-    rows = planned.where(F.size("plan") > 0).join(progress, "notification_id", "left")
-    rows = rows.withColumn("turn", F.when(undelivered, turn))
+    exhausted = [
+        F.when(F.col(name)["permanent"] | (F.col(name)["failures"] >= policy.max_attempts), name)
+        for name in CHANNELS
+    ]
+    delivered, upcoming = F.col("delivered_by").isNotNull(), F.col("upcoming")
+    rows = (
+        planned.where(F.size("plan") > 0)
+        .join(progress, "notification_id", "left")
+        .withColumn("upcoming", F.get(F.array_except("plan", F.array(exhausted)), 0))
+        .withColumn("turn", F.array_position("plan", upcoming).cast("int"))
+        .withColumn("tried", translate(upcoming, {name: F.col(name) for name in CHANNELS}))
+    )
     state = (
-        F.when(~undelivered, "DELIVERED")
-        .when(F.col("turn").isNull(), "EXHAUSTED")
-        .when(F.col("turn") == 0, "PENDING")
-        .otherwise(F.concat(F.upper(F.get("plan", F.col("turn") - 1)), F.lit("_FAILED")))
+        F.when(delivered, "DELIVERED")
+        .when(upcoming.isNull(), "EXHAUSTED")
+        .when(F.col("turn") == 1, "PENDING")
+        .otherwise(F.concat(F.upper(F.element_at("plan", F.col("turn") - 1)), F.lit("_FAILED")))
     )
-    upcoming, is_open = F.get("plan", "turn"), F.col("turn").isNotNull()
-    attempt = F.zeroifnull(record(upcoming)["last_attempt"]).cast("bigint") + 1
+    is_open = ~delivered & upcoming.isNotNull()
     return rows.select(
         "notification_id",
         state.alias("state"),
         F.coalesce("delivered_by", upcoming).alias("channel"),
-        F.when(is_open, attempt).alias("attempt_num"),
-        F.when(is_open, policy.backoff_ms(record(upcoming)["failures"])).alias("backoff_ms"),
+        F.when(is_open, F.zeroifnull("tried.last_attempt").cast("bigint") + 1).alias("attempt_num"),
+        F.when(is_open, policy.backoff_ms(F.col("tried.failures"))).alias("backoff_ms"),
     )
 
 

@@ -4,7 +4,8 @@ import threading
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatpost.operators.keyed import stack
@@ -61,7 +62,14 @@ class StreamJob:
         committed, rows = self.store.marks.get(_BATCH_MARK), batch.count()
         if committed is not None and (batch_id <= committed or not rows):
             return
-        batch = batch.coalesce(rows // _MIN_TASK_ROWS + 1)
-        # The query's own session has adaptive execution off; the store's can split skewed joins.
-        batch = stack(self.store.spark.range(0).limit(0).drop("id"), batch)
+        batch = _in_session(self.store.spark, batch).coalesce(rows // _MIN_TASK_ROWS + 1)
         self.store.commit(*self.on_batch(batch), Mark(_BATCH_MARK, batch_id))
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A micro-batch as a frame of ``spark``, so that adaptive execution can split its joins.
+
+    The query's own session has that turned off. A union belongs to the session of its first
+    part, and an empty part is optimized away.
+    """
+    return stack(spark.range(1).where(F.lit(False)).drop("id"), batch)

@@ -18,7 +18,16 @@ from seatpost.sources.inbox import Inbox
 from seatpost.sources.store import Store
 from seatpost.streaming import delivery, market, monitoring
 from tests.builders import market_event, notification, preference, report, task
-from tests.support import assert_same_rows, at, frame, query, rows_of, stored_rows, tuples_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    plan_of,
+    query,
+    rows_of,
+    stored_rows,
+    tuples_of,
+)
 
 
 class Rig:
@@ -71,6 +80,18 @@ def test_a_crash_around_the_commit_loses_and_repeats_nothing(rig, monkeypatch, a
     assert passed == [(1, at(1)), (2, at(3)), (3, at(-1e7))]
 
 
+def test_a_batch_is_planned_adaptively_and_as_it_is(rig):
+    plans = []
+
+    def inspect(batch):
+        plans.append(plan_of(batch.distinct()))
+        return []
+
+    job = delivery.report_filter(rig.store, rig.stream("delivery_results"))
+    rig.run(replace(job, on_batch=inspect), delivery_results=[report(1, 1, "success")])
+    assert "AdaptiveSparkPlan" in plans[0] and "Union" not in plans[0]
+
+
 def test_a_horizon_drops_near_repeats_and_forgets_old_keys(rig):
     job = delivery.report_filter(rig.store, rig.stream("delivery_results"), horizon="1 minute")
     rig.run(job, delivery_results=[report(1, 0, "success")])
