@@ -14,14 +14,15 @@ from seatpost.functions import codes
 from seatpost.operators.booking import commands, endpoints, releases, reports, requests
 from seatpost.operators.booking.state import Transition
 from seatpost.sources.documents import json_table
-from seatpost.sources.outputs import OUTCOMES, QUARANTINE
+from seatpost.sources.outputs import QUARANTINE
 from seatpost.sources.snapshots import read_inventory, read_snapshot, replacing, stored_snapshot
 from seatpost.sources.store import Store, Table, Write
 from seatpost.sources.tables import read_table
 from seatpost.sources.workspace import checkpointed
-from seatpost.streaming.booking import booking_batch, booking_desk
+from seatpost.streaming.booking import DECISIONS, booking_batch, booking_desk
 from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner, catch_up
 
+OUTCOMES = Table("outcomes", key=("seq",))
 BOOKING_REQUESTS = Table("booking_requests", key=("seq",))
 REPLIES = json_table("replies")
 
@@ -123,8 +124,8 @@ def booking_stream(
     runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
     opening = read_snapshot(spark, snapshot_dir or data_dir)
     runner.run(booking_desk(runner.store, runner.stream("booking_commands", order="seq"), opening))
-    outcomes = runner.store.read(OUTCOMES.name)
-    return outcomes.select("seq", "op", "booking_id", "outcome", "seats_left")
+    decisions = runner.store.read(DECISIONS.name)
+    return decisions.select("seq", "op", "booking_id", "outcome", "seats_left")
 
 
 def parse_booking_requests(

@@ -1,4 +1,4 @@
-"""The tables that batch and streaming jobs write alike."""
+"""The tables that several jobs write alike."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from seatpost.operators.delivery.campaigns import RECIPIENT
 from seatpost.operators.delivery.policy import ATTEMPT
 from seatpost.sources.store import Table
 
-OUTCOMES = Table("outcomes", key=("seq",))
 QUARANTINE = Table("quarantine")
 
 ATTEMPTS = Table("attempts", key=ATTEMPT)

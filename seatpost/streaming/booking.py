@@ -10,41 +10,40 @@ from seatpost.operators.booking.commands import BOOKING_OPS, apply_booking_comma
 from seatpost.operators.booking.state import Snapshot, with_flight
 from seatpost.operators.keyed import BatchKeys, without_keys
 from seatpost.operators.ordered import highest_id
-from seatpost.sources.outputs import OUTCOMES
 from seatpost.sources.snapshots import replacing, stored_snapshot, upserting
-from seatpost.sources.store import Store
+from seatpost.sources.store import Store, Table
 from seatpost.sources.workspace import checkpointed, side_by_side
 from seatpost.streaming.job import Changes, StreamJob
 
-_DECIDED = ["seq", "op", "booking_id"]
+DECISIONS = Table("decisions", key=("seq",))
 
 
 def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Changes:
     """Decide a batch of commands against the stored tables, which start as ``opening``.
 
-    Commands that already have an outcome are skipped. After the first batch only the rows
+    Commands that are already in ``decisions`` are skipped. After the first batch only the rows
     that the commands concern are shuffled, and only the changed rows are written.
     """
-    if OUTCOMES.name not in store:
+    if DECISIONS.name not in store:
         transition = apply_booking_commands(opening, commands)
-        return [OUTCOMES.append(transition.report), *replacing(transition.closing)]
+        return [DECISIONS.append(transition.report), *replacing(transition.closing)]
 
     stored, named = stored_snapshot(store), BatchKeys(commands, "booking_id")
     concerned = [
         named.narrow(stored.holds, exact_id(F.col("booking_id"))),
         named.narrow(stored.bookings, F.col("id")),
-        named.narrow(store.read(OUTCOMES.name).select(_DECIDED)),
+        named.narrow(store.read(DECISIONS.name).select("seq", "op", "booking_id")),
     ]
     holds, bookings, decided = side_by_side(store.spark, checkpointed, concerned)
     mentions = with_flight(commands.select("flight_id").union(holds.select("flight_id")))
     flights = BatchKeys(mentions, "flight").narrow(stored.flights, F.col("id"))
     transition = apply_booking_commands(
         Snapshot(checkpointed(flights), holds, bookings),
-        checkpointed(without_keys(commands, decided, OUTCOMES.key)),
+        checkpointed(without_keys(commands, decided, DECISIONS.key)),
         earlier_creates=decided.where(F.col("op") == "create"),
         last_hold_id=highest_id(stored.holds),
     )
-    return [OUTCOMES.append(transition.report), *upserting(transition.changes)]
+    return [DECISIONS.append(transition.report), *upserting(transition.changes)]
 
 
 def booking_desk(store: Store, commands: DataFrame, opening: Snapshot) -> StreamJob:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatpost.operators.keyed import stack
 from seatpost.session import overridden, stream_settings
+from seatpost.sources.files import Files
 from seatpost.sources.store import Mark, Store, Write
 from seatpost.sources.workspace import checkpointed
 
@@ -41,11 +42,14 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        spark, checkpoint = self.store.spark, f"{self.store.root}/_stream"
+        if _BATCH_MARK in self.store.marks and not Files(spark, checkpoint).exists(checkpoint):
+            raise FileNotFoundError(f"cannot resume without the stream's checkpoint {checkpoint}")
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _starting, overridden(self.store.spark, stream_settings(self.store.spark)):
-            return writer.start(checkpointLocation=f"{self.store.root}/_stream")
+        with _starting, overridden(spark, stream_settings(spark)):
+            return writer.start(checkpointLocation=checkpoint)
 
     def drain(self) -> None:
         """Process all input that has arrived, then stop."""

@@ -77,6 +77,22 @@ def test_rebuild_goes_on_where_it_stopped(spark, odd_dir, tmp_path):
     assert_same_rows(result, expected)
 
 
+def test_incremental_and_batch_jobs_take_turns_on_one_store(spark, tmp_path, out_dir):
+    tables = {"flights": [flight(1, available_seats=10)], "bookings": [], "seat_reservations": []}
+    log = [command(1, "create", 1, "1", 99), command(2, "reserve", 2, "1", 4)]
+    monday = write_tables(tmp_path / "monday", booking_commands=log, **tables)
+    log += [command(3, "create", 1, "1", 1), command(4, "create", 3, "1", 1)]
+    tuesday = write_tables(tmp_path / "tuesday", booking_commands=log, **tables)
+
+    jobs.rebuild_booking_state(spark, monday, out_dir, batches=1)
+    jobs.reserve_seats(spark, monday, out_dir, snapshot_dir=out_dir)
+    closing = jobs.rebuild_booking_state(spark, tuesday, out_dir, batches=1)
+
+    assert tuples_of(closing) == [(1, 5, 2, 5, 1, 0)]
+    decided = tuples_of(Store(spark, out_dir).read("decisions"), "seq", "outcome")
+    assert decided == [(1, "RESOURCE_EXHAUSTED"), (3, "ALREADY_EXISTS"), (4, "OK")]
+
+
 def test_a_day_at_the_booking_desk(spark, tmp_path):
     folder = write_tables(
         tmp_path,

@@ -15,7 +15,7 @@ from seatpost.plans.catalog import result_sql
 from seatpost.plans.delivery import streams
 from seatpost.plans.market import orders
 from seatpost.sources.inbox import Inbox
-from seatpost.sources.store import Store
+from seatpost.sources.store import Mark, Store
 from seatpost.streaming import delivery, market, monitoring
 from tests.builders import market_event, notification, preference, report, task
 from tests.support import (
@@ -80,6 +80,12 @@ def test_a_crash_around_the_commit_loses_and_repeats_nothing(rig, monkeypatch, a
     assert passed == [(1, at(1)), (2, at(3)), (3, at(-1e7))]
 
 
+def test_a_job_refuses_to_resume_without_its_checkpoint(rig):
+    rig.store.commit(Mark("batch_id", 5))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        delivery.report_filter(rig.store, rig.stream("delivery_results")).drain()
+
+
 def test_a_batch_is_planned_adaptively_and_as_it_is(rig):
     plans = []
 
