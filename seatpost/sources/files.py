@@ -17,6 +17,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -26,11 +30,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)
