@@ -1,0 +1,7 @@
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       row_number() OVER (same_text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
