@@ -16,6 +16,17 @@ from seatpost.llm.arrays import binary_column, mix, run_offsets
 from seatpost.llm.runtime import Batches, id_and_text, map_batches, stored
 from seatpost.operators.keyed import lookup, parallelism
 
+# The same result in DuckDB's SQL, by grouping all rows.
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       row_number() OVER (same_text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
 _BITS_PER_HASH = 5
 
 # A word of both filters. Tasks send only the words that they touched.

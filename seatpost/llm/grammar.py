@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from seatpost.llm.arrays import offsets_of, ranges, run_offsets
+from seatpost.llm.arrays import mix, offsets_of, ranges, run_offsets
 
 # A pair of symbols and its position share one 64-bit sort key.
 _SYMBOL_BITS, _POSITION_BITS = 20, 23
@@ -104,7 +104,8 @@ def _sweep(sequence: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarr
     runs = run_offsets(keys >> _POSITION_BITS)
     counts = np.diff(runs)
     frequent = np.flatnonzero(counts >= _MIN_USES)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    # Ties fall by hash: by value, a repeated run of rising ids would lose only one pair a sweep.
+    frequent = frequent[np.lexsort((mix(frequent.view(np.uint64)), counts[frequent]))]
     pairs = np.append(0, keys[runs[frequent]] >> _POSITION_BITS)
     rank_of_run = np.zeros(len(counts), np.int32)
     rank_of_run[frequent] = np.arange(1, len(frequent) + 1)

@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatpost.llm.decontamination import find_leaks, mark_leaks
 from seatpost.llm.exact_copies import mark_exact_copies
+from seatpost.llm.language import fit_language_model, identify_languages
 from seatpost.llm.licenses import BASE_NOTICES, find_notices
-from seatpost.llm.packing import pack_sequences, piece_digests
+from seatpost.llm.line_chunks import remove_repeated_chunks
+from seatpost.llm.nbsvm import Classifier
+from seatpost.llm.near_copies import near_copy_groups
+from seatpost.llm.packing import pack_sequences, placed_pieces
+from seatpost.llm.quality import fit_quality_model, score_quality
 from seatpost.llm.token_shards import document_digests, read_shards, write_shards
 from seatpost.llm.tokens import Encoder, tokenizer_file
 from seatpost.llm.warc import read_index, read_records, write_archives
@@ -17,6 +23,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def token_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +59,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each text without the runs of lines that an earlier place in the corpus has."""
+    return remove_repeated_chunks(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of each document, having learnt from three quarters of them."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document which of the documents with the same text stays."""
     return mark_exact_copies(read(spark, data_dir, "documents"))
@@ -60,6 +83,11 @@ def web_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_records(read_index(spark, out_dir), out_dir).drop("payload")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 80% the same."""
+    return near_copy_groups(read(spark, data_dir, "documents"))
+
+
 def sequence_encoder(tokenizer_dir: str | None = None) -> Encoder:
     """The encoding of training sequences."""
     return Encoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
@@ -76,4 +104,22 @@ def packed_sequences(
     if out_dir:
         sequences.write.parquet(out_dir)
         sequences = spark.read.parquet(out_dir)
-    return piece_digests(sequences)
+    return placed_pieces(sequences).drop("ids")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds a test item of the benchmark, and where."""
+    docs = read(spark, data_dir, "documents")
+    return mark_leaks(docs, find_leaks(docs, read(spark, data_dir, "benchmark")))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> Classifier:
+    """The classifier that the labels give, with those of a fifth of the documents held out."""
+    labels = read(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    return fit_quality_model(read(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of each document."""
+    scored = score_quality(read(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")

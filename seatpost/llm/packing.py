@@ -117,15 +117,17 @@ def _sequence(sequence_id: int, pieces: list[_Piece]) -> dict:
     }
 
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_sequences``, with the CRC-32 of the ids at its place."""
-    content = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), 4 * F.col("length"))
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of ``pack_sequences``, with the ``ids`` at its place and their CRC-32."""
+    first_byte, n_bytes = (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int")
+    ids = F.substring("ids", first_byte, n_bytes)
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
         "doc_id",
         "piece",
         "start",
         "length",
-        F.crc32(content).alias("ids_crc32"),
+        F.crc32(ids).alias("ids_crc32"),
         "sequence_id",
         "offset",
+        ids.alias("ids"),
     )

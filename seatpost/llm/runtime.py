@@ -3,18 +3,20 @@
 import io
 import os
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from urllib.parse import urlsplit
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seatpost.operators.keyed import MAX_BROADCAST_KEYS
+from seatpost.operators.keyed import MAX_BROADCAST_KEYS, lookup
 from seatpost.session import overridden
 from seatpost.sources.files import Files
 from seatpost.sources.workspace import fresh_folder, written
@@ -24,6 +26,11 @@ Batches = Iterator[pa.RecordBatch]
 # Less stored input than the first is not worth a task; Spark itself splits more than the second.
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 2 << 20, 128 << 20
 
+# What tells rows apart even where an id is null or repeated.
+ROW_KEY = ("doc_id", "text_hash")
+
+_COUNTS_PER_SLICE = 1 << 12
+
 _supplied_contexts = WeakSet()
 
 
@@ -37,7 +44,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it already came to them as an archive."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     if context in _supplied_contexts or not package.is_dir():
@@ -56,10 +63,34 @@ def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Run ``task`` over the Arrow batches of each partition."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     return rows.mapInArrow(task, from_arrow_schema(schema))
 
 
+def total_counts(rows: DataFrame, count: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+    """Add up the ``size`` counts that each task gives. Tasks do the adding, slice by slice."""
+    schema = pa.schema({"start": pa.int64(), "counts": pa.binary()})
+
+    def sliced(batches: Batches) -> Batches:
+        counts = count(batches).astype(np.uint32)
+        starts = np.unique(np.flatnonzero(counts) // _COUNTS_PER_SLICE) * _COUNTS_PER_SLICE
+        slices = [counts[start : start + _COUNTS_PER_SLICE].tobytes() for start in starts]
+        yield pa.record_batch([starts, slices], schema)
+
+    def added(batches: Batches) -> Batches:
+        sums = defaultdict(np.int64)
+        for batch in batches:
+            for start, counts in zip(*batch.to_pydict().values()):
+                sums[start] += np.frombuffer(counts, np.uint32).astype(np.int64)
+        yield pa.record_batch([list(sums), [counts.tobytes() for counts in sums.values()]], schema)
+
+    totals = np.zeros(size, np.int64)
+    partial = map_batches(rows, sliced, schema).repartition("start")
+    for start, counts in map_batches(partial, added, schema).collect():
+        totals[start : start + _COUNTS_PER_SLICE] = np.frombuffer(counts, np.int64)
+    return totals
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text in UTF-8, empty for null, under the name ``text``."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary").alias("text")
@@ -70,6 +101,32 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes())
 
 
+def row_key() -> list[Column]:
+    """The columns of ``ROW_KEY``, from ``doc_id`` and ``text``."""
+    return [F.col("doc_id").cast("long"), F.xxhash64(text_bytes()).alias("text_hash")]
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document as the struct ``row``, beside its findings, which are keyed by ``ROW_KEY``.
+
+    Within the struct, no column of the document can clash with another.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), *row_key())
+    return lookup(keyed, findings, ROW_KEY, match_nulls=True)
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``ROW_KEY`` is not in the stored table ``rejected``."""
+    keyed = docs.select(F.struct("*").alias("row"), *row_key())
+    keys = broadcast_if_few(rejected.select(*ROW_KEY))
+    return lookup(keyed, keys, ROW_KEY, "left_anti", match_nulls=True).select("row.*")
+
+
+def uniform(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the values of ``columns``."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input of a few small files, which would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -78,7 +135,8 @@ def spread(rows: DataFrame) -> DataFrame:
     scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
     stored_bytes = int(scan.stats().sizeInBytes())
     tasks = min(cores, stored_bytes // _MIN_TASK_BYTES + 1)
-    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _MAX_TASK_BYTES else rows
+    worthwhile = tasks > 1 and stored_bytes < cores * _MAX_TASK_BYTES
+    return rows.repartition(tasks) if worthwhile else rows
 
 
 def stored(rows: DataFrame) -> DataFrame:
