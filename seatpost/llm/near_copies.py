@@ -1,13 +1,12 @@
 """An exact self-join on the Jaccard similarity of word shingles, and the groups that it links.
 
 ``segment_index`` finds candidates by the pigeonhole principle, so it loses no similar pair, and
-each candidate is verified on the words themselves. Groups are built in waves, each of which skips
-the pairs that earlier links already connect, so a large group of copies costs about two
-comparisons for each member.
+``tiles`` verifies them on the words themselves. Where that is much work it is done in waves, each
+of which skips what earlier links already connect, so the members of a large group of copies are
+not all compared with each other.
 """
 
 import logging
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatpost.llm import tiles
 from seatpost.llm.arrays import Texts, portions
 from seatpost.llm.components import connected_components, relabelled
 from seatpost.llm.runtime import (
@@ -27,19 +27,15 @@ from seatpost.llm.runtime import (
     spread,
     stored,
     text_bytes,
-    uniform,
     without_rows,
 )
 from seatpost.llm.segment_index import meeting_lists, possible_members
 from seatpost.llm.segments import Similarity
-from seatpost.operators.keyed import fan_out, lookup, top_per_key
+from seatpost.operators.keyed import lookup, stack
 
-# The first wave compares a set with so many centres. The second may list so many pairs for each
-# entry of the meeting lists.
-_CENTRES_PER_SET = 2
-_PAIRS_PER_ENTRY = 2
+# The first wave may send each entry of the meeting lists to so many tiles, on average.
+_TILES_PER_ENTRY = 8
 
-_LINKS = pa.schema({"left": pa.int64(), "right": pa.int64(), "jaccard": pa.float64()})
 _SIZES = pa.schema(dict.fromkeys([*ROW_KEY, "n_shingles"], pa.int64()))
 
 _log = logging.getLogger(__name__)
@@ -52,119 +48,71 @@ class _Index(NamedTuple):
     sets: DataFrame
     lists: DataFrame
 
-
-def _index(docs: DataFrame, similarity: Similarity) -> _Index:
-    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    hopeful = broadcast_if_few(possible_members(texts, similarity))
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    rows = lookup(texts, hopeful, ["doc_id"], "inner")
-    rows = stored(rows.select(*row_key(), digest, "novelty", "text"))
-    sets = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"),
-        F.min("novelty").alias("novelty"),
-        F.first("text").alias("text"),
-    )
-    sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    members = lookup(rows.select(*ROW_KEY, "digest"), sets.select("digest", "set_id"), ["digest"])
-    return _Index(members, sets, meeting_lists(sets, similarity))
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The similar ones among pairs of ``set_id`` and ``other``, with their two sizes."""
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    pairs = candidates.where("set_id != other").where(100 * smaller >= similarity.percent * larger)
-    pairs = pairs.select("set_id", "other").distinct()
-    texts = sets.select("set_id", "text")
-    pairs = lookup(pairs, texts, ["set_id"], "inner")
-    pairs = lookup(pairs, texts.toDF("other", "other_text"), ["other"], "inner")
-
-    def verify(batches: Batches) -> Batches:
-        shingles = lru_cache(maxsize=2)(similarity.shingles)
-        for batch in portions(batches):
-            links = []
-            for pair in batch.to_pylist():
-                first, second = shingles(pair["text"]), shingles(pair["other_text"])
-                common = len(first & second)
-                either = len(first) + len(second) - common
-                if 100 * common >= similarity.percent * either:
-                    link = (pair["set_id"], pair["other"], common / either)
-                    links.append(dict(zip(_LINKS.names, link)))
-            yield pa.RecordBatch.from_pylist(links, _LINKS)
-
-    return stored(map_batches(pairs, verify, _LINKS))
-
-
-def _with_centres(lists: DataFrame) -> DataFrame:
-    """Pair each set with the least novel ones on its lists, which the others most likely copy."""
-    centres = lists.groupBy("list_id").agg(F.min(F.struct("novelty", "set_id", "size")).alias("it"))
-    met = lookup(lists, centres, ["list_id"], "inner").where("set_id != it.set_id")
-    met = met.select("set_id", "size", "it").distinct()
-    best = top_per_key(met, ["set_id"], ["it"], _CENTRES_PER_SET)
-    return best.withColumns({"other": F.col("it.set_id"), "other_size": F.col("it.size")})
-
-
-def _across_groups(lists: DataFrame) -> DataFrame:
-    """Pair each reader with those on its list that are no larger and in another ``group``.
-
-    Readers meet groups first and their members second, so pairs within a group never arise.
-    """
-    readers = lists.where("reads").select("list_id", "group", "set_id", "size")
-    listed = lists.where("NOT reads").select(*readers.columns)
-    listed = listed.toDF("list_id", "other_group", "other", "other_size")
-    groups = listed.select("list_id", "other_group").distinct()
-    visits = fan_out(readers, groups, ["list_id"], "set_id")
-    visits = visits.where(F.col("group") != F.col("other_group"))
-    pairs = fan_out(visits, listed, ["list_id", "other_group"], "set_id")
-    return pairs.where("other_size < size OR other_size = size AND other < set_id")
-
-
-def _pairs_across_groups(lists: DataFrame) -> DataFrame:
-    """Each ``list_id`` on which different groups meet, with the number of such ``pairs``."""
-    groups = lists.groupBy("list_id", "group").agg(
-        F.count_if("reads").cast("double").alias("readers"),
-        F.count_if(~F.col("reads")).alias("listed"),
-    )
-    pairs = F.sum("readers") * F.sum("listed") - F.sum(F.col("readers") * F.col("listed"))
-    counted = groups.groupBy("list_id").agg(pairs.alias("pairs"), F.count("*").alias("groups"))
-    return counted.where("groups > 1").select("list_id", "pairs")
+    @classmethod
+    def of(cls, docs: DataFrame, similarity: Similarity) -> "_Index":
+        texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
+        hopeful = broadcast_if_few(possible_members(texts, similarity))
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        rows = lookup(texts, hopeful, ["doc_id"], "left_semi")
+        rows = stored(rows.select(*row_key(), digest, "text"))
+        sets = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first_id"))
+        sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
+        members = lookup(rows.drop("text"), sets.select("digest", "set_id"), ["digest"])
+        return cls(members, sets, meeting_lists(sets, similarity))
+
+    def clusters(self) -> DataFrame:
+        """Each set that meets another, as its own ``group``, in the ``cluster`` of the least."""
+        least = self.lists.groupBy("list_id").agg(F.min("set_id").alias("least"))
+        met = lookup(self.lists, least, ["list_id"]).groupBy("set_id", "size")
+        return stored(met.agg(F.min("least").alias("cluster"), F.min("set_id").alias("group")))
+
+    def entries(self, clusters: DataFrame) -> DataFrame:
+        """The rows of ``lists`` with the ``group`` and ``block`` of their sets."""
+        blocks = stored(tiles.in_blocks(clusters).select("set_id", "group", "block"))
+        return lookup(self.lists, broadcast_if_few(blocks), ["set_id"])
 
 
 def _set_groups(index: _Index, similarity: Similarity) -> DataFrame:
     """The connected components of the similar sets.
 
-    After the centres, readers take their turns in random order. A wave admits as many as its
-    allowance of pairs permits, and the allowance grows fourfold, until every reader has had its
-    turn or no list is left on which two groups meet.
+    A wave serves as many readers as its allowance permits. The allowance grows fourfold, until
+    every reader has had its turn.
     """
-    links = _verified(_with_centres(index.lists), index.sets, similarity)
-    components = connected_components(links)
-    lists, allowance, served = index.lists, _PAIRS_PER_ENTRY * index.lists.count(), 0.0
-    reads, turn = F.col("reads"), uniform("set_id")
-    while served < 1:
-        waiting = lists.where(~reads | (turn >= served))
-        waiting = stored(relabelled(waiting, "set_id", broadcast_if_few(components), "group"))
-        mixed = stored(_pairs_across_groups(waiting))
-        n_lists, n_pairs = mixed.agg(F.count("*"), F.sum("pairs")).first()
-        if not n_lists:
-            break
-        _log.info("%d candidate pairs are left on %d lists", n_pairs, n_lists)
-        served = 1 if n_pairs <= allowance else served + (1 - served) * allowance / n_pairs
-        lists = stored(lookup(waiting, broadcast_if_few(mixed, n_lists), ["list_id"], "left_semi"))
-        candidates = _across_groups(lists.where(~reads | (turn < served)))
-        links = links.unionByName(_verified(candidates, index.sets, similarity))
-        components, allowance = connected_components(links), 4 * allowance
-    return components
+    clusters, links = index.clusters(), []
+    allowance, served = _TILES_PER_ENTRY * index.lists.count(), 0.0
+    while True:
+        entries = index.entries(clusters).where(~F.col("reads") | (tiles.turn() >= served))
+        sides = stored(tiles.presence(entries))
+        workload = tiles.workload(sides)
+        if is_partial := workload > allowance:
+            served += (1 - served) * allowance / workload
+            entries = entries.where(~F.col("reads") | (tiles.turn() < served))
+            sides = stored(tiles.presence(entries))
+        _log.info("a wave takes up to %d of %d entries in tiles", allowance, workload)
+        links.append(tiles.verified_links(entries, sides, index.sets, similarity, spanning=True))
+        components = connected_components(stack(*links))
+        if not is_partial:
+            return components
+        clusters, allowance = _regrouped(clusters, components), 4 * allowance
+
+
+def _regrouped(clusters: DataFrame, components: DataFrame) -> DataFrame:
+    """A group that fills several blocks becomes a cluster of its own, whose blocks never meet."""
+    clusters = relabelled(clusters, "set_id", components, "group")
+    groups = clusters.groupBy("group").agg((tiles.n_blocks() > 1).alias("is_large"))
+    cluster = F.when(F.col("is_large"), F.bitwise_not("group")).otherwise(F.col("cluster"))
+    clusters = lookup(clusters, groups, ["group"]).withColumn("cluster", cluster)
+    return stored(clusters.drop("is_large"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component_id`` of every row that may not be alone, by ``ROW_KEY``."""
-    index = _index(docs, similarity)
+    index = _Index.of(docs, similarity)
     components = broadcast_if_few(_set_groups(index, similarity))
     members = relabelled(index.members, "set_id", components, "group")
-    members = members.select(*ROW_KEY, "group").distinct()
     firsts = relabelled(index.sets.select("set_id", "first_id"), "set_id", components, "group")
     firsts = firsts.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return stored(lookup(members, firsts, ["group"]).drop("group"))
+    return stored(lookup(members, firsts, ["group"]).select(*ROW_KEY, "component_id").distinct())
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -173,11 +121,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Each text goes by its smallest ``doc_id``, and the left one is not the larger. The result
     grows with the square of a group's size, which ``near_copy_groups`` avoids.
     """
-    index = _index(docs, similarity)
-    candidates = _across_groups(index.lists.withColumn("group", F.col("set_id")))
-    links = _verified(candidates, index.sets, similarity)
+    index = _Index.of(docs, similarity)
+    entries = index.entries(index.clusters())
+    sides = stored(tiles.presence(entries))
+    links = tiles.verified_links(entries, sides, index.sets, similarity, spanning=False)
+    pairs = links.select(F.sort_array(F.array("left", "right")).alias("ends"), "jaccard").distinct()
+    pairs = pairs.withColumns({"left": F.col("ends")[0], "right": F.col("ends")[1]})
     names = index.sets.select("set_id", "first_id").toDF("node", "component")
-    named = relabelled(relabelled(links, "left", names, "left"), "right", names, "right")
+    named = relabelled(relabelled(pairs, "left", names, "left"), "right", names, "right")
     ends = F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id")
     return named.select(*ends, "jaccard")
 

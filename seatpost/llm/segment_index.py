@@ -22,7 +22,7 @@ _SUBSET = np.dtype(
 _MESSAGES = pa.schema({"task": pa.int32(), "subsets": pa.binary()})
 _TALLIES = pa.schema(dict.fromkeys(["doc_id", "segments", "reach", "shared"], pa.int64()))
 _POSTINGS = pa.schema(
-    {"set_id": pa.int64(), "novelty": pa.float64(), "size": pa.int64(), "spare": pa.int64()}
+    {"set_id": pa.int64(), "size": pa.int64(), "spare": pa.int64()}
     | {"at_home": pa.bool_(), "deletion": pa.bool_()}
     | {"segment": pa.int64(), "signature": pa.int64()}
 )
@@ -63,10 +63,10 @@ def _dealt(subsets: np.ndarray, tasks: int) -> pa.RecordBatch:
 
 
 def possible_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id`` of each text that may have a partner, and its ``novelty``.
+    """The ``doc_id`` of each text that may have a partner.
 
-    That is the share of its subsets that no other text has. Each of those differs from every
-    partner, so a text with more of them than its reach is alone and need not be indexed.
+    In a subset that no other text has, a text differs from every partner. So one with more such
+    subsets than its reach is alone and need not be indexed.
     """
     size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     tasks = max(size // _TEXT_BYTES_PER_TASK, min(size >> 20, parallelism(texts))) + 1
@@ -95,8 +95,7 @@ def possible_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     messages = map_batches(spread(texts), send, _MESSAGES).repartitionById(tasks, "task")
     tallies = map_batches(messages, tally, _TALLIES).groupBy("doc_id", "segments", "reach")
     counted = tallies.agg((F.col("segments") - F.sum("shared")).alias("private"))
-    hopeful = counted.where("private <= reach").groupBy("doc_id")
-    return stored(hopeful.agg(F.min(F.col("private") / F.col("segments")).alias("novelty")))
+    return stored(counted.where("private <= reach").select("doc_id").distinct())
 
 
 def _postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
@@ -113,7 +112,7 @@ def _postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataF
             owners = owners_of(split.offsets)[subsets]
             spare = 2 * n_segments - (split.reach_down + 1)
             columns = [
-                *batch.select(["set_id", "novelty"]).take(split.row[owners]).columns,
+                batch["set_id"].take(split.row[owners]),
                 *(each[owners] for each in (split.size, spare, split.at_home)),
                 np.arange(len(subsets)) >= len(split.signatures),
                 ranges(0, n_segments)[subsets],
@@ -121,7 +120,7 @@ def _postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataF
             ]
             yield pa.record_batch(columns, _POSTINGS)
 
-    return map_batches(spread(sets.select("set_id", "novelty", "text")), post, _POSTINGS)
+    return map_batches(spread(sets.select("set_id", "text")), post, _POSTINGS)
 
 
 def _list_id(of_deletions: Column) -> Column:
@@ -148,7 +147,7 @@ def _allocate(postings: DataFrame) -> DataFrame:
 
     of_subset = F.array(read(1, False, n_equal), read(2, True, n_larger))
     reads = F.when(deletion, F.array(read(2, False, n_equal))).otherwise(of_subset)
-    owner = ["set_id", "novelty", "size", "at_home", "spare", "segment"]
+    owner = ["set_id", "size", "at_home", "spare", "segment"]
     costly = postings.where(n_equal + F.when(deletion, 0).otherwise(n_larger) > 0)
     options = costly.repartition("set_id").select(*owner, F.inline(reads))
 
@@ -156,11 +155,11 @@ def _allocate(postings: DataFrame) -> DataFrame:
     dearest_first = [F.desc("price"), "segment", F.desc("level")]
     rank = F.dense_rank().over(Window.partitionBy("set_id", "at_home").orderBy(*dearest_first))
     ranked = options.withColumn("price", F.sum("cost").over(in_segment)).withColumn("rank", rank)
-    return ranked.where("rank > spare AND cost > 0").select("list_id", "set_id", "size", "novelty")
+    return ranked.where("rank > spare AND cost > 0").select("list_id", "set_id", "size")
 
 
 def meeting_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Index ``sets`` (``set_id``, ``novelty``, ``text``) and give the lists on which they meet.
+    """Index ``sets`` (``set_id``, ``text``) and give the lists on which they meet.
 
     Each row is a set that ``reads`` the list ``list_id``, or else stands on it. Of any two
     similar sets, one that is at least as large reads a list that the other stands on.

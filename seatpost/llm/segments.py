@@ -11,10 +11,13 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from seatpost.llm.arrays import (
     Texts,
     Words,
+    binary_column,
     mix,
     ngram_hashes,
     offsets_of,
@@ -26,6 +29,13 @@ from seatpost.llm.arrays import (
 _IS_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
+def _as_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    distinct = run_offsets(owners_of(offsets), values)[:-1]
+    return values[distinct], np.searchsorted(distinct, offsets)
+
+
 class Split(NamedTuple):
     """Sets split into subsets: each in its own band, and in the one below if it can reach it.
 
@@ -60,22 +70,28 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("words must be positive, and percent from 1 to 100")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The set of a text, spelled out."""
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.words, len(words))))))
+    def _padded(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fill up with zeros each text that has words, but too few for a shingle."""
+        counts = np.diff(offsets)
+        missing = np.where(counts > 0, np.maximum(self.words - counts, 0), 0)
+        return np.insert(words, offsets[1:].repeat(missing), 0), offsets_of(counts + missing)
 
     def hashed_sets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all sets, and the offset at which those of each start."""
         words = Words.of(texts, _IS_WORD)
-        counts = np.diff(words.offsets)
-        missing = np.where(counts > 0, np.maximum(self.words - counts, 0), 0)
-        padded = np.insert(words.hashes(texts.data.lower()), words.offsets[1:].repeat(missing), 0)
-        hashes, offsets = ngram_hashes(padded, offsets_of(counts + missing), self.words)
-        for start, end in pairwise(offsets.tolist()):
-            hashes[start:end].sort()
-        distinct = run_offsets(owners_of(offsets), hashes)[:-1]
-        return hashes[distinct], np.searchsorted(distinct, offsets)
+        hashes, offsets = self._padded(words.hashes(texts.data.lower()), words.offsets)
+        return _as_sets(*ngram_hashes(hashes, offsets, self.words))
+
+    def numbered_sets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``hashed_sets``, but two shingles get one number only if their words are equal."""
+        lists = pa.array([text.lower().split() for text in texts], pa.list_(pa.binary()))
+        numbers = pc.dictionary_encode(lists.flatten()).indices.to_numpy() + 1
+        words, offsets = self._padded(numbers, lists.offsets.to_numpy())
+        counts = np.maximum(np.diff(offsets) - self.words + 1, 0)
+        spelled = words[ranges(offsets[:-1], counts)[:, None] + np.arange(self.words)]
+        edges = np.arange(len(spelled) + 1) * self.words * words.itemsize
+        shingles = pc.dictionary_encode(binary_column(spelled, edges)).indices.to_numpy()
+        return _as_sets(shingles.astype(np.int64), offsets_of(counts))
 
     def distance(self, size: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The most shingles in which similar sets of these sizes can differ."""

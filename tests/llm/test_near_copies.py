@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from seatpost.llm import near_copies, runtime
+from seatpost.llm import near_copies, runtime, tiles
 from seatpost.llm.components import connected_components
 from seatpost.llm.near_copies import drop_near_copies, near_copy_groups, similar_pairs
 from seatpost.llm.segments import Similarity
@@ -56,7 +56,8 @@ def test_no_similar_pair_is_missed(spark, words, percent, vocabulary):
 
 
 def test_groups_are_the_components_of_all_links_in_any_number_of_waves(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "_PAIRS_PER_ENTRY", 0.1)
+    monkeypatch.setattr(near_copies, "_TILES_PER_ENTRY", 0.7)
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 2000)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 0)
     rows = [*families(5000), (8000, "ONE\tid"), (8001, "Ça"), (8002, "ça"), *odd_rows()[:-3]]
     rows += [(None, rows[0][1]), (8003, rows[0][1]), (8004, prose(9006, 39_000))]
@@ -68,14 +69,15 @@ def test_groups_are_the_components_of_all_links_in_any_number_of_waves(spark, mo
     assert tuples_of(groups) == sorted(expected, key=lambda row: (row[0] is not None, row))
 
 
-def test_a_large_group_costs_few_comparisons_and_one_member_stays(spark, monkeypatch):
-    compared, verified = [], near_copies._verified
+def test_one_small_wave_connects_a_large_group_and_one_member_stays(spark, monkeypatch):
+    workloads, workload = [], tiles.workload
 
-    def counting(candidates, *arguments):
-        compared.append(candidates.select("set_id", "other").distinct().count())
-        return verified(candidates, *arguments)
+    def recorded(sides):
+        workloads.append(workload(sides))
+        return workloads[-1]
 
-    monkeypatch.setattr(near_copies, "_verified", counting)
+    monkeypatch.setattr(tiles, "workload", recorded)
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 2000)
     rows = [(n, edited(prose(1, 150), n % 2, n)) for n in range(1200)]
     docs = documents(spark, [*rows, (5, "another text under a dropped id"), *odd_rows()])
 
@@ -83,7 +85,7 @@ def test_a_large_group_costs_few_comparisons_and_one_member_stays(spark, monkeyp
 
     expected = documents(spark, [rows[0], (5, "another text under a dropped id"), *odd_rows()])
     assert kept.columns == docs.columns and tuples_of(kept) == tuples_of(expected)
-    assert sum(compared) < 3 * 600
+    assert len(workloads) == 2 and workloads[1] == 0
 
 
 def test_an_empty_table_has_no_groups(spark):
