@@ -1,13 +1,18 @@
 """Joins and reductions by key that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The most 64-bit keys that ``BatchKeys`` broadcasts.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_MAX_RANGES = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -94,15 +99,20 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 class BatchKeys:
     """The values of an integer column in a batch, for cutting large tables down to that batch.
 
-    An incremental job must not shuffle its whole history each time. The range of the values
-    reaches a table's scan, and the values themselves are broadcast if there are few enough.
+    An incremental job must neither read nor shuffle its whole history each time. If the values
+    are few enough they are broadcast, and a few ranges that cover them reach a table's scan, so
+    that one stray old key does not open all the files in between. Otherwise one range does.
     """
 
     def __init__(self, batch: DataFrame, column: str):
         self._column = column
-        self._keys = batch.select(F.col(column).alias("_batch_key"))
-        extent = batch.agg(F.count(column), F.min(column), F.max(column))
-        self._count, self._low, self._high = extent.first()
+        self._keys = batch.select(F.col(column).alias("_batch_key")).dropna()
+        count, *self._extent = batch.agg(F.count(column), F.min(column), F.max(column)).first()
+        self._runs = None
+        if count <= MAX_BROADCAST_KEYS:
+            values = np.unique(self._keys.toArrow()[0].to_numpy())
+            widest_gaps = np.argsort(np.diff(values.astype(float)))[1 - _MAX_RANGES :]
+            self._runs = np.split(values, np.sort(widest_gaps) + 1) if count else []
 
     def narrow(self, table: DataFrame, key: Column | None = None) -> DataFrame:
         """All rows of ``table`` whose key is in the batch, and possibly some others.
@@ -110,15 +120,23 @@ class BatchKeys:
         The key is the column of the same name unless it is given.
         """
         key = F.col(self._column) if key is None else key
-        in_range = table.where(key.between(self._low, self._high))
-        if self._count > MAX_BROADCAST_KEYS:
-            return in_range
-        return in_range.join(F.broadcast(self._keys), key == F.col("_batch_key"), "left_semi")
-
-
-def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``without_keys`` for a cheaply read batch, a long history and an integer first key."""
-    return without_keys(batch, BatchKeys(batch, keys[0]).narrow(history), keys)
+        if self._runs is None:
+            return table.where(key.between(*self._extent))
+        spans = [(int(run[0]), int(run[-1])) for run in self._runs]
+        return self._matching(table, key, spans, F.col("_batch_key"))
+
+    def narrow_text(self, table: DataFrame) -> DataFrame:
+        """``narrow`` for a table that stores the key as plain decimal text."""
+        key = F.col(self._column)
+        if self._runs is None:
+            return self.narrow(table, key.try_cast("bigint"))
+        spelled = [list(map(str, run.tolist())) for run in self._runs]
+        spans = [(min(texts), max(texts)) for texts in spelled]
+        return self._matching(table, key, spans, F.col("_batch_key").cast("string"))
+
+    def _matching(self, table: DataFrame, key: Column, spans: list, wanted: Column) -> DataFrame:
+        in_range = table.where(reduce(or_, (key.between(*span) for span in spans), F.lit(False)))
+        return in_range.join(F.broadcast(self._keys), key == wanted, "left_semi")
 
 
 def merge_rows(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

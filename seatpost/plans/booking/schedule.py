@@ -28,7 +28,7 @@ def load_flight_schedule(
     load = schedule.load_flights(flights, read_table(spark, data_dir, "schedule_feed"))
     if strict and (rejected := load.rejects.count()):
         raise RejectedLinesError(f"{rejected} lines of the schedule feed cannot be loaded")
-    return _publish(Store(spark, out_dir), load)
+    return _publish(Store(spark, out_dir, source=snapshot_dir or data_dir), load)
 
 
 def upsert_flight_schedule(
@@ -37,7 +37,7 @@ def upsert_flight_schedule(
     """Merge revised and new lines into the flights table without disturbing seat counts."""
     flights = read_table(spark, snapshot_dir or data_dir, "flights")
     load = schedule.upsert_flights(flights, read_table(spark, data_dir, "schedule_feed"))
-    return _publish(Store(spark, out_dir), load)
+    return _publish(Store(spark, out_dir, source=snapshot_dir or data_dir), load)
 
 
 def check_schedule_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ BOOKING_DOCUMENT = """
 """
 
 # RFC 3339 times in UTC that keep their microseconds.
-_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def json_table(name: str, keep_nulls: bool = False) -> Table:
     """A stored table of one JSON object per line; null fields are left out by default."""
-    options = {**_TIMES, "ignoreNullFields": str(not keep_nulls).lower()}
+    options = {**JSON_TIMES, "ignoreNullFields": str(not keep_nulls).lower()}
     return Table(name, format="json", options=options)
 
 
@@ -32,5 +32,5 @@ def read_documents(store: Store, name: str, schema: str) -> DataFrame:
     A line that does not match ``schema`` fails the read.
     """
     lines = store.spark.read.text(store.folders(name)).toDF("document")
-    parsed = F.from_json("document", schema, {**_TIMES, "mode": "FAILFAST"})
+    parsed = F.from_json("document", schema, {**JSON_TIMES, "mode": "FAILFAST"})
     return lines.select(parsed.alias("fields"), "document").select("fields.*", "document")

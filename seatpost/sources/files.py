@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``folder``. Nothing here replaces or removes a file."""
+    """The file system that holds ``folder``. Nothing here replaces a file."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._jvm = spark._jvm
@@ -54,3 +54,11 @@ class Files:
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(path))
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that this run has made."""
+        self._system.delete(self._path(path), True)
+
+    def remove_at_exit(self, path: str) -> None:
+        """Have a folder that this run has made removed when the application ends."""
+        self._system.deleteOnExit(self._path(path))

@@ -28,9 +28,9 @@ class Inbox:
         """All that has arrived so far."""
         return self.spark.read.schema(self._schema).parquet(self.folder, recursiveFileLookup=True)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Let ``rows`` arrive, all at once."""
-        parcel = uuid4().hex
+    def deliver(self, rows: DataFrame, parcel: str | None = None) -> None:
+        """Let ``rows`` arrive, all at once, in a new folder ``parcel``."""
+        parcel = parcel or uuid4().hex
         rows.write.parquet(f"{self._held}/{parcel}")
         self._files.move(f"{self._held}/{parcel}", f"{self.folder}/{parcel}")
 
@@ -44,4 +44,12 @@ class Inbox:
         if self._files.exists(batch):
             self._files.move(batch, f"{self.folder}/{run}-{number}")
         else:
-            self.deliver(self.read().limit(0))
+            self.deliver(self.read().limit(0), f"{run}-{number}")
+
+    def discard_batch(self, number: int, run: str) -> None:
+        """Remove a batch that this run has released, once it has been processed."""
+        self._files.remove(f"{self.folder}/{run}-{number}")
+
+    def discard_held(self, run: str) -> None:
+        """Remove the batches that this run still holds."""
+        self._files.remove(f"{self._held}/{run}")

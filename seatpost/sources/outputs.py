@@ -13,7 +13,7 @@ ATTEMPTS = Table("attempts", key=ATTEMPT)
 DELIVERY_STATE = Table("delivery_state", key=("notification_id",))
 TASKS = Table("tasks", key=ATTEMPT, partition_by=("topic",))
 LANED_TASKS = Table("tasks", key=ATTEMPT, partition_by=("topic", "lane"))
-SEND_QUEUE = Table("send_queue", key=RECIPIENT)
+SEND_QUEUE = Table("send_queue", key=RECIPIENT, lookup_by=("user_id",))
 
 STOCK = Table("stock", key=("product_id",))
 

@@ -121,8 +121,18 @@ COLUMNS = {
         "amount": "bigint",
         "products": "array<struct<product_id:bigint,quantity:int>>",
     },
+    "topic_records": {
+        "topic": "string",
+        "topic_partition": "int",
+        "topic_offset": "bigint",
+        "record_key": "string",
+        "record_value": "string",
+    },
 }
 
+# Web requests that also say which id a booking made by them gets.
+COLUMNS["session_requests"] = COLUMNS["api_requests"] | {"next_booking_id": "bigint"}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """Columns and their types as a schema string for a Spark reader."""

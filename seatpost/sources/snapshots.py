@@ -17,6 +17,13 @@ _FOR_LOOKUP = [
     Table("bookings", ("id",), cluster_by=("passenger_email", "id")),
 ]
 
+# Laid out for the keys by which a batch of commands finds its rows.
+_FOR_COMMANDS = [
+    Table("flights", ("id",), lookup_by=("id",)),
+    Table("seat_reservations", ("id",), lookup_by=("booking_id", "id")),
+    Table("bookings", ("id",), lookup_by=("id",)),
+]
+
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """Flights, holds and bookings from a folder of input tables or from a job's output."""
@@ -39,6 +46,11 @@ def replacing(snapshot: Snapshot, for_lookup: bool = False) -> list[Write]:
     return [table.replace(rows) for table, rows in zip(tables, snapshot) if rows is not None]
 
 
+def seeding(snapshot: Snapshot) -> list[Write]:
+    """The writes that store all three tables, ready for ``upserting`` batch by batch."""
+    return [table.replace(rows) for table, rows in zip(_FOR_COMMANDS, snapshot)]
+
+
 def upserting(changes: Snapshot) -> list[Write]:
     """The writes that bring a stored snapshot up to date, touching only the changed rows."""
-    return [table.upsert(rows) for table, rows in zip(_BY_ID, changes) if rows is not None]
+    return [table.upsert(rows) for table, rows in zip(_FOR_COMMANDS, changes) if rows is not None]

@@ -7,13 +7,14 @@ lists the folders making up every table::
     <root>/<table>/commit_id=00000002-<random>/part-*.parquet
 
 Readers follow the newest version file, so they never see the files of a run that stopped half
-way. Nothing is overwritten or removed, so earlier versions stay readable.
+way. Nothing is overwritten or removed, so earlier versions stay readable. Folders of like age are
+merged as they add up, so a table has only about as many as its number of writes has digits.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal, NamedTuple
@@ -22,12 +23,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seatpost.operators.keyed import last_per_key, merge_rows, unseen
+from seatpost.operators.keyed import BatchKeys, last_per_key, merge_rows, without_keys
 from seatpost.sources.files import Files
 from seatpost.sources.workspace import fresh_folder, side_by_side
 
-# A table that has taken this many upserts is rewritten in one piece by the next.
-MAX_UPSERTS = 16
+# So many folders of like age are merged into one.
+FAN_IN = 8
 
 _COMMIT = "commit_id"
 
@@ -37,13 +38,17 @@ class Table:
     """The name, key and file layout of a stored table.
 
     ``partition_by`` gives each value a folder. ``cluster_by`` gives each file one sorted range
-    of values, so that a lookup skips the other files by their statistics.
+    of values, so that a lookup skips the other files by their statistics. ``lookup_by`` does so
+    only where it pays most: when the table is replaced, and when folders are merged, for which it
+    defaults to the key. ``tidy`` may drop rows that merged folders no longer need.
     """
 
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    lookup_by: tuple[str, ...] = ()
+    tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -56,10 +61,7 @@ class Table:
         return Write(self, "append", rows)
 
     def add_new(self, rows: DataFrame) -> Write:
-        """Add those of ``rows`` whose key is not stored yet, which makes a rerun harmless.
-
-        The key must start with an integer column.
-        """
+        """Add those of ``rows`` that are ``Store.unseen``, which makes a rerun harmless."""
         return Write(self, "add_new", rows)
 
     def upsert(self, rows: DataFrame) -> Write:
@@ -86,19 +88,31 @@ class Store:
     """The tables under ``root`` as of the newest version, or of the given one.
 
     Without ``root`` the store is a new folder in the cluster's shared folder. A store has one
-    writer at a time: a commit fails if another has been made since the store was opened.
+    writer at a time: a commit fails if another has been made since the store was opened. Given
+    the ``source`` folder of a job, its commits refer there for the tables that they leave alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        version: int | None = None,
+        source: str | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
         self._files = Files(spark, self.root)
         self.version = self._newest_version() if version is None else version
         self._tables: dict[str, dict] = {}
         self.marks: dict[str, int | float | str | None] = {}
+        self.sources: list[str] = []
         if self.version:
             content = json.loads(self._files.read_text(self._version_file(self.version)))
             self._tables, self.marks = content["tables"], content["marks"]
+            self.sources = content.get("sources", [])
+        if source:
+            newer = [Files(spark, source).qualified(source), *Store(spark, source).sources]
+            self.sources = list(dict.fromkeys(newer + self.sources))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -107,15 +121,31 @@ class Store:
         """The folders that hold a table's files, oldest first."""
         return [self._folder(name, commit) for commit in self._tables[name]["commits"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(
+        self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of a table.
+
+        ``narrow`` picks rows before the versions of a row are compared, so it must go by columns
+        that never change.
+        """
         entry, folders = self._tables[name], self.folders(name)
         if not entry["upserted"]:
-            return self._scan(name, folders).drop(_COMMIT)
-        changes = self._scan(name, folders[1:])
+            return narrow(self._scan(name, folders)).drop(_COMMIT)
+        base, changes = (narrow(self._scan(name, part)) for part in (folders[:1], folders[1:]))
         if len(folders) > 2:
             changes = last_per_key(changes, entry["key"], [_COMMIT])
-        return merge_rows(self._scan(name, folders[:1]), changes, entry["key"]).drop(_COMMIT)
+        return merge_rows(base, changes, entry["key"]).drop(_COMMIT)
+
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of some cheaply read ``rows`` whose key is not in ``table``.
+
+        Its ``lookup_by``, or else its key, must start with an integer column.
+        """
+        if table.name not in self:
+            return rows
+        keys = BatchKeys(rows, (table.lookup_by or table.key)[0])
+        return without_keys(rows, self.read(table.name, keys.narrow), table.key)
 
     def commit(self, *changes: Write | Mark) -> None:
         """Write the tables side by side, then show them and the marks as one new version."""
@@ -125,7 +155,7 @@ class Store:
         marks = self.marks | dict(change for change in changes if isinstance(change, Mark))
         entries = side_by_side(self.spark, partial(self._write, commit=commit), writes.values())
         tables = self._tables | dict(zip(writes, entries))
-        content = json.dumps({"tables": tables, "marks": marks})
+        content = json.dumps({"tables": tables, "marks": marks, "sources": self.sources})
         self._files.create_text(self._version_file(version), content)
         self.version, self._tables, self.marks = version, tables, marks
 
@@ -133,14 +163,18 @@ class Store:
         """Write one table's files and return its entry for the version file."""
         table, mode, rows = write
         stored = self._tables.get(table.name, {})
-        earlier = stored.get("commits", [])
-        if mode == "replace":
-            earlier = []
-        elif mode == "add_new" and earlier:
-            rows = unseen(rows, self.read(table.name), table.key)
-        elif mode == "upsert" and len(earlier) > MAX_UPSERTS:
-            rows, earlier = merge_rows(self.read(table.name), rows, table.key), []
-        writer = _laid_out(rows, table).write.format(table.format).options(**table.options)
+        earlier = [] if mode == "replace" else stored.get("commits", [])
+        writes = stored.get("writes", len(earlier)) + 1 if earlier else 1
+        order = table.cluster_by or (table.lookup_by if mode == "replace" else ())
+        if mode == "add_new":
+            rows = self.unseen(table, rows)
+        if merging := _folders_to_merge(writes):
+            rows = self._merged(write._replace(rows=rows), merging)
+            earlier, order = earlier[:-merging], order or table.lookup_by or table.key
+        if order:
+            order = (*table.partition_by, *order)
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = rows.write.format(table.format).options(**table.options)
         writer.partitionBy(*table.partition_by).save(self._folder(table.name, commit))
         return {
             "schema": rows.schema.jsonValue(),
@@ -149,8 +183,17 @@ class Store:
             "options": dict(table.options),
             "upserted": bool(earlier) and (mode == "upsert" or stored["upserted"]),
             "commits": [*earlier, commit],
+            "writes": writes,
         }
 
+    def _merged(self, write: Write, n_folders: int) -> DataFrame:
+        """The rows of a write together with those of the table's newest folders."""
+        table, mode, rows = write
+        older = self._scan(table.name, self.folders(table.name)[-n_folders:])
+        if mode == "upsert" or self._tables[table.name]["upserted"]:
+            older = without_keys(last_per_key(older, table.key, [_COMMIT]), rows, table.key)
+        return table.tidy(rows.unionByName(older.drop(_COMMIT)))
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         entry = self._tables[name]
         schema = StructType.fromJson(entry["schema"]).add(_COMMIT, "string")
@@ -174,8 +217,6 @@ class Store:
         return f"{self.root}/{name}/{_COMMIT}={commit}"
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    if not table.cluster_by:
-        return rows
-    columns = (*table.partition_by, *table.cluster_by)
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+def _folders_to_merge(writes: int) -> int:
+    """Folders merge as the digits of a counter carry, so each row is rewritten only a few times."""
+    return 0 if writes % FAN_IN else FAN_IN - 1 + _folders_to_merge(writes // FAN_IN)

@@ -1,8 +1,11 @@
 """Typed reads of the input tables."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatpost.sources.files import Files
 from seatpost.sources.schemas import COLUMNS, ddl
 from seatpost.sources.store import Store
 from seatpost.sources.workspace import side_by_side
@@ -38,14 +41,17 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     """Read tables with their declared schemas, failing on a missing or mistyped column.
 
     ``folder`` holds each as ``<name>.parquet``, or is the output of an earlier job. In that case
-    all come from the same version.
+    all come from the same version, and those that the job left alone from where it read them.
     """
     store = Store(spark, folder)
 
     def read(name: str) -> DataFrame:
-        if name in store:
-            return conform(store.read(name), name)
-        path = f"{folder}/{name}.parquet"
+        for place in chain([store], (Store(spark, source) for source in store.sources)):
+            if name in place:
+                return conform(place.read(name), name)
+            path = f"{place.root}/{name}.parquet"
+            if not store.sources or Files(spark, path).exists(path):
+                break
         columns = checked_columns(name, dict(spark.read.parquet(path).dtypes))
         return spark.read.schema(ddl(columns)).parquet(path)
 

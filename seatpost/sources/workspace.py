@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from seatpost.session import on_one_machine
+from seatpost.sources.files import Files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,10 +44,12 @@ def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but through a Parquet table.
 
     This is for loops. A checkpoint inherits the size estimate of its plan, which compounds
-    from one pass to the next, whereas a table tells the optimizer its true size.
+    from one pass to the next, whereas a table tells the optimizer its true size. The table is
+    removed when the application ends.
     """
     folder = fresh_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    Files(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -57,8 +57,9 @@ def test_a_history_is_narrowed_by_broadcast_only_for_a_small_batch(spark, monkey
 
     assert ("Broadcast" in final_plan(narrowed)) == (limit == 3)
     assert narrowed.count() == (2 if limit == 3 else 4)
-    assert tuples_of(keyed.unseen(batch, history, ["id"])) == [(13,)]
-    assert keyed.unseen(batch.limit(0), history, ["id"]).isEmpty()
+    spelled = history.select(F.col("id").cast("string"))
+    assert keyed.BatchKeys(batch, "id").narrow_text(spelled).count() == narrowed.count()
+    assert keyed.BatchKeys(batch.limit(0), "id").narrow(history).isEmpty()
 
 
 def test_top_per_key_limits_rows_before_the_shuffle(spark):

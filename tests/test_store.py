@@ -52,14 +52,24 @@ def test_the_newest_of_many_versions_is_found(spark, store):
 
 
 def test_upserts_supersede_rows_and_are_compacted(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
     expected = {}
     for number in range(6):
         changed = {number % 2 or None: f"v{number}", 10 + number: "once"}
         store.commit(ITEMS.upsert(rows(*changed.items())))
         expected |= changed
         assert tuples_of(store.read("items")) == tuples_of(rows(*expected.items()))
-        assert len(store.folders("items")) <= 3
+        assert len(store.folders("items")) <= 2
+
+
+def test_appends_merge_in_tiers_and_lose_nothing(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 3)
+    folders = []
+    for number in range(10):
+        store.commit(ITEMS.append(rows((number // 2, "twice"))))
+        folders.append(len(store.folders("items")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples_of(store.read("items")) == [(number // 2, "twice") for number in range(10)]
 
 
 def test_adding_new_rows_twice_adds_them_once(store, rows, tmp_path):
