@@ -1,16 +1,20 @@
 """Decide which requests get seats, exactly as if they were applied one at a time.
 
-Flights are walked in parallel, and a flight with too many requests for one task is cut into
-slices that are walked in parallel too. Three things tie these walks together:
+A booking that holds seats on one flight cannot take any on another, so the flights that bookings
+try in turn form a *pool*, which is walked as one. Most pools are a single flight. Pools are walked
+in parallel and in one pass, however long a chain of bookings push each other along in them.
 
-* a slice opens with the seats that the one before it closed with;
+A pool with too many requests for one task is cut into slices that are walked in parallel too.
+Three things tie these walks together:
+
+* a flight opens a slice with the seats that it closed the one before with;
 * seats taken in one slice may be given back in a later one;
-* a booking that holds seats on one flight cannot take any on another.
+* a booking that has won seats in one slice cannot take any in a later one.
 
 Each walk therefore runs on assumptions about the others. The assumptions are derived again from
 the results, and the walks whose assumptions changed are repeated, until none changes. Influence
-only runs forward in seq, so every pass settles at least the earliest open decision and the
-fixed point is the serial result. Logs without hot flights or contested bookings take one pass.
+only runs forward in seq, so every pass settles at least one more slice of each pool, and the
+fixed point is the serial result.
 """
 
 import logging
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 
 from seatpost.operators.booking import seat_walk
 from seatpost.operators.booking.seat_walk import BLOCK, CLAIM, CREDIT, OPEN, RELEASE, SUMMARY
-from seatpost.operators.keyed import first_per_key, lookup
+from seatpost.operators.components import connected_components, relabelled
+from seatpost.operators.keyed import lookup, stack
 from seatpost.operators.slices import Cuts
 from seatpost.sources.workspace import checkpointed, written
 
@@ -31,8 +36,7 @@ cloudpickle.register_pickle_by_value(seat_walk)
 # A cut costs further passes, so slices are larger here than for running totals.
 MIN_SLICE_ROWS = 100_000
 
-_WALK = ["flight", "slice"]
-_MOVES = ", ".join(f"{column} bigint" for column in seat_walk.MOVE_COLUMNS)
+_WALK = ["pool", "slice"]
 _BEFORE_ANY_SEQ = -(2**63)
 
 _log = logging.getLogger(__name__)
@@ -52,73 +56,88 @@ def admit(requests: DataFrame) -> DataFrame:
     The result has ``seq``, ``flight``, the signed ``change`` and the flight's ``seats_left`` for
     every granted claim, return of its seats, credit and probe.
     """
-    flight = F.col("flight")
-    cuts = Cuts.sample(requests, flight, [F.col("seq")], MIN_SLICE_ROWS)
+    pool, requests = F.col("pool"), _in_pools(requests)
+    cuts = Cuts.sample(requests, pool, [F.col("seq")], MIN_SLICE_ROWS)
     undone = F.col("undone_at").isNotNull() & (F.col("kind") == CLAIM)
     requests = requests.withColumns(
         {
-            "slice": cuts.slice_of(flight, [F.col("seq")]),
-            "undo_slice": F.when(undone, cuts.slice_of(flight, [F.col("undone_at")])),
+            "slice": cuts.slice_of(pool, [F.col("seq")]),
+            "undo_slice": F.when(undone, cuts.slice_of(pool, [F.col("undone_at")])),
         }
     )
-    undone_in_slice = requests.where(F.col("undo_slice") == F.col("slice"))
-    events = _events(requests).union(_events(undone_in_slice, seq=F.col("undone_at"), kind=RELEASE))
-    moves = _walk(events)
-    if cuts or "contested" in requests.columns:
-        moves = _settle(moves, events, requests, cuts)
+    moves = _walk(_own_events(requests.where(~cuts.is_cut(pool))))
+    if cuts:
+        moves = moves.union(_settle(checkpointed(requests.where(cuts.is_cut(pool)))))
     return moves.where(F.col("kind") != SUMMARY).select("seq", "flight", "change", "seats_left")
 
 
-def _settle(moves: DataFrame, events: DataFrame, requests: DataFrame, cuts: Cuts) -> DataFrame:
-    """Repeat the walks whose assumptions the latest moves contradict, until there are none."""
-    assumed = events.limit(0)
-    while True:
-        moves = checkpointed(moves)
-        implied = _implied_by(moves, requests, cuts)
+def _contested_claims(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("contested") & (F.col("kind") == CLAIM))
+
+
+def _in_pools(requests: DataFrame) -> DataFrame:
+    """Add ``pool``, which is the same for flights that one spell asks for."""
+    if "contested" not in requests.columns:
+        return requests.withColumn("pool", F.col("flight"))
+    tried = _contested_claims(requests).select("spell", F.col("flight").alias("right"))
+    least = tried.groupBy("spell").agg(F.min("right").alias("left"))
+    links = lookup(tried, least, ["spell"]).select("left", "right")
+    links = written(links.where(F.col("left") != F.col("right")).distinct())
+    return checkpointed(relabelled(requests, "flight", connected_components(links), "pool"))
+
+
+def _own_events(requests: DataFrame) -> DataFrame:
+    """The events that a walk knows without the others."""
+    undone_in_slice = requests.where(F.col("undo_slice") == F.col("slice"))
+    return _events(requests).union(_events(undone_in_slice, seq=F.col("undone_at"), kind=RELEASE))
+
+
+def _settle(requests: DataFrame) -> DataFrame:
+    """Walk the slices, and repeat those whose assumptions the latest moves contradict.
+
+    Each pass stores only the moves of the walks that it repeats. The driver keeps track of which
+    pass holds the current moves of which walk; there are at most twice ``MAX_CUTS`` walks.
+    """
+    events, walk = _own_events(requests), F.concat_ws("/", *_WALK)
+
+    def walks_of(rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(walk).distinct().collect()}
+
+    assumed, stale, passes = events.limit(0), walks_of(events), []
+    while stale:
+        _log.info("walking %d slices", len(stale))
+        redone = checkpointed(_walk(events.union(assumed).where(walk.isin(stale))))
+        passes = [(moves, walks - stale) for moves, walks in passes if walks - stale]
+        passes.append((redone, stale))
+        current = stack(*(moves.where(walk.isin(walks)) for moves, walks in passes))
         compared = written(
-            implied.withColumn("now", F.lit(True))
+            _implied_by(current, requests)
+            .withColumn("now", F.lit(True))
             .union(assumed.withColumn("now", F.lit(False)))
             .groupBy(*seat_walk.EVENT_COLUMNS)
             .agg(F.bool_or("now").alias("now"), F.count("*").alias("sides"))
         )
-        stale = compared.where(F.col("sides") == 1).select(_WALK)
-        if not (corrections := stale.count()):
-            return moves
-        _log.info("%d assumptions changed; repeating the walks that made them", corrections)
-        assumed = _events(compared.where("now"))
-        redone = _walk(events.union(assumed).join(stale, _WALK, "left_semi"))
-        moves = moves.join(stale, _WALK, "left_anti").union(redone)
+        assumed, stale = _events(compared.where("now")), walks_of(compared.where("sides = 1"))
+    return current
 
 
-def _implied_by(moves: DataFrame, requests: DataFrame, cuts: Cuts) -> DataFrame:
+def _implied_by(moves: DataFrame, requests: DataFrame) -> DataFrame:
     """What each walk must assume about the others if ``moves`` are right, as events."""
     grants = moves.where(F.col("kind") == CLAIM)
-    implied = _events(requests.limit(0))
-    if cuts:
-        crossing = requests.where(F.col("undo_slice") > F.col("slice"))
-        credits = _events(
-            crossing.join(grants.where(cuts.is_cut(F.col("flight"))), "seq", "left_semi"),
-            slice=F.col("undo_slice"),
-            seq=F.col("undone_at"),
-            kind=CREDIT,
-        )
-        openings = (
-            moves.where((F.col("kind") == SUMMARY) & cuts.is_cut(F.col("flight")))
-            .groupBy("flight")
-            .applyInArrow(seat_walk.chain_openings, "flight bigint, slice bigint, opening bigint")
-        )
-        openings = _events(openings, seq=_BEFORE_ANY_SEQ, kind=OPEN, spell=0, seats=0)
-        implied = credits.union(openings)
-    if "contested" in requests.columns:
-        claims = requests.where(F.col("contested") & (F.col("kind") == CLAIM))
-        granted = claims.join(grants, "seq", "left_semi")
-        winners = first_per_key(
-            granted.select("spell", F.struct("seq", *_WALK).alias("winner")), ["spell"], ["winner"]
-        )
-        elsewhere = F.expr("(flight, slice) != (winner.flight, winner.slice)")
-        beaten = lookup(claims, winners, ["spell"]).where(elsewhere & F.expr("seq > winner.seq"))
-        implied = implied.union(_events(beaten, kind=BLOCK))
-    return implied
+    crossing = requests.where(F.col("undo_slice") > F.col("slice")).join(grants, "seq", "left_semi")
+    credits = _events(crossing, slice=F.col("undo_slice"), seq=F.col("undone_at"), kind=CREDIT)
+    summaries = moves.where(F.col("kind") == SUMMARY).repartition("flight")
+    openings = summaries.sortWithinPartitions("flight", "slice").mapInArrow(
+        seat_walk.chain_openings, _schema(seat_walk.OPENING_COLUMNS)
+    )
+    implied = credits.union(_events(openings, seq=_BEFORE_ANY_SEQ, kind=OPEN, spell=0, seats=0))
+    if "contested" not in requests.columns:
+        return implied
+    claims = _contested_claims(requests)
+    granted = claims.join(grants, "seq", "left_semi")
+    winners = granted.groupBy("spell").agg(F.min("slice").alias("won_in"))
+    beaten = lookup(claims, winners, ["spell"]).where(F.col("slice") > F.col("won_in"))
+    return implied.union(_events(beaten, kind=BLOCK))
 
 
 def _events(rows: DataFrame, **overrides: Column | int) -> DataFrame:
@@ -133,4 +152,8 @@ def _events(rows: DataFrame, **overrides: Column | int) -> DataFrame:
 
 def _walk(events: DataFrame) -> DataFrame:
     in_order = events.repartition(*_WALK).sortWithinPartitions(*_WALK, "seq", "kind")
-    return in_order.mapInArrow(seat_walk.walk, _MOVES)
+    return in_order.mapInArrow(seat_walk.walk, _schema(seat_walk.MOVE_COLUMNS))
+
+
+def _schema(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{column} bigint" for column in columns)

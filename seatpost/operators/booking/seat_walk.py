@@ -1,88 +1,105 @@
-"""The one sequential step of booking: walking a slice of a flight's events in order.
+"""The one sequential step of booking: walking the events of some flights in order.
 
 Whether a request fits depends on which earlier ones did. With 50 seats and requests for 30, 25
 and 20, the first and the third succeed, which no running sum can tell. ``admission`` prepares,
 partitions and sorts the events; these functions run inside its tasks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 
 # Kinds of event, in the order in which events with the same seq apply.
-OPEN = 0  # only carries the availability that the slice is assumed to open with
-BLOCK = 1  # the spell already holds seats in another slice or on another flight
+OPEN = 0  # only carries the availability that a flight is assumed to open the slice with
+BLOCK = 1  # the spell already holds seats in another slice
 CLAIM = 2  # take the seats if they fit and the spell holds none
 PROBE = 3  # report the availability and take nothing
 RELEASE = 4  # give back what the spell took in this slice
 CREDIT = 5  # give back seats that were taken before this slice
-SUMMARY = 6  # output only: how the slice closed
+SUMMARY = 6  # output only: how a flight closed in the slice
 
-EVENT_COLUMNS = ("flight", "slice", "seq", "kind", "spell", "seats", "opening")
-MOVE_COLUMNS = ("flight", "slice", "seq", "kind", "change", "seats_left", "fewer", "more")
+EVENT_COLUMNS = ("pool", "slice", "seq", "kind", "flight", "spell", "seats", "opening")
+MOVE_COLUMNS = ("pool", "slice", "seq", "kind", "flight", "change", "seats_left", "fewer", "more")
+OPENING_COLUMNS = ("pool", "slice", "flight", "opening")
 
 _UNLIMITED = 2**62
 _OUTPUT_ROWS = 20_000
 
 
+@dataclass(slots=True)
+class _Seats:
+    """A flight in a slice, which could have opened with ``fewer`` or ``more`` and decided alike."""
+
+    opening: int
+    left: int
+    fewer: int
+    more: int = _UNLIMITED
+
+
 def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition of sorted events into moves, holding one batch at a time in memory."""
-    events = chain.from_iterable(
+    """Turn a partition of events, sorted by pool, slice and seq, into moves."""
+    return _group_by_group(batches, itemgetter(0, 1), _walk_slice, MOVE_COLUMNS)
+
+
+def chain_openings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition of summaries, sorted by flight and slice, into better openings."""
+    return _group_by_group(batches, itemgetter(4), _chain_flight, OPENING_COLUMNS)
+
+
+def _group_by_group(
+    batches: Iterable[pa.RecordBatch], key: Callable, step: Callable, names: tuple[str, ...]
+) -> Iterator[pa.RecordBatch]:
+    """Stream each run of rows with equal ``key`` through ``step``, one batch at a time."""
+    rows = chain.from_iterable(
         zip(*(column.to_numpy().tolist() for column in batch.columns)) for batch in batches
     )
-    moves = chain.from_iterable(
-        _walk_slice(members) for _, members in groupby(events, key=itemgetter(0, 1))
-    )
-    while chunk := list(islice(moves, _OUTPUT_ROWS)):
-        columns = [pa.array(values, pa.int64()) for values in zip(*chunk)]
-        yield pa.record_batch(columns, names=MOVE_COLUMNS)
+    results = chain.from_iterable(step(members) for _, members in groupby(rows, key))
+    while chunk := list(islice(results, _OUTPUT_ROWS)):
+        yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*chunk)], names=names)
 
 
 def _walk_slice(events: Iterable[tuple]) -> Iterator[tuple]:
-    """The moves of one slice and then its summary.
-
-    The summary says how many seats ``fewer`` or ``more`` the slice could have opened with
-    without changing any of its decisions.
-    """
-    held: dict[int, int] = {}
-    start, more = None, _UNLIMITED
-    for flight, part, seq, kind, spell, seats, opening in events:
-        if start is None:
-            start = left = fewer = opening
+    """The moves of one slice, and then the summary of each of its flights."""
+    held: dict[int, tuple[int, int] | None] = {}
+    flights: dict[int, _Seats] = {}
+    for pool, part, seq, kind, flight, spell, seats, opening in events:
+        if (stock := flights.get(flight)) is None:
+            stock = flights[flight] = _Seats(opening, opening, opening)
         if kind == CLAIM and spell not in held:
-            if seats > left:
-                more = min(more, seats - left - 1)
+            if seats > stock.left:
+                stock.more = min(stock.more, seats - stock.left - 1)
                 continue
-            held[spell], change = seats, -seats
-            fewer = min(fewer, left - seats)
-        elif kind == RELEASE and held.get(spell):
-            change = held.pop(spell)
+            held[spell], change = (flight, seats), -seats
+            stock.fewer = min(stock.fewer, stock.left - seats)
+        elif kind == RELEASE and held.get(spell) == (flight, seats):
+            held[spell], change = None, seats
         elif kind == CREDIT:
             change = seats
         elif kind == PROBE:
             change = 0
         else:
             if kind == BLOCK:
-                held.setdefault(spell, 0)
+                held.setdefault(spell, None)
             continue
-        left += change
-        yield flight, part, seq, kind, change, left, 0, 0
-    yield flight, part, seq, SUMMARY, left - start, left, fewer, more
+        stock.left += change
+        yield pool, part, seq, kind, flight, change, stock.left, 0, 0
+    for flight, stock in flights.items():
+        change = stock.left - stock.opening
+        yield pool, part, seq, SUMMARY, flight, change, stock.left, stock.fewer, stock.more
 
 
-def chain_openings(summaries: pa.Table) -> pa.Table:
-    """Estimate each slice's opening from the summaries of one flight's slices.
+def _chain_flight(summaries: Iterable[tuple]) -> Iterator[tuple]:
+    """Estimate a flight's opening in each of its slices.
 
     A slice hands on a correction of its opening as far as its decisions stay the same. Beyond
     that it is assumed to absorb the correction, as a sold-out flight absorbs any extra seat.
     """
-    openings, level = [], None
-    for summary in summaries.sort_by("slice").to_pylist():
-        assumed = summary["seats_left"] - summary["change"]
+    level = None
+    for pool, part, _, _, flight, change, seats_left, fewer, more in summaries:
+        assumed = seats_left - change
         level = assumed if level is None else level
-        openings.append({"flight": summary["flight"], "slice": summary["slice"], "opening": level})
-        correction = max(-summary["fewer"], min(level - assumed, summary["more"]))
-        level = summary["seats_left"] + correction
-    return pa.Table.from_pylist(openings)
+        yield pool, part, flight, level
+        level = seats_left + max(-fewer, min(level - assumed, more))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from seatpost.operators.booking import admission
 from seatpost.operators.booking.admission import admit
 from seatpost.operators.booking.seat_walk import CLAIM, CREDIT, PROBE
 from seatpost.session import overridden
@@ -65,3 +66,14 @@ def test_sliced_walks_equal_a_serial_one(spark, tiny_slices, opening, undone_sha
 
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert tuples_of(admit(rows)) == serial_moves(requests)
+
+
+def test_a_chain_of_a_thousand_contested_bookings_takes_one_walk(spark, monkeypatch):
+    walks, walk = [], admission._walk
+    monkeypatch.setattr(admission, "_walk", lambda events: walks.append(1) or walk(events))
+    requests = [(0, CLAIM, 1, 1, 1, 0, None)]
+    requests += [(seq, CLAIM, (seq + 1) // 2, 1, 1, seq // 2, None) for seq in range(2, 2002)]
+
+    moves = admit(spark.createDataFrame(requests, SCHEMA).withColumn("contested", F.lit(True)))
+
+    assert tuples_of(moves) == serial_moves(requests) and len(walks) == 1
