@@ -22,14 +22,12 @@ from seatpost.operators.booking.state import (
     move_seats,
     release_holds,
 )
-from seatpost.operators.keyed import lookup
-from seatpost.operators.ordered import assign_ids, highest_id
+from seatpost.operators.keyed import lookup, stack
+from seatpost.operators.ordered import Span, assign_ids, highest_id, running_count, running_max
 
 BOOKING_OPS = ("create", "cancel")
 SEAT_OPS = ("reserve", "release")
 
-_PASSENGER = ["passenger_name", "passenger_email"]
-
 
 def apply_booking_commands(
     snapshot: Snapshot,
@@ -46,18 +44,10 @@ def apply_booking_commands(
     used_ids = snapshot.bookings.select(F.col("id").alias("booking_id"))
     if earlier_creates is not None:
         used_ids = used_ids.union(earlier_creates.select("booking_id"))
-    log = spells.split(commands, *BOOKING_OPS, texts=_PASSENGER)
+    log = spells.split(commands, BOOKING_OPS)
     log = spells.with_stored_facts(log, booking_facts(snapshot.holds, used_ids), snapshot.flights)
-
-    id_taken = F.col("id_used") | (F.col("takes_before") > 0) | F.col("hold_stands")
-    refusal = (
-        _unknown_flight()
-        .when(F.col("flight_status") != "SCHEDULED", codes.NOT_SCHEDULED)
-        .when(~F.col("storable") | F.col("total_price").isNull(), codes.CONSTRAINT_VIOLATION)
-        .when(id_taken, codes.ALREADY_EXISTS)
-    )
-    take_kind = F.when(F.col("refusal").isNull(), CLAIM)
-    log = spells.with_moves(log.withColumn("refusal", refusal), take_kind, may_retry=False)
+    log = log.withColumn("refusal", _create_refusal(F.col("takes_before")))
+    log = spells.with_moves(log, _take_kind(), may_retry=False)
     decisions = spells.decisions(log, F.coalesce("refusal", F.lit(codes.RESOURCE_EXHAUSTED)))
 
     operation = F.concat("op", F.lit("_booking"))
@@ -72,8 +62,7 @@ def apply_booking_commands(
         "change",
         "seats_left",
     )
-    bookings = mark_cancelled(snapshot.bookings, decisions.where(~F.col("takes")))
-    bookings = insert_rows(bookings, _new_bookings(decisions, commands), "ts")
+    bookings = _closing_bookings(snapshot, decisions, commands, F.col("undone_at").isNotNull())
     inventory = _closing_inventory(snapshot, decisions, last_hold_id)
     return Transition(report, inventory._replace(bookings=bookings))
 
@@ -84,29 +73,57 @@ def apply_seat_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
     A booking holds seats on at most one flight at a time, but may try again after a refusal or
     a release. The flight's status does not matter here.
     """
-    log = spells.split(commands, *SEAT_OPS)
+    log = spells.split(commands, SEAT_OPS)
     log = spells.with_stored_facts(log, booking_facts(snapshot.holds), snapshot.flights)
-
-    # Seats are checked before the hold is stored, so a hold that cannot be stored still has to
-    # learn whether its seats were there.
-    refusal = F.when(F.col("hold_stands"), codes.ALREADY_EXISTS).otherwise(_unknown_flight())
-    take_kind = F.when(F.col("refusal").isNull(), F.when(F.col("storable"), CLAIM).otherwise(PROBE))
-    log = spells.with_moves(log.withColumn("refusal", refusal), take_kind, may_retry=True)
-
-    winners = log.where(F.col("change") < 0).select("spell", F.col("seq").alias("won_at"))
-    would_fit = F.col("seats_left") >= F.col("seat_count")
-    decisions = spells.decisions(
-        lookup(log, winners, ["spell"]),
-        F.when(F.col("won_at") < F.col("seq"), codes.ALREADY_EXISTS)
-        .when(F.col("refusal").isNotNull(), F.col("refusal"))
-        .when(would_fit, codes.CONSTRAINT_VIOLATION)
-        .otherwise(codes.RESOURCE_EXHAUSTED),
-    )
+    log = log.withColumn("refusal", _reserve_refusal())
+    log = spells.with_moves(log, _take_kind(), may_retry=True)
+    decisions = spells.decisions(log, _why_no_hold())
     expiry = F.when(_took_seats(), hold_expiry("ts")).alias("expire_ts")
     report = decisions.select("seq", "op", "booking_id", "outcome", expiry, "seats_left")
     return Transition(report, _closing_inventory(snapshot, decisions))
 
 
+def apply_all_commands(snapshot: Snapshot, commands: DataFrame) -> Transition:
+    """Apply all four operations in one order, so that they compete for the same seats and holds.
+
+    A hold blocks creates and reserves alike, and a cancel or release frees it whichever made it.
+    Only creates and cancels change bookings. ``booking_status`` is that after each command.
+    """
+    creates, cancels = F.col("op") == "create", F.col("op") == "cancel"
+    totals = {
+        "creates_before": running_count(creates, Span.BEFORE),
+        "cancels_after": running_count(cancels, Span.AFTER),
+        "cancelled_at": running_max(F.when(cancels, F.col("seq"))),
+    }
+    stored = snapshot.bookings.select(F.col("id").alias("booking_id"), "status")
+    facts = booking_facts(snapshot.holds, stored.select("booking_id"))
+    log = spells.split(commands, BOOKING_OPS + SEAT_OPS, **totals)
+    log = spells.with_stored_facts(log, facts, snapshot.flights)
+    refusal = F.when(creates, _create_refusal(F.col("creates_before")))
+    log = log.withColumn("refusal", refusal.otherwise(_reserve_refusal()))
+    log = spells.with_moves(log, _take_kind(), may_retry=True)
+    why_refused = F.coalesce(F.when(creates, F.col("refusal")), _why_no_hold())
+    decisions = spells.decisions(log, why_refused, *totals)
+
+    booked = creates & _took_seats()
+    made = decisions.where(booked).select("booking_id", F.col("seq").alias("made_at"))
+    origins = stack(stored, made.withColumn("status", F.lit("CONFIRMED")))
+    exists = F.expr("status IS NOT NULL AND seq >= coalesce(made_at, seq)")
+    cancelled = F.expr("cancelled_at >= coalesce(made_at, cancelled_at)")
+    status = F.when(exists & cancelled, "CANCELLED").when(exists, F.col("status"))
+    report = lookup(decisions, origins, ["booking_id"]).select(
+        "seq",
+        "op",
+        "booking_id",
+        "outcome",
+        status.alias("booking_status"),
+        F.when(booked, F.col("total_price")).alias("total_price"),
+        "seats_left",
+    )
+    bookings = _closing_bookings(snapshot, decisions, commands, F.col("cancels_after") > 0)
+    return Transition(report, _closing_inventory(snapshot, decisions)._replace(bookings=bookings))
+
+
 def create_bookings(snapshot: Snapshot, commands: DataFrame) -> Transition:
     """Apply only the creates of a log."""
     return apply_booking_commands(snapshot, commands.where(F.col("op") == "create"))
@@ -130,6 +147,34 @@ def _unknown_flight() -> Column:
     )
 
 
+def _create_refusal(earlier_creates: Column) -> Column:
+    id_taken = F.col("id_used") | (earlier_creates > 0) | F.col("hold_stands")
+    return (
+        _unknown_flight()
+        .when(F.col("flight_status") != "SCHEDULED", codes.NOT_SCHEDULED)
+        .when(~F.col("storable") | F.col("total_price").isNull(), codes.CONSTRAINT_VIOLATION)
+        .when(id_taken, codes.ALREADY_EXISTS)
+    )
+
+
+def _reserve_refusal() -> Column:
+    return F.when(F.col("hold_stands"), codes.ALREADY_EXISTS).otherwise(_unknown_flight())
+
+
+def _take_kind() -> Column:
+    """Seats are checked first, so a hold that cannot be stored must learn if they were there."""
+    return F.when(F.col("refusal").isNull(), F.when(F.col("storable"), CLAIM).otherwise(PROBE))
+
+
+def _why_no_hold() -> Column:
+    return (
+        F.when(F.col("won"), codes.ALREADY_EXISTS)
+        .when(F.col("refusal").isNotNull(), F.col("refusal"))
+        .when(F.col("seats_left") >= F.col("seat_count"), codes.CONSTRAINT_VIOLATION)
+        .otherwise(codes.RESOURCE_EXHAUSTED)
+    )
+
+
 def _took_seats() -> Column:
     return F.col("takes") & (F.col("outcome") == codes.OK)
 
@@ -154,13 +199,12 @@ def _closing_inventory(
     return Snapshot(move_seats(snapshot.flights, decisions), holds)
 
 
-def _new_bookings(decisions: DataFrame, commands: DataFrame) -> DataFrame:
-    passengers = commands.where(F.col("op") == "create").select("seq", *_PASSENGER).fillna("")
-    made = decisions.where(_took_seats()).join(passengers.dropDuplicates(["seq"]), "seq")
-    return made.withColumns(
-        {
-            "id": F.col("booking_id"),
-            "seats": F.col("seat_count"),
-            "status": F.when(F.col("undone_at").isNull(), "CONFIRMED").otherwise("CANCELLED"),
-        }
-    )
+def _closing_bookings(
+    snapshot: Snapshot, decisions: DataFrame, commands: DataFrame, cancelled_later: Column
+) -> DataFrame:
+    creates = commands.where(F.col("op") == "create").select("seq", *spells.PASSENGER).fillna("")
+    made = decisions.where(_took_seats()).join(creates.dropDuplicates(["seq"]), "seq")
+    status = F.when(cancelled_later, "CANCELLED").otherwise("CONFIRMED")
+    made = made.withColumnsRenamed({"booking_id": "id", "seat_count": "seats"})
+    stored = mark_cancelled(snapshot.bookings, decisions.where(F.col("op") == "cancel"))
+    return insert_rows(stored, made.withColumn("status", status), "ts")

@@ -1,5 +1,7 @@
 """Run the web API over a log of raw requests, writes included."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,30 @@ from seatpost.operators.booking.state import Snapshot, Transition, lookup_flight
 from seatpost.operators.booking.views import booking_record, flight_record
 from seatpost.operators.keyed import fan_out, lookup, stack
 from seatpost.operators.ordered import (
+    Span,
     accumulate,
     assign_ids,
     highest_id,
     running_count,
-    running_sum,
+    running_max,
+    running_min,
 )
-from seatpost.sources.workspace import checkpointed
+from seatpost.sources.workspace import checkpointed, side_by_side
+
+# The ``from_seq`` of the version that a row had before the log.
+BEFORE_LOG = -(2**63)
+
+_EMAIL = ["passenger_email"]
+
+
+class Versions(NamedTuple):
+    """Every flight and booking as it stood from ``from_seq`` until just before ``to_seq``.
+
+    A row's last version has a null ``to_seq``.
+    """
+
+    flights: DataFrame
+    bookings: DataFrame
 
 
 def book_requests(snapshot: Snapshot, parsed: DataFrame) -> Transition:
@@ -47,39 +66,67 @@ def book_requests(snapshot: Snapshot, parsed: DataFrame) -> Transition:
     return Transition(report, tables)
 
 
-def replay_requests(snapshot: Snapshot, requests: DataFrame) -> Transition:
+def replay_requests(snapshot: Snapshot, requests: DataFrame) -> tuple[Transition, Versions]:
     """Answer every request of a log, each read seeing what the earlier writes left.
 
     Reads change nothing, so the writes are decided first, and each read then looks up the state
-    as of its own ``seq``. The report has one row per request and returned ``flight`` or
-    ``booking``, whose id is ``item_id``. An error or an empty list is one row without an item.
+    as of its own ``seq``. The report has one row per request, with the number of ``items`` in its
+    reply. A single ``flight`` or ``booking`` is right there. A list would repeat the same rows
+    for every request that asks, so the report gives what selects it, for ``listed_items``.
+
+    A booking gets the ``next_booking_id`` of its request if the log has that column.
     """
     parsed = checkpointed(decode.parse_booking_requests(requests).drop("body"))
+    if "next_booking_id" in requests.columns:
+        ids = requests.select("seq", F.col("next_booking_id").alias("booking_id")).distinct()
+        creates = _sound(parsed).join(ids, "seq").withColumn("op", F.lit("create"))
+    else:
+        creates = _create_commands(snapshot, parsed)
     cancels = decode.id_requests(requests, "cancel_booking").withColumnRenamed("id", "booking_id")
     sound_cancels = cancels.dropna(subset="booking_id").withColumn("op", F.lit("cancel"))
-    commands = checkpointed(stack(_create_commands(snapshot, parsed), sound_cancels))
+    commands = checkpointed(stack(creates, sound_cancels))
     writes, tables = apply_booking_commands(snapshot, commands)
-    history = checkpointed(_booking_history(snapshot.bookings, commands, writes))
+    histories = [
+        _flight_versions(snapshot.flights, writes),
+        _booking_history(snapshot.bookings, commands, writes),
+    ]
+    flights, history = side_by_side(requests.sparkSession, checkpointed, histories)
 
     bad_cancels = cancels.where(F.col("booking_id").isNull())
     replies = stack(
-        _flight_replies(requests, snapshot.flights, writes),
+        _search_replies(requests, snapshot.flights),
+        _flight_replies(requests, flights),
         _booking_replies(requests, history, writes),
         _list_replies(requests, history),
         _of("create_booking", _malformed(parsed)),
         _of("cancel_booking", bad_cancels.select("seq", F.lit(codes.INVALID_ID).alias("outcome"))),
         decode.unrouted_requests(requests),
     )
+    has_item = F.col("flight").isNotNull() | F.col("booking").isNotNull()
     report = replies.select(
         "seq",
         "operation",
         "outcome",
         codes.http_status(F.col("operation"), F.col("outcome")).alias("http_status"),
-        F.coalesce("flight.id", "booking.id").cast("bigint").alias("item_id"),
+        F.coalesce("items", has_item.cast("bigint")).alias("items"),
+        *SEARCH_KEY,
+        *_EMAIL,
         "flight",
         "booking",
     )
-    return Transition(report, tables)
+    return Transition(report, tables), Versions(flights, _booking_versions(history))
+
+
+def listed_items(replies: DataFrame, versions: Versions) -> DataFrame:
+    """Spell out the lists of some replies: one row per ``seq`` and ``flight`` or ``booking``."""
+    answered = replies.where(F.col("outcome") == codes.OK)
+    searches = answered.where("operation = 'search_flights'").select("seq", *SEARCH_KEY)
+    routes = versions.flights.where("to_seq IS NULL").select("id", *SEARCH_KEY)
+    flights = _flights_as_of(search_hits(searches, routes).select("seq", "id"), versions.flights)
+    asked = answered.where("operation = 'list_bookings'").select("seq", *_EMAIL)
+    bookings = fan_out(asked, versions.bookings, _EMAIL, spread_by="seq")
+    bookings = bookings.where("from_seq <= seq AND (to_seq IS NULL OR seq < to_seq)")
+    return stack(flights.drop("id"), bookings.select("seq", booking_record().alias("booking")))
 
 
 def _of(operation: str, rows: DataFrame) -> DataFrame:
@@ -90,14 +137,17 @@ def _malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == codes.MALFORMED).select("seq", "outcome")
 
 
+def _sound(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("outcome") == codes.OK).select("seq", "ts", *decode.BOOKING_REQUEST)
+
+
 def _create_commands(snapshot: Snapshot, parsed: DataFrame) -> DataFrame:
     """The decodable requests as commands.
 
     As with a database sequence, every request for a scheduled flight draws the next id, and a
     request that is then refused leaves a gap.
     """
-    sound = parsed.where(F.col("outcome") == codes.OK).select("seq", "ts", *decode.BOOKING_REQUEST)
-    draws_id = F.col("flight_status") == "SCHEDULED"
+    sound, draws_id = _sound(parsed), F.col("flight_status") == "SCHEDULED"
     numbered = accumulate(
         lookup_flights(sound, snapshot.flights), [], ["seq"], drawn=running_count(draws_id)
     )
@@ -160,6 +210,34 @@ def _booking_history(stored: DataFrame, commands: DataFrame, writes: DataFrame)
     return stack(stored, new).join(cancelled, "id", "left")
 
 
+def _booking_versions(history: DataFrame) -> DataFrame:
+    first = {"from_seq": F.coalesce("made_at", F.lit(BEFORE_LOG)), "to_seq": F.col("cancelled_at")}
+    second = {"from_seq": F.col("cancelled_at"), "status": F.lit("CANCELLED")}
+    cancelled = history.dropna(subset="cancelled_at").withColumns(second)
+    return stack(history.withColumns(first), cancelled).drop("made_at", "cancelled_at")
+
+
+def _flight_versions(flights: DataFrame, writes: DataFrame) -> DataFrame:
+    opening = flights.select("id", F.lit(BEFORE_LOG).alias("from_seq"), "available_seats")
+    levels = opening.union(writes.dropna(subset="change").select("flight", "seq", "seats_left"))
+    following = running_min("from_seq", Span.AFTER)
+    levels = accumulate(levels, ["id"], ["from_seq"], stand_in=levels, to_seq=following)
+    versions = lookup(levels, flights.drop("available_seats"), ["id"])
+    return versions.select(*flights.columns, "from_seq", "to_seq")
+
+
+def _flights_as_of(reads: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each ``seq`` and ``id`` the ``flight`` as it stood then, null if there is none."""
+    level = F.struct("from_seq", "available_seats").alias("level")
+    timeline = stack(reads, versions.select("id", F.col("from_seq").alias("seq"), level))
+    is_read = F.col("level").isNull()
+    seen = accumulate(timeline, ["id"], ["seq", is_read.cast("int")], then=running_max("level"))
+    rows = lookup(seen.where(is_read), versions.where("to_seq IS NULL"), ["id"])
+    flight = F.when(F.col("status").isNotNull(), flight_record()).alias("flight")
+    rows = rows.withColumn("available_seats", F.col("then.available_seats"))
+    return rows.select("seq", "id", flight)
+
+
 def _with_booking_as_of(rows: DataFrame) -> DataFrame:
     """Add ``booking``: the joined history row as it stood at ``seq``, null before it was made."""
     status = F.when(F.col("cancelled_at") <= F.col("seq"), "CANCELLED").otherwise(F.col("status"))
@@ -183,35 +261,21 @@ def _booking_replies(requests: DataFrame, history: DataFrame, writes: DataFrame)
 
 
 def _list_replies(requests: DataFrame, history: DataFrame) -> DataFrame:
-    email = ["passenger_email"]
-    asked = decode.list_requests(requests)
-    listed = _with_booking_as_of(fan_out(asked, history, email, spread_by="seq"))
-    # Stored bookings have no made_at, and a struct with a null sorts first.
-    oldest = history.groupBy(email).agg(F.min(F.struct("made_at")).alias("oldest"))
-    empty = lookup(asked, oldest, email).where("oldest IS NULL OR oldest.made_at > seq")
+    made = history.select(*_EMAIL, "id", F.coalesce("made_at", F.lit(BEFORE_LOG)).alias("seq"))
+    timeline, is_request = stack(decode.list_requests(requests), made), F.col("id").isNull()
+    order = ["seq", is_request.cast("int"), F.zeroifnull("id")]
+    counted = accumulate(timeline, _EMAIL, order, items=running_count(~is_request))
     outcome = F.when(F.col("passenger_email").isNull(), codes.MALFORMED).otherwise(codes.OK)
-    rows = stack(listed.dropna(subset="booking"), empty)
-    return _of("list_bookings", rows.select("seq", outcome.alias("outcome"), "booking"))
-
-
-def _flight_replies(requests: DataFrame, flights: DataFrame, writes: DataFrame) -> DataFrame:
-    """Replies to searches and single reads, with each flight's seats as of the request."""
-    searches = decode.search_requests(requests)
-    hits = search_hits(searches.where("valid"), flights.select("id", *SEARCH_KEY))
-    reads_and_moves = stack(
-        _of("search_flights", hits.select("seq", "id")),
-        _of("get_flight", decode.id_requests(requests, "get_flight").drop("ts")),
-        writes.dropna(subset="change").select("seq", F.col("flight").alias("id"), "change"),
-    )
-    reads = accumulate(reads_and_moves, ["id"], ["seq"], moved=running_sum("change"))
-    reads = lookup(reads.dropna(subset="operation"), flights, ["id"])
-    found = F.col("status").isNotNull()
-    answered = reads.withColumn("available_seats", F.expr("available_seats + moved")).select(
-        "seq",
-        "operation",
-        get_outcome(found).alias("outcome"),
-        F.when(found, flight_record()).alias("flight"),
-    )
-    hitless = search_summaries(searches, flights).where("NOT valid OR hits = 0")
-    outcome = F.when(F.col("valid"), codes.OK).otherwise(codes.MALFORMED)
-    return stack(answered, _of("search_flights", hitless.select("seq", outcome.alias("outcome"))))
+    return _of("list_bookings", counted.where(is_request).withColumn("outcome", outcome))
+
+
+def _search_replies(requests: DataFrame, flights: DataFrame) -> DataFrame:
+    searches = search_summaries(decode.search_requests(requests), flights)
+    outcome = F.when(F.col("valid"), codes.OK).otherwise(codes.MALFORMED).alias("outcome")
+    items = F.when(F.col("valid"), F.col("hits")).alias("items")
+    return _of("search_flights", searches.select("seq", *SEARCH_KEY, outcome, items))
+
+
+def _flight_replies(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    read = _flights_as_of(decode.id_requests(requests, "get_flight").drop("ts"), versions)
+    return _of("get_flight", read.withColumn("outcome", get_outcome(F.col("flight").isNotNull())))

@@ -18,24 +18,34 @@ from seatpost.operators.booking.constraints import MAX_SEATS, MAX_TEXT
 from seatpost.operators.booking.seat_walk import CREDIT
 from seatpost.operators.booking.state import lookup_flights
 from seatpost.operators.keyed import lookup
-from seatpost.operators.ordered import Span, accumulate, running_count, running_max, running_min
+from seatpost.operators.ordered import (
+    Running,
+    Span,
+    accumulate,
+    running_count,
+    running_max,
+    running_min,
+)
 from seatpost.sources.workspace import checkpointed
 
 _COMMAND = ["seq", "ts", "op", "booking_id", "flight_id", "seat_count"]
 
+PASSENGER = ["passenger_name", "passenger_email"]
 
-def split(commands: DataFrame, take: str, undo: str, texts: Sequence[str] = ()) -> DataFrame:
-    """Each command with one of the two ops once, placed among those of its booking.
 
-    ``storable`` says whether a take's seat count, flight id and other ``texts`` fit the tables;
-    the texts themselves do not travel on. ``undone_at`` is the seq of the booking's next undo,
-    and ``spell`` that of the last command of a take's spell.
+def split(commands: DataFrame, ops: Sequence[str], **totals: Running) -> DataFrame:
+    """Each command with one of ``ops`` once, placed among those of its booking, with ``totals``.
+
+    ``storable`` says whether a take's seat count, flight id and passenger fit the tables; the
+    passenger does not travel on. ``undone_at`` is the seq of the booking's next undo, and
+    ``spell`` that of the last command of a take's spell.
     """
-    relevant = commands.where(F.col("op").isin(take, undo))
-    relevant = relevant.fillna({"flight_id": "", "seat_count": 0})
-    longest_text = F.greatest(F.lit(0), *(F.length(text) for text in ("flight_id", *texts)))
+    relevant = commands.where(F.col("op").isin(*ops)).fillna({"flight_id": "", "seat_count": 0})
+    passenger = PASSENGER if "create" in ops else []
+    texts = ["flight_id", *(F.when(F.col("op") == "create", F.col(name)) for name in passenger)]
+    longest_text = F.greatest(F.lit(0), *map(F.length, texts))
     storable = (longest_text <= MAX_TEXT) & F.col("seat_count").between(1, MAX_SEATS)
-    takes = F.col("op") == take
+    takes = F.col("op").isin("create", "reserve")
     log = accumulate(
         relevant.select(*_COMMAND, takes.alias("takes"), storable.alias("storable")).distinct(),
         ["booking_id"],
@@ -46,6 +56,7 @@ def split(commands: DataFrame, take: str, undo: str, texts: Sequence[str] = ())
         takes_after=running_count(takes, Span.AFTER),
         undone_at=running_min(F.when(~takes, F.col("seq")), Span.AFTER),
         last_seq=running_max("seq", Span.AFTER),
+        **totals,
     )
     return log.withColumn("spell", F.coalesce("undone_at", "last_seq", "seq")).drop("last_seq")
 
@@ -69,7 +80,7 @@ def with_moves(log: DataFrame, take_kind: Column, may_retry: bool) -> DataFrame:
     """Run admission and add each command's ``flight``, ``change`` and ``seats_left``, if any.
 
     A take enters as ``take_kind``, or not at all if that is null. ``may_retry`` says whether
-    several takes of one booking can enter.
+    several takes of one booking can enter; then ``won`` says that an earlier one got the seats.
     """
     log = checkpointed(log)
     returns_stored_seats = F.col("hold_stands") & F.col("flight_status").isNotNull()
@@ -84,16 +95,23 @@ def with_moves(log: DataFrame, take_kind: Column, may_retry: bool) -> DataFrame:
         (F.col("takes_before") + F.col("takes_after") > 0).alias("contested"),
     ).where(F.col("kind").isNotNull())
     moves = admit(requests if may_retry else requests.drop("contested"))
-    return log.drop("flight").join(moves, "seq", "left")
+    moved = log.drop("flight").join(moves, "seq", "left")
+    return _with_winners(checkpointed(moved)) if may_retry else moved
+
+
+def _with_winners(log: DataFrame) -> DataFrame:
+    winners = log.where(F.col("change") < 0).select("spell", F.col("seq").alias("won_at"))
+    return lookup(log, winners, ["spell"]).withColumn("won", F.col("won_at") < F.col("seq"))
 
 
-def decisions(log: DataFrame, why_refused: Column) -> DataFrame:
+def decisions(log: DataFrame, why_refused: Column, *carried: str) -> DataFrame:
     """The ``outcome`` of each command ``with_moves``, given that of a take without seats."""
     succeeded = (F.col("change") != 0) | (~F.col("takes") & F.col("hold_stands"))
     outcome = F.when(succeeded, codes.OK).when(F.col("takes"), why_refused)
     return checkpointed(
         log.select(
             *_COMMAND,
+            *carried,
             "takes",
             "total_price",
             "undone_at",

@@ -25,6 +25,8 @@ from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner, catch_up
 OUTCOMES = Table("outcomes", key=("seq",))
 BOOKING_REQUESTS = Table("booking_requests", key=("seq",))
 REPLIES = json_table("replies")
+FLIGHT_VERSIONS = Table("flight_versions", key=("id", "from_seq"))
+BOOKING_VERSIONS = Table("booking_versions", key=("id", "from_seq"))
 
 
 def create_bookings(
@@ -34,7 +36,8 @@ def create_bookings(
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
     transition = commands.create_bookings(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "http_status", "total_price", "seats_left"]
-    return _publish(Store(spark, out_dir), transition, columns)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, columns)
 
 
 def cancel_bookings(
@@ -45,7 +48,8 @@ def cancel_bookings(
     transition = releases.cancel_bookings(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "http_status", "was_confirmed"]
     returned = ["hold_id", "seats_returned", "seats_left"]
-    return _publish(Store(spark, out_dir), transition, columns + returned)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, columns + returned)
 
 
 def apply_booking_commands(
@@ -55,7 +59,8 @@ def apply_booking_commands(
     snapshot = read_snapshot(spark, snapshot_dir or data_dir)
     transition = commands.apply_booking_commands(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "op", "booking_id", "outcome", "total_price", "seats_left"]
-    return _publish(Store(spark, out_dir), transition, columns)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, columns)
 
 
 def reserve_seats(
@@ -65,7 +70,8 @@ def reserve_seats(
     snapshot = read_inventory(spark, snapshot_dir or data_dir)
     transition = commands.reserve_seats(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome", "expire_ts", "seats_left"]
-    return _publish(Store(spark, out_dir), transition, columns)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, columns)
 
 
 def release_reservations(
@@ -76,7 +82,8 @@ def release_reservations(
     transition = releases.release_reservations(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "booking_id", "outcome"]
     returned = ["hold_id", "flight_id", "seats_returned", "seats_left"]
-    return _publish(Store(spark, out_dir), transition, columns + returned)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, columns + returned)
 
 
 def apply_seat_commands(
@@ -86,7 +93,18 @@ def apply_seat_commands(
     snapshot = read_inventory(spark, snapshot_dir or data_dir)
     transition = commands.apply_seat_commands(snapshot, _command_log(spark, data_dir))
     columns = ["seq", "op", "booking_id", "outcome", "seats_left"]
-    return _publish(Store(spark, out_dir), transition, columns)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, columns)
+
+
+def apply_all_commands(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Apply the whole log, with bookings and direct reserves competing for seats and holds."""
+    snapshot = read_snapshot(spark, snapshot_dir or data_dir)
+    transition = commands.apply_all_commands(snapshot, _command_log(spark, data_dir))
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    return _publish(store, transition, transition.report.columns)
 
 
 def duplicate_hold_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +122,11 @@ def rebuild_booking_state(
 ) -> DataFrame:
     """Bring the stored tables up to date range by range, and report how each flight closes.
 
-    A second run with the same ``out_dir`` goes on after the last command that was applied.
+    A second run with the same ``out_dir`` goes on after the last command that was applied. It
+    first applies any command that has meanwhile turned up with a lower ``seq``.
     """
-    store, opening = Store(spark, out_dir), read_snapshot(spark, snapshot_dir or data_dir)
+    store = Store(spark, out_dir, source=snapshot_dir or data_dir)
+    opening = read_snapshot(spark, snapshot_dir or data_dir)
     log = _command_log(spark, data_dir).where(F.col("op").isin(*commands.BOOKING_OPS))
     catch_up(store, log, partial(booking_batch, store, opening), batches)
     return reports.flight_occupancy(stored_snapshot(store))
@@ -147,7 +167,7 @@ def book_raw_requests(
     transition = endpoints.book_requests(snapshot, parsed)
     report = checkpointed(transition.report)
     error = F.nullif(F.col("outcome"), F.lit(codes.OK)).alias("error")
-    Store(spark, out_dir).commit(
+    Store(spark, out_dir, source=snapshot_dir or data_dir).commit(
         *replacing(transition.closing),
         REPLIES.replace(report.select("seq", "http_status", "booking", error)),
         _quarantined(parsed),
@@ -160,12 +180,35 @@ def replay_request_log(
 ) -> DataFrame:
     """Answer the whole web request log, each read seeing what the earlier writes left.
 
-    One row per request and returned flight or booking; an error or an empty list is one row.
+    One row per request. The lists of flights and bookings that it counts can be read in full from
+    the stored ``flight_versions`` and ``booking_versions`` with ``endpoints.listed_items``.
     """
-    snapshot = read_snapshot(spark, snapshot_dir or data_dir)
-    transition = endpoints.replay_requests(snapshot, read_table(spark, data_dir, "api_requests"))
-    Store(spark, out_dir).commit(*replacing(transition.closing))
-    return transition.report
+    log = read_table(spark, data_dir, "api_requests")
+    return _replay(log, snapshot_dir or data_dir, out_dir)
+
+
+def replay_session_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Answer a web request log whose callers come back to read and cancel what they booked.
+
+    As ``replay_request_log``, but each booking gets the id that the log records for its request.
+    """
+    log = read_table(spark, data_dir, "session_requests")
+    return _replay(log, snapshot_dir or data_dir, out_dir)
+
+
+def _replay(log: DataFrame, snapshot_dir: str, out_dir: str | None) -> DataFrame:
+    spark = log.sparkSession
+    transition, versions = endpoints.replay_requests(read_snapshot(spark, snapshot_dir), log)
+    report = checkpointed(transition.report)
+    Store(spark, out_dir, source=snapshot_dir).commit(
+        *replacing(transition.closing),
+        REPLIES.replace(report),
+        FLIGHT_VERSIONS.replace(versions.flights),
+        BOOKING_VERSIONS.replace(versions.bookings),
+    )
+    return report
 
 
 def _command_log(spark: SparkSession, data_dir: str) -> DataFrame:

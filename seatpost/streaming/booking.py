@@ -5,45 +5,63 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.functions.ids import exact_id
+from seatpost.functions import codes
 from seatpost.operators.booking.commands import BOOKING_OPS, apply_booking_commands
 from seatpost.operators.booking.state import Snapshot, with_flight
 from seatpost.operators.keyed import BatchKeys, without_keys
 from seatpost.operators.ordered import highest_id
-from seatpost.sources.snapshots import replacing, stored_snapshot, upserting
-from seatpost.sources.store import Store, Table
+from seatpost.sources.snapshots import BOOKINGS, FLIGHTS, HOLDS, seeding, upserting
+from seatpost.sources.store import Mark, Store, Table
 from seatpost.sources.workspace import checkpointed, side_by_side
 from seatpost.streaming.job import Changes, StreamJob
 
-DECISIONS = Table("decisions", key=("seq",))
+DECISIONS = Table("decisions", key=("seq",), lookup_by=("booking_id", "seq"))
+
+# The last hold id, and the version that recorded it. Another job's commit may have used more.
+_HOLD_ID, _HOLD_ID_VERSION = "last_hold_id", "last_hold_id_version"
 
 
 def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Changes:
     """Decide a batch of commands against the stored tables, which start as ``opening``.
 
-    Commands that are already in ``decisions`` are skipped. After the first batch only the rows
-    that the commands concern are shuffled, and only the changed rows are written.
+    Commands that are already in ``decisions`` are skipped. After the first batch the tables are
+    narrowed to the batch's keys (see ``BatchKeys``) before anything is shuffled, and only the
+    changed rows are written.
     """
     if DECISIONS.name not in store:
-        transition = apply_booking_commands(opening, commands)
-        return [DECISIONS.append(transition.report), *replacing(transition.closing)]
-
-    stored, named = stored_snapshot(store), BatchKeys(commands, "booking_id")
-    concerned = [
-        named.narrow(stored.holds, exact_id(F.col("booking_id"))),
-        named.narrow(stored.bookings, F.col("id")),
-        named.narrow(store.read(DECISIONS.name).select("seq", "op", "booking_id")),
+        last_hold_id = highest_id(opening.holds)
+        transition = apply_booking_commands(opening, commands, last_hold_id=last_hold_id)
+        tables = seeding(transition.closing)
+    else:
+        last_hold_id = _last_hold_id(store)
+        snapshot, decided = _concerned(store, commands)
+        fresh = checkpointed(without_keys(commands, decided, DECISIONS.key))
+        creates = decided.where(F.col("op") == "create")
+        transition = apply_booking_commands(snapshot, fresh, creates, last_hold_id)
+        tables = upserting(transition.changes)
+    made = transition.report.where((F.col("op") == "create") & (F.col("outcome") == codes.OK))
+    marks = Mark(_HOLD_ID, last_hold_id + made.count()), Mark(_HOLD_ID_VERSION, store.version + 1)
+    return [DECISIONS.append(transition.report), *tables, *marks]
+
+
+def _last_hold_id(store: Store) -> int:
+    if store.marks.get(_HOLD_ID_VERSION) == store.version:
+        return store.marks[_HOLD_ID]
+    return highest_id(store.read(HOLDS.name))
+
+
+def _concerned(store: Store, commands: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """The stored rows that the commands can touch, and earlier decisions on their bookings."""
+    named = BatchKeys(commands, "booking_id")
+    by_booking = [
+        store.read(HOLDS.name, named.narrow_text),
+        store.read(BOOKINGS.name, partial(named.narrow, key=F.col("id"))),
+        store.read(DECISIONS.name, named.narrow).select("seq", "op", "booking_id"),
     ]
-    holds, bookings, decided = side_by_side(store.spark, checkpointed, concerned)
+    holds, bookings, decided = side_by_side(store.spark, checkpointed, by_booking)
     mentions = with_flight(commands.select("flight_id").union(holds.select("flight_id")))
-    flights = BatchKeys(mentions, "flight").narrow(stored.flights, F.col("id"))
-    transition = apply_booking_commands(
-        Snapshot(checkpointed(flights), holds, bookings),
-        checkpointed(without_keys(commands, decided, DECISIONS.key)),
-        earlier_creates=decided.where(F.col("op") == "create"),
-        last_hold_id=highest_id(stored.holds),
-    )
-    return [DECISIONS.append(transition.report), *upserting(transition.changes)]
+    mentioned = partial(BatchKeys(mentions, "flight").narrow, key=F.col("id"))
+    return Snapshot(checkpointed(store.read(FLIGHTS.name, mentioned)), holds, bookings), decided
 
 
 def booking_desk(store: Store, commands: DataFrame, opening: Snapshot) -> StreamJob:

@@ -43,6 +43,7 @@ class OddTables:
             "delivery_commands": self.log(self.delivery_command, 450),
             "delivery_results": [self.delivery_result(3 * number) for number in range(650)],
             "market_events": self.log(self.market_event, 400),
+            "session_requests": self.log(self.session_request, 400),
         }
 
     def log(self, row, count: int) -> list[dict]:
@@ -184,6 +185,9 @@ class OddTables:
             "body": self.body(),
         }
 
+    def session_request(self, seq: int) -> dict:
+        return self.request(seq) | {"next_booking_id": self.pick(range(80, 200))}
+
     def call_attempt(self, seq: int) -> dict:
         transient = ["UNAVAILABLE", "DEADLINE_EXCEEDED"] * 9
         definite = ["OK", "OK", "NOT_FOUND", "RESOURCE_EXHAUSTED", "MALFORMED"]

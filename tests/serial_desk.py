@@ -77,6 +77,8 @@ class SerialDesk:
                 result = getattr(self, command["op"])(command | filled)
                 statuses = {"OK": 200, "NOT_SCHEDULED": 400, "RESOURCE_EXHAUSTED": 409}
                 result["http_status"] = statuses.get(result["outcome"], 500)
+                booking = self.bookings.get(command["booking_id"], {})
+                result["booking_status"] = booking.get("status")
                 outcomes.append(result | {key: command[key] for key in ("seq", "op", "booking_id")})
         return outcomes
 
@@ -226,6 +228,7 @@ class SerialWebApi:
             return "MALFORMED", []
         flight, _ = self.desk.find(self.desk.flights, fields["flight_id"])
         booking_id = self.next_id() if flight and flight["status"] == "SCHEDULED" else None
+        booking_id = request.get("next_booking_id", booking_id)
         result = self.desk.create(request | fields | {"booking_id": booking_id})
         return result["outcome"], [self.desk.bookings.get(booking_id)]
 

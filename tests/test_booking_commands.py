@@ -1,11 +1,14 @@
 """The bulk command jobs equal a desk that applies one command at a time."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from seatpost.plans.booking import commands as jobs
+from seatpost.session import overridden
 from seatpost.sources.store import Store
+from seatpost.streaming import booking as desk_stream
 from tests.builders import command, flight, hold
 from tests.serial_desk import SerialDesk, number
 from tests.support import assert_same_rows, stored_rows, tuples_of, write_tables
@@ -18,6 +21,7 @@ OPS = {
     jobs.reserve_seats: ("reserve",),
     jobs.release_reservations: ("release",),
     jobs.apply_seat_commands: ("reserve", "release"),
+    jobs.apply_all_commands: (*BOOKING_OPS, "reserve", "release"),
     jobs.booking_stream: BOOKING_OPS,
 }
 
@@ -93,6 +97,70 @@ def test_incremental_and_batch_jobs_take_turns_on_one_store(spark, tmp_path, out
     assert decided == [(1, "RESOURCE_EXHAUSTED"), (3, "ALREADY_EXISTS"), (4, "OK")]
 
 
+def test_a_command_that_turns_up_late_is_applied_once(spark, tmp_path, out_dir):
+    tables = {"flights": [flight(1, available_seats=10)], "bookings": [], "seat_reservations": []}
+    log = [command(10, "create", 1, "1", 1), command(5, "create", 2, "1", 3)]
+    for day, known in enumerate([log[:1], log, log]):
+        folder = write_tables(tmp_path / str(day), booking_commands=known, **tables)
+        closing = jobs.rebuild_booking_state(spark, folder, out_dir)
+
+    assert tuples_of(closing) == [(1, 6, 2, 4, 2, 0)]
+    assert (Store(spark, out_dir).version, Store(spark, out_dir).marks["last_seq"]) == (2, 10)
+
+
+def test_a_later_batch_reads_and_shuffles_only_its_own_keys(spark, tmp_path, out_dir, monkeypatch):
+    plans, full_scans = [], []
+    keep, highest = desk_stream.checkpointed, desk_stream.highest_id
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return keep(rows)
+
+    monkeypatch.setattr(desk_stream, "checkpointed", recorded)
+    monkeypatch.setattr(desk_stream, "highest_id", lambda t: full_scans.append(t) or highest(t))
+    log = [command(1, "create", 500, "1", 1), command(2, "create", 501, "1", 1)]
+    holds = [hold(key, booking_id=str(key)) for key in range(1, 400)]
+    tables = {"flights": [flight(1)], "bookings": [], "seat_reservations": holds}
+    folder = write_tables(tmp_path, booking_commands=[*log, command(3, "cancel", 77)], **tables)
+    at_size = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, at_size | {"spark.sql.maxMetadataStringLength": "2000"}):
+        jobs.rebuild_booking_state(spark, folder, out_dir, batches=3)
+
+    of_holds = [plan for plan in plans if "seat_reservations" in plan][-1]
+    pushed = re.findall(r"PushedFilters: \[.*GreaterThanOrEqual\(booking_id,77\)", of_holds)
+    steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", of_holds)
+    assert len(full_scans) == 1 and len(pushed) == steps.count("FileScan") > 1
+    assert "hashpartitioning FileScan" not in " ".join(steps)
+    assert tuples_of(Store(spark, out_dir).read("seat_reservations"), "id")[-2:] == [(400,), (401,)]
+
+
+def test_bookings_and_direct_reserves_share_seats_and_holds(spark, tmp_path):
+    log = [
+        command(1, "reserve", 1, "1", 2),
+        command(2, "create", 2, "1", 1),
+        command(3, "create", 1, "1", 1),
+        command(4, "cancel", 1),
+        command(5, "cancel", 3),
+        command(6, "create", 3, "1", 2),
+        command(7, "reserve", 3, "1", 1),
+        command(8, "release", 3),
+        command(9, "cancel", 3),
+    ]
+    tables = {"flights": [flight(1, available_seats=2)], "bookings": [], "seat_reservations": []}
+    result = jobs.apply_all_commands(spark, write_tables(tmp_path, booking_commands=log, **tables))
+    assert tuples_of(result, "seq", "outcome", "booking_status", "seats_left") == [
+        (1, "OK", None, 0),
+        (2, "RESOURCE_EXHAUSTED", None, None),
+        (3, "ALREADY_EXISTS", None, None),
+        (4, "OK", None, 2),
+        (5, "NOT_FOUND", None, None),
+        (6, "OK", "CONFIRMED", 0),
+        (7, "ALREADY_EXISTS", "CONFIRMED", None),
+        (8, "OK", "CONFIRMED", 2),
+        (9, "NOT_FOUND", "CANCELLED", None),
+    ]
+
+
 def test_a_day_at_the_booking_desk(spark, tmp_path):
     folder = write_tables(
         tmp_path,

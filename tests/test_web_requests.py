@@ -3,10 +3,11 @@
 import json
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatpost.operators.booking import lookups, requests
+from seatpost.operators.booking import endpoints, lookups, requests
 from seatpost.plans.booking import commands as jobs
 from seatpost.sources.store import Store
 from seatpost.sources.tables import read_tables
@@ -157,24 +158,32 @@ def test_raw_requests_are_booked_like_single_ones(spark, data_dir, tmp_path):
             assert reply["error"] == row["outcome"] and "booking" not in reply
 
 
-def test_each_replayed_read_sees_the_earlier_writes(spark, data_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [(jobs.replay_request_log, "api_requests"), (jobs.replay_session_log, "session_requests")],
+)
+def test_one_row_per_request_and_the_versions_give_every_reply(spark, data_dir, out_dir, job, log):
     api = SerialWebApi(SerialDesk(data_dir))
-    expected = []
-    for request in in_order(stored_rows(data_dir, "api_requests")):
+    replies, listed = [], []
+    for request in in_order(stored_rows(data_dir, log)):
         operation, outcome, rows = api.answer(request)
-        reply = {"seq": request["seq"], "operation": operation, "outcome": outcome}
-        reply |= {"item_id": None, "flight": None, "booking": None}
-        items = [
-            reply | {"item_id": row["id"], "booking" if "seats" in row else "flight": shown(row)}
-            for row in rows
-        ]
-        expected += items or [reply]
-
-    result = jobs.replay_request_log(spark, data_dir, str(tmp_path))
-
-    assert_same_rows(result.drop("http_status"), expected)
+        blank = {"seq": request["seq"], "flight": None, "booking": None}
+        items = [blank | {"booking" if "seats" in row else "flight": shown(row)} for row in rows]
+        replies.append(blank | {"operation": operation, "outcome": outcome, "items": len(items)})
+        if operation in ("search_flights", "list_bookings"):
+            listed += items
+        elif items:
+            replies[-1] |= items[0]
+
+    result = job(spark, data_dir, out_dir)
+
+    store = Store(spark, out_dir)
+    versions = endpoints.Versions(store.read("flight_versions"), store.read("booking_versions"))
+    assert_same_rows(result.select(*replies[0]), replies)
+    assert_same_rows(store.read("replies"), result)
+    assert_same_rows(endpoints.listed_items(store.read("replies"), versions), listed)
     for name, rows in api.desk.tables().items():
-        assert_same_rows(Store(spark, str(tmp_path)).read(name), rows)
+        assert_same_rows(store.read(name), rows)
 
 
 def test_search_responses_page_through_all_hits(spark, data_dir):
