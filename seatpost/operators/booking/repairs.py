@@ -19,7 +19,7 @@ from seatpost.operators.booking.state import (
     updated,
     with_flight,
 )
-from seatpost.operators.keyed import lookup
+from seatpost.operators.keyed import lookup, stack
 from seatpost.sources.workspace import checkpointed
 
 
@@ -115,3 +115,32 @@ def cancel_grounded_bookings(snapshot: Snapshot) -> Transition:
             mark_cancelled(snapshot.bookings, refunds),
         ),
     )
+
+
+def repair_report(
+    dropped: DataFrame,
+    refunds: DataFrame,
+    holds: tuple[DataFrame, DataFrame],
+    faults: tuple[DataFrame, DataFrame],
+) -> DataFrame:
+    """What a repair did to each ``booking_id``, given the holds and faults before and after it."""
+    booking_id = F.col("booking_id").cast("string")
+    dropped = dropped.withColumnRenamed("id", "booking_id")
+    released = holds[0].where(is_active()).join(holds[1].where(is_active()), "id", "left_anti")
+    traces = stack(
+        dropped.select(booking_id, F.lit("DROPPED").alias("did")),
+        refunds.select(booking_id, F.lit("CANCELLED").alias("did"), "refund"),
+        released.select(booking_id, "seat_count"),
+        faults[0].select(booking_id, F.col("fault").alias("faults_before")),
+        faults[1].select(booking_id, F.col("fault").alias("faults_after")),
+    )
+    return traces.groupBy("booking_id").agg(
+        F.coalesce(F.max("did"), F.lit("NONE")).alias("booking_action"),
+        F.max("refund").alias("refund"),
+        F.count("seat_count").alias("holds_released"),
+        F.zeroifnull(F.sum("seat_count")).alias("seats_released"),
+        *(
+            F.array_join(F.sort_array(F.collect_set(name)), ",").alias(name)
+            for name in ("faults_before", "faults_after")
+        ),
+    )

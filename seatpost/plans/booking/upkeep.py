@@ -15,13 +15,14 @@ from seatpost.sources.tables import read_table, read_tables
 
 FAILED_BOOKINGS = Table("failed_bookings", key=("id",))
 REFUNDS = Table("refunds", key=("booking_id",))
+REMAINING_FAULTS = Table("remaining_faults", key=("booking_id", "fault"))
 
 
 def publish_state_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the three tables as one snapshot laid out for lookups, and total what reads back."""
-    store = Store(spark, out_dir)
+    store = Store(spark, out_dir, source=data_dir)
     store.commit(*snapshots.replacing(read_snapshot(spark, data_dir), for_lookup=True))
     return audits.describe_snapshot(snapshots.stored_snapshot(store))
 
@@ -37,7 +38,7 @@ def expire_holds(
 ) -> DataFrame:
     """Sweep the holds that have passed their expiry time and return their seats."""
     snapshot = read_inventory(spark, data_dir)
-    return _publish(Store(spark, out_dir), repairs.expire_holds(snapshot, as_of))
+    return _publish(Store(spark, out_dir, source=data_dir), repairs.expire_holds(snapshot, as_of))
 
 
 def drop_failed_bookings(
@@ -46,7 +47,8 @@ def drop_failed_bookings(
     """Move confirmed bookings whose seats were never reserved to a side table."""
     bookings, holds = read_tables(spark, data_dir, "bookings", "seat_reservations")
     kept, failed = repairs.split_failed_bookings(bookings, holds)
-    Store(spark, out_dir).commit(snapshots.BOOKINGS.replace(kept), FAILED_BOOKINGS.add_new(failed))
+    store = Store(spark, out_dir, source=data_dir)
+    store.commit(snapshots.BOOKINGS.replace(kept), FAILED_BOOKINGS.add_new(failed))
     removed = failed.withColumnRenamed("id", "booking_id")
     return removed.select("booking_id", "flight_id", "passenger_email", "seats", "total_price")
 
@@ -56,7 +58,7 @@ def release_orphan_holds(
 ) -> DataFrame:
     """Release holds without a confirmed booking and surplus holds, and return their seats."""
     snapshot = read_snapshot(spark, data_dir)
-    return _publish(Store(spark, out_dir), repairs.release_orphan_holds(snapshot))
+    return _publish(Store(spark, out_dir, source=data_dir), repairs.release_orphan_holds(snapshot))
 
 
 def cancel_grounded_bookings(
@@ -64,7 +66,28 @@ def cancel_grounded_bookings(
 ) -> DataFrame:
     """Cancel every confirmed booking on a cancelled flight and list whom to refund."""
     transition = repairs.cancel_grounded_bookings(read_snapshot(spark, data_dir))
-    return _publish(Store(spark, out_dir), transition, REFUNDS.add_new(transition.report))
+    store = Store(spark, out_dir, source=data_dir)
+    return _publish(store, transition, REFUNDS.add_new(transition.report))
+
+
+def repair_booking_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Drop failed bookings, free stray holds, cancel grounded bookings, and audit what is left.
+
+    The repaired tables appear together. The report has each booking that was changed or at fault.
+    """
+    store, opening = Store(spark, out_dir, source=data_dir), read_snapshot(spark, data_dir)
+    kept, dropped = repairs.split_failed_bookings(opening.bookings, opening.holds)
+    freed = repairs.release_orphan_holds(opening._replace(bookings=kept)).closing
+    transition = repairs.cancel_grounded_bookings(freed)
+    side_tables = FAILED_BOOKINGS.add_new(dropped), REFUNDS.add_new(transition.report)
+    refunds = _publish(store, transition, *side_tables)
+
+    closing = snapshots.stored_snapshot(store)
+    store.commit(REMAINING_FAULTS.replace(audits.reconcile_bookings(closing)))
+    faults = audits.reconcile_bookings(opening), store.read(REMAINING_FAULTS.name)
+    return repairs.repair_report(dropped, refunds, (opening.holds, closing.holds), faults)
 
 
 def reconcile_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

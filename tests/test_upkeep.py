@@ -10,7 +10,7 @@ from seatpost.sources.store import Store
 from tests.builders import booking, flight, hold
 from tests.odd_tables import NOW
 from tests.serial_desk import SerialDesk
-from tests.support import assert_same_rows, rows_of, stored_rows, tuples_of, write_tables
+from tests.support import assert_same_rows, at, rows_of, stored_rows, tuples_of, write_tables
 
 
 def assert_stored(spark, out_dir: str, desk: SerialDesk, *names: str) -> None:
@@ -36,6 +36,32 @@ def test_expiry_returns_the_seats_of_due_holds(spark, odd_dir, out_dir):
     assert_stored(spark, out_dir, desk)
 
 
+def test_a_job_output_is_a_whole_input_for_the_next_job(spark, tmp_path):
+    tables = {"flights": [flight(1)], "bookings": [booking(1)], "seat_reservations": [hold(1)]}
+    folders = [write_tables(tmp_path / "in", **tables), f"{tmp_path}/first", f"{tmp_path}/second"]
+    upkeep.expire_holds(spark, *folders[:2], as_of=at())
+    upkeep.expire_holds(spark, *folders[1:])
+
+    assert upkeep.reconcile_bookings(spark, folders[1]).isEmpty()
+    assert tuples_of(upkeep.reconcile_bookings(spark, folders[2])) == [("1", "MISSING_HOLD", 0)]
+
+
+def test_the_whole_repair_equals_its_three_steps_and_is_final(spark, odd_dir, out_dir, tmp_path):
+    stepwise = str(tmp_path / "stepwise")
+    upkeep.drop_failed_bookings(spark, odd_dir, stepwise)
+    upkeep.release_orphan_holds(spark, stepwise, stepwise)
+    upkeep.cancel_grounded_bookings(spark, stepwise, stepwise)
+
+    upkeep.repair_booking_state(spark, odd_dir, out_dir)
+    again = upkeep.repair_booking_state(spark, out_dir, out_dir)
+
+    assert again.where("booking_action != 'NONE' OR holds_released > 0").isEmpty()
+    store = Store(spark, out_dir)
+    for name in ("flights", "seat_reservations", "bookings", "failed_bookings", "refunds"):
+        assert_same_rows(store.read(name), Store(spark, stepwise).read(name))
+    assert_same_rows(store.read("remaining_faults"), upkeep.reconcile_bookings(spark, stepwise))
+
+
 def test_releasing_orphans_leaves_none_and_no_duplicates(spark, odd_dir, out_dir):
     desk = SerialDesk(odd_dir)
     released = tuples_of(upkeep.release_orphan_holds(spark, odd_dir, out_dir), "hold_id")
