@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.operators.keyed import lookup, stack, top_per_key
-from seatpost.operators.market.baskets import top_partners
+from seatpost.operators.market.baskets import weighted_partners
 from seatpost.operators.market.orders import ORDER_CREATED, is_event, is_real_line
-from seatpost.operators.ordered import accumulate, assign_ids, running_count
+from seatpost.operators.ordered import assign_ids
 from seatpost.sources.store import Mark, Store, Table
+from seatpost.sources.workspace import checkpointed
 
+# The size of the model: how many other products it lists for each product.
 NEIGHBOURS = 20
 
-# A long history is read as several stretches of this many products, so that a wholesaler who
-# buys everything does not tie every product to every other.
-STRETCH = 50
+# Every history counts whole. One longer than this has proportionally less weight, so that a
+# wholesaler who buys everything says little about any pair.
+ORDINARY_HISTORY = 50
+_FULL_WEIGHT = 10_000
 
 # How strongly a neighbour's weight is discounted for being popular with everyone.
 POPULARITY_DISCOUNT = 0.25
@@ -51,11 +54,14 @@ class Recommender:
     list_length: int
 
     @classmethod
-    def train(cls, purchases: DataFrame, list_length: int) -> Recommender:
-        """Learn from ``first_purchases``."""
+    def train(
+        cls, purchases: DataFrame, list_length: int, neighbours: int = NEIGHBOURS
+    ) -> Recommender:
+        """Learn from ``first_purchases``, keeping so many ``neighbours`` for each product."""
         buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
         ranking = assign_ids(buyers, [-F.col("buyers"), "product_id"], after=0, name="rank")
-        links = stack(_neighbours(purchases, ranking), _runners_up(ranking, list_length))
+        nearest = _neighbours(purchases, ranking, neighbours)
+        links = stack(nearest, _runners_up(ranking, list_length))
         suggestion = F.struct(F.col("other_product_id").alias("product_id"), "rank", "weight")
         table = links.groupBy("product_id").agg(F.collect_list(suggestion).alias("suggestions"))
         return cls(table, list_length)
@@ -112,16 +118,14 @@ def hit_rate(lists: DataFrame, later_purchases: DataFrame) -> float | None:
     return tested.agg(F.avg((F.col("hits") > 0).cast("double"))).first()[0]
 
 
-def _neighbours(purchases: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Each product's ``NEIGHBOURS``, weighted by the share of its buyers who also buy them."""
-    in_order = [F.unix_micros("ts"), "product_id"]
-    stretches = (
-        accumulate(purchases, ["buyer_id"], in_order, nth=running_count())
-        .groupBy("buyer_id", F.ceil(F.col("nth") / STRETCH))
-        .agg(F.collect_list("product_id").alias("basket"))
-    )
+def _neighbours(purchases: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+    """Each product's nearest others, weighted by the share of its buyers who also buy them."""
+    say = F.least(F.lit(1.0), ORDINARY_HISTORY / F.count("*"))
+    weights = purchases.groupBy("buyer_id").agg(F.ceil(_FULL_WEIGHT * say).alias("weight"))
+    lines = lookup(purchases.select(_PAIR), weights, ["buyer_id"])
+    lines = checkpointed(lines.withColumnRenamed("buyer_id", "basket_id"))
     others = ranking.withColumnRenamed("product_id", "other_product_id")
-    links = lookup(top_partners(stretches, NEIGHBOURS, min_shared=1), others, ["other_product_id"])
+    links = lookup(weighted_partners(lines, count), others, ["other_product_id"])
     share = F.col("shared") / F.col("baskets")
     return links.withColumn("weight", share / F.pow("buyers", POPULARITY_DISCOUNT))
 

@@ -4,7 +4,8 @@ Listing every pair of every basket would grow with the square of its size. Inste
 are hashed into groups, which cuts the product-by-product table into tiles. A tile receives the
 fragments of baskets that fall in its two groups, equal fragments merged, and returns only each
 product's best few partners. A best seller's baskets are thus spread over a whole row of tiles,
-every basket counts whatever its size, and the counts are exact.
+every basket counts whatever its size, and the counts are exact. A basket with fewer products than
+there are groups does fall into single pairs; a large one, where the square would hurt, does not.
 """
 
 from math import ceil, sqrt
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.operators.keyed import lookup, parallelism, top_per_key
+from seatpost.operators.keyed import fan_out, lookup, parallelism, top_per_key
 from seatpost.operators.market import tile_counts
 from seatpost.operators.market.orders import is_real_line, placed_orders
 from seatpost.sources.workspace import checkpointed
@@ -22,8 +23,8 @@ from seatpost.sources.workspace import checkpointed
 # Ship the counting with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(tile_counts)
 
-# How many basket lines a tile should cover, which keeps it well within one task's memory.
-LINES_PER_TILE = 250_000
+# How many lines of fragments a tile should receive, which keeps it well within one task's memory.
+LINES_PER_TILE = 1_000_000
 
 
 def order_baskets(events: DataFrame) -> DataFrame:
@@ -42,24 +43,35 @@ def top_partners(baskets: DataFrame, top: int, min_shared: int) -> DataFrame:
         .groupBy(F.sort_array("basket").alias("basket"))
         .agg(F.count("*").alias("weight"))
     )
-    lines = weighted.agg(F.sum(F.size("basket"))).first()[0] or 0
-    groups = ceil(sqrt(max(lines / LINES_PER_TILE, 2 * parallelism(baskets))))
+    groups = _product_groups(weighted.select(F.size("basket").alias("size")))
 
-    def count_tile(tile: pa.Table) -> pa.Table:
-        return tile_counts.best_partners(tile, top, min_shared)
+    def piece(number: Column) -> Column:
+        return F.filter("basket", lambda product: _group(product, groups) == number)
 
-    candidates = (
-        _fragments(weighted, groups)
-        .groupBy("tile")
-        .applyInArrow(count_tile, "product_id bigint, other_product_id bigint, shared bigint")
-    )
-    best = top_per_key(candidates, ["product_id"], [F.desc("shared"), "other_product_id"], top)
-    support = (
-        weighted.select(F.explode("basket").alias("product_id"), "weight")
-        .groupBy("product_id")
-        .agg(F.sum("weight").alias("baskets"))
+    numbers = F.array_distinct(F.transform("basket", lambda product: _group(product, groups)))
+    fragments = (
+        weighted.where(F.size("basket") > 1)
+        .select("weight", F.transform(numbers, piece).alias("pieces"))
+        .withColumn("products", F.explode_outer("pieces"))
+        .withColumn("partners", F.explode_outer("pieces"))
     )
-    return lookup(best, support, ["product_id"])
+    lines = weighted.select(F.explode("basket").alias("product_id"), "weight")
+    return _best_partners(fragments, lines, groups, top, min_shared)
+
+
+def weighted_partners(lines: DataFrame, top: int) -> DataFrame:
+    """``top_partners`` for baskets of any size, which come as one row per product.
+
+    The rows have a ``basket_id``, a ``product_id`` and the whole number that is the basket's
+    ``weight``. No basket is ever held in one place.
+    """
+    groups = _product_groups(lines.groupBy("basket_id").agg(F.count("*").alias("size")))
+    part = _group(F.col("product_id"), groups).alias("part")
+    grouped = lines.groupBy("basket_id", "weight", part)
+    pieces = checkpointed(grouped.agg(F.sort_array(F.collect_list("product_id")).alias("products")))
+    partners = pieces.select("basket_id", F.col("products").alias("partners"))
+    fragments = fan_out(pieces, partners, ["basket_id"], spread_by="part")
+    return _best_partners(fragments, lines, groups, top, min_shared=1)
 
 
 def bought_together(events: DataFrame, top: int, min_shared: int) -> DataFrame:
@@ -73,24 +85,44 @@ def bought_together(events: DataFrame, top: int, min_shared: int) -> DataFrame:
     )
 
 
-def _fragments(weighted: DataFrame, groups: int) -> DataFrame:
-    """What each tile needs of each basket, with equal fragments merged before the shuffle."""
+def _group(product: Column, groups: int) -> Column:
+    return F.pmod(F.xxhash64(product), F.lit(groups))
 
-    def group(product: Column) -> Column:
-        return F.pmod(F.xxhash64(product), F.lit(groups))
 
-    def piece(number: Column) -> Column:
-        return F.filter("basket", lambda product: group(product) == number)
+def _product_groups(baskets: DataFrame) -> int:
+    """How many groups keep a tile to ``LINES_PER_TILE``, given the ``size`` of each basket.
 
-    pieces = F.transform(F.array_distinct(F.transform("basket", group)), piece)
+    A line goes to two tiles for each group that its basket touches. Those are no more than the
+    basket has lines, nor than there are groups, and either bound gives a number that is enough.
+    """
+    size = F.col("size").cast("double")
+    lines, squares = (total or 0 for total in baskets.agg(F.sum(size), F.sum(size * size)).first())
+    enough = min(sqrt(2 * squares / LINES_PER_TILE), 2 * lines / LINES_PER_TILE)
+    return ceil(max(enough, sqrt(2 * parallelism(baskets))))
+
+
+def _in_tiles(fragments: DataFrame, groups: int) -> DataFrame:
+    """The fragments that hold a pair, with their ``tile``; equal ones merge before the shuffle."""
     products, partners = F.col("products"), F.col("partners")
     return (
-        weighted.where(F.size("basket") > 1)
-        .select("weight", pieces.alias("pieces"))
-        .withColumn("products", F.explode_outer("pieces"))
-        .withColumn("partners", F.explode_outer("pieces"))
-        .where((products != partners) | (F.size(products) > 1))
+        fragments.where((products != partners) | (F.size(products) > 1))
         .groupBy(products, partners)
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("tile", group(products[0]) * groups + group(partners[0]))
+        .withColumn("tile", _group(products[0], groups) * groups + _group(partners[0], groups))
     )
+
+
+def _best_partners(
+    fragments: DataFrame, lines: DataFrame, groups: int, top: int, min_shared: int
+) -> DataFrame:
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return tile_counts.best_partners(tile, top, min_shared)
+
+    candidates = (
+        _in_tiles(fragments, groups)
+        .groupBy("tile")
+        .applyInArrow(count_tile, "product_id bigint, other_product_id bigint, shared bigint")
+    )
+    best = top_per_key(candidates, ["product_id"], [F.desc("shared"), "other_product_id"], top)
+    support = lines.groupBy("product_id").agg(F.sum("weight").alias("baskets"))
+    return lookup(best, support, ["product_id"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatpost.models import examples
-from seatpost.models.recommender import Recommender, first_purchases, hit_rate
+from seatpost.models.recommender import NEIGHBOURS, Recommender, first_purchases, hit_rate
 from seatpost.models.risk import RiskModel, area_under_roc
 from seatpost.operators.delivery.policy import ATTEMPT
 from seatpost.sources.store import Mark, Store, Table
@@ -32,13 +32,17 @@ def recommend_products(
     model_dir: str | None = None,
     train_before: datetime = datetime(2025, 3, 15, tzinfo=timezone.utc),
     list_length: int = 10,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
-    """Learn personal product recommendations, and compare them with best-seller lists."""
+    """Learn personal product recommendations, and compare them with best-seller lists.
+
+    The model keeps, for each product, the ``neighbours`` that share most buyers with it.
+    """
     store = Store(spark, out_dir)
     purchases = checkpointed(first_purchases(read_table(spark, data_dir, "market_events")))
     early = F.col("ts") < F.lit(train_before)
     if not model_dir:
-        Recommender.train(purchases.where(early), list_length).save(store)
+        Recommender.train(purchases.where(early), list_length, neighbours).save(store)
 
     model = Recommender.load(Store(spark, model_dir or store.root))
     candidates = checkpointed(model.candidates(purchases.where(early)))

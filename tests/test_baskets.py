@@ -1,7 +1,8 @@
 """Counting shared baskets by tiles is exact, and enormous baskets stay cheap."""
 
+import random
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seatpost.operators.market import tile_counts
+from seatpost.operators.market import baskets, tile_counts
 from seatpost.operators.market.baskets import top_partners
 from tests.support import tuples_of
 
@@ -50,3 +51,20 @@ def test_a_basket_of_a_hundred_thousand_products_counts_in_full(spark):
         (8, 1, 7, 3),
         (99_999, 1, 7, 2),
     ]
+
+
+def test_many_large_overlapping_baskets_keep_each_tile_small(spark, monkeypatch):
+    tiles, in_tiles = [], baskets._in_tiles
+    monkeypatch.setattr(baskets, "LINES_PER_TILE", 3000)
+    monkeypatch.setattr(baskets, "_in_tiles", lambda *a: tiles.append(in_tiles(*a)) or tiles[0])
+    contents = [random.Random(number).sample(range(400), 119) for number in range(150)]
+    shared = Counter(pair for basket in contents for pair in permutations(basket, 2))
+    best = {}
+    for (own, other), count in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
+        best.setdefault(own, (own, other, count))
+
+    partners = top_partners(spark.createDataFrame(zip(contents), "basket array<long>"), 1, 1)
+
+    assert tuples_of(partners, "product_id", "other_product_id", "shared") == sorted(best.values())
+    loads = tiles[0].groupBy("tile").agg(F.sum(F.size("products") + F.size("partners")))
+    assert max(load for _, load in loads.collect()) < 1.5 * 3000

@@ -71,6 +71,19 @@ def test_lists_are_full_even_for_buyers_who_own_nearly_everything(spark, odd_dir
     checked_lists(predictions.recommend_products(spark, odd_dir), purchases(odd_dir)[0])
 
 
+def test_a_long_history_links_all_its_products_but_weighs_less(spark):
+    owned = {1: range(1, 121), 2: [1, 500], 3: [120], 4: [500]}
+    rows = [(buyer, product, at(product)) for buyer in owned for product in owned[buyer]]
+    bought = spark.createDataFrame(rows, "buyer_id long, product_id long, ts timestamp")
+
+    model = Recommender.train(bought, list_length=1, neighbours=200)
+
+    (row,) = rows_of(model.suggestions.where("product_id = 1"))
+    weights = {each["product_id"]: each["weight"] for each in row["suggestions"] if each["weight"]}
+    assert weights.keys() == {*range(2, 121), 500}
+    assert weights[120] / weights[500] == pytest.approx(50 / 120, rel=1e-3)
+
+
 def test_buyers_without_neighbours_get_the_best_sellers_they_lack(spark):
     owned = {1: range(1, 6), 2: [6], 3: [7], 4: [8], 5: [8]}
     rows = [(buyer, product, at()) for buyer, products in owned.items() for product in products]
