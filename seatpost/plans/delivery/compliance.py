@@ -1,6 +1,7 @@
 """Trace and audit deliveries, and look after personal data."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from seatpost.plans import DEFAULT_AS_OF
 from seatpost.sources.documents import json_table
 from seatpost.sources.store import Store, Table
 from seatpost.sources.tables import read_tables
+from seatpost.sources.workspace import checkpointed
 
 RETENTION_DAYS = 60
 
-SUBJECT_RECORDS = json_table("subject_records", keep_nulls=True)
+SUBJECT_RECORDS = replace(
+    json_table("subject_records", keep_nulls=True), cluster_by=("user_id", "record_num")
+)
 
 
 def attempt_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,6 @@ def export_subject_data(
     tables = read_tables(spark, data_dir, "notifications", "preference_changes", "delivery_results")
     wanted = None if users is None else spark.createDataFrame(zip(users), "user_id bigint")
     cutoff = as_of - timedelta(days=retention_days)
-    records = privacy.subject_records(*tables, cutoff, wanted)
-    together = records.sortWithinPartitions("user_id", "record_num")
-    Store(spark, out_dir).commit(SUBJECT_RECORDS.replace(together))
+    records = checkpointed(privacy.subject_records(*tables, cutoff, wanted))
+    Store(spark, out_dir).commit(SUBJECT_RECORDS.replace(records))
     return privacy.record_index(records)
