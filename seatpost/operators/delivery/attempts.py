@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions.times import shifted
@@ -32,27 +32,25 @@ def issued_tasks(commands: DataFrame) -> DataFrame:
     return commands.groupBy(*ATTEMPT).agg(F.min("ts").alias("issued_at"))
 
 
-def task_times(commands: DataFrame, results: DataFrame) -> DataFrame:
-    """When each attempt was first issued and first and last answered; works on streams too."""
-    return (
-        stack(
-            commands.select(*ATTEMPT, F.col("ts").alias("issued")),
-            results.select(*ATTEMPT, F.col("ts").alias("answered")),
-        )
-        .groupBy(*ATTEMPT)
-        .agg(
-            F.min("issued").alias("issued_at"),
-            F.min("answered").alias("answered_at"),
-            F.max("answered").alias("last_answered_at"),
-        )
+def task_events(commands: DataFrame, results: DataFrame) -> DataFrame:
+    """Each time that an attempt was ``issued`` or ``answered``; works on streams too."""
+    return stack(
+        commands.select(*ATTEMPT, F.col("ts").alias("issued")),
+        results.select(*ATTEMPT, F.col("ts").alias("answered")),
     )
 
 
+def task_times(events: DataFrame, **aggregates: Column) -> DataFrame:
+    """When each issued attempt of ``task_events`` was first issued and first answered."""
+    aggregates = {"issued_at": F.min("issued"), "answered_at": F.min("answered")} | aggregates
+    times = events.groupBy(*ATTEMPT).agg(*(each.alias(name) for name, each in aggregates.items()))
+    return times.dropna(subset="issued_at")
+
+
 def attempt_timeouts(times: DataFrame, timeout: timedelta) -> DataFrame:
-    """The ``task_times`` that were issued and have no answer by their ``deadline``."""
-    tasks = times.dropna(subset="issued_at").withColumn("deadline", shifted("issued_at", timeout))
-    unanswered = tasks.where("answered_at IS NULL OR answered_at > deadline")
-    return unanswered.select(*ATTEMPT, "issued_at", "deadline")
+    """The ``task_times`` that have no answer by their ``deadline``."""
+    tasks = times.withColumn("deadline", shifted("issued_at", timeout))
+    return tasks.where("answered_at IS NULL OR answered_at > deadline").drop("answered_at")
 
 
 def deliveries(results: DataFrame, *columns: str) -> DataFrame:

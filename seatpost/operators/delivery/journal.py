@@ -29,17 +29,28 @@ _ENDINGS = ("DECLINED", "EXHAUSTED", "DELIVERED")
 _ENTRY = "struct<at: bigint, event: string, state: string, channel: string, attempt_num: int>"
 
 
+def without_releases(events: DataFrame) -> DataFrame:
+    """Requests and reports with nulls in the columns that note a released entry."""
+    kinds = {"entry": "string", "published_at": "bigint"}
+    return events.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+
+
 def delivery_evidence(
-    notifications: DataFrame, results: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
+    notifications: DataFrame,
+    results: DataFrame,
+    policy: RetryPolicy = DEFAULT_POLICY,
+    released: DataFrame | None = None,
 ) -> DataFrame:
     """Per notification, its request, its earliest success and when each attempt failed.
 
-    Repeated rows change nothing, and the inputs may be streams. Times are in microseconds.
+    Repeated rows change nothing. Times are in microseconds. ``released`` has the journal entries
+    that are already out, with the time that each was ``published_at`` if that counts.
     """
     requests = notifications.select(
         "notification_id", F.struct(*REQUEST[1:]).alias("request"), F.col("received_at").alias("ts")
     )
-    at = F.unix_micros("ts")
+    rows, at = stack(requests, results), F.unix_micros("ts")
+    rows = without_releases(rows) if released is None else stack(rows, released)
 
     def failure_times(channel: str) -> Column:
         times = []
@@ -51,29 +62,28 @@ def delivery_evidence(
                     F.lit(number).alias("attempt_num"),
                     F.min(F.when(attempt & failed(), at)).alias("failed_at"),
                     F.min(F.when(attempt & failed_for_good(), at)).alias("given_up_at"),
+                    F.min(F.when(attempt, F.col("published_at"))).alias("published_at"),
                 )
             )
         return F.array(*times).alias(channel)
 
-    return (
-        stack(requests, results)
-        .groupBy("notification_id")
-        .agg(
-            F.min("request").alias("request"),
-            F.min(F.when(F.col("request").isNotNull(), at)).alias("received"),
-            F.max("ts").alias("last_event_at"),
-            F.min(
-                F.when(succeeded(), F.struct(at.alias("at"), "seq", "channel", "attempt_num"))
-            ).alias("success"),
-            *map(failure_times, CHANNELS),
-        )
+    success = F.struct(at.alias("at"), "seq", "channel", "attempt_num")
+    return rows.groupBy("notification_id").agg(
+        F.min("request").alias("request"),
+        F.min(F.when(F.col("request").isNotNull(), at)).alias("received"),
+        F.min(F.when(succeeded(), success)).alias("success"),
+        F.collect_set("entry").alias("released"),
+        *map(failure_times, CHANNELS),
     )
 
 
 def delivery_journal(
-    evidence: DataFrame, settings: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
+    evidence: DataFrame,
+    settings: DataFrame,
+    policy: RetryPolicy = DEFAULT_POLICY,
+    now: int | None = None,
 ) -> DataFrame:
-    """The entries of each notification's course, if no further report were to come.
+    """The unreleased entries of each notification's course, if no further report were to come.
 
     A notification that is not admitted has the single event DECLINED. Any other has tasks
     (``TASK_EVENTS``) until it is DELIVERED or EXHAUSTED; a late success still follows the latter.
@@ -82,22 +92,30 @@ def delivery_journal(
 
     ``step`` orders a notification's entries. ``entry`` names each, such as ``push 2`` or
     ``DELIVERED``, and stays the same whatever is reported or saved later.
+
+    Given the time ``now``, tasks go out no earlier than that. So a timeout runs from when its task
+    is really published, and a notification that has been delivered meanwhile needs no more tasks.
     """
     requested = evidence.dropna(subset="received").select("*", "request.*")
     declined = F.array(_entry(F.col("received"), "DECLINED", F.col("outcome")))
-    entries = F.when(F.col("outcome") == "PENDING", _course(policy)).otherwise(declined)
+    entries = F.when(F.col("outcome") == "PENDING", _course(policy, now)).otherwise(declined)
     screened = screen(requested, settings)
-    listed = screened.select("notification_id", "kind", "plan", F.inline_outer(entries))
+    kept = ["notification_id", "kind", "plan", "success", "released"]
+    listed = screened.select(*kept, F.inline_outer(entries))
     task_steps = len(CHANNELS) * policy.max_attempts
     channels_before = F.array_position("plan", F.col("channel")) - 1
     step = translate(
         F.col("event"), {event: task_steps + number for number, event in enumerate(_ENDINGS, 1)}
     ).otherwise(channels_before * policy.max_attempts + F.col("attempt_num"))
     task_name = F.when(step <= task_steps, F.concat_ws(" ", "channel", "attempt_num"))
-    return listed.select(
+    entry, event = F.coalesce(task_name, "event"), F.col("event")
+    called_for = (event == "DELIVERED") | ~F.array_contains("released", "EXHAUSTED")
+    if now is not None:
+        called_for &= F.col("success").isNull() | event.isin("FIRST_TRY", "DECLINED", "DELIVERED")
+    return listed.where(called_for & ~F.array_contains("released", entry)).select(
         "notification_id",
         step.cast("int").alias("step"),
-        F.coalesce(task_name, "event").alias("entry"),
+        entry.alias("entry"),
         F.timestamp_micros("at").alias("due_at"),
         "event",
         "state",
@@ -132,7 +150,7 @@ def _entry(
     return F.struct(*map(F.lit, (at, event, state, channel, attempt_num))).cast(_ENTRY)
 
 
-def _course(policy: RetryPolicy) -> Column:
+def _course(policy: RetryPolicy, now: int | None) -> Column:
     """Fold over the plan's possible attempts, skipping those that the reports rule out."""
     attempts_by_channel = {name: F.col(name) for name in CHANNELS}
     attempts = F.flatten(F.transform("plan", lambda name: translate(name, attempts_by_channel)))
@@ -146,7 +164,8 @@ def _course(policy: RetryPolicy) -> Column:
 
     def advance(so_far: Column, attempt: Column) -> Column:
         task, number = so_far["upcoming"], attempt["attempt_num"]
-        deadline = task["at"] + micros(policy.timeout)
+        published_at = F.coalesce(attempt["published_at"], F.lit(now))
+        deadline = F.greatest(task["at"], published_at) + micros(policy.timeout)
         known_at = F.greatest(attempt["failed_at"], task["at"])
         answered = attempt["failed_at"] <= deadline
         hopeful = attempt["given_up_at"].isNull() | (attempt["given_up_at"] > known_at)

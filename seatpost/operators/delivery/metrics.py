@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatpost.functions.times import HOUR, micros, micros_between, period_start, utc_day
-from seatpost.operators.delivery.attempts import deliveries, first_reports, issued_tasks, task_times
+from seatpost.operators.delivery.attempts import (
+    deliveries,
+    first_reports,
+    issued_tasks,
+    task_events,
+    task_times,
+)
 from seatpost.operators.delivery.policy import ATTEMPT, DEFAULT_POLICY, RetryPolicy, failed
 from seatpost.operators.keyed import subtotals
 
@@ -82,7 +88,7 @@ def approx_reply_latency(commands: DataFrame, results: DataFrame) -> DataFrame:
 
 def topic_backlog(commands: DataFrame, results: DataFrame) -> DataFrame:
     """Per channel and hour, the tasks issued, answered and still open when the hour ends."""
-    tasks = task_times(commands, results).dropna(subset="issued_at")
+    tasks = task_times(task_events(commands, results))
     closed_at = F.when(F.col("answered_at").isNotNull(), F.greatest("answered_at", "issued_at"))
     steps = F.posexplode(F.array("issued_at", closed_at)).alias("step", "ts")
     hours = (

@@ -21,7 +21,7 @@ from seatpost.operators.keyed import last_per_key
 
 
 def delivery_progress(results: DataFrame) -> DataFrame:
-    """One row of fixed size per notification with all that its reports mean; works on streams.
+    """One row of fixed size per notification with all that its reports mean.
 
     ``delivered_by`` is the channel of the first logged success. Each channel has a column of its
     name with its distinct ``failures``, whether one was ``permanent``, and the ``last_attempt``.

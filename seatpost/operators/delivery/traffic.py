@@ -10,7 +10,9 @@ from seatpost.functions.codes import translate
 from seatpost.functions.times import micros, period_start
 from seatpost.operators.delivery.attempts import issued_tasks
 from seatpost.operators.delivery.policy import KINDS, priority
+from seatpost.operators.keyed import stack
 from seatpost.operators.ordered import OrderedGroups, accumulate, running_count, running_max
+from seatpost.sources.workspace import checkpointed
 
 _PILOT_BUCKETS = 1_000_000
 
@@ -64,6 +66,64 @@ def shape_traffic(commands: DataFrame, channel: str, spacing: timedelta) -> Data
     )
 
 
+def defer_over_quota(
+    messages: DataFrame, quotas: Mapping[str, int], window: timedelta
+) -> DataFrame:
+    """Let each message, in order of receipt, be ``admitted_at`` the first window with quota left.
+
+    Window w of a sender and kind has the slots from w times the quota on. A message takes the
+    first ``slot`` of its own window or the one after its predecessor's, whichever is later,
+    which is a running maximum. ``last_slot`` is the last one that earlier messages took, if any.
+    """
+    if min(quotas.values(), default=1) < 1:
+        raise ValueError("a quota must be at least 1, or its messages would wait for ever")
+    quota, place = translate(F.col("kind"), quotas), F.col("place")
+    own_window = F.floor(F.unix_micros(period_start("received_at", window)) / micros(window))
+    order = [F.unix_micros("received_at"), "notification_id"]
+    queue = (
+        OrderedGroups.of(messages, ["sender", "kind"], order)
+        .add(place=running_count())
+        .add(lead=running_max(own_window * quota - place))
+    )
+    slot = F.greatest("lead", "last_slot") + place
+    opens = F.timestamp_micros(F.floor(slot / quota) * micros(window))
+    admitted = {"admitted_at": F.greatest("received_at", opens), "slot": slot}
+    return queue.rows.withColumns(admitted).drop("place", "lead")
+
+
+def priority_line(messages: DataFrame, spacing: timedelta, free_at: int | None = None) -> DataFrame:
+    """Give cheaply read messages their ``send_at`` on one line that is free from ``free_at`` on.
+
+    The line sends whenever a message waits and the last send is ``spacing`` ago, picking by
+    ``priority``, then ``admitted_at``, then id. That needs no simulation. The instants at which
+    it sends are those of a plain queue, whoever is picked. The most urgent messages take the
+    earliest of these that they can, the next most urgent the earliest that are left, and so on.
+    """
+    arrival, offset = F.unix_micros("admitted_at"), (F.col("place") - 1) * micros(spacing)
+    queue = (
+        OrderedGroups.of(messages, [], [arrival, "notification_id"], stand_in=messages)
+        .add(place=running_count())
+        .add(lead=running_max(arrival - offset))
+    )
+    instant = F.greatest("lead", F.lit(free_at)) + offset
+    turns, sent, is_turn = checkpointed(queue.rows.select(instant.alias("at"))), [], F.isnull("it")
+    for rank in range(1, len(KINDS) + 1):
+        ranked = messages.where(F.col("priority") == rank)
+        rows = stack(turns, ranked.select(arrival.alias("at"), F.struct("*").alias("it")))
+        order = ["at", is_turn.cast("int"), F.zeroifnull("it.notification_id")]
+        timeline = (
+            OrderedGroups.of(rows, [], order, stand_in=rows)
+            .add(turns=running_count(is_turn), nth=running_count(~is_turn))
+            .add(lead=running_max(F.when(~is_turn, F.col("turns") + 1 - F.col("nth"))))
+        )
+        turn = F.when(is_turn, F.col("turns")).otherwise(F.col("lead") + F.col("nth"))
+        parts = F.max(F.when(is_turn, F.col("at"))).alias("at"), F.max("it").alias("it")
+        paired = checkpointed(timeline.rows.groupBy(turn.alias("turn")).agg(*parts))
+        sent.append(paired.where(~is_turn))
+        turns = paired.where(is_turn).select("at")
+    return stack(*sent).select("it.*", F.timestamp_micros("at").alias("send_at"))
+
+
 def in_pilot(user_id: Column, share: float, trial: str = "delivery") -> Column:
     """Whether a user belongs to a trial. Raising ``share`` keeps those who were chosen before."""
     bucket = F.pmod(F.xxhash64(F.lit(trial), user_id), F.lit(_PILOT_BUCKETS))

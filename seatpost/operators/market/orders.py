@@ -27,6 +27,11 @@ def is_event(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
+def is_about_an_order() -> Column:
+    """Whether an event places or pays an order that it names."""
+    return (is_event(ORDER_CREATED) | is_event(PAYMENT_COMPLETED)) & F.col("order_id").isNotNull()
+
+
 def is_real_line(line: Column) -> Column:
     """Whether an element of ``products`` names a product and a positive quantity."""
     return line["product_id"].isNotNull() & (line["quantity"] > 0)
@@ -40,22 +45,21 @@ def placed_orders(events: DataFrame, *columns: str) -> DataFrame:
     return earliest.select("order_id", *columns, F.col("ts").alias("created_at"))
 
 
-def order_progress(events: DataFrame, *columns: str) -> DataFrame:
-    """Per order id, ``placed_orders`` and the earliest ``paid_at`` in one pass; works on streams.
+def order_progress(events: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
+    """Per order id, ``placed_orders``, the earliest ``paid_at`` and ``aggregates``, in one pass.
 
     ``created_at`` and ``columns`` are null while only payments are known.
     """
-    relevant = F.col("event_type").isin(ORDER_CREATED, PAYMENT_COMPLETED)
     order = F.struct(*columns, F.col("ts").alias("created_at"))
     return (
-        events.where(relevant & F.col("order_id").isNotNull())
+        events.where(is_about_an_order())
         .groupBy("order_id")
         .agg(
             F.min_by(order, F.when(is_event(ORDER_CREATED), F.struct(*_ARRIVAL))).alias("order"),
             F.min(F.when(is_event(PAYMENT_COMPLETED), F.col("ts"))).alias("paid_at"),
-            F.max("ts").alias("last_event_at"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
-        .select("order_id", "order.*", "paid_at", "last_event_at")
+        .select("order_id", "order.*", "paid_at", *aggregates)
     )
 
 
@@ -63,7 +67,7 @@ def unpaid_orders(progress: DataFrame, period: timedelta = PAYMENT_PERIOD) -> Da
     """The orders in ``order_progress`` that have no payment by their ``deadline``."""
     orders = progress.dropna(subset="created_at")
     orders = orders.withColumn("deadline", shifted("created_at", period))
-    return orders.where("paid_at IS NULL OR paid_at > deadline").drop("paid_at", "last_event_at")
+    return orders.where("paid_at IS NULL OR paid_at > deadline").drop("paid_at")
 
 
 def order_payment_status(events: DataFrame, period: timedelta = PAYMENT_PERIOD) -> DataFrame:

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.operators.keyed import BatchKeys, stack
+from seatpost.operators.keyed import stack
 from seatpost.operators.market.orders import STOCK_ADDED, is_event, is_real_line, order_progress
 from seatpost.operators.ordered import accumulate, running_sum
 
 
 def stock_documents(events: DataFrame) -> DataFrame:
-    """Each delivery and paid order once, as ``sold``, ``document_id``, ``ts`` and ``products``.
-
-    Works on streams too, where an order comes again with each further event about it.
-    """
+    """Each delivery and paid order once: ``sold``, ``document_id``, ``ts`` and ``products``."""
     deliveries = events.where(is_event(STOCK_ADDED)).dropDuplicates(["event_id"])
     paid = order_progress(events, "products").dropna(subset=["created_at", "paid_at"])
     columns = ["sold", "document_id", "ts", "products"]
@@ -31,17 +28,6 @@ def stock_movements(documents: DataFrame) -> DataFrame:
     return real.select("line.product_id", "ts", change.alias("change"))
 
 
-def changed_levels(documents: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """The ``remaining`` of each product on ``documents``, starting from that in ``before``."""
-    movements = stock_movements(documents)
-    levels = movements.groupBy("product_id").agg(F.sum("change").alias("remaining"))
-    if before is None:
-        return levels
-    before = BatchKeys(movements, "product_id").narrow(before)
-    joined = levels.join(before.withColumnRenamed("remaining", "before"), "product_id", "left")
-    return joined.withColumn("remaining", F.expr("remaining + coalesce(before, 0)")).drop("before")
-
-
 def stock_levels(events: DataFrame) -> DataFrame:
     """Each product's additions, sales and remainder, and when its balance first fell below 0."""
     instants = (

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatpost.functions.times import MINUTE, SECOND
-from seatpost.operators.delivery import attempts, campaigns, intake, journal, state, traffic
+from seatpost.operators.delivery import (
+    attempts,
+    campaigns,
+    intake,
+    journal,
+    outages,
+    state,
+    traffic,
+)
 from seatpost.operators.delivery.preferences import current_settings, newer_settings
 from seatpost.plans import DEFAULT_AS_OF
 from seatpost.plans.delivery.inputs import read_planned, read_settings
@@ -55,6 +63,18 @@ def channel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.channel_plan(read_planned(spark, data_dir))
 
 
+def route_around_outages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Issue each first task on a planned channel whose main provider is not under an alert."""
+    notifications, results = read_tables(spark, data_dir, "notifications", "delivery_results")
+    settings, down = read_settings(spark, data_dir), outages.channel_outages(results)
+    routed = checkpointed(outages.route_around_outages(notifications, settings, down))
+    tasks = state.first_tasks(routed, "channel", "routing", "down_provider")
+    Store(spark, out_dir).commit(outputs.TASKS.add_new(tasks))
+    return routed
+
+
 def dedup_attempts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one report per attempt, and show how often each attempt was reported."""
     kept = checkpointed(attempts.dedup_attempts(read_table(spark, data_dir, "delivery_results")))

@@ -7,14 +7,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatpost.functions.times import MINUTE, SECOND
+from seatpost.operators.delivery import topics
 from seatpost.operators.delivery.journal import journal_summary
 from seatpost.operators.delivery.policy import ATTEMPT
 from seatpost.plans.delivery.inputs import read_planned
 from seatpost.sources import outputs
-from seatpost.sources.tables import read_table
+from seatpost.sources.store import Mark, Store, Table
+from seatpost.sources.tables import read_table, read_tables
 from seatpost.sources.workspace import checkpointed
-from seatpost.streaming import delivery, monitoring
+from seatpost.streaming import delivery, dispatch, monitoring
 from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner
+from seatpost.streaming.topics import CONSUMED, topic_consumer
+
+TOPIC_RECORDS = Table("topic_records", ("topic_offset",), partition_by=("topic", "topic_partition"))
+QUARANTINED_COMMANDS = Table("quarantined_commands", key=(*ATTEMPT, "ts"))
 
 
 def ingest_notifications(
@@ -47,7 +54,8 @@ def orchestrate_delivery(
     preferences = partial(read_table, spark, data_dir, "preference_changes")
     requests = runner.stream("notifications", order="received_at")
     results = runner.stream("delivery_results", order="ts")
-    runner.run(delivery.orchestrator(runner.store, requests, results, preferences))
+    job = delivery.orchestrator(runner.store, requests, results, preferences, live=runner.is_live)
+    runner.run(job)
     return journal_summary(runner.store.read(delivery.JOURNAL.name))
 
 
@@ -116,7 +124,7 @@ def throughput_windows_stream(
     inbox_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Count the intake's traffic per kind in one-minute windows."""
+    """Count the intake's traffic per kind in one-minute windows, however late it comes."""
     runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
     requests = runner.stream("notifications", order="received_at")
     runner.run(monitoring.throughput_monitor(runner.store, requests))
@@ -129,9 +137,59 @@ def provider_alerts_stream(
     out_dir: str | None = None,
     inbox_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    lateness_minutes: int = monitoring.LATENESS // MINUTE,
 ) -> DataFrame:
-    """Raise an alert when at least half of a provider's attempts within an hour fail."""
+    """Raise an alert when at least half of a provider's attempts within an hour fail.
+
+    An hour is judged ``lateness_minutes`` after its end. Later reports go to ``late_reports``.
+    """
     runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
-    results = runner.inbox("delivery_results", order="ts")
-    runner.run(monitoring.provider_monitor(runner.store, results))
+    results = runner.stream("delivery_results", order="ts")
+    runner.run(monitoring.provider_monitor(runner.store, results, lateness_minutes * MINUTE))
     return runner.store.read(monitoring.ALERTS.name)
+
+
+def throttled_dispatch_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    service_quota: int = 100,
+    marketing_quota: int = 20,
+    sms_per_second: float = 1.0,
+) -> DataFrame:
+    """Send first tasks under the senders' quotas a minute and the SMS rate, urgent ones first."""
+    runner = StreamRunner(spark, data_dir, out_dir, inbox_dir, batches)
+    preferences = partial(read_table, spark, data_dir, "preference_changes")
+    requests = runner.stream("notifications", order="received_at")
+    limits = {"service": service_quota, "marketing": marketing_quota}, SECOND / sms_per_second
+    runner.run(dispatch.dispatcher(runner.store, requests, preferences, *limits))
+    return runner.store.read(dispatch.DISPATCHED.name)
+
+
+def relay_delivery_topics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    partitions: int = 4,
+) -> DataFrame:
+    """Publish tasks and reports as keyed JSON records, and consume these into typed logs again.
+
+    The files in ``<out_dir>/topics`` stand in for the broker. Each topic keeps the number of
+    ``partitions`` that it began with. With ``inbox_dir``, the job only consumes.
+    """
+    store = Store(spark, out_dir, source=data_dir)
+    broker = Store(spark, f"{store.root}/topics")
+    if not inbox_dir:
+        commands, results = read_tables(spark, data_dir, "delivery_commands", "delivery_results")
+        partitions = broker.marks.get("partitions", partitions)
+        published = broker.read(TOPIC_RECORDS.name) if broker.version else None
+        records = topics.new_records(commands, results, partitions, published)
+        broker.commit(TOPIC_RECORDS.append(records), Mark("partitions", partitions))
+        store.commit(QUARANTINED_COMMANDS.add_new(commands.where(~topics.has_topic()).distinct()))
+    runner = StreamRunner(spark, broker.root, store.root, inbox_dir, batches)
+    runner.run(topic_consumer(runner.store, runner.stream("topic_records", order="topic_offset")))
+    return topics.in_key_order(runner.store.read(CONSUMED.name))

@@ -1,55 +1,59 @@
 """The live side of notification delivery."""
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.functions.times import shifted
 from seatpost.operators.delivery import attempts, campaigns, intake, journal, state
 from seatpost.operators.delivery.policy import ATTEMPT, DEFAULT_POLICY, RetryPolicy, topic
 from seatpost.operators.delivery.preferences import settings_of
-from seatpost.operators.keyed import BatchKeys
+from seatpost.operators.keyed import BatchKeys, stack
 from seatpost.sources import outputs
 from seatpost.sources.store import Store, Table
 from seatpost.sources.workspace import checkpointed
-from seatpost.streaming.agenda import Agenda
-from seatpost.streaming.job import Changes, StreamJob
+from seatpost.streaming.cases import HISTORY, Cases, deadline_monitor
+from seatpost.streaming.clock import Clock
+from seatpost.streaming.job import Changes, StreamJob, first_sightings
 
 DECISIONS = Table("decisions", key=("notification_id",))
 ANNOUNCEMENTS = Table("announcements", key=("notification_id",))
 TIMEOUTS = Table("timeouts", key=ATTEMPT)
 JOURNAL = Table("journal", key=("notification_id", "entry"))
 
+_REPORT = [*ATTEMPT, "seq", "ts", "result", "retryable"]
+
 # Gives the preference log as it is now. It is called for every batch, so opt-outs apply at once.
 ReadPreferences = Callable[[], DataFrame]
 
 
-def first_sightings(
-    rows: DataFrame, keys: Sequence[str], time: str, horizon: str | None = None
-) -> DataFrame:
-    """One row per key of a stream.
+def once_per_key(
+    store: Store, rows: DataFrame, table: Table, time: str, horizon: str | None = None
+) -> StreamJob:
+    """Append to ``table`` one row of a stream for each of its keys.
 
-    Keys are remembered for ever, so that no repeat passes and no late row is lost. A ``horizon``
-    such as ``"7 days"`` gives up both promises beyond that delay in return for bounded state.
+    The table itself refuses repeats, so none passes and no late row is lost. A ``horizon`` such
+    as ``"7 days"`` gives up both promises beyond that delay, and keeps the recent keys in Spark's
+    state store instead of looking them up.
     """
-    if horizon is None:
-        return rows.dropDuplicates(list(keys))
-    return rows.withWatermark(time, horizon).dropDuplicatesWithinWatermark(list(keys))
+
+    def admit(batch: DataFrame) -> Changes:
+        return [table.append(batch if horizon else first_sightings(store, table, batch))]
+
+    if horizon:
+        rows = rows.withWatermark(time, horizon).dropDuplicatesWithinWatermark(list(table.key))
+    return StreamJob(store, rows, admit)
 
 
 def report_filter(store: Store, results: DataFrame, horizon: str | None = None) -> StreamJob:
     """Append one worker report per attempt to ``attempts``."""
-    passed = first_sightings(results, ATTEMPT, "ts", horizon)
-    return StreamJob(store, passed, lambda batch: [outputs.ATTEMPTS.append(batch)])
+    return once_per_key(store, results, outputs.ATTEMPTS, "ts", horizon)
 
 
 def campaign_gate(store: Store, notifications: DataFrame, horizon: str | None = None) -> StreamJob:
     """Append one marketing message per campaign and user to ``send_queue``."""
     requests = campaigns.campaign_requests(notifications)
-    passed = first_sightings(requests, campaigns.RECIPIENT, "received_at", horizon)
-    return StreamJob(store, passed, lambda batch: [outputs.SEND_QUEUE.append(batch)])
+    return once_per_key(store, requests, outputs.SEND_QUEUE, "received_at", horizon)
 
 
 def notification_intake(
@@ -58,7 +62,8 @@ def notification_intake(
     """Decide each request once; record those admitted as PENDING and queue their first task."""
 
     def admit(batch: DataFrame) -> Changes:
-        screened = checkpointed(intake.screen(batch, settings_of(batch, preferences())))
+        fresh = first_sightings(store, DECISIONS, batch)
+        screened = checkpointed(intake.screen(fresh, settings_of(batch, preferences())))
         decisions = intake.intake_decisions(screened)
         tasks = state.first_tasks(decisions, "first_channel", "priority")
         invalid = screened.where(F.col("outcome") == "INVALID").select(batch.columns)
@@ -69,7 +74,7 @@ def notification_intake(
             outputs.LANED_TASKS.append(outputs.in_lanes(tasks)),
         ]
 
-    return StreamJob(store, notifications.dropDuplicates(["notification_id"]), admit)
+    return StreamJob(store, notifications, admit)
 
 
 def state_tracker(
@@ -78,24 +83,33 @@ def state_tracker(
     """Keep ``delivery_state`` current for the ``planned`` notifications as reports arrive.
 
     Each delivery is added to ``announcements`` once, and each task that a failure calls for to
-    ``tasks``. The state table starts with every planned notification PENDING.
+    ``tasks``. Every start adds the planned notifications that the table lacks, PENDING or as far
+    on as the reports that came ahead of them say.
     """
-    if outputs.DELIVERY_STATE.name not in store:
-        store.commit(outputs.DELIVERY_STATE.replace(state.opening_state(planned)))
-
-    def update(progress: DataFrame) -> Changes:
-        nearby = BatchKeys(progress, "notification_id").narrow(planned)
-        reported_on = nearby.join(progress, "notification_id", "left_semi")
-        standing = checkpointed(state.standings(reported_on, progress, policy))
-        delivered = standing.where(F.col("state") == "DELIVERED")
+    cases, table = Cases(store, ["notification_id"]), outputs.DELIVERY_STATE
+
+    def update(batch: DataFrame) -> Changes:
+        reports = cases.gather(batch)
+        nearby = BatchKeys(batch, "notification_id").narrow(planned)
+        concerned = nearby.join(reports, "notification_id", "left_semi")
+        progress = state.delivery_progress(reports)
+        standing = checkpointed(state.standings(concerned, progress, policy))
+        delivered = state.delivery_state(standing.where(F.col("state") == "DELIVERED"))
         after_failure = standing.where("state != 'PENDING' OR backoff_ms > 0")
+        fates = delivered.withColumn("closed", F.lit(True))
         return [
-            outputs.DELIVERY_STATE.upsert(state.delivery_state(standing)),
-            ANNOUNCEMENTS.add_new(state.delivery_state(delivered)),
+            table.upsert(state.delivery_state(standing)),
+            ANNOUNCEMENTS.append(delivered),
             outputs.TASKS.add_new(state.next_commands(after_failure)),
+            *cases.settle(reports.dropna(subset="seq"), fates),
         ]
 
-    return StreamJob(store, state.delivery_progress(results), update, "update")
+    if HISTORY not in store:
+        store.commit(table.add_new(state.opening_state(planned)))
+    else:
+        missing = store.unseen(table, state.opening_state(planned).select("notification_id"))
+        store.commit(*update(checkpointed(missing)))
+    return StreamJob(store, results.select(_REPORT), update)
 
 
 def timeout_monitor(
@@ -105,14 +119,10 @@ def timeout_monitor(
 
     Only the reports move the clock, so a lagging report log delays timeouts but invents none.
     """
-    agenda = Agenda(store, TIMEOUTS, ATTEMPT, due="deadline")
-
-    def watch(times: DataFrame) -> Changes:
-        unanswered = attempts.attempt_timeouts(times, policy.timeout)
-        return agenda.revise(times, unanswered, F.col("last_answered_at"))
-
-    times = attempts.task_times(commands, results)
-    return StreamJob(store, times, watch, "update", agenda.release_all)
+    events, missed = attempts.task_events(commands, results), attempts.attempt_timeouts
+    return deadline_monitor(
+        store, events, "answered", attempts.task_times, missed, policy.timeout, TIMEOUTS
+    )
 
 
 def orchestrator(
@@ -121,29 +131,54 @@ def orchestrator(
     results: DataFrame,
     preferences: ReadPreferences,
     policy: RetryPolicy = DEFAULT_POLICY,
+    live: bool = True,
 ) -> StreamJob:
     """Run the whole delivery loop: admit, issue tasks, wait, retry, fail over and conclude.
 
-    Spark's state store keeps each notification's evidence. Whenever that changes, the rest of
-    its course is planned anew, and the entries go to ``journal`` as their time comes, those that
-    are tasks also to ``tasks``. In whatever order requests and reports arrive, no task is issued
-    twice, and nothing follows once a notification is declined or delivered.
-    """
+    Each batch plans the rest of every open notification's course anew. The entries go to
+    ``journal`` as their time comes, those that are tasks also to ``tasks``. In whatever order
+    requests and reports arrive, no task is issued twice, and nothing follows once a notification
+    is declined or delivered.
 
-    def publish(entries: DataFrame) -> Changes:
-        tasks = entries.where(F.col("event").isin(*journal.TASK_EVENTS)).select(
+    Only the report log's own progress proves a worker silent. When ``live``, a timeout runs from
+    when its task was published, however late that was. Otherwise the logs are history, replayed
+    in step, and every task counts as published when it was due.
+    """
+    cases, event = Cases(store, ["notification_id"]), F.col("event")
+
+    def steer(batch: DataFrame | None, reported: Clock, requested: Clock) -> Changes:
+        rows = cases.gather(batch)
+        requests = rows.dropna(subset="received_at")
+        reports = rows.dropna(subset="seq").select(_REPORT)
+        released = rows.dropna(subset="entry").select(*ATTEMPT, "entry", "published_at")
+        evidence = journal.delivery_evidence(requests, reports, policy, released)
+
+        now = max({reported.now, requested.now} - {None}, default=None) if live else None
+        due = reported.has_passed("due_at") | event.isin("FIRST_TRY", "DECLINED")
+        if now is not None:
+            after_report = event.isin("RETRY", "FAILOVER") & (F.unix_micros("due_at") <= now)
+            due |= after_report | (event == "DELIVERED")
+        settings = settings_of(requests, preferences())
+        course = checkpointed(journal.delivery_journal(evidence, settings, policy, now))
+
+        entries = course.where(due)
+        tasks = entries.where(event.isin(*journal.TASK_EVENTS)).select(
             *ATTEMPT, topic(F.col("channel")).alias("topic"), "due_at", "priority"
         )
-        return [outputs.LANED_TASKS.append(outputs.in_lanes(tasks))]
+        notes = entries.select(*ATTEMPT, "entry", F.lit(now).cast("bigint").alias("published_at"))
+        fates = course.where(~due | event.isin("DECLINED", "DELIVERED")).withColumn("closed", due)
+        return [
+            JOURNAL.append(entries),
+            outputs.LANED_TASKS.append(outputs.in_lanes(tasks)),
+            *cases.settle(stack(rows, notes), fates),
+        ]
 
-    is_over = F.col("event").isin("DECLINED", "DELIVERED")
-    agenda = Agenda(store, JOURNAL, ["notification_id"], "due_at", publish, final=is_over)
+    def receive(batch: DataFrame) -> Changes:
+        clocks = [Clock.of(store, time).after(batch, time) for time in ("ts", "received_at")]
+        return [*steer(batch, *clocks), *(mark for clock in clocks for mark in clock.marks)]
 
-    def steer(evidence: DataFrame) -> Changes:
-        just_after = shifted("last_event_at", timedelta(microseconds=1))
-        settings = settings_of(evidence.select("request.user_id"), preferences())
-        course = journal.delivery_journal(evidence, settings, policy)
-        return agenda.revise(evidence, course, just_after)
+    def finish() -> Changes:
+        return steer(None, Clock.of(store, "ts").ended(), Clock.of(store, "received_at"))
 
-    evidence = journal.delivery_evidence(notifications, results, policy)
-    return StreamJob(store, evidence, steer, "update", agenda.release_all)
+    events = stack(notifications.select(*intake.REQUEST, "received_at"), results.select(_REPORT))
+    return StreamJob(store, journal.without_releases(events), receive, finish)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatpost.operators.keyed import stack
+from seatpost.operators.keyed import first_per_key, stack
 from seatpost.session import overridden, stream_settings
 from seatpost.sources.files import Files
-from seatpost.sources.store import Mark, Store, Write
+from seatpost.sources.store import Mark, Store, Table, Write
 from seatpost.sources.workspace import checkpointed
 
 Changes = Iterable[Write | Mark]
@@ -29,7 +29,7 @@ _starting = threading.Lock()
 class StreamJob:
     """``on_batch`` turns each micro-batch of ``rows`` into changes to ``store``.
 
-    Spark's checkpoint lies in the store's folder and keeps offsets and operator state. Each
+    Spark's checkpoint lies in the store's folder and keeps the source's offsets. Each
     commit records its batch id, so a batch that Spark runs again after a stop is not applied
     again. ``on_close`` gives the changes that are due once the input has ended for good.
     """
@@ -37,7 +37,6 @@ class StreamJob:
     store: Store
     rows: DataFrame
     on_batch: Callable[[DataFrame], Changes]
-    output_mode: str = "append"
     on_close: Callable[[], Changes] | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
@@ -45,7 +44,7 @@ class StreamJob:
         spark, checkpoint = self.store.spark, f"{self.store.root}/_stream"
         if _BATCH_MARK in self.store.marks and not Files(spark, checkpoint).exists(checkpoint):
             raise FileNotFoundError(f"cannot resume without the stream's checkpoint {checkpoint}")
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
+        writer = self.rows.writeStream.foreachBatch(self._commit)
         if trigger:
             writer = writer.trigger(**trigger)
         with _starting, overridden(spark, stream_settings(spark)):
@@ -61,7 +60,7 @@ class StreamJob:
             self.store.commit(*self.on_close())
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch saves the operators' state, so it must happen exactly once.
+        # Computing the batch saves any operator's state, so it must happen exactly once.
         batch = checkpointed(batch)
         committed, rows = self.store.marks.get(_BATCH_MARK), batch.count()
         if committed is not None and (batch_id <= committed or not rows):
@@ -70,6 +69,16 @@ class StreamJob:
         self.store.commit(*self.on_batch(batch), Mark(_BATCH_MARK, batch_id))
 
 
+def first_sightings(store: Store, seen: Table, batch: DataFrame) -> DataFrame:
+    """One row for each key of a batch that the table ``seen`` does not have yet.
+
+    The stored keys refuse a repeat however late it comes, and no late row is lost. Copies within
+    the batch combine before the shuffle.
+    """
+    others = batch.drop(*seen.key).columns
+    return first_per_key(store.unseen(seen, batch), seen.key, others).select(batch.columns)
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """A micro-batch as a frame of ``spark``, so that adaptive execution can split its joins.
 

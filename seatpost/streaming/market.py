@@ -2,46 +2,48 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.operators.keyed import unseen
+from seatpost.operators.keyed import BatchKeys
 from seatpost.operators.market import orders, stock
 from seatpost.sources.outputs import STOCK
 from seatpost.sources.store import Store, Table
 from seatpost.sources.workspace import checkpointed
-from seatpost.streaming.agenda import Agenda
+from seatpost.streaming.cases import Cases, deadline_monitor
 from seatpost.streaming.job import Changes, StreamJob
 
 OVERDUE_ORDERS = Table("overdue_orders", key=("order_id",))
-POSTED_DOCUMENTS = Table("posted_documents", key=("sold", "document_id"))
 
 
 def payment_monitor(
     store: Store, events: DataFrame, period: timedelta = orders.PAYMENT_PERIOD
 ) -> StreamJob:
     """Append to ``overdue_orders`` each order that has no payment within ``period``."""
-    agenda = Agenda(store, OVERDUE_ORDERS, ["order_id"], due="deadline")
 
-    def watch(progress: DataFrame) -> Changes:
-        unpaid = orders.unpaid_orders(progress, period)
-        return agenda.revise(progress, unpaid, F.col("last_event_at"))
+    def placed(rows: DataFrame, **aggregates: Column) -> DataFrame:
+        progress = orders.order_progress(rows, "buyer_id", "amount", **aggregates)
+        return progress.dropna(subset="created_at")
 
-    progress = orders.order_progress(events, "buyer_id", "amount")
-    return StreamJob(store, progress, watch, "update", agenda.release_all)
+    rows = events.where(orders.is_about_an_order()).drop("products")
+    return deadline_monitor(store, rows, "ts", placed, orders.unpaid_orders, period, OVERDUE_ORDERS)
 
 
 def stock_keeper(store: Store, events: DataFrame) -> StreamJob:
     """Keep each product's ``remaining`` in ``stock``, posting each delivery and paid order once."""
+    cases, sold = Cases(store, ["document_id", "sold"]), orders.is_about_an_order()
 
-    def post(documents: DataFrame) -> Changes:
-        before = None
+    def post(batch: DataFrame) -> Changes:
+        rows = cases.gather(batch)
+        documents = checkpointed(stock.stock_documents(rows))
+        movements = stock.stock_movements(documents).drop("ts")
         if STOCK.name in store:
-            before, posted = store.read(STOCK.name), store.read(POSTED_DOCUMENTS.name)
-            documents = checkpointed(unseen(documents, posted, POSTED_DOCUMENTS.key))
-        return [
-            STOCK.upsert(stock.changed_levels(documents, before)),
-            POSTED_DOCUMENTS.append(documents.select(*POSTED_DOCUMENTS.key)),
-        ]
-
-    return StreamJob(store, stock.stock_documents(events), post, "update")
+            before = store.read(STOCK.name, BatchKeys(movements, "product_id").narrow)
+            movements = movements.union(before.select("product_id", "remaining"))
+        levels = movements.groupBy("product_id").agg(F.sum("change").alias("remaining"))
+        posted = documents.withColumn("closed", F.lit(True))
+        return [STOCK.upsert(levels), *cases.settle(rows, posted)]
+
+    document_id = F.when(sold, F.col("order_id")).otherwise(F.col("event_id"))
+    relevant = events.where(sold | orders.is_event(orders.STOCK_ADDED)).drop("buyer_id", "amount")
+    return StreamJob(store, relevant.withColumns({"document_id": document_id, "sold": sold}), post)

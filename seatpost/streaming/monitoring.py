@@ -2,81 +2,100 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.functions.times import HOUR, MINUTE, micros
-from seatpost.operators.delivery.policy import ATTEMPT, succeeded
-from seatpost.operators.keyed import without_keys
-from seatpost.sources.inbox import Inbox
-from seatpost.sources.store import Store, Table
-from seatpost.streaming.job import Changes, StreamJob
+from seatpost.functions.times import HOUR, MINUTE, period_start, shifted
+from seatpost.operators.delivery.outages import ALERT_SLIDE, ALERT_WINDOW, failing_windows
+from seatpost.operators.keyed import lookup, stack, without_keys
+from seatpost.sources.store import Store, Table, Write
+from seatpost.sources.workspace import checkpointed
+from seatpost.streaming.clock import Clock
+from seatpost.streaming.job import Changes, StreamJob, first_sightings
 
 THROUGHPUT = Table("throughput", key=("window_start", "kind"))
-ALERTS = Table("alerts", key=("window_start", "provider"))
+COUNTED_REQUESTS = Table("counted_requests", key=("notification_id",))
 
-# How far a row may trail the newest one and still be counted.
-LATENESS = timedelta(hours=1)
+ALERTS = Table("alerts", key=("window_start", "provider"))
+SEEN_REPORTS = Table("seen_reports", key=("seq",))
+RECENT_REPORTS = Table("recent_reports")
+LATE_REPORTS = Table("late_reports", key=("seq",))
 
-ALERT_WINDOW = HOUR
-ALERT_SLIDE = timedelta(minutes=15)
-ALERT_MIN_ATTEMPTS = 5
-ALERT_FAILURE_SHARE = 0.5
+# How long an alert window stays open after its end, for reports that trail the others.
+LATENESS = HOUR
 
 
 def throughput_monitor(
-    store: Store,
-    notifications: DataFrame,
-    width: timedelta = MINUTE,
-    lateness: timedelta = LATENESS,
+    store: Store, notifications: DataFrame, width: timedelta = MINUTE
 ) -> StreamJob:
-    """Keep in ``throughput`` the distinct requests per kind and window, the open one included."""
-    counts = (
-        notifications.select("notification_id", "received_at", "kind", "accepted")
-        .withWatermark("received_at", _interval(lateness))
-        .dropDuplicates(["notification_id", "received_at"])
-        .groupBy(F.window("received_at", _interval(width)), "kind")
-        .agg(F.count("*").alias("requests"), F.count_if(~F.col("accepted")).alias("refused"))
-        .select(F.col("window.start").alias("window_start"), "kind", "requests", "refused")
-        .withColumn("per_second", F.col("requests") / width.total_seconds())
-    )
-    return StreamJob(store, counts, lambda batch: [THROUGHPUT.upsert(batch)], "update")
-
-
-def failing_windows(results: DataFrame) -> DataFrame:
-    """The sliding windows in which too many of a provider's attempts had no success."""
-    window = F.window("ts", _interval(ALERT_WINDOW), _interval(ALERT_SLIDE))
-    return (
-        results.groupBy(window, "provider", *ATTEMPT)
-        .agg(F.bool_or(succeeded()).alias("succeeded"))
-        .groupBy("window", "provider")
-        .agg(F.count("*").alias("attempts"), F.count_if(~F.col("succeeded")).alias("failures"))
-        .where(F.col("attempts") >= ALERT_MIN_ATTEMPTS)
-        .where(F.col("failures") >= F.col("attempts") * ALERT_FAILURE_SHARE)
-        .select(F.col("window.start").alias("window_start"), "provider", "attempts", "failures")
-    )
-
-
-def provider_monitor(store: Store, results: Inbox, lateness: timedelta = LATENESS) -> StreamJob:
-    """Add each of the ``failing_windows`` to ``alerts`` once the watermark has closed it.
-
-    No watermark ever passes the last windows of a log, so closing reads those from the inbox.
+    """Keep in ``throughput`` the distinct requests per kind and window.
+
+    No window ever closes: a request is added to its own however late it comes, and only once.
     """
-    attributed = F.col("provider").isNotNull()
 
-    def last_windows() -> Changes:
-        arrived = results.read().where(attributed)
-        newest = arrived.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
-        since = F.timestamp_micros(F.lit(newest - micros(lateness + ALERT_WINDOW + ALERT_SLIDE)))
-        is_recent = F.col("window_start") >= since
-        alerts = failing_windows(arrived.where(F.col("ts") >= since)).where(is_recent)
-        raised = store.read(ALERTS.name).where(is_recent)
-        return [ALERTS.append(without_keys(alerts, raised, ALERTS.key))]
+    def counted_so_far(windows: DataFrame) -> DataFrame:
+        start = F.unix_micros("window_start")
+        span = windows.agg(F.min(start), F.max(start)).first()
+        ends = [F.timestamp_micros(F.lit(end).cast("bigint")) for end in span]
+        in_span = F.col("window_start").between(*ends)
+        stored = store.read(THROUGHPUT.name, lambda rows: rows.where(in_span))
+        return lookup(stored, windows.distinct(), THROUGHPUT.key, "left_semi", match_nulls=True)
+
+    def count(batch: DataFrame) -> Changes:
+        fresh = checkpointed(first_sightings(store, COUNTED_REQUESTS, batch))
+        counts = fresh.select(
+            period_start("received_at", width).alias("window_start"),
+            "kind",
+            F.lit(1).alias("requests"),
+            (~F.col("accepted")).cast("int").alias("refused"),
+        )
+        if THROUGHPUT.name in store:
+            counts = stack(counts, counted_so_far(counts.select(*THROUGHPUT.key)))
+        totals = [F.sum(name).alias(name) for name in ("requests", "refused")]
+        counts = counts.groupBy(*THROUGHPUT.key).agg(*totals)
+        rate = F.col("requests") / width.total_seconds()
+        return [
+            THROUGHPUT.upsert(counts.withColumn("per_second", rate)),
+            COUNTED_REQUESTS.append(fresh.select(*COUNTED_REQUESTS.key)),
+        ]
+
+    requests = notifications.select("notification_id", "received_at", "kind", "accepted")
+    return StreamJob(store, requests, count)
+
+
+def provider_monitor(store: Store, results: DataFrame, lateness: timedelta = LATENESS) -> StreamJob:
+    """Add each of the ``failing_windows`` to ``alerts`` once, ``lateness`` after its end.
+
+    An alert is never revised. A report that comes after one of its windows was judged still
+    counts in the others, and is kept in ``late_reports``.
+    """
 
-    live = results.stream().where(attributed).withWatermark("ts", _interval(lateness))
-    alerts = failing_windows(live)
-    return StreamJob(store, alerts, lambda batch: [ALERTS.append(batch)], on_close=last_windows)
+    def judged(clock: Clock, window_start: Column | str) -> Column:
+        return clock.has_passed(shifted(window_start, ALERT_WINDOW + lateness))
+
+    def new_alerts(reports: DataFrame, clock: Clock) -> Write:
+        still_open = ~judged(Clock.of(store, "ts"), "window_start")
+        alerts = failing_windows(reports).where(still_open & judged(clock, "window_start"))
+        if ALERTS.name in store:
+            alerts = without_keys(alerts, store.read(ALERTS.name).where(still_open), ALERTS.key)
+        return ALERTS.append(alerts)
+
+    def watch(batch: DataFrame) -> Changes:
+        reports = fresh = checkpointed(first_sightings(store, SEEN_REPORTS, batch))
+        if RECENT_REPORTS.name in store:
+            reports = stack(fresh, store.read(RECENT_REPORTS.name))
+        before, last_window = Clock.of(store, "ts"), period_start("ts", ALERT_SLIDE)
+        first_window = shifted(last_window, ALERT_SLIDE - ALERT_WINDOW)
+        clock = before.after(fresh, "ts")
+        return [
+            new_alerts(reports, clock),
+            RECENT_REPORTS.replace(reports.where(~judged(clock, last_window))),
+            LATE_REPORTS.append(fresh.where(judged(before, first_window))),
+            SEEN_REPORTS.append(fresh.select(*SEEN_REPORTS.key)),
+            *clock.marks,
+        ]
 
+    def last_windows() -> Changes:
+        return [new_alerts(store.read(RECENT_REPORTS.name), Clock("ts").ended())]
 
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
+    return StreamJob(store, results.dropna(subset="provider"), watch, last_windows)

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from seatpost.operators.keyed import parallelism, stack
 from seatpost.sources.inbox import Inbox
 from seatpost.sources.schemas import COLUMNS
-from seatpost.sources.store import Mark, Store
+from seatpost.sources.store import Mark, Store, Table
 from seatpost.sources.tables import read_tables
-from seatpost.sources.workspace import side_by_side
+from seatpost.sources.workspace import checkpointed, side_by_side
 from seatpost.streaming.job import Changes, StreamJob
 
 DEFAULT_BATCHES = 3
 LAST_SEQ = "last_seq"
+APPLIED = Table("applied_seqs", key=("seq",))
+
+# Setting for the most that a live micro-batch reads of each log, in bytes.
+MAX_BATCH_BYTES_SETTING = "spark.seatpost.stream.maxBatchBytes"
+_BATCH_BYTES_PER_CORE = 64 << 20
 
 # A long log is replayed in more batches, so that a micro-batch stays in scale with the cluster.
 _BATCH_ROWS_PER_TASK = 2_000_000
@@ -43,20 +48,25 @@ class StreamRunner:
         self._data_dir, self._inbox_dir, self._batches = data_dir, inbox_dir, batches
         self._logs: dict[str, tuple[Inbox, Column]] = {}
 
-    def inbox(self, name: str, order: str) -> Inbox:
-        """The inbox of log ``name``, which a replay fills in the order of a number or a time."""
-        inbox = Inbox(self.store.spark, self._inbox_dir or f"{self.store.root}/inbox", name)
-        is_time = COLUMNS[name][order] == "timestamp"
-        self._logs[name] = inbox, F.unix_micros(order) if is_time else F.col(order)
-        return inbox
+    @property
+    def is_live(self) -> bool:
+        """Whether the logs come as they happen, rather than replayed in order and in step."""
+        return bool(self._inbox_dir)
 
     def stream(self, name: str, order: str) -> DataFrame:
-        """What arrives in ``inbox``, as a stream with the log's declared schema."""
-        return self.inbox(name, order).stream()
+        """Log ``name`` as a stream, which a replay feeds in the order of a number or a time."""
+        spark, is_time = self.store.spark, COLUMNS[name][order] == "timestamp"
+        inbox = Inbox(spark, self._inbox_dir or f"{self.store.root}/inbox", name)
+        self._logs[name] = inbox, F.unix_micros(order) if is_time else F.col(order)
+        if not self.is_live:
+            return inbox.stream()
+        in_scale = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(in_scale))
+        return inbox.stream(maxBytesPerTrigger=limit)
 
     def run(self, job: StreamJob) -> None:
         """Run a job on the logs that were opened through this runner."""
-        if self._inbox_dir:
+        if self.is_live:
             job.start().awaitTermination()
         else:
             self._replay(job)
@@ -64,7 +74,8 @@ class StreamRunner:
     def _replay(self, job: StreamJob) -> None:
         """The job stops after each batch and resumes from its checkpoint for the next.
 
-        It ignores rows that it has seen, so an interrupted replay can simply be run again.
+        It ignores rows that it has seen, so an interrupted replay can simply be run again. The
+        staged copy of each batch is removed as soon as the job has committed it.
         """
         spark = self.store.spark
         inboxes, positions = zip(*self._logs.values())
@@ -75,11 +86,17 @@ class StreamRunner:
 
         run = uuid4().hex
         numbers = [_cuts_passed(position, cuts) for position in positions]
-        side_by_side(spark, partial(Inbox.hold, run=run), inboxes, logs, numbers)
-        for number in range(len(cuts) + 1):
+        try:
+            side_by_side(spark, partial(Inbox.hold, run=run), inboxes, logs, numbers)
+            for number in range(len(cuts) + 1):
+                for inbox in inboxes:
+                    inbox.release(number, run)
+                job.drain()
+                for inbox in inboxes:
+                    inbox.discard_batch(number, run)
+        finally:
             for inbox in inboxes:
-                inbox.release(number, run)
-            job.drain()
+                inbox.discard_held(run)
         job.close()
 
 
@@ -89,16 +106,26 @@ def catch_up(
     on_batch: Callable[[DataFrame], Changes],
     batches: int = DEFAULT_BATCHES,
 ) -> None:
-    """Apply the rows of a log beyond the store's last applied ``seq``, one version per range."""
+    """Apply the rows of a log that the store has not had, one version per range of ``seq``.
+
+    Rows that have turned up below the last applied ``seq`` since then go first, as one batch.
+    """
+
+    def apply(rows: DataFrame, last_seq: int | None) -> None:
+        store.commit(*on_batch(rows), APPLIED.append(rows.select("seq")), Mark(LAST_SEQ, last_seq))
 
     def pending() -> DataFrame:
         applied = store.marks.get(LAST_SEQ)
         return log if applied is None else log.where(F.col("seq") > applied)
 
+    if (reached := store.marks.get(LAST_SEQ)) is not None:
+        late = checkpointed(store.unseen(APPLIED, log.select("seq").where(F.col("seq") <= reached)))
+        if not late.isEmpty():
+            apply(checkpointed(log.join(late, "seq", "left_semi")), reached)
     for end in _batch_ends(pending(), "seq", batches):
-        store.commit(*on_batch(pending().where(F.col("seq") <= end)), Mark(LAST_SEQ, end))
+        apply(pending().where(F.col("seq") <= end), end)
     if LAST_SEQ not in store.marks:
-        store.commit(*on_batch(log.limit(0)), Mark(LAST_SEQ, None))
+        apply(log.limit(0), None)
 
 
 def _batch_ends(rows: DataFrame, position: str, batches: int) -> list[int]:

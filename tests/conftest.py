@@ -8,6 +8,7 @@ import pytest
 from seatpost.operators.slices import MIN_ROWS_SETTING
 from seatpost.session import build_session, overridden
 from tests.odd_tables import OddTables
+from tests.rig import Rig
 from tests.support import write_tables
 
 AS_IF_LARGE = {MIN_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +73,8 @@ module_data_dir = pytest.fixture(
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def rig(spark, out_dir) -> Rig:
+    return Rig(spark, out_dir)

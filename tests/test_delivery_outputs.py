@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from seatpost.operators.delivery.traffic import in_pilot
 from seatpost.plans.delivery import compliance, decisions, reports
 from seatpost.plans.market import orders
+from seatpost.session import overridden
 from seatpost.sources.schemas import COLUMNS
 from seatpost.sources.store import Store
+from tests.builders import notification, preference, report
 from tests.odd_tables import NOW
 from tests.support import (
     assert_same_rows,
@@ -62,6 +64,34 @@ def test_merging_preferences_resumes_and_ignores_the_cuts(spark, odd_dir, out_di
     assert_same_rows(resumed, decisions.merge_preferences(spark, odd_dir, batches=1))
 
 
+def test_an_opt_out_that_is_logged_late_is_merged(spark, tmp_path, out_dir):
+    log = [preference(1, seq=10), preference(2, seq=5, marketing_on=False)]
+    for day, known in enumerate([log[:1], log]):
+        folder = write_tables(tmp_path / str(day), preference_changes=known)
+        merged = decisions.merge_preferences(spark, folder, out_dir)
+    assert tuples_of(merged, "user_id", "marketing_on") == [(1, True), (2, False)]
+
+
+def test_first_tasks_avoid_a_failing_provider_and_are_published_once(spark, tmp_path, out_dir):
+    kinds = ["service", "transactional", "service"]
+    folder = write_tables(
+        tmp_path / "in",
+        notifications=[notification(key, 900, kind=kind) for key, kind in enumerate(kinds)]
+        + [notification(3, 899)],
+        preference_changes=[preference(key, email_on=False) for key in (1, 2)],
+        delivery_results=[report(key, key, "permanent") for key in range(10, 15)],
+    )
+    for _ in range(2):
+        decisions.route_around_outages(spark, folder, out_dir)
+    tasks = Store(spark, out_dir).read("tasks")
+    assert tuples_of(tasks, "notification_id", "topic", "routing") == [
+        (0, "delivery.email", "REROUTED"),
+        (1, "delivery.sms", "REROUTED"),
+        (2, "delivery.push", "NO_ALTERNATIVE"),
+        (3, "delivery.push", "PLANNED"),
+    ]
+
+
 def test_purging_keeps_exactly_the_retained_rows(spark, odd_dir, out_dir):
     compliance.purge_personal_data(spark, odd_dir, out_dir)
 
@@ -94,6 +124,16 @@ def test_the_export_holds_whole_rows_of_the_listed_users_only(spark, odd_dir, ou
         assert record[kind].keys() >= COLUMNS[sources[kind]].keys()
 
 
+def test_a_sliced_user_stays_together_across_files(spark, odd_dir, out_dir, tiny_slices):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compliance.export_subject_data(spark, odd_dir, out_dir)
+
+    files = sorted(Path(out_dir).glob("subject_records/*/*.json"))
+    records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    places = [(record["user_id"], record["record_num"]) for record in records]
+    assert len(files) > 3 and places == sorted(places)
+
+
 def test_the_pilot_takes_all_traffic_of_its_users(spark, data_dir, out_dir):
     result = decisions.pilot_traffic_split(spark, data_dir, out_dir, share=0.3)
 

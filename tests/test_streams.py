@@ -14,9 +14,11 @@ from seatpost.operators.delivery.preferences import current_settings
 from seatpost.plans.catalog import result_sql
 from seatpost.plans.delivery import streams
 from seatpost.plans.market import orders
+from seatpost.session import overridden
 from seatpost.sources.inbox import Inbox
 from seatpost.sources.store import Mark, Store
 from seatpost.streaming import delivery, market, monitoring
+from seatpost.streaming.runner import MAX_BATCH_BYTES_SETTING
 from tests.builders import market_event, notification, preference, report, task
 from tests.support import (
     assert_same_rows,
@@ -30,33 +32,14 @@ from tests.support import (
 )
 
 
-class Rig:
-    """A store with its inboxes."""
+def traffic(second: float) -> list[dict]:
+    """Reports on other notifications that bring the report log's clock to ``second``."""
+    return [report(98, second, "success"), report(99, second + 0.5, "success")]
 
-    def __init__(self, spark, root: str):
-        self.spark, self.store = spark, Store(spark, root)
 
-    def inbox(self, name: str) -> Inbox:
-        return Inbox(self.spark, f"{self.store.root}/inbox", name)
-
-    def stream(self, name: str):
-        return self.inbox(name).stream()
-
-    def preferences(self):
-        return self.inbox("preference_changes").read()
-
-    def run(self, job, **arrivals: list[dict]) -> None:
-        for name, rows in arrivals.items():
-            self.inbox(name).deliver(frame(self.spark, name, rows))
-        job.drain()
-
-    def table(self, name: str, *columns: str) -> list[tuple]:
-        return tuples_of(Store(self.spark, self.store.root).read(name), *columns)
-
-
-@pytest.fixture
-def rig(spark, out_dir) -> Rig:
-    return Rig(spark, out_dir)
+def orchestrator(rig):
+    logs = rig.stream("notifications"), rig.stream("delivery_results")
+    return delivery.orchestrator(rig.store, *logs, rig.preferences)
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -168,19 +151,58 @@ def test_a_timeout_fires_once_when_the_reports_have_passed_its_deadline(rig):
     rig.run(job, delivery_commands=commands, delivery_results=[report(9, 30, "success")])
     assert rig.table("timeouts") == []
     rig.run(job, delivery_results=[report(1, 30, "retryable"), report(2, 31, "success")])
+    rig.run(job, delivery_results=[report(8, 32, "success")])
     assert rig.table("timeouts", "notification_id", "deadline") == [(2, at(30))]
     rig.run(job, delivery_commands=[task(1, 600), task(2, 600), task(9, 600)])
     job.close()
     assert rig.table("timeouts", "notification_id", "deadline") == [(2, at(30)), (3, at(530))]
 
 
+def test_neither_a_wrong_date_nor_a_late_task_invents_a_timeout(rig):
+    logs = rig.stream("delivery_commands"), rig.stream("delivery_results")
+    job = delivery.timeout_monitor(rig.store, *logs)
+
+    rig.run(job, delivery_results=[*traffic(100), report(7, 86_400, "success")])
+    rig.run(job, delivery_commands=[task(1, 101), task(2, 0)], delivery_results=traffic(101))
+    assert len(rig.table("open_cases")) == 2
+    rig.run(job, delivery_results=[report(1, 102, "success"), report(2, 1, "success")])
+
+    assert rig.table("timeouts") == rig.table("open_cases") == []
+
+
+def test_a_late_request_gets_one_task_and_then_a_whole_timeout(rig):
+    job = orchestrator(rig)
+    rig.run(job, notifications=[notification(1, 120)])
+    rig.run(job, notifications=[notification(2, 0), notification(3, 0)])
+    rig.run(job, delivery_results=[report(3, 125, "retryable"), *traffic(149)])
+    first_tasks = [(1, "push", 1), (2, "push", 1), (3, "push", 1), (3, "push", 2)]
+    assert rig.table("tasks", *ATTEMPT) == first_tasks
+
+    rig.run(job, delivery_results=[report(1, 150, "success"), *traffic(151)])
+    assert rig.table("tasks", *ATTEMPT) == sorted([*first_tasks, (2, "email", 1)])
+    assert {key for (key,) in rig.table("open_cases", "notification_id")} == {2, 3}
+
+
+def test_a_lagging_report_log_causes_no_sms(rig):
+    job = orchestrator(rig)
+    rig.run(job, notifications=[notification(1, 0)])
+    rig.run(job, notifications=[notification(2, 599), notification(3, 600)])
+    rig.run(job, delivery_results=traffic(500))
+    rig.run(job, delivery_results=[report(1, 601, "success", "email"), *traffic(602)])
+    assert [row for row in rig.table("journal", "notification_id", "entry") if row[0] == 1] == [
+        (1, "DELIVERED"),
+        (1, "email 1"),
+        (1, "push 1"),
+    ]
+
+
 def test_the_orchestrator_issues_tasks_as_their_time_comes(rig):
-    logs = rig.stream("notifications"), rig.stream("delivery_results")
-    job = delivery.orchestrator(rig.store, *logs, rig.preferences)
+    job = orchestrator(rig)
 
     rig.run(job, notifications=[notification(1), notification(2)])
     assert rig.table("tasks", *ATTEMPT) == [(1, "push", 1), (2, "push", 1)]
-    rig.run(job, delivery_results=[report(1, 20, "retryable"), report(3, 40, "success")])
+    answers = [report(1, 20, "retryable"), report(3, 40, "success")]
+    rig.run(job, delivery_results=answers + traffic(40))
     due_by_now = [(1, "push", 1), (1, "push", 2), (2, "email", 1), (2, "push", 1)]
     assert rig.table("tasks", *ATTEMPT) == due_by_now
 
@@ -201,8 +223,7 @@ def test_the_orchestrator_issues_tasks_as_their_time_comes(rig):
 
 
 def test_nothing_revives_a_delivered_or_declined_notification(rig):
-    logs = rig.stream("notifications"), rig.stream("delivery_results")
-    job = delivery.orchestrator(rig.store, *logs, rig.preferences)
+    job = orchestrator(rig)
     requests = [notification(1), notification(2, kind="marketing")]
 
     rig.run(
@@ -223,25 +244,30 @@ def test_nothing_revives_a_delivered_or_declined_notification(rig):
     assert entries == [(1, "DELIVERED"), (1, "push 1"), (2, "DECLINED")]
 
 
-def test_throughput_ignores_a_repeat_in_a_later_batch(rig):
+def test_throughput_counts_a_request_that_is_weeks_late_but_not_a_repeat(rig):
     job = monitoring.throughput_monitor(rig.store, rig.stream("notifications"))
     rig.run(job, notifications=[notification(1, 0, kind=None), notification(2, 59, kind=None)])
+    rig.run(job, notifications=[notification(key, 3e6, accepted=False) for key in (4, 5, 6)])
     rig.run(job, notifications=[notification(1, 0, kind=None), notification(3, 59, kind=None)])
-    assert rig.table("throughput") == [(at(), None, 3, 0, 0.05)]
+    later = at(3e6), "transactional", 3, 3, 0.05
+    assert rig.table("throughput") == [(at(), None, 3, 0, 0.05), later]
 
 
 def test_an_alert_spans_batches_and_is_raised_when_its_window_closes(rig):
-    job = monitoring.provider_monitor(rig.store, rig.inbox("delivery_results"))
+    job = monitoring.provider_monitor(rig.store, rig.stream("delivery_results"))
     rig.run(job, delivery_results=[report(key, key, "permanent") for key in (1, 2, 3)])
     rig.run(job, delivery_results=[report(key, key, "success") for key in (4, 5)])
     assert rig.table("alerts") == []
-    rig.run(job, delivery_results=[report(6, 95 * 60, "success")])
+    rig.run(job, delivery_results=traffic(95 * 60))
     assert rig.table("alerts") == [(at(minutes=start), "one", 5, 3) for start in (-45, -30)]
+    rig.run(job, delivery_results=[report(1, 1, "permanent"), report(6, 6, "permanent")])
     job.close()
-    assert rig.table("alerts") == [(at(minutes=start), "one", 5, 3) for start in (-45, -30, -15, 0)]
+    assert rig.table("alerts")[2:] == [(at(minutes=start), "one", 6, 4) for start in (-15, 0)]
+    assert rig.table("late_reports", "notification_id") == [(6,)]
 
 
-def test_an_order_is_debited_once_whichever_event_comes_first(rig):
+def test_an_order_is_debited_once_whichever_event_comes_first(rig, monkeypatch):
+    monkeypatch.setattr("seatpost.sources.store.FAN_IN", 3)
     job = market.stock_keeper(rig.store, rig.stream("market_events"))
     delivery_of_ten = market_event(1, 0, "StockAdded", p1=10)
     order = market_event(2, 1, "OrderCreated", 7, p1=3)
@@ -254,6 +280,8 @@ def test_an_order_is_debited_once_whichever_event_comes_first(rig):
     again = [market_event(6, 5, "PaymentCompleted", 7), market_event(7, 6, "OrderCreated", 8, p2=5)]
     rig.run(job, market_events=[delivery_of_ten, *again])
     assert rig.table("stock") == [(1, 7), (2, -1)]
+    markers = [(1, None), (7, None), (8, None)]
+    assert rig.table("case_history", "document_id", "products") == markers
 
 
 @pytest.mark.parametrize(
@@ -271,9 +299,10 @@ def test_other_batches_and_a_second_replay_give_the_same_result(spark, odd_dir,
 
 def test_a_job_follows_a_live_inbox_until_it_is_stopped(spark, odd_dir, out_dir, tmp_path):
     inbox = Inbox(spark, str(tmp_path), "market_events")
-    inbox.deliver(frame(spark, "market_events", [market_event(1, 0, "StockAdded", p1=10)]))
+    for key in (0, 1):
+        inbox.deliver(frame(spark, "market_events", [market_event(key, 0, "StockAdded", p1=5)]))
 
-    with ThreadPoolExecutor() as pool:
+    with overridden(spark, {MAX_BATCH_BYTES_SETTING: "1"}), ThreadPoolExecutor() as pool:
         following = pool.submit(orders.stock_levels_stream, spark, odd_dir, out_dir, str(tmp_path))
         while not spark.streams.active and not following.done():
             time.sleep(0.1)
@@ -283,3 +312,4 @@ def test_a_job_follows_a_live_inbox_until_it_is_stopped(spark, odd_dir, out_dir,
             running.stop()
 
     assert tuples_of(following.result()) == [(1, 15)]
+    assert Store(spark, out_dir).version == 3
