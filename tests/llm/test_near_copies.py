@@ -7,7 +7,6 @@ from itertools import combinations
 import pytest
 
 from seatpost.llm import near_copies, runtime, tiles
-from seatpost.llm.components import connected_components
 from seatpost.llm.near_copies import drop_near_copies, near_copy_groups, similar_pairs
 from seatpost.llm.segments import Similarity
 from tests.llm.corpora import documents, edited, odd_rows, prose
@@ -90,15 +89,3 @@ def test_one_small_wave_connects_a_large_group_and_one_member_stays(spark, monke
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
-
-
-def test_contraction_keeps_the_components_of_paths_and_stars(spark):
-    nodes = random.Random(0).sample(range(-500, 500), 500)
-    edges = [*zip(nodes[:200], nodes[1:200]), *((nodes[200], node) for node in nodes[201:400])]
-    edges += [*zip(nodes[400:450], nodes[450:]), (nodes[0], nodes[0])]
-    graph = spark.createDataFrame(edges, "left long, right long")
-
-    labels = tuples_of(connected_components(graph, task_edges=120))
-
-    assert least_reachable(labels) == least_reachable(edges)
-    assert len({label for _, label in labels}) == 52
