@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from seatpost.plans.catalog import JOBS
+from seatpost.plans.catalog import JOBS, Job
 from seatpost.session import build_session
 
 
@@ -27,11 +27,11 @@ _OPTION_FORMS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's optional parameters."""
     parser = argparse.ArgumentParser(prog="seatpost", description="Run a job over stored tables.")
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         options = subcommands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -48,10 +48,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the chosen job, and store its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig()
     logging.getLogger("seatpost").setLevel(logging.INFO)
     result = job(build_session(), **options)

@@ -95,8 +95,8 @@ def _own_events(requests: DataFrame) -> DataFrame:
 def _settle(requests: DataFrame) -> DataFrame:
     """Walk the slices, and repeat those whose assumptions the latest moves contradict.
 
-    Each pass stores only the moves of the walks that it repeats. The driver keeps track of which
-    pass holds the current moves of which walk; there are at most twice ``MAX_CUTS`` walks.
+    Each pass stores only the moves of the walks that it repeats. A short list says which pass
+    holds the current moves of which walk; there are at most twice ``MAX_CUTS`` walks.
     """
     events, walk = _own_events(requests), F.concat_ws("/", *_WALK)
 

@@ -20,7 +20,9 @@ from seatpost.streaming import delivery, dispatch, monitoring
 from seatpost.streaming.runner import DEFAULT_BATCHES, StreamRunner
 from seatpost.streaming.topics import CONSUMED, topic_consumer
 
-TOPIC_RECORDS = Table("topic_records", ("topic_offset",), partition_by=("topic", "topic_partition"))
+TOPIC_RECORDS = Table(
+    "topic_records", partition_by=("topic", "topic_partition"), lookup_by=("topic_offset",)
+)
 QUARANTINED_COMMANDS = Table("quarantined_commands", key=(*ATTEMPT, "ts"))
 
 
