@@ -123,3 +123,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of each document."""
     scored = score_quality(read(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        web_archives,
+        languages,
+        quality_scores,
+        license_notices,
+        exact_copies,
+        repeated_line_chunks,
+        near_copies,
+        benchmark_leaks,
+        token_shards,
+        packed_sequences,
+    )
+}

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seatpost.llm import jobs
 from seatpost.llm.exact_copies import EXACT_COPIES_SQL, mark_exact_copies, may_repeat, repeat_filter
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
@@ -19,6 +20,12 @@ def test_the_result_is_that_of_grouping_all_rows(spark, max_filter_bytes):
     assert_same_rows(marked, expected.to_arrow_table().to_pylist())
 
 
+def test_the_job_matches_its_sql_on_the_sample(spark, samples):
+    table = duckdb.read_parquet(str(samples / "sf0.01" / "documents.parquet"))
+    expected = table.query("documents", EXACT_COPIES_SQL).to_arrow_table().to_pylist()
+    assert_same_rows(jobs.exact_copies(spark, str(samples / "sf0.01")), expected)
+
+
 def test_all_repeated_hashes_and_few_others_pass_the_filter(spark):
     hashed = spark.range(30_000, numPartitions=4).select(
         (F.col("id") % 29_000 < 1000).alias("repeated"),

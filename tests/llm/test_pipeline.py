@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from seatpost import cli
 from seatpost.llm import jobs
 from seatpost.llm.runtime import stored
 from tests.llm.corpora import documents, edited, odd_rows, prose
@@ -61,3 +62,11 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, folder,
 def test_every_stage_takes_an_empty_table(spark, folder):
     nothing = jobs.read(spark, folder, "documents").limit(0)
     assert all(stage(spark, nothing, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, folder, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    options = ["--out-dir", out_dir, "--result", f"{tmp_path}/pieces"]
+    cli.main(["packed_sequences", folder, *options], jobs.JOBS)
+    sequences, pieces = map(spark.read.parquet, options[1::2])
+    assert set(tuples_of(sequences, "sequence_id")) == set(tuples_of(pieces, "sequence_id"))
