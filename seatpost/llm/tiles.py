@@ -106,23 +106,24 @@ def _candidates(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _links_in(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[pa.RecordBatch]:
+    """A reader tries its candidates in growing steps, since one link settles a whole group."""
     shingles, offsets = similarity.numbered_sets(tile["text"].to_pylist())
     set_ids, groups = tile["set_id"].to_numpy(), tile["group"].to_numpy().copy()
-    sizes, in_reader = np.diff(offsets), np.zeros(shingles.max() + 1, bool)
-    for reader, others in _candidates(tile):
-        size, own = sizes[reader], shingles[offsets[reader] : offsets[reader + 1]]
-        fitting = (sizes[others] <= size) & (100 * sizes[others] >= similarity.percent * size)
-        others = others[fitting & (groups[others] != groups[reader])]
-        if not len(others):
-            continue
-        in_reader[own] = True
-        hits = in_reader[shingles[ranges(offsets[others], sizes[others])]]
-        in_reader[own] = False
-        common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        either = size + sizes[others] - common
-        similar = 100 * common >= similarity.percent * either
-        if len(others := others[similar]):
-            left = np.full(len(others), set_ids[reader])
-            yield pa.record_batch([left, set_ids[others], (common / either)[similar]], LINKS)
+    sizes, last_reader = np.diff(offsets), np.full(shingles.max() + 1, -1, np.int32)
+    for reader, waiting in _candidates(tile):
+        size, step = sizes[reader], 16
+        last_reader[shingles[offsets[reader] : offsets[reader + 1]]] = reader
+        fitting = (sizes[waiting] <= size) & (100 * sizes[waiting] >= similarity.percent * size)
+        waiting = waiting[fitting]
+        while len(waiting := waiting[groups[waiting] != groups[reader]]):
+            others, waiting, step = waiting[:step], waiting[step:], 4 * step
+            hits = last_reader[shingles[ranges(offsets[others], sizes[others])]] == reader
+            common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            either = size + sizes[others] - common
+            if not len(similar := np.flatnonzero(100 * common >= similarity.percent * either)):
+                continue
             if spanning:
-                groups[np.isin(groups, groups[others])] = groups[reader]
+                joined, firsts = np.unique(groups[others[similar]], return_index=True)
+                similar, groups[np.isin(groups, joined)] = similar[firsts], groups[reader]
+            ends = np.full(len(similar), set_ids[reader]), set_ids[others[similar]]
+            yield pa.record_batch([*ends, (common / either)[similar]], LINKS)

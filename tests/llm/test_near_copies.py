@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from seatpost.llm import near_copies, runtime, tiles
@@ -87,5 +88,12 @@ def test_one_small_wave_connects_a_large_group_and_one_member_stays(spark, monke
     assert len(workloads) == 2 and workloads[1] == 0
 
 
+def test_a_tile_connects_its_sets_with_one_link_each():
+    sets = [{"set_id": n, "group": n, "text": edited(prose(1, 150), 1, n)} for n in range(300)]
+    meeting = {"reads": [7], "stands_on": [7]}
+    tile = pa.Table.from_pylist([row | meeting | {"text": row["text"].encode()} for row in sets])
+    assert sum(map(len, tiles._links_in(tile, Similarity(), spanning=True))) == 299
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
