@@ -1,16 +1,18 @@
 """The candidate search of the partition-based similarity join; see ``segments``."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatpost.llm.arrays import Texts, binary_column, mix, owners_of, portions, ranges, run_offsets
-from seatpost.llm.runtime import Batches, map_batches, spread, stored
+from seatpost.llm.runtime import Batches, broadcast_if_few, map_batches, spread, stored
 from seatpost.llm.segments import Similarity
 from seatpost.operators.keyed import lookup, parallelism
+from seatpost.session import overridden
 
 # One task counts the subsets of so much text, and sends at most so many at once.
 _TEXT_BYTES_PER_TASK = 10 << 20
@@ -120,7 +122,13 @@ def _postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataF
             ]
             yield pa.record_batch(columns, _POSTINGS)
 
-    return map_batches(spread(sets.select("set_id", "text")), post, _POSTINGS)
+    return map_batches(sets.select("set_id", "text"), post, _POSTINGS)
+
+
+def _hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager:
+    """Spare a join its sorts if no partition of its smaller side is above the advisory size."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return overridden(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": size})
 
 
 def _list_id(of_deletions: Column) -> Column:
@@ -164,10 +172,14 @@ def meeting_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Each row is a set that ``reads`` the list ``list_id``, or else stands on it. Of any two
     similar sets, one that is at least as large reads a list that the other stands on.
     """
+    # A text that shared its subsets only with its exact copies is alone now that they are one set.
+    hopeful = possible_members(sets.select(F.col("set_id").alias("doc_id"), "text"), similarity)
+    sets = lookup(spread(sets), broadcast_if_few(hopeful.toDF("set_id")), ["set_id"], "left_semi")
     equal = _postings(sets, similarity, deletions=False).groupBy("signature")
     equal = equal.agg(F.count_if("at_home").alias("n_equal"))
     everything = _postings(sets, similarity, deletions=True)
-    postings = stored(lookup(everything, equal, ["signature"], "inner"))
+    with _hash_joins_where_they_fit(sets.sparkSession):
+        postings = stored(lookup(everything, equal, ["signature"], "inner"))
 
     readers = stored(_allocate(postings))
     listed = postings.where("at_home").withColumn("list_id", _list_id(F.col("deletion")))
