@@ -22,7 +22,7 @@ _SUBSET = np.dtype(
     [("signature", "u8"), ("doc_id", "i8"), ("segments", "i4"), ("reach", "i4"), ("shared", "?")]
 )
 _MESSAGES = pa.schema({"task": pa.int32(), "subsets": pa.binary()})
-_TALLIES = pa.schema(dict.fromkeys(["doc_id", "segments", "reach", "shared"], pa.int64()))
+_OWNERS = pa.schema({"doc_id": pa.int64(), "segments": pa.int32(), "reach": pa.int32()})
 _POSTINGS = pa.schema(
     {"set_id": pa.int64(), "size": pa.int64(), "spare": pa.int64()}
     | {"at_home": pa.bool_(), "deletion": pa.bool_()}
@@ -85,18 +85,16 @@ def possible_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def send(batches: Batches) -> Batches:
         return (_dealt(subsets, tasks) for subsets in _gathered(map(subsets_of, portions(batches))))
 
-    def tally(batches: Batches) -> Batches:
+    def owners_of_shared(batches: Batches) -> Batches:
         received = b"".join(part for batch in batches for part in batch["subsets"].to_pylist())
         subsets = np.frombuffer(received, _SUBSET)
         shared = subsets["shared"].copy()
         shared[np.concatenate(_repeats(subsets["signature"].copy()))] = True
-        owners = [subsets[name][shared].astype(np.int64) for name in _TALLIES.names[:-1]]
-        edges = run_offsets(*owners)
-        yield pa.record_batch([*(each[edges[:-1]] for each in owners), np.diff(edges)], _TALLIES)
+        yield pa.record_batch([subsets[name][shared] for name in _OWNERS.names], _OWNERS)
 
     messages = map_batches(spread(texts), send, _MESSAGES).repartitionById(tasks, "task")
-    tallies = map_batches(messages, tally, _TALLIES).groupBy("doc_id", "segments", "reach")
-    counted = tallies.agg((F.col("segments") - F.sum("shared")).alias("private"))
+    tallies = map_batches(messages, owners_of_shared, _OWNERS).groupBy(_OWNERS.names)
+    counted = tallies.agg((F.col("segments") - F.count("*")).alias("private"))
     return stored(counted.where("private <= reach").select("doc_id").distinct())
 
 
