@@ -107,12 +107,13 @@ class BatchKeys:
     def __init__(self, batch: DataFrame, column: str):
         self._column = column
         self._keys = batch.select(F.col(column).alias("_batch_key")).dropna()
-        count, *self._extent = batch.agg(F.count(column), F.min(column), F.max(column)).first()
-        self._runs = None
-        if count <= MAX_BROADCAST_KEYS:
-            values = np.unique(self._keys.toArrow()[0].to_numpy())
+        values = self._keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()[0].to_numpy()
+        if len(values) > MAX_BROADCAST_KEYS:
+            self._runs, self._extent = None, batch.agg(F.min(column), F.max(column)).first()
+        else:
+            values = np.unique(values)
             widest_gaps = np.argsort(np.diff(values.astype(float)))[1 - _MAX_RANGES :]
-            self._runs = np.split(values, np.sort(widest_gaps) + 1) if count else []
+            self._runs = np.split(values, np.sort(widest_gaps) + 1) if len(values) else []
 
     def narrow(self, table: DataFrame, key: Column | None = None) -> DataFrame:
         """All rows of ``table`` whose key is in the batch, and possibly some others.

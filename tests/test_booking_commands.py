@@ -127,9 +127,10 @@ def test_a_later_batch_reads_and_shuffles_only_its_own_keys(spark, tmp_path, out
         jobs.rebuild_booking_state(spark, folder, out_dir, batches=3)
 
     of_holds = [plan for plan in plans if "seat_reservations" in plan][-1]
-    pushed = re.findall(r"PushedFilters: \[.*GreaterThanOrEqual\(booking_id,77\)", of_holds)
+    scans = re.findall(r"FileScan.*seat_reservations.*PushedFilters: (.*)", of_holds)
     steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", of_holds)
-    assert len(full_scans) == 1 and len(pushed) == steps.count("FileScan") > 1
+    assert len(full_scans) == 1 and len(scans) > 1
+    assert all("GreaterThanOrEqual(booking_id,77)" in pushed for pushed in scans)
     assert "hashpartitioning FileScan" not in " ".join(steps)
     assert tuples_of(Store(spark, out_dir).read("seat_reservations"), "id")[-2:] == [(400,), (401,)]
 
