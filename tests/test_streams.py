@@ -57,7 +57,7 @@ def test_a_crash_around_the_commit_loses_and_repeats_nothing(rig, monkeypatch, a
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         rig.run(job, delivery_results=[report(1, 2, "success"), report(2, 3, "success")])
 
-    restarted = replace(job, store=Store(rig.spark, rig.store.root))
+    restarted = delivery.report_filter(Store(rig.spark, rig.store.root), job.rows)
     rig.run(restarted, delivery_results=[report(2, 4, "success"), report(3, -1e7, "success")])
     passed = rig.table("attempts", "notification_id", "ts")
     assert passed == [(1, at(1)), (2, at(3)), (3, at(-1e7))]
