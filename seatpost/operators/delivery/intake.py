@@ -1,7 +1,7 @@
 """Admit notifications and plan their channels."""
 
 import json
-from functools import reduce
+from functools import cache, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +52,12 @@ def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
     The plan goes from cheap to dear. A preference may move email ahead of push but never SMS
     ahead of either. A transactional notification with no channel left is ``forced`` onto push.
     """
+    return with_settings(notifications, settings).select(*notifications.columns, *_screening())
+
+
+@cache
+def _screening() -> tuple[Column, ...]:
+    """The columns that ``screen`` adds, built once for all micro-batches."""
     known_kind = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
     outcome = (
         F.when(~F.col("accepted"), "REFUSED")
@@ -68,8 +74,7 @@ def screen(notifications: DataFrame, settings: DataFrame) -> DataFrame:
     ]
     combination = reduce(lambda number, switch: number * 2 + switch.cast("int"), switches, 0)
     plan = F.get(F.from_json(F.lit(json.dumps(_PLANS)), "array<array<string>>"), combination)
-    return with_settings(notifications, settings).select(
-        *notifications.columns,
+    return (
         outcome.alias("outcome"),
         F.when(outcome.isin("PENDING", "NO_CHANNEL"), plan).alias("plan"),
         is_forced().alias("forced"),

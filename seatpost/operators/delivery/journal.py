@@ -4,8 +4,11 @@ A notification has at most one task per channel and allowed attempt, so everythi
 it fits in one row of fixed size, and its whole course is an expression over that row. An entry
 due at some time depends only on what was reported by then. The same code therefore replays a
 finished log and drives the live orchestrator, which releases entries as their time comes.
+The large expressions are built once per policy, since every micro-batch needs them again.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +52,14 @@ def delivery_evidence(
     requests = notifications.select(
         "notification_id", F.struct(*REQUEST[1:]).alias("request"), F.col("received_at").alias("ts")
     )
-    rows, at = stack(requests, results), F.unix_micros("ts")
+    rows = stack(requests, results)
     rows = without_releases(rows) if released is None else stack(rows, released)
+    return rows.groupBy("notification_id").agg(*_evidence_aggregates(policy))
+
+
+@cache
+def _evidence_aggregates(policy: RetryPolicy) -> tuple[Column, ...]:
+    at = F.unix_micros("ts")
 
     def failure_times(channel: str) -> Column:
         times = []
@@ -68,7 +77,7 @@ def delivery_evidence(
         return F.array(*times).alias(channel)
 
     success = F.struct(at.alias("at"), "seq", "channel", "attempt_num")
-    return rows.groupBy("notification_id").agg(
+    return (
         F.min("request").alias("request"),
         F.min(F.when(F.col("request").isNotNull(), at)).alias("received"),
         F.min(F.when(succeeded(), success)).alias("success"),
@@ -96,9 +105,10 @@ def delivery_journal(
     Given the time ``now``, tasks go out no earlier than that. So a timeout runs from when its task
     is really published, and a notification that has been delivered meanwhile needs no more tasks.
     """
-    requested = evidence.dropna(subset="received").select("*", "request.*")
+    clock = F.lit(now).cast("bigint").alias("now")
+    requested = evidence.dropna(subset="received").select("*", "request.*", clock)
     declined = F.array(_entry(F.col("received"), "DECLINED", F.col("outcome")))
-    entries = F.when(F.col("outcome") == "PENDING", _course(policy, now)).otherwise(declined)
+    entries = F.when(F.col("outcome") == "PENDING", _course(policy)).otherwise(declined)
     screened = screen(requested, settings)
     kept = ["notification_id", "kind", "plan", "success", "released"]
     listed = screened.select(*kept, F.inline_outer(entries))
@@ -150,7 +160,8 @@ def _entry(
     return F.struct(*map(F.lit, (at, event, state, channel, attempt_num))).cast(_ENTRY)
 
 
-def _course(policy: RetryPolicy, now: int | None) -> Column:
+@cache
+def _course(policy: RetryPolicy) -> Column:
     """Fold over the plan's possible attempts, skipping those that the reports rule out."""
     attempts_by_channel = {name: F.col(name) for name in CHANNELS}
     attempts = F.flatten(F.transform("plan", lambda name: translate(name, attempts_by_channel)))
@@ -164,7 +175,7 @@ def _course(policy: RetryPolicy, now: int | None) -> Column:
 
     def advance(so_far: Column, attempt: Column) -> Column:
         task, number = so_far["upcoming"], attempt["attempt_num"]
-        published_at = F.coalesce(attempt["published_at"], F.lit(now))
+        published_at = F.coalesce(attempt["published_at"], "now")
         deadline = F.greatest(task["at"], published_at) + micros(policy.timeout)
         known_at = F.greatest(attempt["failed_at"], task["at"])
         answered = attempt["failed_at"] <= deadline

@@ -61,3 +61,8 @@ def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) ->
             for values in zip(*arguments)
         ]
     return [call.result() for call in calls]
+
+
+def all_at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of different, independent actions, which run ``side_by_side``."""
+    return side_by_side(spark, lambda action: action(), actions)

@@ -11,7 +11,7 @@ from seatpost.operators.delivery.preferences import settings_of
 from seatpost.operators.keyed import BatchKeys, stack
 from seatpost.sources import outputs
 from seatpost.sources.store import Store, Table
-from seatpost.sources.workspace import checkpointed
+from seatpost.sources.workspace import all_at_once, checkpointed
 from seatpost.streaming.cases import HISTORY, Cases, deadline_monitor
 from seatpost.streaming.clock import Clock
 from seatpost.streaming.job import Changes, StreamJob, first_sightings
@@ -146,8 +146,7 @@ def orchestrator(
     """
     cases, event = Cases(store, ["notification_id"]), F.col("event")
 
-    def steer(batch: DataFrame | None, reported: Clock, requested: Clock) -> Changes:
-        rows = cases.gather(batch)
+    def steer(rows: DataFrame, saved: DataFrame, reported: Clock, requested: Clock) -> Changes:
         requests = rows.dropna(subset="received_at")
         reports = rows.dropna(subset="seq").select(_REPORT)
         released = rows.dropna(subset="entry").select(*ATTEMPT, "entry", "published_at")
@@ -158,7 +157,7 @@ def orchestrator(
         if now is not None:
             after_report = event.isin("RETRY", "FAILOVER") & (F.unix_micros("due_at") <= now)
             due |= after_report | (event == "DELIVERED")
-        settings = settings_of(requests, preferences())
+        settings = settings_of(requests, saved)
         course = checkpointed(journal.delivery_journal(evidence, settings, policy, now))
 
         entries = course.where(due)
@@ -174,11 +173,18 @@ def orchestrator(
         ]
 
     def receive(batch: DataFrame) -> Changes:
-        clocks = [Clock.of(store, time).after(batch, time) for time in ("ts", "received_at")]
-        return [*steer(batch, *clocks), *(mark for clock in clocks for mark in clock.marks)]
+        rows, saved, reported, requested = all_at_once(
+            store.spark,
+            lambda: cases.gather(batch),
+            preferences,
+            lambda: Clock.of(store, "ts").after(batch, "ts"),
+            lambda: Clock.of(store, "received_at").after(batch, "received_at"),
+        )
+        return [*steer(rows, saved, reported, requested), *reported.marks, *requested.marks]
 
     def finish() -> Changes:
-        return steer(None, Clock.of(store, "ts").ended(), Clock.of(store, "received_at"))
+        clocks = Clock.of(store, "ts").ended(), Clock.of(store, "received_at")
+        return steer(cases.gather(None), preferences(), *clocks)
 
     events = stack(notifications.select(*intake.REQUEST, "received_at"), results.select(_REPORT))
     return StreamJob(store, journal.without_releases(events), receive, finish)
