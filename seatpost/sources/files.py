@@ -21,6 +21,11 @@ class Files:
         """``path`` in full, with the scheme of its file system."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file, named by an escaped URI as ``DataFrame.inputFiles`` gives it."""
+        path = self._path(getattr(self._jvm, "java.net.URI")(uri))
+        return self._system.getFileStatus(path).getLen()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatpost.operators.booking import lookups, views
 from seatpost.plans.booking.lookups import export_bookings_json, export_flights_json
 from seatpost.plans.booking.upkeep import publish_state_snapshot
+from seatpost.sources.files import Files
 from seatpost.sources.snapshots import read_snapshot
 from seatpost.sources.tables import SchemaError, conform, read_database_table, read_table
 from seatpost.sources.workspace import shared_folder
@@ -52,6 +53,13 @@ def test_a_database_table_is_read_in_parallel_ranges_of_its_ids(spark):
     assert session.read.load.call_args.kwargs.items() >= ranges.items()
 
 
+def test_the_size_of_an_input_file_is_found_under_an_escaped_name(spark, tmp_path):
+    folder = tmp_path / "50% of rows"
+    spark.range(100, numPartitions=1).write.parquet(str(folder))
+    (uri,), (file,) = spark.read.parquet(str(folder)).inputFiles(), folder.glob("part-*")
+    assert Files(spark, uri).size(uri) == file.stat().st_size
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(**conf: str):
         context = Mock(master="yarn", getCheckpointDir=lambda: None)
