@@ -129,11 +129,11 @@ def uniform(*columns: Column | str) -> Column:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input of a few small files, which would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(rows.inputFiles()) < cores:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
         return rows
-    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    stored_bytes = int(scan.stats().sizeInBytes())
+    stored_bytes = sum(Files(spark, file).size(file) for file in files)
     tasks = min(cores, stored_bytes // _MIN_TASK_BYTES + 1)
     worthwhile = tasks > 1 and stored_bytes < cores * _MAX_TASK_BYTES
     return rows.repartition(tasks) if worthwhile else rows
