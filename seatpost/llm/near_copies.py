@@ -7,6 +7,7 @@ not all compared with each other.
 """
 
 import logging
+from string import whitespace
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from seatpost.llm.runtime import (
     spread,
     stored,
     text_bytes,
+    with_findings,
     without_rows,
 )
 from seatpost.llm.segment_index import meeting_lists, possible_members
@@ -53,9 +55,10 @@ class _Index(NamedTuple):
         texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
         hopeful = broadcast_if_few(possible_members(texts, similarity))
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        rows = lookup(texts, hopeful, ["doc_id"], "left_semi")
+        has_words = F.ltrim(F.col("text").cast("string"), F.lit(whitespace)) != ""
+        rows = lookup(texts.where(has_words), hopeful, ["doc_id"], "left_semi")
         rows = stored(rows.select(*row_key(), digest, "text"))
-        sets = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first_id"))
+        sets = rows.groupBy("digest", "text_hash", "text").agg(F.min("doc_id").alias("first_id"))
         sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
         members = lookup(rows.drop("text"), sets.select("digest", "set_id"), ["digest"])
         return cls(members, sets, meeting_lists(sets, similarity))
@@ -106,13 +109,19 @@ def _regrouped(clusters: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component_id`` of every row that may not be alone, by ``ROW_KEY``."""
+    """Each ``ROW_KEY`` that may not be alone, with its ``component_id`` and ``n_rows``.
+
+    The least key of each group ``leads`` it.
+    """
     index = _Index.of(docs, similarity)
     components = broadcast_if_few(_set_groups(index, similarity))
     members = relabelled(index.members, "set_id", components, "group")
-    firsts = relabelled(index.sets.select("set_id", "first_id"), "set_id", components, "group")
-    firsts = firsts.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return stored(lookup(members, firsts, ["group"]).select(*ROW_KEY, "component_id").distinct())
+    key, leader = F.struct(*ROW_KEY), F.col("leader")
+    firsts = index.sets.select("set_id", F.col("first_id").alias("doc_id"), "text_hash")
+    leaders = relabelled(firsts, "set_id", components, "group").groupBy("group")
+    led = lookup(members, leaders.agg(F.min(key).alias("leader")), ["group"])
+    roles = leader["doc_id"].alias("component_id"), (leader == key).alias("leads")
+    return stored(led.groupBy(*ROW_KEY, *roles).agg(F.count("*").alias("n_rows")))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -153,8 +162,16 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each of the ``near_copy_groups`` the document with the least id, with all its columns.
+    """Exactly one row of each of the ``near_copy_groups``, with all its columns.
 
-    Should the table repeat that document's row, the repeats stay with it.
+    It has the least id. A hash of the text breaks ties, and then the other columns do, so a
+    repeated row stays once. Rows without an id or without words are in no group and all stay.
     """
-    return without_rows(docs, _groups(docs, similarity).where("component_id != doc_id"))
+    groups = _groups(docs, similarity)
+    settled = without_rows(docs, groups.where("NOT leads OR n_rows > 1"))
+    tied = groups.where("leads AND n_rows > 1")
+    if not (n_tied := tied.count()):
+        return settled
+    rivals = with_findings(docs, broadcast_if_few(tied, n_tied)).where("leads")
+    winners = rivals.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return settled.union(winners.select("row.*"))

@@ -83,11 +83,22 @@ def test_one_small_wave_connects_a_large_group_and_one_member_stays(spark, monke
 
     kept = drop_near_copies(docs)
 
-    expected = documents(spark, [rows[0], (5, "another text under a dropped id"), *odd_rows()])
+    expected = documents(spark, [rows[0], (5, "another text under a dropped id"), *set(odd_rows())])
     assert kept.columns == docs.columns and tuples_of(kept) == tuples_of(expected)
     assert len(workloads) == 2 and workloads[1] == 0
 
 
+def test_one_row_of_a_group_stays_even_if_its_id_or_the_whole_row_repeats(spark):
+    first, second, third = (prose(seed, 100) for seed in range(3))
+    rows = [(1, first), (1, first), (1, second), (2, second), (3, third), (3, f"{third} more")]
+    wordless = [(1, " \n"), (2, " \n"), (1, None), (2, "")]
+    docs = documents(spark, rows + wordless, source=list("bacdefghij"))
+
+    kept = "".join(source for (source,) in tuples_of(drop_near_copies(docs), "source"))
+
+    assert kept in ("aceghij", "acfghij")
+
+
 def test_a_tile_connects_its_sets_with_one_link_each():
     sets = [{"set_id": n, "group": n, "text": edited(prose(1, 150), 1, n)} for n in range(300)]
     meeting = {"reads": [7], "stands_on": [7]}
