@@ -2,6 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables. Its result is written as Parquet to the shared folder and read again by the next.
+Every stage gives no rows for an empty table, and all but the last pass further columns on
+unchanged, whatever their names and even if they are null.
 """
 
 import argparse
@@ -20,12 +22,20 @@ from seatpost.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier trained on the folder's labels rejects."""
+    """Drop the documents that the classifier trained on the folder's labels rejects.
+
+    Each row is judged by its whole text alone, a null one as an empty one. A score equal to the
+    threshold passes, and null or repeated ids make no difference.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines, and drop the documents of which that leaves nothing."""
+    """Cut out repeated runs of lines, and drop the documents of which that leaves nothing.
+
+    A run stays in the document with the smallest id, null lowest, and exact repeats of a row
+    fare alike. Texts that came null or blank stay. ``n_chars`` follows a text that was cut.
+    """
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.col("removed_chunks") == 0
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -36,17 +46,28 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    One row stays even if that id or the whole row is repeated. Rows without an id or without
+    words are nobody's copies.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a test item of the folder's benchmark."""
+    """Drop the documents that hold a test item of the folder's benchmark.
+
+    Each row is judged by its whole text, whatever its id. A null or empty text is clean.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its token ids and its place in a sequence."""
+    """Give each piece of each document its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into several pieces. Rows
+    with a null or repeated id are packed like any other.
+    """
     return placed_pieces(pack_sequences(docs, sequence_encoder()))
 
 
