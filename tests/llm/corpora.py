@@ -52,6 +52,4 @@ def documents(spark: SparkSession, rows: Rows, **more: list) -> DataFrame:
     }
     columns |= {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING}
     table = pa.table(columns | {name: pa.array(more[name], pa.string()) for name in more})
-    step = len(rows) // 3 + 1
-    parts = [spark.createDataFrame(table.slice(n * step, step)).coalesce(1) for n in range(3)]
-    return parts[0].union(parts[1]).union(parts[2])
+    return spark.createDataFrame(table).coalesce(3)
