@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,24 @@ from seatpost.llm.segments import Similarity
 from seatpost.operators.keyed import lookup, parallelism
 from seatpost.session import overridden
 
-# One task counts the subsets of so much text, and sends at most so many at once.
-_TEXT_BYTES_PER_TASK = 10 << 20
+# A bucket holds the subsets of so much text, and a task sends at most so many at once.
+_TEXT_BYTES_PER_BUCKET = 10 << 20
 _SUBSETS_PER_MESSAGE = 1 << 19
 
+# Beyond so many tasks, or the session's own number if that is larger, each takes several buckets.
+_PLENTY_OF_TASKS = 2000
+
+# Where ``_dealt`` sends a repeated subset depends on the order of its task's rows. If a lost task
+# deals differently the second time, all receivers must start over, or a subset would go uncounted.
+_REPEAT_STAGE_IF_DEALT_ANEW = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 _SUBSET = np.dtype(
     [("signature", "u8"), ("doc_id", "i8"), ("segments", "i4"), ("reach", "i4"), ("shared", "?")]
 )
-_MESSAGES = pa.schema({"task": pa.int32(), "subsets": pa.binary()})
+_MESSAGES = pa.schema({"bucket": pa.int32(), "subsets": pa.binary()})
 _OWNERS = pa.schema({"doc_id": pa.int64(), "segments": pa.int32(), "reach": pa.int32()})
 _POSTINGS = pa.schema(
     {"set_id": pa.int64(), "size": pa.int64(), "spare": pa.int64()}
@@ -48,20 +60,30 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     yield np.frombuffer(held, _SUBSET)
 
 
-def _dealt(subsets: np.ndarray, tasks: int) -> pa.RecordBatch:
-    """Pack subsets by the task that counts their signature.
+def _dealt(subsets: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack subsets by the bucket in which their signature is counted.
 
     Those that repeat within the batch are already known to be shared. All but one of them get a
-    random signature, so that no task receives more than its share of a frequent one.
+    random signature, so that no bucket receives more than its share of a frequent one.
     """
     earlier, later = _repeats(subsets["signature"].copy())
     subsets["shared"][earlier] = subsets["shared"][later] = True
     subsets["signature"][later] = mix(subsets["signature"][later] + later.view(np.uint64))
-    task = (subsets["signature"] % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
-    order = np.argsort(task, kind="stable")
-    edges = run_offsets(task[order])
+    bucket = (subsets["signature"] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    edges = run_offsets(bucket[order])
     packed = binary_column(subsets.take(order).view(np.uint8), edges * _SUBSET.itemsize)
-    return pa.record_batch([task[order[edges[:-1]]].astype(np.int32), packed], _MESSAGES)
+    return pa.record_batch([bucket[order[edges[:-1]]].astype(np.int32), packed], _MESSAGES)
+
+
+def _owners_of_shared(batches: Batches) -> Batches:
+    """The owner of each subset that repeats, from sorted messages, one bucket at a time."""
+    messages = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, bucket in groupby(messages, itemgetter(0)):
+        subsets = np.frombuffer(b"".join(packed for _, packed in bucket), _SUBSET)
+        shared = subsets["shared"].copy()
+        shared[np.concatenate(_repeats(subsets["signature"].copy()))] = True
+        yield pa.record_batch([subsets[name][shared] for name in _OWNERS.names], _OWNERS)
 
 
 def possible_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -71,7 +93,8 @@ def possible_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     subsets than its reach is alone and need not be indexed.
     """
     size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
-    tasks = max(size // _TEXT_BYTES_PER_TASK, min(size >> 20, parallelism(texts))) + 1
+    buckets = max(size // _TEXT_BYTES_PER_BUCKET, min(size >> 20, parallelism(texts))) + 1
+    tasks = min(buckets, max(parallelism(texts), _PLENTY_OF_TASKS))
 
     def subsets_of(batch: pa.RecordBatch) -> np.ndarray:
         split = similarity.split(Texts.of(batch["text"]))
@@ -83,19 +106,13 @@ def possible_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return subsets
 
     def send(batches: Batches) -> Batches:
-        return (_dealt(subsets, tasks) for subsets in _gathered(map(subsets_of, portions(batches))))
-
-    def owners_of_shared(batches: Batches) -> Batches:
-        received = b"".join(part for batch in batches for part in batch["subsets"].to_pylist())
-        subsets = np.frombuffer(received, _SUBSET)
-        shared = subsets["shared"].copy()
-        shared[np.concatenate(_repeats(subsets["signature"].copy()))] = True
-        yield pa.record_batch([subsets[name][shared] for name in _OWNERS.names], _OWNERS)
+        return (_dealt(some, buckets) for some in _gathered(map(subsets_of, portions(batches))))
 
-    messages = map_batches(spread(texts), send, _MESSAGES).repartitionById(tasks, "task")
-    tallies = map_batches(messages, owners_of_shared, _OWNERS).groupBy(_OWNERS.names)
-    counted = tallies.agg((F.col("segments") - F.count("*")).alias("private"))
-    return stored(counted.where("private <= reach").select("doc_id").distinct())
+    messages = map_batches(spread(texts), send, _MESSAGES).repartitionById(tasks, "bucket")
+    owners = map_batches(messages.sortWithinPartitions("bucket"), _owners_of_shared, _OWNERS)
+    counted = owners.groupBy(_OWNERS.names).agg((F.col("segments") - F.count("*")).alias("private"))
+    with overridden(texts.sparkSession, _REPEAT_STAGE_IF_DEALT_ANEW):
+        return stored(counted.where("private <= reach").select("doc_id").distinct())
 
 
 def _postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from seatpost.llm import near_copies, runtime, tiles
+from seatpost.llm import near_copies, runtime, segment_index, tiles
 from seatpost.llm.near_copies import drop_near_copies, near_copy_groups, similar_pairs
 from seatpost.llm.segments import Similarity
 from tests.llm.corpora import documents, edited, odd_rows, prose
@@ -99,6 +99,19 @@ def test_one_row_of_a_group_stays_even_if_its_id_or_the_whole_row_repeats(spark)
     assert kept in ("aceghij", "acfghij")
 
 
+def test_a_task_with_many_buckets_rules_out_the_same_texts(spark, monkeypatch):
+    rows = families(5000) + [(5000 + n, prose(-n, 200, 10**6)) for n in range(100, 140)]
+    texts = runtime.id_and_text(documents(spark, rows))
+    in_one_bucket = tuples_of(segment_index.possible_members(texts, Similarity()))
+    monkeypatch.setattr(segment_index, "_TEXT_BYTES_PER_BUCKET", 300)
+    monkeypatch.setattr(segment_index, "_PLENTY_OF_TASKS", 1)
+
+    members = tuples_of(segment_index.possible_members(texts, Similarity()))
+
+    assert members == in_one_bucket and max(members) < (5000,)
+    assert {(end,) for *ends, _ in all_links(rows) for end in ends} <= set(members)
+
+
 def test_a_tile_connects_its_sets_with_one_link_each():
     sets = [{"set_id": n, "group": n, "text": edited(prose(1, 150), 1, n)} for n in range(300)]
     meeting = {"reads": [7], "stands_on": [7]}
