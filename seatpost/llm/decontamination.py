@@ -40,6 +40,9 @@ _WIDE_PUNCTUATION = re.compile("[\u0080-¿ -⁯　-〿]")
 
 _SIEVE_BITS = 22
 
+# About so much of a benchmark is broadcast at a time.
+BLOCK_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -112,6 +115,7 @@ def _document_counts(texts: DataFrame, hashes: np.ndarray, n: int) -> tuple[np.n
         return counts
 
     totals = total_counts(texts.select("text"), count, size)
+    shared.unpersist()
     return totals[inverse], int(totals[-1])
 
 
@@ -179,6 +183,15 @@ class _SeedIndex:
         return ((row, copy) for (row, _), copy in best.items())
 
 
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, in one or more blocks of about ``block_bytes``."""
+    items = benchmark.select("item_id", text_bytes())
+    size = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0
+    n_blocks = size // block_bytes + 1
+    block_of = F.floor(uniform("item_id", "text") * n_blocks)
+    return [items.where(block_of == block).distinct() for block in range(n_blocks)]
+
+
 def _search_block(corpus: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     index = corpus.sparkSession.sparkContext.broadcast(_SeedIndex(items, corpus, matching))
     schema = pa.schema(
@@ -193,14 +206,16 @@ def _search_block(corpus: DataFrame, items: pa.Table, matching: Matching) -> Dat
             found = [keys[row] | copy for row, copy in index.value.copies_in(batch["text"])]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return stored(map_batches(corpus, search, schema))
+    leaks = stored(map_batches(corpus, search, schema))
+    index.unpersist()
+    return leaks
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = 8 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
@@ -210,11 +225,7 @@ def find_leaks(
     repeated item counts once. About ``block_bytes`` of items are broadcast at a time.
     """
     corpus = spread(docs.select(*row_key(), text_bytes()))
-    items = benchmark.select("item_id", text_bytes())
-    size = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    block_of = F.floor(uniform("item_id", "text") * n_blocks)
-    blocks = (items.where(block_of == block).distinct().toArrow() for block in range(n_blocks))
+    blocks = (block.toArrow() for block in _blocks(benchmark, block_bytes))
     return reduce(DataFrame.unionByName, (_search_block(corpus, each, matching) for each in blocks))
 
 
@@ -234,6 +245,29 @@ def mark_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return marked.fillna(0, ["n_items", "similarity", "score"])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    return without_rows(docs, find_leaks(docs, benchmark))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing.
+
+    A benchmark of one block filters the rows where they are read, so no join moves the texts,
+    however many of them leak. Of a larger one, the findings of all blocks are joined back.
+    """
+    block, *further = _blocks(benchmark, block_bytes)
+    if further:
+        return without_rows(docs, find_leaks(docs, benchmark, matching, block_bytes))
+    seeds = _SeedIndex(block.toArrow(), spread(docs.select(text_bytes())), matching)
+    index = docs.sparkSession.sparkContext.broadcast(seeds)
+
+    @F.arrow_udf("boolean")
+    def is_clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in portions(pa.record_batch({"text": column}) for column in columns):
+            clean = np.ones(len(batch), bool)
+            clean[[row for row, _ in index.value.copies_in(batch["text"])]] = False
+            yield pa.array(clean)
+
+    # Declared so, the costly filter stays behind the shuffle that spreads a small input.
+    return spread(docs).where(is_clean.asNondeterministic()(text_bytes()))

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pytest
 
 from seatpost.llm.alignment import GAP, MATCH, MISMATCH, align
 from seatpost.llm.decontamination import Matching, drop_contaminated, find_leaks, mark_leaks
 from tests.llm.corpora import documents, edited, odd_rows, prose
-from tests.support import rows_of, tuples_of
+from tests.support import plan_of, rows_of, tuples_of
 
 TEMPLATE = "which of the following is true"
 ITEMS = [(n, f"{TEMPLATE} {prose(-n, 10 * n, 10**6)}") for n in range(1, 7)]
@@ -73,13 +74,16 @@ def test_a_phrase_of_many_documents_is_no_seed(spark):
     assert tuples_of(leaks, "doc_id") == [(50,)]
 
 
-def test_only_the_leaking_row_of_an_id_is_dropped(spark):
+@pytest.mark.parametrize(("block_bytes", "joined"), [(1 << 20, False), (1200, True)])
+def test_only_the_leaking_row_of_an_id_is_dropped(spark, block_bytes, joined):
     docs = documents(spark, [(9009, ITEMS[0][1]), (None, ITEMS[1][1]), *odd_rows()])
-    kept = drop_contaminated(docs, benchmark(spark))
+    kept = drop_contaminated(docs, benchmark(spark), block_bytes=block_bytes)
     assert tuples_of(kept) == tuples_of(documents(spark, odd_rows()))
+    assert ("Join" in plan_of(kept)) == joined
 
 
 def test_empty_tables(spark):
     docs, nothing = documents(spark, ITEMS[:2]), documents(spark, [])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 2
+    assert drop_contaminated(nothing, benchmark(spark)).count() == 0
     assert mark_leaks(nothing, find_leaks(nothing, benchmark(spark))).count() == 0
