@@ -39,8 +39,8 @@ def write_shards(
     """Encode every text and store the ids by ascending ``doc_id`` in a new ``folder``.
 
     A null or empty text is its end id alone. Null ids come first, and rows that share an id are
-    all written, in the order of their texts. No shard has more than ``shard_tokens`` ids, so a
-    document may go on in the next shard. An empty table gives a folder without shards.
+    all written, in the order of their texts' CRC-32. No shard has more than ``shard_tokens`` ids,
+    so a document may go on in the next shard. An empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(encoder)
@@ -56,8 +56,8 @@ def write_shards(
                 yield pa.RecordBatch.from_pylist([shard], _SHARDS)
             position += len(ids)
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    writer = map_batches(ordered, compress, _SHARDS).write.option("parquet.block.size", 8 << 20)
+    shards = map_batches(_in_parts(docs), compress, _SHARDS)
+    writer = shards.write.option("parquet.block.size", 8 << 20)
     writer.option("parquet.enable.dictionary", False).parquet(f"{folder}/shards")
 
     end = F.aggregate("stretches.length", F.col("position"), lambda total, more: total + more)
@@ -67,6 +67,14 @@ def write_shards(
     spark.createDataFrame(starts).coalesce(1).write.parquet(f"{folder}/parts")
 
 
+def _in_parts(docs: DataFrame) -> DataFrame:
+    """Ids and texts in sorted ranges. Even a very frequent id or row is split over several."""
+    order = ["doc_id", "checksum"]
+    tie_breakers = {"checksum": F.crc32("text"), "origin": F.spark_partition_id()}
+    ranges = id_and_text(docs).withColumns(tie_breakers).repartitionByRange(*order, "origin")
+    return ranges.sortWithinPartitions(*order, "text").drop(*tie_breakers)
+
+
 def _shard_spans(offsets: np.ndarray, shard_tokens: int) -> Iterator[tuple[int, int]]:
     """Fill shards with whole documents, and cut only a document that no shard could hold."""
     start = 0

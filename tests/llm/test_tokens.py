@@ -23,6 +23,10 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows_of, stored_rows, tuples_of
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
+THREE_PARTS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 quick = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 FRAGMENTS = [*" \n\t\r.,'!aAsé7ßΣ世 \u0085 　́\x1c\U0010ffff", "'s", "<|endoftext|>"]
@@ -48,6 +52,18 @@ def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def digests_of(rows: list[tuple]) -> list[tuple]:
+    def place(row: tuple) -> tuple:
+        return row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())
+
+    digests, start = [], 0
+    for doc_id, text in sorted(rows, key=place):
+        ids = ids_of(text, WORDS, 1)
+        digests.append((doc_id, start, len(ids), zlib.crc32(packed(ids))))
+        start += len(ids)
+    return digests
+
+
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @quick
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
@@ -89,20 +105,26 @@ def test_rules_nest_until_a_repeated_phrase_takes_almost_no_room(phrase):
 def test_shards_read_back_whole_and_by_range(spark, out_dir):
     rows = [(number * 7 % 40, prose(number, 10 * number)) for number in range(40)] + odd_rows()
     encoder = Encoder(tokenizer_file(WORDS), end_id=1)
-    uncombined = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with overridden(spark, uncombined | {"spark.sql.shuffle.partitions": "3"}):
+    with overridden(spark, THREE_PARTS):
         write_shards(documents(spark, rows), encoder, out_dir, shard_tokens=5000)
 
-    expected, start = [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
-        ids = ids_of(text, WORDS, 1)
-        expected.append((doc_id, start, len(ids), zlib.crc32(packed(ids))))
-        start += len(ids)
-    assert tuples_of(document_digests(read_shards(spark, out_dir))) == expected
+    assert tuples_of(document_digests(read_shards(spark, out_dir))) == digests_of(rows)
     some = [(key, packed(ids_of(text, WORDS, 1))) for key, text in rows if key in range(11, 15)]
     assert tuples_of(read_shards(spark, out_dir, (11, 14)), "doc_id", "ids") == sorted(some)
 
 
+@pytest.mark.parametrize("n_texts", [1, 90], ids=["one row", "one id"])
+def test_a_hot_key_is_written_by_several_tasks(spark, out_dir, n_texts):
+    rows = [(7, str(number % n_texts)) for number in range(90)]
+    thirds = spark.range(90, numPartitions=3)
+    docs = thirds.selectExpr("7 AS doc_id", f"string(id % {n_texts}) AS text")
+    with overridden(spark, THREE_PARTS):
+        write_shards(docs, Encoder(tokenizer_file(WORDS), end_id=1), out_dir)
+
+    assert spark.read.parquet(f"{out_dir}/parts").count() == 3
+    assert tuples_of(document_digests(read_shards(spark, out_dir))) == digests_of(rows)
+
+
 def test_an_empty_table_has_no_shards_and_no_sequences(spark, out_dir):
     nothing, encoder = documents(spark, []), jobs.sequence_encoder()
     write_shards(nothing, encoder, out_dir)
