@@ -23,6 +23,7 @@ from seatpost.llm.runtime import (
     ROW_KEY,
     Batches,
     map_batches,
+    map_texts,
     row_key,
     spread,
     stored,
@@ -262,12 +263,9 @@ def drop_contaminated(
     seeds = _SeedIndex(block.toArrow(), spread(docs.select(text_bytes())), matching)
     index = docs.sparkSession.sparkContext.broadcast(seeds)
 
-    @F.arrow_udf("boolean")
-    def is_clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in portions(pa.record_batch({"text": column}) for column in columns):
-            clean = np.ones(len(batch), bool)
-            clean[[row for row, _ in index.value.copies_in(batch["text"])]] = False
-            yield pa.array(clean)
+    def is_clean(texts: pa.Array) -> np.ndarray:
+        clean = np.ones(len(texts), bool)
+        clean[[row for row, _ in index.value.copies_in(texts)]] = False
+        return clean
 
-    # Declared so, the costly filter stays behind the shuffle that spreads a small input.
-    return spread(docs).where(is_clean.asNondeterministic()(text_bytes()))
+    return spread(docs).where(map_texts(docs.sparkSession, is_clean, "boolean"))

@@ -1,7 +1,5 @@
 """Score the quality of whole texts with a classifier that learns from labelled documents."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +13,9 @@ from seatpost.llm.runtime import (
     broadcast_if_few,
     id_and_text,
     map_batches,
+    map_texts,
     spread,
     stored,
-    supply_library,
     text_bytes,
     total_counts,
 )
@@ -80,16 +78,8 @@ def fit_quality_model(
 
 
 def _quality_score(docs: DataFrame, model: Classifier) -> Column:
-    supply_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in portions(pa.record_batch({"text": column}) for column in columns):
-            yield pa.array(shared.value.scores(Texts.of(batch["text"])))
-
-    # Declared so, the costly filter stays behind the shuffle that spreads its work.
-    return score.asNondeterministic()(text_bytes())
+    return map_texts(docs.sparkSession, lambda some: shared.value.scores(Texts.of(some)), "double")
 
 
 def score_quality(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from seatpost.llm.arrays import portions
 from seatpost.operators.keyed import MAX_BROADCAST_KEYS, lookup
 from seatpost.session import overridden
 from seatpost.sources.files import Files
@@ -31,6 +32,9 @@ ROW_KEY = ("doc_id", "text_hash")
 
 _COUNTS_PER_SLICE = 1 << 12
 
+# The JVM and the Python worker each buffer a batch several times over, outside the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _supplied_contexts = WeakSet()
 
 
@@ -59,12 +63,44 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def _prepare_tasks(spark: SparkSession) -> None:
+    """Supply the library, and keep Arrow batches small unless the session has chosen a size."""
+    supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system, or an idle worker would keep its task's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Run ``task`` over the Arrow batches of each partition."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(task, from_arrow_schema(schema))
+    _prepare_tasks(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
+def map_texts(spark: SparkSession, judge: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
+    """A column of type ``kind`` with what ``judge`` says of each ``text``, empty for null."""
+    _prepare_tasks(spark)
+
+    @F.arrow_udf(kind)
+    def judged(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in portions(pa.record_batch({"text": column}) for column in columns):
+            yield pa.array(judge(batch["text"]))
+        _release_memory()
+
+    # Declared so, a costly filter stays behind the shuffle that spreads its work.
+    return judged.asNondeterministic()(text_bytes())
 
 
 def total_counts(rows: DataFrame, count: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
