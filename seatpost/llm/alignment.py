@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from seatpost.llm.arrays import owners_of
+
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -22,6 +24,19 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def score_bounds(in_item: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For passages laid end to end, none of them empty, a score that no alignment exceeds.
+
+    ``in_item`` says of each word whether the passage's item has it anywhere. At best such a word
+    matches, and any other is a mismatch or a gap, so the best sum of a stretch is a bound.
+    """
+    gains = np.where(in_item, MATCH, max(MISMATCH, GAP))
+    # Each passage starts below all earlier ones, which restarts the running minimum.
+    sums = np.cumsum(gains) - owners_of(offsets) * np.abs(gains).sum()
+    stretches = sums - np.minimum.accumulate(sums - gains)
+    return np.maximum.reduceat(stretches, offsets[:-1]).clip(0)
+
+
 def align(item: np.ndarray, passage: np.ndarray, least: int = 1) -> tuple[int, int, int] | None:
     """The score, start and end in ``passage`` of the best alignment, if it scores ``least``."""
     score, item_end, end = _best_end(item, passage)

@@ -1,15 +1,18 @@
 """Find the test items of a benchmark in training documents, even edited or reworded.
 
 One pass over the corpus counts the documents that hold each word n-gram of the benchmark. The
-rare n-grams become seeds. A second pass looks seeds up, takes those of one item that lie on
-nearby diagonals as a passage, and scores that passage against the item by local alignment. The
-benchmark goes to the corpus, in blocks of bounded size, so no document is ever shuffled.
+rare n-grams become seeds. A second pass looks all n-grams up, takes those of one item that lie on
+nearby diagonals as a passage, and scores a passage with seeds against the item by local alignment.
+Many copies of an edited item make all its surviving n-grams common, so a passage without seeds is
+aligned too, unless it has too few of the item's words to reach the score. The benchmark goes to
+the corpus, in blocks of bounded size, so no document is ever shuffled.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatpost.llm.alignment import MATCH, align
-from seatpost.llm.arrays import Texts, Words, ngram_hashes, owners_of, portions, ranges, run_offsets
+from seatpost.llm.alignment import MATCH, align, score_bounds
+from seatpost.llm.arrays import (
+    Texts,
+    Words,
+    ngram_hashes,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    run_offsets,
+)
 from seatpost.llm.runtime import (
     ROW_KEY,
     Batches,
@@ -41,6 +53,9 @@ _WIDE_PUNCTUATION = re.compile("[\u0080-¿ -⁯　-〿]")
 
 _SIEVE_BITS = 22
 
+# About so many hits, or words of passages, are worked on at a time.
+_STEP_SIZE = 1 << 18
+
 # About so much of a benchmark is broadcast at a time.
 BLOCK_BYTES = 8 << 20
 
@@ -50,9 +65,11 @@ class Matching:
     """What counts as a copy.
 
     A seed has ``seed_words`` words and occurs in at most ``rare_docs`` documents plus a
-    ``rare_share`` of the corpus. A passage needs ``min_seeds`` of them. It is a copy if it scores
-    as much as a ``min_share`` of the item would verbatim, but never needs more than
-    ``enough_words`` and never less than ``least_words`` or the whole item.
+    ``rare_share`` of the corpus. A passage needs ``min_seeds`` n-grams of that length, rare or
+    not. It is a copy if it scores as much as a ``min_share`` of the item would verbatim, but
+    never needs more than ``enough_words`` and never less than ``least_words`` or the whole item.
+    With fewer than ``min_seeds`` seeds it may be a stock phrase, so the share that it needs is
+    never below ``common_share``.
     """
 
     seed_words: int = 3
@@ -62,10 +79,12 @@ class Matching:
     min_share: float = 0.5
     least_words: int = 8
     enough_words: int = 13
+    common_share: float = 0.5
 
-    def needed_score(self, n_words: int) -> int:
+    def needed_score(self, n_words: int, seeded: bool = True) -> int:
         """The alignment score from which an item of this length is copied."""
-        words = np.clip(self.min_share * n_words, self.least_words, self.enough_words)
+        share = self.min_share if seeded else max(self.min_share, self.common_share)
+        words = np.clip(share * n_words, self.least_words, self.enough_words)
         return int(np.ceil(MATCH * min(words, n_words)))
 
 
@@ -81,6 +100,11 @@ def _word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return words.hashes(texts.data), words.offsets
 
 
+def _steps(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a list of parts with these sizes into ranges of about ``_STEP_SIZE`` in all."""
+    return pairwise(run_offsets(offsets_of(sizes)[:-1] // _STEP_SIZE))
+
+
 class _Grams:
     """A sorted list of n-gram hashes, behind a table that turns most others away."""
 
@@ -92,11 +116,15 @@ class _Grams:
     def _slots(hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & ((1 << _SIEVE_BITS) - 1)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a place in ``hashes`` and a place in the list that agree."""
+    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places in ``hashes`` that may be listed, where each is first, and how often."""
         places = np.flatnonzero(self._sieve[self._slots(hashes)])
         firsts = np.searchsorted(self.hashes, hashes[places])
-        counts = np.searchsorted(self.hashes, hashes[places], "right") - firsts
+        return places, firsts, np.searchsorted(self.hashes, hashes[places], "right") - firsts
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a place in ``hashes`` and a place in the list that agree."""
+        places, firsts, counts = self.locate(hashes)
         return np.repeat(places, counts), ranges(firsts, counts)
 
 
@@ -121,7 +149,7 @@ def _document_counts(texts: DataFrame, hashes: np.ndarray, n: int) -> tuple[np.n
 
 
 class _SeedIndex:
-    """The rare n-grams of a block of items."""
+    """The n-grams of a block of items, of which the rare ones are seeds."""
 
     def __init__(self, items: pa.Table, corpus: DataFrame, matching: Matching):
         self._matching, self._item_ids = matching, items["item_id"].to_pylist()
@@ -131,12 +159,15 @@ class _SeedIndex:
         copies = np.array([self._likely_copies(each) for each in np.split(counts, offsets[1:-1])])
         owners = owners_of(offsets)
         limits = matching.rare_docs + matching.rare_share * n_docs + 2 * copies
-        seeds = np.flatnonzero(counts <= limits[owners])
-        seeds = seeds[np.argsort(hashes[seeds], kind="stable")]
-        self._seeds, self._item_of = _Grams(hashes[seeds]), owners[seeds]
-        self._place_of = seeds - offsets[self._item_of]
-        n_seeds = np.bincount(self._item_of, minlength=len(items))
-        self._needed_seeds = np.minimum(n_seeds, matching.min_seeds)
+        is_seed, order = counts <= limits[owners], np.argsort(hashes, kind="stable")
+        self._grams, self._item_of = _Grams(hashes[order]), owners[order]
+        self._place_of, self._is_seed = order - offsets[self._item_of], is_seed[order]
+        n_seeds = np.bincount(owners[is_seed], minlength=len(items))
+        self._needed_seeds = np.clip(n_seeds, 1, matching.min_seeds)
+        self._needed_hits = np.minimum(np.diff(offsets), matching.min_seeds)
+        scores = [matching.needed_score(length, False) for length in np.diff(self._offsets)]
+        self._unseeded_scores = np.array(scores, np.int64)
+        self._item_words = _Grams(np.unique(self._words + owners_of(self._offsets).view(np.uint64)))
 
     def _likely_copies(self, counts: np.ndarray) -> float:
         """The count that most n-grams of some stretch of an item reach.
@@ -148,29 +179,57 @@ class _SeedIndex:
         span = min(len(counts), max(self._matching.enough_words - self._matching.seed_words, 0) + 1)
         return np.sort(sliding_window_view(counts, span))[:, span // 2].max()
 
-    def _passages(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Text, item and span of words wherever enough seeds agree on where the item starts."""
+    def _may_reach_score(
+        self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Whether each span of ``words`` has enough of its item's to be a copy without seeds."""
+        bounds = np.zeros(len(items), np.int64)
+        for step in (slice(*each) for each in _steps(lengths)):
+            owners = np.repeat(items[step], lengths[step]).view(np.uint64)
+            known, _ = self._item_words.find(words[ranges(starts[step], lengths[step])] + owners)
+            in_item = np.zeros(len(owners), bool)
+            in_item[known] = True
+            bounds[step] = score_bounds(in_item, offsets_of(lengths[step]))
+        return bounds >= self._unseeded_scores[items]
+
+    def _hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Seed flag, diagonal, item and text of all shared n-grams, some whole texts at a time."""
         grams, gram_offsets = ngram_hashes(words, offsets, self._matching.seed_words)
-        places, seeds = self._seeds.find(grams)
-        rows = np.searchsorted(gram_offsets, places, "right") - 1
-        hits = [places - gram_offsets[rows] - self._place_of[seeds], self._item_of[seeds], rows]
-        diagonals, items, rows = np.array(hits)[:, np.lexsort(hits)]
-        lengths = self._offsets[items + 1] - self._offsets[items]
-        drift = 8 + lengths // 4
-        edges = run_offsets(rows, items, np.cumsum(np.diff(diagonals, prepend=0) > drift))
-        chains = np.flatnonzero(np.diff(edges) >= self._needed_seeds[items[edges[:-1]]])
-        first, last = edges[chains], edges[chains + 1] - 1
-        starts, ends = np.maximum(diagonals - drift, 0), diagonals + lengths + drift
-        return zip(*np.array([rows[first], items[first], starts[first], ends[last]]).tolist())
+        listed, firsts, counts = self._grams.locate(grams)
+        text_edges = np.searchsorted(listed, gram_offsets)
+        for first, end in _steps(np.diff(offsets_of(counts)[text_edges])):
+            step = slice(text_edges[first], text_edges[end])
+            places, found = listed[step].repeat(counts[step]), ranges(firsts[step], counts[step])
+            rows = np.searchsorted(gram_offsets, places, "right") - 1
+            diagonals = places - gram_offsets[rows] - self._place_of[found]
+            hits = np.array([self._is_seed[found], diagonals, self._item_of[found], rows])
+            yield hits[:, np.lexsort(hits[1:])]
+
+    def _passages(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Text, item, span of words and whether it is seeded, wherever a copy may stand."""
+        for is_seed, diagonals, items, rows in self._hits(words, offsets):
+            lengths = self._offsets[items + 1] - self._offsets[items]
+            drift = 8 + lengths // 4
+            edges = run_offsets(rows, items, np.cumsum(np.diff(diagonals, prepend=0) > drift))
+            first, last = edges[:-1], edges[1:] - 1
+            rows, items = rows[first], items[first]
+            starts = np.maximum(diagonals - drift, 0)[first]
+            ends = np.minimum((diagonals + lengths + drift)[last], np.diff(offsets)[rows])
+            seeded = np.diff(offsets_of(is_seed)[edges]) >= self._needed_seeds[items]
+            common = ~seeded & (np.diff(edges) >= self._needed_hits[items])
+            spans = np.array([items, offsets[rows] + starts, ends - starts])[:, common]
+            wanted = seeded.copy()
+            wanted[common] = self._may_reach_score(words, *spans)
+            yield from zip(*np.array([rows, items, starts, ends, seeded])[:, wanted].tolist())
 
     def copies_in(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """For each text and each item that it holds, the best alignment."""
         words, offsets = _word_hashes(texts)
         best = {}
-        for row, item, start, end in self._passages(words, offsets):
+        for row, item, start, end, seeded in self._passages(words, offsets):
             wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
             passage = words[offsets[row] : offsets[row + 1]][start:end]
-            least = self._matching.needed_score(len(wanted))
+            least = self._matching.needed_score(len(wanted), seeded)
             least = best[row, item]["score"] + 1 if (row, item) in best else least
             if aligned := align(wanted, passage, least):
                 score, first, stop = aligned

@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from seatpost.llm import alignment
 from seatpost.llm.alignment import GAP, MATCH, MISMATCH, align
+from seatpost.llm.arrays import offsets_of
 from seatpost.llm.decontamination import Matching, drop_contaminated, find_leaks, mark_leaks
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import plan_of, rows_of, tuples_of
@@ -23,6 +25,10 @@ def holding(doc_id: int, passage: str, before: int = 50) -> tuple[int, str]:
     return doc_id, f"{prose(doc_id, before)} {passage} {prose(doc_id + 1, 30)}"
 
 
+def reworded(text: str, every: int) -> str:
+    return " ".join(word if at % every else "other" for at, word in enumerate(text.split(), 1))
+
+
 def plain_score(item: list[int], passage: list[int]) -> int:
     cells = np.zeros((len(item) + 1, len(passage) + 1), int)
     for row, word in enumerate(item, 1):
@@ -40,6 +46,17 @@ def test_alignment_equals_the_plain_recurrence():
         assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
+def test_no_alignment_exceeds_its_bound():
+    draw = random.Random(1)
+    item = draw.choices(range(6), k=10)
+    passages = [draw.choices(range(12), k=draw.randrange(1, 25)) for _ in range(200)]
+    passages += [item, [99], [99, *item, 99]]
+    offsets = offsets_of(np.array(list(map(len, passages))))
+    bounds = alignment.score_bounds(np.isin(np.concatenate(passages), item), offsets)
+    assert all(bounds >= [plain_score(item, passage) for passage in passages])
+    assert bounds[-3:].tolist() == [20, 0, 20]
+
+
 def test_verbatim_edited_partial_and_widespread_copies_are_found(spark):
     text = dict(ITEMS)
     leaks = {
@@ -67,6 +84,34 @@ def test_verbatim_edited_partial_and_widespread_copies_are_found(spark):
     assert 0.5 < found[3]["similarity"] < 0.9 and found[7]["n_items"] == 2
 
 
+def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
+    # The items and their corrupted copies are made up for the test.
+    items = [prose(-n, length, 10**6) for n, length in enumerate([40, 40, 15, 40], 5000)]
+    copies = [reworded(item, every) for item, every in zip(items, [4, 5, 4])]
+    head, tail = items[3].split()[:2], items[3].split(maxsplit=2)[2]
+    two_trigrams_left = " ".join([*head, reworded(tail, 3)])
+    copies.append(two_trigrams_left)
+    rows = [holding(n, copies[n % 4]) for n in range(4000)]
+    # The rarest n-grams of each item stand in a document that is no copy.
+    rows += [holding(4000 + n, " ".join(item.split()[3:10])) for n, item in enumerate(items)]
+    docs, table = documents(spark, rows), benchmark(spark, list(enumerate(items)))
+
+    leaks = tuples_of(find_leaks(docs, table), "doc_id", "item_id", "score")
+    kept = tuples_of(drop_contaminated(docs, table), "doc_id")
+
+    scores = [plain_score(item.split(), copy.split()) for item, copy in zip(items, copies)]
+    assert sorted(leaks) == [(n, n % 4, scores[n % 4]) for n in range(4000)]
+    assert sorted(kept) == [(n,) for n in range(4000, 4004)]
+
+
+def test_a_phrase_of_all_items_and_documents_neither_hides_nor_makes_a_copy(spark):
+    items = [(n, f"{TEMPLATE} {prose(-n, 30, 10**6)}") for n in range(5000, 5500)]
+    copy = reworded(items[0][1], 4)
+    docs = documents(spark, [holding(n, TEMPLATE if n % 10 else copy) for n in range(1000)])
+    leaks = tuples_of(find_leaks(docs, benchmark(spark, items)), "doc_id", "item_id")
+    assert sorted(leaks) == [(n, 5000) for n in range(0, 1000, 10)]
+
+
 def test_a_phrase_of_many_documents_is_no_seed(spark):
     rows = [holding(n, TEMPLATE) for n in range(50)] + [holding(50, prose(-6, 6, 10**6))]
     eager = Matching(least_words=4, min_share=0)
