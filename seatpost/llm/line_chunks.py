@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of the lines, and a chunk ends wherever that hash has a local
 minimum. Such a boundary depends only on the lines around it, so a passage falls into the same
-chunks wherever it stands, apart from those at its two ends.
+chunks wherever it stands, apart from those at its two ends. Those ends, and passages too short to
+fill a chunk, are found by a window of a few lines that starts at every line.
 """
 
 from collections.abc import Callable
@@ -58,7 +59,7 @@ def chunks_of(text: Column, window: int = 2, min_lines: int = 2) -> Column:
 
     def cut(lines: Column) -> Column:
         def chunk(first: Column, end: Column) -> Column:
-            content = F.array_join(F.slice(lines, first + 1, end - first), "\n")
+            content = _content(lines, first, end)
             return F.struct(first.alias("first"), end.alias("end"), content.alias("content"))
 
         def between(edges: Column) -> Column:
@@ -72,11 +73,70 @@ def chunks_of(text: Column, window: int = 2, min_lines: int = 2) -> Column:
     return _let(F.split(text, "\n"), cut)
 
 
+def _content(lines: Column, first: Column, end: Column) -> Column:
+    return F.array_join(F.slice(lines, first + 1, end - first), "\n")
+
+
+def _windows_of(text: Column, min_lines: int) -> Column:
+    """Like ``chunks_of``, every run of ``min_lines`` lines, not counting blank ones in between."""
+
+    def slide(lines: Column) -> Column:
+        def window(first: Column, last: Column) -> Column:
+            content = _content(lines, first, last + 1)
+            return F.struct(first.alias("first"), (last + 1).alias("end"), content.alias("content"))
+
+        def over(filled: Column) -> Column:
+            count = F.greatest(F.size(filled) - min_lines + 1, F.lit(0))
+            return F.zip_with(F.slice(filled, 1, count), F.slice(filled, min_lines, count), window)
+
+        numbers = F.transform(lines, lambda line, number: F.when(line.rlike(r"\S"), number))
+        return _let(F.array_compact(numbers), over)
+
+    return _let(F.split(text, "\n"), slide)
+
+
 def _chunk_hash(content: Column) -> Column:
-    """What stands in for a chunk while all chunks are counted."""
+    """What stands in for a chunk or window while all of them are counted."""
     return F.xxhash64(content)
 
 
+def _hashed_spans(text: Column, window: int, min_lines: int) -> Column:
+    """The ``first`` line, ``end`` and ``hash`` of each window and each chunk of several lines."""
+
+    def hashed(spans: Column, kind: int) -> Column:
+        # Without the kind, a chunk and the window on the same lines would nominate each other.
+        def with_hash(span: Column) -> Column:
+            value = F.xxhash64(F.lit(kind), _chunk_hash(span["content"]))
+            return span.withField("hash", value).dropFields("content")
+
+        return F.transform(spans, with_hash)
+
+    chunks = chunks_of(text, window, min_lines)
+    multi_line = F.filter(chunks, lambda chunk: chunk["content"].rlike(r"\S[^\S\n]*+\n\s*+\S"))
+    return F.concat(hashed(multi_line, 0), hashed(_windows_of(text, min_lines), 1))
+
+
+def _with_contents(text: Column, spans: Column) -> Column:
+    """The ``spans`` of a text, each with its ``content``."""
+
+    def fill(lines: Column) -> Column:
+        def filled(span: Column) -> Column:
+            return span.withField("content", _content(lines, span["first"], span["end"]))
+
+        return F.transform(spans, filled)
+
+    return _let(F.split(text, "\n"), fill)
+
+
+def _merged(numbers: Column) -> Column:
+    """The spans of consecutive lines among these sorted, distinct line numbers."""
+    firsts = F.filter(numbers, lambda line, at: ~F.get(numbers, at - 1).eqNullSafe(line - 1))
+    lasts = F.filter(numbers, lambda line, at: ~F.get(numbers, at + 1).eqNullSafe(line + 1))
+    return F.zip_with(
+        firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last + 1).alias("end"))
+    )
+
+
 def _without_lines(text: Column, cuts: Column) -> Column:
     """The text without the sorted, disjoint spans of lines in ``cuts``."""
 
@@ -89,28 +149,39 @@ def _without_lines(text: Column, cuts: Column) -> Column:
     return _let(F.split(text, "\n"), rest)
 
 
+def _sized_by(table: DataFrame, spans: str) -> DataFrame:
+    """Mark a stored table for broadcast if its arrays of ``spans`` have few entries in all."""
+    return broadcast_if_few(table, table.agg(F.sum(F.size(spans))).first()[0] or 0)
+
+
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Take every chunk that occurs more than once out of ``text``, except where it is first.
-
-    First is by ``doc_id``, null lowest, then by line; a chunk may also repeat within a document.
-    Only chunks with two or more lines that are not blank count, and equal hashes only nominate
-    them: their bytes decide. Every row comes back with all its columns, plus ``removed_chunks``
-    and ``removed_lines``, which replace any columns of those names. A null text stays null, and
-    one that loses all its lines becomes empty. Rows that share an id are ordered by a hash of
-    their texts, and exact repeats of a row are treated alike. An empty table gives no rows.
+    """Take every repeated run of lines out of ``text``, except where it is first.
+
+    That is any run with ``min_lines`` lines that are not blank, and any chunk with two. Equal
+    hashes only nominate them: their bytes decide. First is by ``doc_id``, null lowest, then by
+    line; a run may also repeat within a document, and goes whole even if it overlaps its first.
+    Every row comes back with all its columns, plus ``removed_chunks``, the number of separate
+    stretches cut, and ``removed_lines``, which replace any columns of those names. A null text
+    stays null, and one that loses all its lines becomes empty. Rows that share an id are ordered
+    by a hash of their texts, and exact repeats of a row are treated alike. An empty table gives
+    no rows.
     """
     keyed = docs.select(*row_key(), "text")
-    chunks = keyed.select(*ROW_KEY, F.inline(chunks_of(F.col("text"), window, min_lines)))
-    chunks = chunks.withColumn("hash", _chunk_hash(F.col("content")))
-    repeated = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    nominated = stored(lookup(chunks, broadcast_if_few(repeated), ["hash"], "left_semi"))
+    spans = keyed.select(*ROW_KEY, F.inline(_hashed_spans(F.col("text"), window, min_lines)))
+    spans = stored(spans)
+    repeated = stored(spans.groupBy("hash").count().where("count > 1").select("hash"))
+    wanted = lookup(spans, broadcast_if_few(repeated), ["hash"], "left_semi").groupBy(*ROW_KEY)
+    wanted = stored(wanted.agg(F.collect_set(F.struct("first", "end", "hash")).alias("spans")))
+    holders = lookup(keyed, _sized_by(wanted, "spans"), ROW_KEY, "inner", match_nulls=True)
+    contents = _with_contents(F.col("text"), F.col("spans"))
+    nominated = stored(holders.select(*ROW_KEY, F.inline(contents)))
 
     place = F.struct(*ROW_KEY, "first")
-    multi_line = nominated.where(F.col("content").rlike(r"\S[^\S\n]*+\n\s*+\S"))
-    originals = multi_line.groupBy("hash", "content").agg(F.min(place).alias("original"))
-    copies = lookup(multi_line, originals, ["hash", "content"]).where(place != F.col("original"))
-    spans = F.sort_array(F.collect_set(F.struct("first", "end")))
-    findings = stored(copies.groupBy(*ROW_KEY).agg(spans.alias("cuts")))
+    originals = nominated.groupBy("hash", "content").agg(F.min(place).alias("original"))
+    copies = lookup(nominated, originals, ["hash", "content"]).where(place != F.col("original"))
+    lines = copies.select(*ROW_KEY, F.explode(F.sequence("first", F.col("end") - 1)).alias("line"))
+    merged = _let(F.sort_array(F.collect_set("line")), _merged)
+    findings = stored(lines.groupBy(*ROW_KEY).agg(merged.alias("cuts")))
 
     cuts, text = F.col("cuts"), F.col("row.text")
     lines_cut = F.aggregate(cuts, F.lit(0), lambda total, cut: total + cut["end"] - cut["first"])
@@ -119,5 +190,5 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
         "removed_chunks": F.coalesce(F.array_size(cuts), F.lit(0)),
         "removed_lines": F.coalesce(lines_cut, F.lit(0)),
     }
-    marked = with_findings(docs, broadcast_if_few(findings, nominated.count()))
+    marked = with_findings(docs, _sized_by(findings, "cuts"))
     return marked.select([column.alias(name) for name, column in columns.items()])

@@ -1,5 +1,8 @@
 """Repeated runs of lines go, wherever they stand, and nothing else does."""
 
+import random
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from seatpost.llm import line_chunks, runtime
@@ -32,15 +35,18 @@ def one_by_one(docs) -> list[dict]:
     chunked = rows_of(docs.select("doc_id", "text", chunks_of(F.col("text")).alias("chunks")))
     first_places, result = {}, []
     for row in sorted(chunked, key=lambda row: row["doc_id"] or 0):
-        chunks, kept = row["chunks"] or [], []
+        chunks, lines, cut = row["chunks"] or [], (row["text"] or "").split("\n"), set()
         assert "\n".join(chunk["content"] for chunk in chunks) == (row["text"] or "")
-        for chunk in chunks:
-            place = row["doc_id"], chunk["first"]
-            n_lines = sum(bool(line.strip()) for line in chunk["content"].split("\n"))
-            if n_lines < 2 or first_places.setdefault(chunk["content"], place) == place:
-                kept.append(chunk["content"])
-        text = row["text"] and "\n".join(kept)
-        removed = len(chunks) - len(kept)
+        filled = [number for number, line in enumerate(lines) if line.strip()]
+        spans = [("chunk", chunk["first"], chunk["end"]) for chunk in chunks]
+        spans += [("window", first, last + 1) for first, last in pairwise(filled)]
+        for kind, first, end in spans:
+            place, run = (row["doc_id"], first), lines[first:end]
+            n_lines = sum(bool(line.strip()) for line in run)
+            if n_lines >= 2 and first_places.setdefault((kind, *run), place) != place:
+                cut.update(range(first, end))
+        text = row["text"] and "\n".join(line for at, line in enumerate(lines) if at not in cut)
+        removed = sum(number - 1 not in cut for number in cut)
         result.append({"doc_id": row["doc_id"], "text": text, "removed_chunks": removed})
     return result
 
@@ -57,7 +63,31 @@ def test_later_copies_of_a_passage_go_however_they_are_shifted(spark):
     assert all(row[name] == name for row in rows for name in CLASHING)
     removed = {row["doc_id"]: row["removed_lines"] for row in rows if row["removed_lines"]}
     assert removed.pop(8) == 64
-    assert removed.keys() == {2, 3, 4, 5, 6} and all(48 <= n <= 60 for n in removed.values())
+    assert removed == dict.fromkeys([2, 3, 4, 5, 6], 60)
+
+
+def test_short_passages_go_whole(spark):
+    rows, expected = [], []
+    for n in range(40):
+        gap = "\n" if n < 20 else "\n \n\n"
+        passage = gap.join(prose(10 * n + line, 27) for line in range(2 + n % 4))
+        for doc_id in (n, 100 + n):
+            before, after = prose(1000 + doc_id, 27), prose(2000 + doc_id, 27)
+            rows.append((doc_id, f"{before}\n{passage}\n{after}"))
+            text = rows[-1][1] if doc_id == n else f"{before}\n{after}"
+            expected.append({"doc_id": doc_id, "text": text})
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
+def test_overlapping_repeats_merge_and_every_line_survives_somewhere(spark):
+    draw, lines = random.Random(0), [*PASSAGE[:25], "", " "]
+    rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(15)))) for n in range(1, 100)]
+    docs = documents(spark, [*rows, (100, "echo\n" * 9), (101, "tick\ntock\n" * 9)])
+    cleaned = rows_of(remove_repeated_chunks(docs).select("doc_id", "text", "removed_chunks"))
+    assert_same_rows(cleaned, one_by_one(docs))
+    left = {line for row in cleaned for line in row["text"].split("\n")}
+    assert left >= {*PASSAGE[:25], "echo", "tick", "tock"}
 
 
 def test_bytes_decide_when_hashes_collide_and_nothing_is_broadcast(spark, monkeypatch):
