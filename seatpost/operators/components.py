@@ -24,12 +24,28 @@ def relabelled(rows: DataFrame, column: str, labels: DataFrame, into: str) -> Da
 def connected_components(edges: DataFrame, task_edges: int = 1_000_000, seed: int = 0) -> DataFrame:
     """For each ``node`` of a stored table of ``left`` and ``right``, one node of its ``component``.
 
+    Each partition labels its own edges, about ``task_edges`` at a time. A node that gets several
+    labels links them, and only the graph of those links is left to solve across partitions.
+    """
+    edges = edges.select("left", "right")
+    if edges.rdd.getNumPartitions() <= 1:
+        return _contracted(edges, task_edges, seed)
+    local = written(edges.mapInArrow(union_find.in_parts(task_edges), _LABELS))
+    names = written(local.groupBy("node").agg(F.min("component").alias("component")))
+    links = relabelled(local.withColumnRenamed("component", "right"), "node", names, "left")
+    links = links.where(F.col("left") != F.col("right")).select("left", "right")
+    coarse = _contracted(written(links.distinct()), task_edges, seed)
+    return written(relabelled(names, "component", coarse, "component"))
+
+
+def _contracted(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
+    """The components of a graph, however its edges are partitioned.
+
     A graph of more than ``task_edges`` edges is contracted first: every node takes the name of
     its neighbour with the lowest hash, which shrinks any graph by a constant factor on average
     (Łącki, Mirrokni and Włodarczyk, 2018). That takes only aggregates and lookups, so a node may
     have any number of neighbours.
     """
-    edges = edges.select("left", "right")
     if edges.count() <= task_edges:
         return written(edges.coalesce(1).mapInArrow(union_find.label_nodes, _LABELS))
 
@@ -43,5 +59,5 @@ def connected_components(edges: DataFrame, task_edges: int = 1_000_000, seed: in
     remaining = renamed.where(F.col("left") != F.col("right")).select(
         F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     )
-    coarse = connected_components(written(remaining.distinct()), task_edges, seed + 1)
+    coarse = _contracted(written(remaining.distinct()), task_edges, seed + 1)
     return written(relabelled(names, "component", coarse, "component"))

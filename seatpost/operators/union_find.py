@@ -1,6 +1,6 @@
 """The components of a graph that fits in one task; runs inside that task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,3 +20,19 @@ def label_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = parents[ends]
         ends = ends[:, ends[0] != ends[1]]
     yield pa.record_batch({"node": nodes, "component": nodes[parents]})
+
+
+def in_parts(part_edges: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``label_nodes`` for a partition of any size, started afresh after about so many edges."""
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = [], 0
+        for batch in batches:
+            part.append(batch)
+            size += len(batch)
+            if size >= part_edges:
+                yield from label_nodes(part)
+                part, size = [], 0
+        yield from label_nodes(part)
+
+    return label

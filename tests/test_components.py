@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 from seatpost.operators.components import connected_components
+from seatpost.session import overridden
 from tests.support import tuples_of
 
 
@@ -20,3 +21,24 @@ def test_a_path_a_star_and_single_edges(spark):
 
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [path, star, *pairs]))
     assert all(component in members[component] for component in members)
+
+
+def test_only_links_between_partitions_reach_a_single_task(spark, monkeypatch):
+    path = spark.range(3000, numPartitions=3).selectExpr("id AS left", "id + 1 AS right")
+    gathered, coalesce = [], type(path).coalesce
+
+    def recorded(rows, partitions):
+        gathered.append(rows.count())
+        return coalesce(rows, partitions)
+
+    monkeypatch.setattr(type(path), "coalesce", recorded)
+
+    assert sorted(tuples_of(connected_components(path))) == [(node, 0) for node in range(3001)]
+    assert gathered == [2]
+
+
+def test_a_large_partition_is_labelled_in_parts(spark):
+    paths = spark.range(1000, numPartitions=2).selectExpr("id AS left", "id + 2 AS right")
+    with overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "800"}):
+        labels = tuples_of(connected_components(paths, task_edges=100))
+    assert sorted(labels) == [(node, node % 2) for node in range(1002)]
