@@ -28,7 +28,7 @@ from seatpost.operators.booking.seat_walk import BLOCK, CLAIM, CREDIT, OPEN, REL
 from seatpost.operators.components import connected_components, relabelled
 from seatpost.operators.keyed import lookup, stack
 from seatpost.operators.slices import Cuts
-from seatpost.sources.workspace import checkpointed, written
+from seatpost.sources.workspace import all_at_once, checkpointed, written
 
 # Ship the walk with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(seat_walk)
@@ -58,16 +58,29 @@ def admit(requests: DataFrame) -> DataFrame:
     """
     pool, requests = F.col("pool"), _in_pools(requests)
     cuts = Cuts.sample(requests, pool, [F.col("seq")], MIN_SLICE_ROWS)
-    undone = F.col("undone_at").isNotNull() & (F.col("kind") == CLAIM)
-    requests = requests.withColumns(
+    whole = _effects(_walk(_own_events(_sliced(requests.where(~cuts.is_cut(pool)), Cuts()))))
+    if not cuts:
+        return whole
+    # The passes over the few hot pools leave most cores free for walking the others.
+    hot = _sliced(requests.where(cuts.is_cut(pool)), cuts)
+    settled, walked = all_at_once(
+        requests.sparkSession, lambda: _settle(checkpointed(hot)), lambda: checkpointed(whole)
+    )
+    return walked.union(_effects(settled))
+
+
+def _sliced(requests: DataFrame, cuts: Cuts) -> DataFrame:
+    """Add the ``slice`` of each request, and the ``undo_slice`` in which a claim's seats return."""
+    pool, undone = F.col("pool"), F.col("undone_at").isNotNull() & (F.col("kind") == CLAIM)
+    return requests.withColumns(
         {
             "slice": cuts.slice_of(pool, [F.col("seq")]),
             "undo_slice": F.when(undone, cuts.slice_of(pool, [F.col("undone_at")])),
         }
     )
-    moves = _walk(_own_events(requests.where(~cuts.is_cut(pool))))
-    if cuts:
-        moves = moves.union(_settle(checkpointed(requests.where(cuts.is_cut(pool)))))
+
+
+def _effects(moves: DataFrame) -> DataFrame:
     return moves.where(F.col("kind") != SUMMARY).select("seq", "flight", "change", "seats_left")
 
 

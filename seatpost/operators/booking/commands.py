@@ -203,7 +203,7 @@ def _closing_bookings(
     snapshot: Snapshot, decisions: DataFrame, commands: DataFrame, cancelled_later: Column
 ) -> DataFrame:
     creates = commands.where(F.col("op") == "create").select("seq", *spells.PASSENGER).fillna("")
-    made = decisions.where(_took_seats()).join(creates.dropDuplicates(["seq"]), "seq")
+    made = decisions.where(_took_seats()).join(creates, "seq").dropDuplicates(["seq"])
     status = F.when(cancelled_later, "CANCELLED").otherwise("CONFIRMED")
     made = made.withColumnsRenamed({"booking_id": "id", "seat_count": "seats"})
     stored = mark_cancelled(snapshot.bookings, decisions.where(F.col("op") == "cancel"))

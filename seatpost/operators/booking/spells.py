@@ -19,9 +19,9 @@ from seatpost.operators.booking.seat_walk import CREDIT
 from seatpost.operators.booking.state import lookup_flights
 from seatpost.operators.keyed import lookup
 from seatpost.operators.ordered import (
+    OrderedGroups,
     Running,
     Span,
-    accumulate,
     running_count,
     running_max,
     running_min,
@@ -46,18 +46,16 @@ def split(commands: DataFrame, ops: Sequence[str], **totals: Running) -> DataFra
     longest_text = F.greatest(F.lit(0), *map(F.length, texts))
     storable = (longest_text <= MAX_TEXT) & F.col("seat_count").between(1, MAX_SEATS)
     takes = F.col("op").isin("create", "reserve")
-    log = accumulate(
-        relevant.select(*_COMMAND, takes.alias("takes"), storable.alias("storable")).distinct(),
-        ["booking_id"],
-        ["seq"],
-        stand_in=relevant,
+    rows = relevant.select(*_COMMAND, takes.alias("takes"), storable.alias("storable"))
+    per_booking = OrderedGroups.of(rows, ["booking_id"], ["seq"], stand_in=relevant).distinct()
+    log = per_booking.add(
         takes_before=running_count(takes, Span.BEFORE),
         undos_before=running_count(~takes, Span.BEFORE),
         takes_after=running_count(takes, Span.AFTER),
         undone_at=running_min(F.when(~takes, F.col("seq")), Span.AFTER),
         last_seq=running_max("seq", Span.AFTER),
         **totals,
-    )
+    ).rows
     return log.withColumn("spell", F.coalesce("undone_at", "last_seq", "seq")).drop("last_seq")
 
 

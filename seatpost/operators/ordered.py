@@ -113,6 +113,13 @@ class OrderedGroups:
         """The rows with the totals added so far."""
         return self._rows.drop("_group", "_slice")
 
+    def distinct(self) -> OrderedGroups:
+        """Drop repeated rows, which alone may tie in order, in the shuffle that the totals need."""
+        row = F.struct(*self.rows.columns)
+        in_order = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        marked = self._rows.withColumn("_repeat", F.lag(row).over(in_order).eqNullSafe(row))
+        return replace(self, _rows=marked.where(~F.col("_repeat")).drop("_repeat"))
+
     def add(self, **totals: Running) -> OrderedGroups:
         """Add one new column per total. A later call may use these columns."""
         slice_keys = [*self._keys, "_slice"]

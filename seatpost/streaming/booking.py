@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatpost.functions import codes
+from seatpost.operators import keyed
 from seatpost.operators.booking.commands import BOOKING_OPS, apply_booking_commands
 from seatpost.operators.booking.state import Snapshot, with_flight
-from seatpost.operators.keyed import BatchKeys, without_keys
+from seatpost.operators.keyed import BatchKeys, KeyFilter, without_keys
 from seatpost.operators.ordered import highest_id
 from seatpost.sources.snapshots import BOOKINGS, FLIGHTS, HOLDS, seeding, upserting
 from seatpost.sources.store import Mark, Store, Table
@@ -25,8 +26,8 @@ def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Chang
     """Decide a batch of commands against the stored tables, which start as ``opening``.
 
     Commands that are already in ``decisions`` are skipped. After the first batch the tables are
-    narrowed to the batch's keys (see ``BatchKeys``) before anything is shuffled, and only the
-    changed rows are written.
+    narrowed to the batch's keys (see ``BatchKeys`` and ``KeyFilter``) before anything is shuffled,
+    and only the changed rows are written.
     """
     if DECISIONS.name not in store:
         last_hold_id = highest_id(opening.holds)
@@ -34,8 +35,9 @@ def booking_batch(store: Store, opening: Snapshot, commands: DataFrame) -> Chang
         tables = seeding(transition.closing)
     else:
         last_hold_id = _last_hold_id(store)
-        snapshot, decided = _concerned(store, commands)
-        fresh = checkpointed(without_keys(commands, decided, DECISIONS.key))
+        size, first_seq = commands.agg(F.count("*"), F.min("seq")).first()
+        snapshot, decided = _concerned(store, commands, size > keyed.MAX_BROADCAST_KEYS)
+        fresh = _undecided(commands, decided, first_seq)
         creates = decided.where(F.col("op") == "create")
         transition = apply_booking_commands(snapshot, fresh, creates, last_hold_id)
         tables = upserting(transition.changes)
@@ -50,14 +52,29 @@ def _last_hold_id(store: Store) -> int:
     return highest_id(store.read(HOLDS.name))
 
 
-def _concerned(store: Store, commands: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """The stored rows that the commands can touch, and earlier decisions on their bookings."""
-    named = BatchKeys(commands, "booking_id")
+def _undecided(commands: DataFrame, decided: DataFrame, first_seq: int | None) -> DataFrame:
+    """The commands without a decision. That is all of them if they follow every decided one."""
+    overlap = decided.where(F.col("seq").isNull() | (F.col("seq") >= first_seq))
+    if overlap.isEmpty():
+        return commands
+    return checkpointed(without_keys(commands, overlap, DECISIONS.key))
+
+
+def _concerned(store: Store, commands: DataFrame, large: bool) -> tuple[Snapshot, DataFrame]:
+    """The stored rows that the commands can touch, and earlier decisions on their bookings.
+
+    A ``large`` batch gets all flights, which costs less than finding out which ones it names.
+    """
+    named = (KeyFilter if large else BatchKeys)(commands, "booking_id")
     by_booking = [
         store.read(HOLDS.name, named.narrow_text),
         store.read(BOOKINGS.name, partial(named.narrow, key=F.col("id"))),
         store.read(DECISIONS.name, named.narrow).select("seq", "op", "booking_id"),
     ]
+    if large:
+        wanted = [store.read(FLIGHTS.name), *by_booking]
+        *tables, decided = side_by_side(store.spark, checkpointed, wanted)
+        return Snapshot(*tables), decided
     holds, bookings, decided = side_by_side(store.spark, checkpointed, by_booking)
     mentions = with_flight(commands.select("flight_id").union(holds.select("flight_id")))
     mentioned = partial(BatchKeys(mentions, "flight").narrow, key=F.col("id"))

@@ -5,11 +5,12 @@ from collections import Counter
 
 import pytest
 
+from seatpost.operators import keyed
 from seatpost.plans.booking import commands as jobs
 from seatpost.session import overridden
 from seatpost.sources.store import Store
 from seatpost.streaming import booking as desk_stream
-from tests.builders import command, flight, hold
+from tests.builders import booking, command, flight, hold
 from tests.serial_desk import SerialDesk, number
 from tests.support import assert_same_rows, stored_rows, tuples_of, write_tables
 
@@ -135,6 +136,36 @@ def test_a_later_batch_reads_and_shuffles_only_its_own_keys(spark, tmp_path, out
     assert tuples_of(Store(spark, out_dir).read("seat_reservations"), "id")[-2:] == [(400,), (401,)]
 
 
+def test_a_large_batch_of_scattered_keys_leaves_the_other_rows_alone(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    sizes, apply = [], desk_stream.apply_booking_commands
+
+    def recorded(snapshot, *others, **named):
+        sizes.append(max(snapshot.holds.count(), snapshot.bookings.count()))
+        return apply(snapshot, *others, **named)
+
+    monkeypatch.setattr(desk_stream, "apply_booking_commands", recorded)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 4)
+    log = [command(seq, "create", 1000 + seq, "1", 3) for seq in range(1, 7)]
+    log += [command(seq, "cancel", key) for seq, key in enumerate([1, 1001, 2000], 7)]
+    log += [command(seq, "create", key, "1", 2) for seq, key in enumerate([500, 1005, 1007], 10)]
+    folder = write_tables(
+        tmp_path,
+        booking_commands=log + log,
+        flights=[flight(1, available_seats=10), flight(2)],
+        bookings=[booking(key) for key in range(1, 1000)],
+        seat_reservations=[hold(key, booking_id=str(key)) for key in range(1, 1000)],
+    )
+    desk = SerialDesk(folder)
+    desk.run(stored_rows(folder, "booking_commands"), BOOKING_OPS)
+
+    jobs.rebuild_booking_state(spark, folder, out_dir, batches=2)
+
+    assert_stored_as(Store(spark, out_dir), desk)
+    assert sizes[0] == 999 and sizes[1] < 50
+
+
 def test_bookings_and_direct_reserves_share_seats_and_holds(spark, tmp_path):
     log = [
         command(1, "reserve", 1, "1", 2),
