@@ -90,6 +90,14 @@ class Grammar:
         return self.terminals.astype("<u4")[expanded[start - origin : stop - origin]]
 
 
+def _long_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of at least ``_MIN_USES`` among sorted values."""
+    reach = _MIN_USES - 1
+    goes_on = values[reach:] == values[:-reach]
+    edges = np.flatnonzero(np.diff(goes_on, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2] + reach
+
+
 def _sweep(sequence: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace every frequent pair wherever it is more frequent than the two that overlap it.
 
@@ -101,19 +109,19 @@ def _sweep(sequence: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarr
     keys <<= _POSITION_BITS
     keys |= np.arange(len(keys))
     keys.sort()
-    runs = run_offsets(keys >> _POSITION_BITS)
-    counts = np.diff(runs)
-    frequent = np.flatnonzero(counts >= _MIN_USES)
+    starts, counts = _long_runs(keys >> _POSITION_BITS)
+    frequent = keys[starts] >> _POSITION_BITS
     # Ties fall by hash: by value, a repeated run of rising ids would lose only one pair a sweep.
-    frequent = frequent[np.lexsort((mix(frequent.view(np.uint64)), counts[frequent]))]
-    pairs = np.append(0, keys[runs[frequent]] >> _POSITION_BITS)
-    rank_of_run = np.zeros(len(counts), np.int32)
-    rank_of_run[frequent] = np.arange(1, len(frequent) + 1)
+    order = np.argsort(counts << 32 | (mix(frequent.view(np.uint64)).view(np.int64) & 0xFFFFFFFF))
+    pairs = np.append(0, frequent[order])
+    rank_of_run = np.empty(len(order), np.int32)
+    rank_of_run[order] = np.arange(1, len(order) + 1)
 
     padded = np.zeros(len(keys) + 2, np.int32)
     before, rank, after = padded[:-2], padded[1:-1], padded[2:]
-    keys &= (1 << _POSITION_BITS) - 1
-    rank[keys] = np.repeat(rank_of_run, counts)
+    uses = keys[ranges(starts, counts)]
+    uses &= (1 << _POSITION_BITS) - 1
+    rank[uses] = np.repeat(rank_of_run, counts)
 
     # In a run of one symbol a pair overlaps itself, and only every other place can be taken.
     echoes = np.flatnonzero((rank == before) & (rank > 0))

@@ -2,12 +2,14 @@
 
 import os
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from seatpost.llm.arrays import Texts, binary_column
 
@@ -47,6 +49,11 @@ def _word_offsets(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word is nothing but letters after one or more blanks or newlines."""
+    return word[0] in " \n" and word.lstrip(" \n").lower().isalpha()
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, each followed by ``end_id``.
 
@@ -92,6 +99,22 @@ class Encoder:
         words = binary_column(probe.data, _word_offsets(probe)).to_pylist()
         return split(_PROBE) == [part for word in words for part in split(word.decode())]
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray | None:
+        """Which ids close a word, if the tokenizer is sure to mark the end of every word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        on_bytes = "ByteLevel(" in repr(self._tokenizer.pre_tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        unmarked = {token.content for token in added if not token.special} - {_FENCE}
+        if not (suffix and on_bytes and self._splits_at_words) or unmarked:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        if any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+            return None
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset at which those of each start."""
         cuts = _word_offsets(texts) if self._splits_at_words else np.unique(texts.offsets)
@@ -121,7 +144,24 @@ class Encoder:
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
+        """A fence costs as much as a word, so plain words go without if their ends are marked."""
         strings = [word.decode(errors="replace") for word in words.to_pylist()]
+        if self._ends_word is None:
+            return self._tokenize_apart(strings)
+        plain = np.fromiter(map(_is_plain, strings), bool)
+        running = "".join(compress(strings, plain))
+        (encoding,) = self._tokenizer.encode_batch_fast([running], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        # A surplus end means that the tokenizer took one of the words for several.
+        if len(ends) != plain.sum():
+            return self._tokenize_apart(strings)
+        together = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        apart = self._tokenize_apart(list(compress(strings, ~plain)))
+        places = np.where(plain, np.cumsum(plain), len(ends) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([together, apart]).take(places)
+
+    def _tokenize_apart(self, strings: list[str]) -> pa.Array:
         if any(_FENCE in string for string in strings):
             encodings = self._unfenced.encode_batch_fast(strings, add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], _IDS)

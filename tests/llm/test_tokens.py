@@ -73,6 +73,33 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(name, texts):
     assert encoded == [ids_of(text, name, 1) for text in texts]
 
 
+def test_plain_words_reach_a_tokenizer_that_marks_word_ends_without_fences():
+    encoder, sent = Encoder(tokenizer_file(WORDS), end_id=1), []
+    inner = encoder._tokenizer
+
+    class Recorder:
+        def __getattr__(self, name):
+            return getattr(inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return inner.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Recorder()
+    text = " Zebras\n\ngrüßen 42 世界 unhurriedly zebras"
+    ids, _ = encoder.encode(Texts.of([text.encode()]))
+
+    assert ids.tolist() == ids_of(text, WORDS, 1)
+    assert text.replace(" 42", "") in sent
+
+
+@pytest.mark.parametrize("word", ["İstanbul", "a\u0958b", "it's", "a</w>b"])
+def test_a_word_that_the_tokenizer_splits_leaves_its_neighbours_their_ids(word):
+    text = f" first {word} second third third {word} first second"
+    ids, _ = Encoder(tokenizer_file(WORDS), end_id=1).encode(Texts.of([text.encode()]))
+    assert ids.tolist() == ids_of(text, WORDS, 1)
+
+
 def test_a_tokenizer_that_does_not_split_at_words_gets_whole_texts(tmp_path):
     whole = Tokenizer.from_file(tokenizer_file(BYTES))
     whole.pre_tokenizer.add_prefix_space = True
